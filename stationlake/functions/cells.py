@@ -12,7 +12,7 @@ from stationlake.functions.sql import let
 _ASCII_SPACE = r"' \t\n\u000B\u000C\r'"
 
 # Nearly every line quotes only plain words, so that dropping the quotes is all it takes.
-_PLAINLY_QUOTED = r"""r'^[^"]*+(?:"[^",]*+"(?!")[^"]*+)*+\z'"""
+_PLAINLY_QUOTED = r"""r'^(?>[^"]*)(?:"[^",]*"(?!")[^"]*)*+\z'"""
 _COMMA_AND_CELL = r"""r',"?((?<=")(?:[^"]++|"")*+|[^,]*+)[^,]*+'"""
 
 

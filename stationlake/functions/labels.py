@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from stationlake.functions.times import exact_seconds
+from stationlake.functions.times import micros_between
 
 LIVE_HOURS = 1
 RECENT_HOURS = 72
@@ -18,7 +18,7 @@ def freshness_status(latest: str, now: str) -> str:
 
 def age_label(latest: str, now: str) -> str:
     """An age like ``(30min)``, ``(24.0h)`` or ``(1.5d)``. Decimals make halves round up."""
-    age = exact_seconds(latest, now)
+    age = f"({micros_between(latest, now)} * 0.000001)"
     return f"""concat('(',
         CASE WHEN {latest} IS NULL THEN 'no data'
              WHEN {age} < 3600 THEN concat({age} DIV 60, 'min')

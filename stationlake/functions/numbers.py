@@ -5,10 +5,13 @@ The arguments appear several times in each result, so pass names rather than cos
 
 from __future__ import annotations
 
+from stationlake.functions.cells import split_cells
+from stationlake.functions.sql import let
+from stationlake.functions.times import LOGGER_TIME
 from stationlake.schemas import ABSENT_SENSOR, FAILED_READING
 
 # A cast alone would also accept '1d', hexadecimal and 'NaN', and is very slow on what it rejects.
-_PLAIN_DECIMAL = r"r'^-?\d{1,300}+\.?\d*+\z'"
+_PLAIN_DECIMAL = r"r'^-?\d+\.?\d*\z'"
 _ANY_DECIMAL = r"r'^\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z'"
 
 
@@ -17,14 +20,19 @@ def is_finite(value: str) -> str:
     return f"abs({value}) < double('Infinity')"
 
 
+def _is_plain(text: str) -> str:
+    """Whether the text is an ordinary decimal, too short to overflow."""
+    return f"(octet_length({text}) < 30 AND {text} RLIKE {_PLAIN_DECIMAL})"
+
+
 def to_number(text: str) -> str:
     """Finite decimal text, with optional sign, point and exponent, as a double; else null."""
-    value = f"CAST({text} AS DOUBLE)"
+    value = f"try_cast({text} AS DOUBLE)"
     starts_with_letter = f"{text} >= 'A'"
     return f"""
         CASE WHEN {starts_with_letter} THEN NULL
-             WHEN {text} RLIKE {_PLAIN_DECIMAL}
-               OR if({text} RLIKE {_ANY_DECIMAL}, {is_finite(value)}, NULL) THEN {value} END"""
+             WHEN {_is_plain(text)} OR if({text} RLIKE {_ANY_DECIMAL}, {is_finite(value)}, NULL)
+             THEN {value} END"""
 
 
 def to_numbers(texts: str) -> str:
@@ -32,6 +40,37 @@ def to_numbers(texts: str) -> str:
     return f"transform({texts}, item -> {to_number('item')})"
 
 
+def is_healthy_row(line: str) -> str:
+    """Whether the line is a quoted time and then only plain decimals and ``"NAN"``.
+
+    One look at such a line spares the look at each of its cells.
+    """
+    return rf"""({line} RLIKE r'^{LOGGER_TIME}(?:,-?\d{{1,30}}(?:\.\d*)?|,"NAN")*+\z')"""
+
+
+def _healthy_cells(line: str, blank: str) -> str:
+    """The cells of a healthy row, with ``blank`` in the place of those that are no numbers."""
+    return f"""split(concat('{blank}', replace(substr({line}, 22), '"NAN"', '{blank}')), ',')"""
+
+
+def numbers_at(line: str, positions: str) -> str:
+    """The numbers at the given positions of a line, counted from 0; null where there is none."""
+    numbers = f"""
+        CASE WHEN {is_healthy_row(line)}
+             THEN CAST({_healthy_cells(line, "NaN")} AS ARRAY<DOUBLE>)
+             ELSE {to_numbers(split_cells(line))} END"""
+    return let("parsed", numbers, f"transform({positions}, p -> nanvl(get(parsed, p), NULL))")
+
+
+def number_texts_at(line: str, positions: str) -> str:
+    """Like ``numbers_at``, but as the line spells them; null or empty where there is none."""
+    checked = f"item -> if({to_number('item')} IS NULL, NULL, item)"
+    texts = f"""
+        CASE WHEN {is_healthy_row(line)} THEN {_healthy_cells(line, "")}
+             ELSE transform({split_cells(line)}, {checked}) END"""
+    return let("texts", texts, f"transform({positions}, p -> get(texts, p))")
+
+
 def whole_number(value: str) -> str:
     """A double as an int if it is whole and fits 32 bits; else null."""
     return f"""
@@ -39,12 +78,13 @@ def whole_number(value: str) -> str:
              THEN CAST({value} AS INT) END"""
 
 
-def mended_digits(text: str) -> str:
-    """Undo damage by spreadsheets: decimal commas become points, digits before a dash a zero."""
+def mended_number(text: str) -> str:
+    """``to_number`` after undoing damage: commas become points, digits before a dash a zero."""
+    mended = f"regexp_replace(replace({text}, ',', '.'), '(?<![0-9])[0-9]++-', '0')"
     return f"""
-        CASE WHEN contains({text}, ',') OR contains({text}, '-')
-             THEN regexp_replace(replace({text}, ',', '.'), '(?<![0-9])[0-9]++-', '0')
-             ELSE {text} END"""
+        CASE WHEN {text} = '' THEN NULL
+             WHEN {_is_plain(text)} THEN CAST({text} AS DOUBLE)
+             ELSE {let("mended", mended, to_number("mended"))} END"""
 
 
 def usable(value: str) -> str:

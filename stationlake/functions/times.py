@@ -12,19 +12,25 @@ LOCAL_ZONE = "America/Sao_Paulo"
 
 _TIME = r"(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
 
+# The 21 characters with which a healthy logger starts each row.
+LOGGER_TIME = r'"[12]\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d"'
 
-def _extracted_time(text: str, pattern: str, group: int) -> str:
-    return f"try_cast(nullif(regexp_extract({text}, r'{pattern}', {group}), '') AS TIMESTAMP_NTZ)"
+
+def _extracted(text: str, pattern: str, group: int) -> str:
+    return f"nullif(regexp_extract({text}, r'{pattern}', {group}), '')"
 
 
 def to_time(text: str) -> str:
     """``yyyy-MM-dd HH:mm:ss``, with an optional ``T`` and fraction, as a time; else null."""
-    return _extracted_time(text, rf"^\s*+({_TIME})\s*+\z", 1)
+    found = _extracted(text, rf"^\s*({_TIME})\s*\z", 1)
+    return f"try_cast({found} AS TIMESTAMP_NTZ)"
 
 
 def line_time(line: str) -> str:
     """The time in a line's first cell, read without splitting the rest of the line."""
-    return _extracted_time(line, rf'^("?)\s*+({_TIME})\s*+(?:\1,|\1\z|\z)', 2)
+    any_form = _extracted(line, rf'^("?)\s*({_TIME})\s*(?:\1,|\1\z|\z)', 2)
+    found = f"if({line} RLIKE r'^{LOGGER_TIME},', substr({line}, 2, 19), {any_form})"
+    return f"try_cast({found} AS TIMESTAMP_NTZ)"
 
 
 def date_of(time: str) -> str:
@@ -64,13 +70,13 @@ def is_on_grid(time: str, cadence_minutes: str | int) -> str:
     return f"(extract(SECOND FROM {time}) = 0 AND minute({time}) % {cadence_minutes} = 0)"
 
 
-def exact_seconds(start: str, end: str) -> str:
-    """The signed seconds from ``start`` to ``end`` as a decimal, exact to the microsecond."""
-    return f"CAST({end} - {start} AS DECIMAL(18, 6))"
+def micros_between(start: str, end: str) -> str:
+    """The signed whole microseconds from ``start`` to ``end``."""
+    return f"(({end} - {start}) DIV INTERVAL '0.000001' SECOND)"
 
 
 def seconds_between(start: str, end: str) -> str:
-    return f"CAST({exact_seconds(start, end)} AS DOUBLE)"
+    return f"({micros_between(start, end)} / 1e6)"
 
 
 def hours_between(start: str, end: str) -> str:

@@ -15,9 +15,9 @@ _MEDIAN_ACCURACY = 1000
 
 
 def _cell_label(features: Sequence[str]) -> str:
-    """A readable name for the row's cell, such as ``where acronym=ABC hour=3``."""
-    conditions = "".join(f", concat_ws('=', '{name}', {name})" for name in features)
-    return f"concat_ws(' ', 'where'{conditions})" if features else "'anywhere'"
+    """A readable name for the row's cell, such as ``acronym=ABC hour=3``."""
+    conditions = ", ".join(f"concat_ws('=', '{name}', {name})" for name in features)
+    return f"concat_ws(' ', {conditions})"
 
 
 @dataclass(frozen=True)

@@ -75,7 +75,7 @@ def _lend_to_adjacent_hours(examples: DataFrame) -> DataFrame:
 DIFFUSE = StandIn(
     RatioModel(
         given="glo_avg",
-        levels=(("clearness", "flicker", "sun_height"), ("clearness",), ()),
+        levels=(("clearness", "flicker", "sun_height"), ("clearness",), ("sun_height",)),
         prior=0.5,
         max_ratio=1,
         min_given=MIN_GLOBAL_IRRADIANCE,

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 
 from stationlake.functions import cadence, times
 from stationlake.functions.numbers import is_finite
-from stationlake.functions.sql import add_columns, named, text_array, text_literal, union_all
-from stationlake.operators.readings import stack_bases
+from stationlake.functions.sql import add_columns, named, union_all
+from stationlake.operators.fetches import timed_lines
+from stationlake.operators.readings import MEASUREMENT_NAMES, stack_bases, stack_measurements
 from stationlake.scaling.ordering import number_rows
-from stationlake.schemas import ABSENT_SENSOR, FAILED_READING, SeriesType, series_type
+from stationlake.schemas import ABSENT_SENSOR, FAILED_READING
 
 _SERIES = ("file_type", "acronym")
 
@@ -71,53 +72,68 @@ def outages(bases: Mapping[str, DataFrame]) -> DataFrame:
         .union(_holes_between_spans(rows, "obs_date"))
         .where(f"first_after - last_before > {cadence.CADENCE}")
     )
-    length = times.exact_seconds("last_before", "first_after")
+    length = times.micros_between("last_before", "first_after")
     measured = add_columns(
         holes,
-        n_lost=f"({length} - 0.000001) DIV (60 * {cadence.CADENCE_MINUTES})",
+        n_lost=f"({length} - 1) DIV (60000000 * {cadence.CADENCE_MINUTES})",
         shortness=f"-{length}",
     )
     ranked = number_rows(measured, ["shortness", "last_before"], "length_rank", group=_SERIES)
     return ranked.drop("shortness")
 
 
-def _availability(base: DataFrame, series: SeriesType) -> DataFrame:
-    """Count in wide form, so that only one row per station and month is turned into many."""
-
-    def counts(condition: str) -> str:
-        each = (f"count(if({condition.format(name)}, 1, NULL))" for name in series.measurements)
-        return f"array({', '.join(each)})"
+def availability(bases: Mapping[str, DataFrame]) -> DataFrame:
+    """Per series, month and measurement, how many values are valid, failed, absent or empty.
 
+    Rows are first counted by the pattern of their values' states. A month has few patterns, so
+    only those are exploded into one row per measurement.
+    """
+    valid, failed, absent, empty = "0Y", "1Y", "2Y", "3Y"
+    state = f"""
+        CASE WHEN cell = {FAILED_READING} THEN {failed} WHEN cell = {ABSENT_SENSOR} THEN {absent}
+             WHEN {is_finite("cell")} THEN {valid} ELSE {empty} END"""
+    month = (*_SERIES, "month_start")
     return (
-        base.groupBy("acronym", *named(month_start=times.month_of("ts")))
+        add_columns(stack_measurements(bases), month_start=times.month_of("ts"))
+        .groupBy(*month, *named(states=f"transform(cells, cell -> {state})"))
+        .agg(*named(n="count(*)"))
+        .selectExpr(*month, "n", "posexplode_outer(states) AS (position, state)")
+        .groupBy(*month, *named(variable=f"{MEASUREMENT_NAMES}[position]"))
         .agg(
             *named(
-                n_rows="count(*)",
-                finite=counts(is_finite("{}")),
-                failed=counts(f"{{}} = {FAILED_READING}"),
-                absent=counts(f"{{}} = {ABSENT_SENSOR}"),
+                n_valid=f"sum(if(state = {valid}, n, 0))",
+                n_failed=f"sum(if(state = {failed}, n, 0))",
+                n_absent=f"sum(if(state = {absent}, n, 0))",
+                n_empty=f"sum(if(state = {empty}, n, 0))",
+                valid_share=f"sum(if(state = {valid}, n, 0)) / sum(n)",
             )
         )
-        .selectExpr(
-            "*",
-            f"{text_literal(series.code)} AS file_type",
-            f"{text_array(series.measurements)} AS variable",
-        )
     )
 
 
-def availability(bases: Mapping[str, DataFrame]) -> DataFrame:
-    """Per series, month and measurement, how many values are valid, failed, absent or empty."""
-    months = union_all(_availability(base, series_type(code)) for code, base in bases.items())
-    return months.selectExpr(
-        *_SERIES, "month_start", "n_rows", "inline(arrays_zip(variable, finite, failed, absent))"
-    ).selectExpr(
-        *_SERIES,
-        "month_start",
-        "variable",
-        "finite - failed - absent AS n_valid",
-        "failed AS n_failed",
-        "absent AS n_absent",
-        "n_rows - finite AS n_empty",
-        "(finite - failed - absent) / n_rows AS valid_share",
+def recoverable_by_day(lines: DataFrame, bases: Mapping[str, DataFrame]) -> DataFrame:
+    """Per series and date, the slots that some logger file has and the base lacks.
+
+    The day check drops a whole day for one bad row, so this shows where mending would pay. Both
+    sides are reduced to one word of slots per hour, and compared bit by bit instead of joined.
+    """
+    logged = timed_lines(lines.where(cadence.HAS_CADENCE)).selectExpr(
+        "file_type", "upper(station) AS acronym", "ts", "true AS is_logged"
+    )
+    slots = add_columns(
+        union_all([logged, stack_bases(bases)]),
+        bit=f"shiftleft(bigint({times.is_on_grid('ts', cadence.CADENCE_MINUTES)}), minute(ts))",
+    )
+    return (
+        slots.groupBy(*_SERIES, *named(obs_date=times.date_of("ts"), hour="hour(ts)"))
+        .agg(*named(logged="bit_or(if(is_logged, bit, 0))", based="bit_or(if(is_logged, 0, bit))"))
+        .groupBy(*_SERIES, "obs_date")
+        .agg(
+            *named(
+                n_in_base="sum(bit_count(based))",
+                n_recoverable="sum(bit_count(logged & ~based))",
+                n_lost=f"{cadence.ROWS_PER_DAY} - sum(bit_count(logged | based))",
+            )
+        )
+        .where("n_recoverable > 0")
     )

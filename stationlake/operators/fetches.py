@@ -123,9 +123,11 @@ def superseded_fetches(lines: DataFrame) -> DataFrame:
     """
     file = ("file_id", "station", "file_type")
     times = with_time(lines).select(*file, "fetched_at", "ts").distinct()
+    # The shielded column keeps both groupings on the one pass that found the distinct times.
     last_holders = (
-        times.groupBy("ts", "station", "file_type")
-        .agg(*named(file_id="max(struct(fetched_at, file_id)).file_id"))
+        add_columns(times, fetch=evaluated_once("struct(fetched_at, file_id)"))
+        .groupBy("ts", "station", "file_type")
+        .agg(*named(file_id="max(fetch).file_id"))
         .selectExpr(*file, "ts AS unrepeated_ts")
     )
     return (

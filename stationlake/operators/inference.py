@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from stationlake.functions.cells import split_cells
-from stationlake.functions.numbers import to_number, whole_number
+from stationlake.functions.numbers import is_healthy_row, to_number, whole_number
 from stationlake.functions.sql import add_columns, named
 from stationlake.functions.times import to_time
 from stationlake.operators.fetches import with_time
@@ -17,13 +17,14 @@ _TIMESTAMP, _INTEGER, _DOUBLE = 1, 2, 4
 
 def _types_that_fit(cell: str, position: str) -> str:
     """The types of a timed line's cell. The first cases settle nearly all cells cheaply."""
+    is_short_decimal = f"is_healthy AND octet_length({cell}) <= 9"
     return rf"""
         CASE WHEN {cell} = '' THEN NULL
              WHEN {position} = 0 THEN {_TIMESTAMP}
              WHEN {cell} = 'NAN' THEN {_DOUBLE}
-             WHEN NOT contains({cell}, '.') AND {cell} RLIKE r'^-?\d{{1,9}}+\z'
-               THEN {_INTEGER | _DOUBLE}
-             WHEN {cell} RLIKE r'^-?\d{{1,9}}+\.\d{{0,5}}[1-9]\z' THEN {_DOUBLE}
+             WHEN {is_short_decimal} AND NOT contains({cell}, '.') THEN {_INTEGER | _DOUBLE}
+             WHEN {is_short_decimal} AND NOT (endswith({cell}, '0') OR endswith({cell}, '.'))
+               THEN {_DOUBLE}
              WHEN {to_number(cell)} IS NOT NULL
                THEN {_DOUBLE} | if({whole_number(f"double({cell})")} IS NULL, 0, {_INTEGER})
              WHEN {cell} RLIKE r'(?i)^\s*+(?:NAN|-?INF)\s*+\z' THEN {_DOUBLE}
@@ -40,10 +41,15 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
     cells = (
         with_time(spread_if_small(lines, lines, "file_id", "line_no DIV 1024"))
         .select(
-            "file_id", "line_no", *named(cells=f"if(ts IS NULL, NULL, {split_cells('line_text')})")
+            "file_id",
+            "line_no",
+            *named(
+                is_healthy=is_healthy_row("line_text"),
+                cells=f"if(ts IS NULL, NULL, {split_cells('line_text')})",
+            ),
         )
-        .selectExpr("file_id", "line_no", "cells", "array_size(cells) AS width")
-        .selectExpr("file_id", "line_no", "width", "posexplode_outer(cells) AS (position, cell)")
+        .selectExpr("*", "array_size(cells) AS width")
+        .selectExpr("*", "posexplode_outer(cells) AS (position, cell)")
     )
     counts = (
         add_columns(cells, fits=_types_that_fit("cell", "position"))

@@ -140,17 +140,9 @@ def describe_variables(snapshot_rows: DataFrame, now: datetime) -> DataFrame:
     )
 
 
-def first_shown_rows(
-    snapshot_rows: DataFrame, now: datetime, n_rows: int = PREVIEW_ROWS
-) -> DataFrame:
-    """The first shown rows of each station and type, with every measurement as a number."""
-    shown = shown_rows(snapshot_rows, now, SNAPSHOT_MEASUREMENTS)
-    key = ["snapshot_id", "row_no"]
-    # Spark applies a small limit on a rank within each task, ahead of the shuffle.
-    rank = "row_number() OVER (PARTITION BY snapshot_id ORDER BY row_no)"
-    heads = shown.selectExpr(*key, f"{rank} AS place").where(f"place <= {n_rows:d}")
+def _as_numbers(shown: DataFrame) -> DataFrame:
     numbers = to_numbers(f"array({', '.join(SNAPSHOT_MEASUREMENTS)})")
-    return add_columns(Lookup(heads).attach(shown, key), numbers=numbers).selectExpr(
+    return add_columns(shown, numbers=numbers).selectExpr(
         "station",
         "file_type",
         "snapshot_id",
@@ -160,6 +152,23 @@ def first_shown_rows(
     )
 
 
+def typed_rows(snapshot_rows: DataFrame, now: datetime) -> DataFrame:
+    """All shown rows with where they came from, and with every measurement as a number."""
+    shown = shown_rows(snapshot_rows, now, SNAPSHOT_MEASUREMENTS)
+    return _as_numbers(spread_if_small(shown, snapshot_rows, "snapshot_id", "row_no DIV 1024"))
+
+
+def first_typed_rows(
+    snapshot_rows: DataFrame, now: datetime, n_rows: int = PREVIEW_ROWS
+) -> DataFrame:
+    """The first of the ``typed_rows`` of each station and type."""
+    key = ["snapshot_id", "row_no"]
+    # Spark applies a small limit on a rank within each task, ahead of the shuffle.
+    rank = "row_number() OVER (PARTITION BY snapshot_id ORDER BY row_no)"
+    ranked = shown_rows(snapshot_rows, now, ()).selectExpr(*key, "ts", f"{rank} AS place")
+    return _as_numbers(Lookup(ranked.where(f"place <= {n_rows:d}")).attach(snapshot_rows, key))
+
+
 def mark_plotted(rows: DataFrame, points: int = CHART_POINTS) -> DataFrame:
     """Mark a snapshot's first row and every k-th after it as ``plotted``, k being n // points."""
     plotted = f"(ordinal - 1) % greatest(1, group_size DIV {points:d}) = 0"

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 
 from stationlake.functions import paths
 from stationlake.functions.cells import cell_at, cell_count, cells_at, csv_cell, split_cells
-from stationlake.functions.numbers import mended_digits, to_number, to_numbers, whole_number
+from stationlake.functions.numbers import mended_number, to_number, whole_number
 from stationlake.functions.sql import add_columns, evaluated_once, let, named, text_array
 from stationlake.functions.times import date_of, month_of, to_time
-from stationlake.operators.canonical import CanonicalColumns, canonical_cells
+from stationlake.operators.canonical import CanonicalColumns
 from stationlake.scaling.joins import Lookup
 from stationlake.scaling.parallelism import spread_if_small
 from stationlake.schemas import CLOCK_FIELDS, LEADING_HEADER, SeriesType
@@ -67,7 +67,7 @@ def admitted_rows(lines: DataFrame, series: SeriesType) -> DataFrame:
         cells,
         ts=evaluated_once(to_time("cells[1]")),
         clock=f"transform(slice(cells, 3, {len(CLOCK_FIELDS)}), cell -> {clock})",
-        numbers=to_numbers(f"transform({measured}, cell -> {mended_digits('cell')})"),
+        numbers=f"transform({measured}, cell -> {mended_number('cell')})",
     )
     return typed.where("cells[0] != '' AND ts IS NOT NULL").selectExpr(
         "file_path",
@@ -160,7 +160,7 @@ def month_file_lines(
     columns: CanonicalColumns,
     sensor_labels: DataFrame | None = None,
 ) -> DataFrame:
-    """The lines of the planned month files, to be sorted by ``section``, ``ts`` and text.
+    """The lines of the planned month files, for ``write_csv_files`` by ``section`` and ``ts``.
 
     ``sensor_labels`` may give ``labels``, one per measurement, by ``acronym`` and ``file_type``.
     """
@@ -180,7 +180,8 @@ def month_file_lines(
     data = targets.attach(add_columns(rows, month=month_of("ts")), [*series, "month"]).selectExpr(
         "file_path",
         f"{FIRST_DATA_LINE} AS section",
-        f"array_join({canonical_cells()}, ',', '') AS line_text",
         "ts",
+        f"concat({csv_cell('acronym')}, ',', string(ts)) AS line_text",
+        f"concat(array({', '.join(CLOCK_FIELDS.values())}), measurements) AS numbers",
     )
     return data.unionByName(tops, allowMissingColumns=True)

@@ -6,14 +6,19 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from stationlake.functions.cadence import per_type
 from stationlake.functions.numbers import usable
-from stationlake.functions.sql import add_columns, named, text_array, union_all
+from stationlake.functions.sql import add_columns, named
 from stationlake.functions.times import date_of, minute_of_day, minutes
-from stationlake.operators.readings import ROUNDING_MARGIN, stack_bases, usable_values
+from stationlake.operators.readings import (
+    MEASUREMENT_NAMES,
+    ROUNDING_MARGIN,
+    stack_bases,
+    stack_measurements,
+    usable_values,
+)
 from stationlake.scaling import medians
 from stationlake.scaling.joins import Lookup
-from stationlake.schemas import CLOCK_FIELDS, READING_KEY, WEATHER, series_type
+from stationlake.schemas import CLOCK_FIELDS, READING_KEY, WEATHER
 
 AIR_VARIABLES = ("tp_sfc", "humid_sfc", "press")
 
@@ -39,19 +44,14 @@ def conflicts(bases: Mapping[str, DataFrame]) -> DataFrame:
     """
     key = ["file_type", *READING_KEY]
     repeated = Lookup(stack_bases(bases).groupBy(*key).count().where("count > 1").drop("count"))
-    rivals = union_all(
-        repeated.attach(add_columns(base, file_type=f"'{code}'"), key, "left_semi").selectExpr(
-            *key, f"array({', '.join(series_type(code).measurements)}) AS cells"
-        )
-        for code, base in bases.items()
-    )
+    rivals = repeated.attach(stack_measurements(bases), key, "left_semi")
     versions = rivals.groupBy(
         *key, *named(cells=f"transform(cells, cell -> {usable('cell')})")
     ).agg(*named(n="count(*)"))
     differs = "min(cell) != max(cell) OR count(cell) NOT IN (0, count(*))"
-    name = per_type(lambda series: text_array(series.measurements)) + "[position]"
+    name = f"{MEASUREMENT_NAMES}[position]"
     return (
-        versions.selectExpr(*key, "n", "posexplode(cells) AS (position, cell)")
+        versions.selectExpr(*key, "n", "posexplode_outer(cells) AS (position, cell)")
         .groupBy(*key, "position")
         .agg(*named(n_rows="sum(n)", n_versions="count(*)", differs=differs))
         .where("differs")

@@ -24,6 +24,27 @@ CLOSURE_LIMITS = (0.95, 1.05)
 MIN_CALIBRATION_READINGS = 30
 MIN_CLEAR_MINUTES = 30
 
+# The limits of Long and Dutton (2002) in W/m², worst verdict first: the least value, and the
+# greatest by component. ``top`` is the irradiance above the air and ``mu`` the zenith's cosine.
+IRRADIANCE_LIMITS = {
+    "impossible": (
+        -4,
+        {
+            "glo_avg": "1.5 * top * pow(mu, 1.2) + 100",
+            "dif_avg": "0.95 * top * pow(mu, 1.2) + 50",
+            "dir_avg": "top",
+        },
+    ),
+    "rare": (
+        -2,
+        {
+            "glo_avg": "1.2 * top * pow(mu, 1.2) + 50",
+            "dif_avg": "0.75 * top * pow(mu, 1.2) + 30",
+            "dir_avg": "0.95 * top * pow(mu, 0.2) + 10",
+        },
+    ),
+}
+
 _SITE_ALTITUDE = "if(altitude BETWEEN -500 AND 9000, altitude, 0)"
 
 # The rank error of a quantile is at most one over this.
@@ -56,6 +77,24 @@ def closure_by_day(solar_base: DataFrame, station_sites: DataFrame) -> DataFrame
     )
 
 
+def beyond_limits(solar_base: DataFrame, station_sites: DataFrame) -> DataFrame:
+    """The distinct values that are ``impossible`` or ``rare`` for where the sun stands."""
+    values = solar_base.select("acronym", "ts", *COMPONENTS)
+    placed = sun.with_zenith(with_site(values, station_sites)).where("zenith IS NOT NULL")
+    lit = add_columns(placed, top=sun.top_of_atmosphere(), mu=f"greatest({sun.COS_ZENITH}, 0)")
+
+    def flag(name: str) -> str:
+        cases = (
+            f"WHEN {usable(name)} NOT BETWEEN {low} AND {highs[name]} THEN '{verdict}'"
+            for verdict, (low, highs) in IRRADIANCE_LIMITS.items()
+        )
+        return f"CASE {' '.join(cases)} END"
+
+    judged = ", ".join(f"'{name}', {name}, {flag(name)}" for name in COMPONENTS)
+    stacked = f"stack({len(COMPONENTS)}, {judged}) AS (variable, reading, flag)"
+    return lit.selectExpr("acronym", "ts", stacked, "zenith").where("flag IS NOT NULL").distinct()
+
+
 def monthly_calibration(solar_base: DataFrame, station_sites: DataFrame) -> DataFrame:
     """Per station and month, the least-squares line from the component sum to the global sensor.
 

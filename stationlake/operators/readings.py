@@ -6,13 +6,17 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from stationlake.functions.cadence import per_type
 from stationlake.functions.numbers import usable
-from stationlake.functions.sql import named, text_literal, union_all
-from stationlake.schemas import READING_KEY
+from stationlake.functions.sql import add_columns, named, text_array, text_literal, union_all
+from stationlake.schemas import READING_KEY, series_type
 
 # A value has to pass a limit by this much, so that rounding never decides a result.
 ROUNDING_MARGIN = 1e-6
 
+# The names of the items of ``cells``, by the row's type.
+MEASUREMENT_NAMES = per_type(lambda series: text_array(series.measurements))
+
 
 def readings(base: DataFrame, *measurements: str) -> DataFrame:
     """One row per station and time; each measurement is the mean of its usable values, or null."""
@@ -38,3 +42,12 @@ def stack_bases(bases: Mapping[str, DataFrame], *columns: str) -> DataFrame:
         base.selectExpr(f"{text_literal(code)} AS file_type", *READING_KEY, *columns)
         for code, base in bases.items()
     )
+
+
+def stack_measurements(bases: Mapping[str, DataFrame]) -> DataFrame:
+    """``stack_bases`` with all of a row's measurements in one array, ``cells``."""
+    packed = {
+        code: add_columns(base, cells=f"array({', '.join(series_type(code).measurements)})")
+        for code, base in bases.items()
+    }
+    return stack_bases(packed, "cells")

@@ -37,16 +37,19 @@ def with_zenith(rows: DataFrame) -> DataFrame:
     anomaly = "radians(357.528 + 0.9856003 * _days)"
     ecliptic = f"280.460 + 0.9856474 * _days + 1.915 * sin({anomaly}) + 0.020 * sin(2 * {anomaly})"
     sidereal = "15 * (6.697375 + 0.0657098242 * _days + 24 * pmod(_days + 0.5, 1))"
-    ascension = "atan2(cos(_obliquity) * sin(_ecliptic), cos(_ecliptic))"
-    cosine = f"""
-        sin(_declination) * sin(radians(latitude)) + cos(_declination) * cos(radians(latitude))
-        * cos(radians({sidereal} + longitude) - {ascension})"""
+    # The dot product of the directions to the sun and to the zenith, in equatorial coordinates.
+    cosine = """
+        sin(radians(latitude)) * sin(_obliquity) * sin(_ecliptic) + cos(radians(latitude))
+        * (cos(_meridian) * cos(_ecliptic) + sin(_meridian) * cos(_obliquity) * sin(_ecliptic))"""
     zenith = f"if({IS_LOCATED}, degrees(acos(greatest(-1, least(1, {cosine})))), NULL)"
     return _derive(
         rows,
         {"_days": days},
-        {"_ecliptic": f"radians({ecliptic})", "_obliquity": "radians(23.439 - 4e-7 * _days)"},
-        {"_declination": "asin(sin(_obliquity) * sin(_ecliptic))"},
+        {
+            "_ecliptic": f"radians({ecliptic})",
+            "_obliquity": "radians(23.439 - 4e-7 * _days)",
+            "_meridian": f"radians({sidereal} + longitude)",
+        },
         {"zenith": evaluated_once(zenith)},
     )
 

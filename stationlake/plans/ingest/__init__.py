@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from stationlake.jobs import refresh
-from stationlake.operators import fetches, headers, inference
+from stationlake.operators import audits, fetches, headers, inference
 from stationlake.plans.common import DEFAULT_NOW, output_folder
 from stationlake.sources.tables import read_table, read_tables
 
@@ -52,6 +52,19 @@ def initial_load(
     return refresh.first_load(*inputs, output_folder(spark, output), now).rows
 
 
+def backfill_candidates(spark: SparkSession, tables: str) -> DataFrame:
+    """The files that a first load would fetch: those of enabled stations without raw data."""
+    manifest, listing = read_tables(spark, tables, "station_manifest", "file_listing")
+    files = fetches.listed_files(manifest).select("station", "file_name")
+    return files.join(audits.stations_with_raw_data(listing), "station", "left_anti")
+
+
+def missing_headers(spark: SparkSession, tables: str) -> DataFrame:
+    """The stations and types whose listed files have no registered column names."""
+    manifest, registry = read_tables(spark, tables, "station_manifest", "header_registry")
+    return headers.unregistered_files(manifest, registry).select(*headers.PAIR).distinct()
+
+
 def refresh_header_registry(
     spark: SparkSession, tables: str, now: datetime = DEFAULT_NOW, output: str | None = None
 ) -> DataFrame:

@@ -38,9 +38,14 @@ def variable_stats(spark: SparkSession, tables: str, now: datetime = DEFAULT_NOW
     return monitor.describe_variables(read_table(spark, tables, "snapshot_rows"), now)
 
 
+def recent_readings(spark: SparkSession, tables: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+    """All rows that the monitor shows, typed, each with its station, type and snapshot."""
+    return monitor.typed_rows(read_table(spark, tables, "snapshot_rows"), now)
+
+
 def preview_rows(spark: SparkSession, tables: str, now: datetime = DEFAULT_NOW) -> DataFrame:
     """The monitor's data table: the first 20 shown rows of each station and type, as numbers."""
-    return monitor.first_shown_rows(read_table(spark, tables, "snapshot_rows"), now)
+    return monitor.first_typed_rows(read_table(spark, tables, "snapshot_rows"), now)
 
 
 def chart_series(spark: SparkSession, tables: str, now: datetime = DEFAULT_NOW) -> DataFrame:

@@ -1,7 +1,3 @@
 WITH {{shown_rows}}
-SELECT station, file_type, snapshot_id, row_no, ts,
-       list_transform(
-           [COLUMNS(* EXCLUDE (station, file_type, snapshot_id, row_no, ts, written_at, time_text,
-                               record_no, logger_no, obs_year, obs_day, obs_min, is_stale))],
-           lambda cell: {{as_number}})[1]
+SELECT {{typed_columns}}
 FROM (FROM shown_rows QUALIFY row_number() OVER (PARTITION BY snapshot_id ORDER BY row_no) <= 20)

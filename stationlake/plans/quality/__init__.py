@@ -19,6 +19,12 @@ def outage_periods(spark: SparkSession, tables: str) -> DataFrame:
     return coverage.outages(read_bases(spark, tables))
 
 
+def recoverable_readings(spark: SparkSession, tables: str) -> DataFrame:
+    """The days on which the raw logger files hold readings that the bases lack."""
+    lines = read_table(spark, tables, "logger_lines")
+    return coverage.recoverable_by_day(lines, read_bases(spark, tables))
+
+
 def sensor_availability(spark: SparkSession, tables: str) -> DataFrame:
     """How many values are usable, failed, absent or empty per station, month and variable."""
     return coverage.availability(read_bases(spark, tables))

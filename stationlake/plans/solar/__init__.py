@@ -45,6 +45,11 @@ def radiation_closure_check(spark: SparkSession, tables: str) -> DataFrame:
     return radiation.closure_by_day(*read_tables(spark, tables, *_BASE_AND_SITES))
 
 
+def irradiance_limit_flags(spark: SparkSession, tables: str) -> DataFrame:
+    """Irradiance values that are physically impossible or extremely rare for the sun's angle."""
+    return radiation.beyond_limits(*read_tables(spark, tables, *_BASE_AND_SITES))
+
+
 def calibrate_global_sensor(spark: SparkSession, tables: str) -> DataFrame:
     """The global sensor's monthly gain and offset against the other two, to reveal drift."""
     return radiation.monthly_calibration(*read_tables(spark, tables, *_BASE_AND_SITES))

@@ -12,6 +12,9 @@ from stationlake.scaling.checkpoints import freeze
 
 CHUNK_ROWS = 1 << 17
 
+# So many positions fit into one bigint, at a bit each.
+PAGE_ROWS = 60
+
 # monotonically_increasing_id() keeps the partition above these bits and the row count below them.
 _ROW_BITS = 33
 
@@ -29,6 +32,27 @@ def in_chunks(rows: DataFrame, position: str, look_ahead: int) -> DataFrame:
     return add_columns(add_columns(rows, chunk=chunks), is_own=f"chunk = {own}")
 
 
+def _set_bits(mask: str) -> str:
+    """The indexes of a mask's ones. Mostly there is just one."""
+    every = f"filter(sequence(0, {PAGE_ROWS - 1}), bit -> bit_get({mask}, bit) = 1)"
+    return f"if(bit_count({mask}) = 1, array(bit_count({mask} - 1)), {every})"
+
+
+def consecutive_ranges(rows: DataFrame, group: Sequence[str], position: str) -> DataFrame:
+    """Each group's positions as unbroken ranges from ``first`` to ``last``, without a sort.
+
+    Positions are gathered as bits, ahead of the shuffle, so a range never leaves its page.
+    """
+    starts = _set_bits("(present & ~shiftleft(present, 1))")
+    ends = _set_bits("(present & ~shiftright(present, 1))")
+    return (
+        rows.groupBy(*group, *named(page=f"{position} - {position} % {PAGE_ROWS}"))
+        .agg(*named(present=f"bit_or(shiftleft(1L, int({position} % {PAGE_ROWS})))"))
+        .selectExpr(*group, "page", f"inline(arrays_zip({starts}, {ends})) AS (first, last)")
+        .selectExpr(*group, "page + first AS first", "page + last AS last")
+    )
+
+
 def renumber(rows: DataFrame, group: Sequence[str], position: str) -> DataFrame:
     """Close the holes that a filter left in ``position``, which is unique within each group.
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Spark does not split files more finely than a few megabytes, however well they are compressed.
-SMALL_BYTES_PER_CORE = 8 * 1024 * 1024
+SMALL_BYTES_PER_CORE = 2 * 1024 * 1024
 
 
 def spread_if_small(rows: DataFrame, source: DataFrame, *keys: str) -> DataFrame:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import atexit
+import os
+import re
 import shutil
 import tempfile
 import uuid
@@ -11,6 +13,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Wide rows make generated methods that the JVM only interprets, unless Spark splits them up.
+COMPILABLE_METHODS = ("spark.sql.codegen.hugeMethodLimit", "8000")
+
 # Results never depend on these; they only make the jobs quicker or tidier.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -23,19 +28,35 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    COMPILABLE_METHODS[0]: COMPILABLE_METHODS[1],
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
+def _single_machine_settings(master: str) -> dict[str, str]:
+    """Smaller splits and fewer shuffle partitions than suit a cluster, and a throughput JVM."""
+    cores = re.search(r"\d+", master)
+    return {
+        "spark.sql.shuffle.partitions": cores[0] if cores else str(os.cpu_count()),
+        "spark.sql.files.openCostInBytes": "512k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
+    }
+
+
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session with the recommended settings. Without ``master``, spark-submit decides."""
-    builder = SparkSession.builder.appName("stationlake")
+    chosen = dict(RECOMMENDED_SETTINGS)
     if master:
-        builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+        chosen["spark.master"] = master
+        if master.startswith("local"):
+            chosen |= _single_machine_settings(master)
+    builder = SparkSession.builder.appName("stationlake")
+    return builder.config(map={**chosen, **(settings or {})}).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stationlake.functions.sql import add_columns
 from stationlake.functions.times import month_of
+from stationlake.session import COMPILABLE_METHODS, session_setting
 from stationlake.sources.tables import empty_table
 from stationlake.storage import Location
 
@@ -95,13 +96,13 @@ class MonthlyTable:
         stored = self.versions.facts().get("months", {})
         kept = {} if months is None else {m: v for m, v in stored.items() if m not in months}
         path = self.versions.next_path()
-        (
+        arranged = (
             add_columns(rows, month=month_of("ts"))
             .hint("rebalance", "month")
             .sortWithinPartitions("month", "acronym", "ts")
-            .write.partitionBy("month")
-            .parquet(path)
         )
+        with session_setting(self.spark, *COMPILABLE_METHODS):
+            arranged.write.partitionBy("month").parquet(path)
         written = {
             name.removeprefix("month="): path.rpartition("/")[2]
             for name in Location(self.spark, path).names()

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stationlake.schemas import SERIES_TYPES, TABLE_SCHEMAS
 
+# By default a file stream ignores a file that was modified a week before the newest one it saw.
+KEEP_SEEN_FILES = "36500d"
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
@@ -31,11 +34,11 @@ def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000
 ) -> DataFrame:
     """One table as a stream, in which each new Parquet file is a delivery."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    # The file source refuses the plain path of a single file, but takes a pattern that matches it.
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(
-        f"{folder}/{name}[.]parquet"
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).options(
+        maxFilesPerTrigger=files_per_batch, maxFileAge=KEEP_SEEN_FILES
     )
+    # The file source refuses the plain path of a single file, but takes a pattern that matches it.
+    return reader.parquet(f"{folder}/{name}[.]parquet")
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:

@@ -9,8 +9,8 @@ from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationlake.functions.paths import from_stored_path
-from stationlake.functions.sql import add_columns, named
+from stationlake.functions.paths import MONTH_FOLDER, from_stored_path
+from stationlake.functions.sql import add_columns, named, text_literal
 from stationlake.scaling.checkpoints import freeze
 from stationlake.scaling.joins import Lookup
 from stationlake.schemas import TABLE_SCHEMAS
@@ -19,6 +19,7 @@ from stationlake.sources.tables import empty_table
 from stationlake.storage import Location
 
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
+MAX_NAMED_FILES = 10_000
 
 MODIFIED_AT = (
     "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
@@ -61,33 +62,59 @@ def list_files(spark: SparkSession, folder: str, below: str = "", pattern: str =
 
 
 def read_text_lines(
-    spark: SparkSession, folder: str, below: str = "", pattern: str = "*"
+    spark: SparkSession,
+    folder: str,
+    below: str = "",
+    pattern: str = "*",
+    only: DataFrame | None = None,
 ) -> DataFrame:
     """``file_path``, ``line_no`` and ``line_text`` for every line of the UTF-8 files in a tree.
 
     Paths are relative to ``folder``, lines count from 1, and an undecodable byte reads as U+FFFD.
     Small files are read whole, which needs no shuffle. Large ones are read in parallel splits.
+
+    ``only`` is a hint: if it names just a few files in ``file_path``, no others are opened.
     """
     root = Location(spark, folder)
     top = root / below
     if not top.exists():
         return empty_table(spark, TABLE_SCHEMAS["formatted_lines"])
-    files = scan_tree(top, "binaryFile", pattern)
+    is_wanted = _is_among(root, only)
+    files = scan_tree(top, "binaryFile", pattern).where(is_wanted)
     is_large = f"_metadata.file_size > {WHOLE_FILE_BYTES}"
-    lines = _lines_of_whole_files(files.where(f"NOT {is_large}"), root)
+    small = files.where(f"NOT {is_large}").select("content", *named(file_path=relative_path(root)))
+    lines = split_into_lines(small)
     if files.where(is_large).isEmpty():
         return lines
-    return lines.union(_lines_of_splits(scan_tree(top, "text", pattern).where(is_large), root))
-
-
-def _lines_of_whole_files(files: DataFrame, root: Location) -> DataFrame:
-    text = r"replace(replace(make_valid_utf8(string(content)), '\r\n', '\n'), '\r', '\n')"
-    pieces = r"split(if(endswith(text, '\n'), text, concat(text, '\n')), '\n')"
-    return (
-        files.select(*named(file_path=relative_path(root), text=text))
-        .select("file_path", *named(pieces=pieces))
-        .selectExpr("file_path", "posexplode(slice(pieces, 1, size(pieces) - 1))")
-        .selectExpr("file_path", "pos + 1L AS line_no", "col AS line_text")
+    large = scan_tree(top, "text", pattern).where(f"{is_wanted} AND {is_large}")
+    return lines.union(_lines_of_splits(large, root))
+
+
+def _is_among(root: Location, only: DataFrame | None) -> str:
+    """A condition on file metadata, which Spark applies before it opens a file."""
+    if only is None:
+        return "true"
+    wanted = only.select("file_path").distinct().take(MAX_NAMED_FILES + 1)
+    if len(wanted) > MAX_NAMED_FILES:
+        return "true"
+    names = ", ".join(text_literal(row.file_path) for row in wanted)
+    return f"{relative_path(root)} IN ({names})" if wanted else "false"
+
+
+def read_month_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The CSV files at any depth of any folder, as the ``formatted_lines`` of month files."""
+    lines = read_text_lines(spark, folder, pattern="*.csv")
+    return add_columns(lines, file_path=f"concat('{MONTH_FOLDER}/', file_path)")
+
+
+def split_into_lines(files: DataFrame) -> DataFrame:
+    """Turn each row's binary ``content`` into one row per line, with ``line_no`` and its text."""
+    others = [name for name in files.columns if name != "content"]
+    decoded = add_columns(files, text=r"replace(make_valid_utf8(string(content)), '\r\n', '\n')")
+    split = add_columns(decoded, pieces=r"split(replace(text, '\r', '\n'), '\n')")
+    n_lines = "size(pieces) - int(try_element_at(pieces, -1) = '')"
+    return split.selectExpr(*others, f"posexplode(slice(pieces, 1, {n_lines}))").selectExpr(
+        *others, "pos + 1L AS line_no", "col AS line_text"
     )
 
 

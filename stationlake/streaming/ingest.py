@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from stationlake.functions.cells import resized, split_cells
-from stationlake.functions.numbers import to_numbers
-from stationlake.functions.sql import add_columns, let, named
+from stationlake.functions.numbers import numbers_at
+from stationlake.functions.sql import add_columns, named
 from stationlake.operators.fetches import with_time
 from stationlake.operators.headers import PAIR, registered_names
 from stationlake.scaling.joins import Lookup
@@ -28,26 +27,24 @@ def start_ingest(
     counted exactly once. Names are stored as one JSON text, which Parquet keeps once per layout.
     """
     value_names = "slice(column_names, 2, size(column_names))"
+    positions = f"transform({value_names}, (name, at) -> at + 1)"
     layouts = Lookup(
         registered_names(registry).select(
-            *PAIR, *named(n_values=f"size({value_names})", column_names=f"to_json({value_names})")
+            *PAIR, *named(positions=positions, column_names=f"to_json({value_names})")
         )
     )
     outcome = """
-        CASE WHEN n_values IS NULL THEN 'unregistered' WHEN ts IS NULL THEN 'untimed'
+        CASE WHEN positions IS NULL THEN 'unregistered' WHEN ts IS NULL THEN 'untimed'
              ELSE 'kept' END"""
     judged = add_columns(
         layouts.attach(with_time(lines), PAIR, "left", salt_by="line_no"), outcome=outcome
     )
-    cells = let(
-        "found", f"slice({split_cells('line_text')}, 2, n_values)", resized("found", "n_values")
-    )
     rows = judged.selectExpr(
         "file_id",
         "line_no",
         *PAIR,
         "ts",
-        f"if(outcome = 'kept', {to_numbers(cells)}, NULL) AS numbers",
+        f"if(outcome = 'kept', {numbers_at('line_text', 'positions')}, NULL) AS numbers",
         "column_names",
         "outcome",
     )

@@ -18,7 +18,7 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Sao_Paulo",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -40,8 +40,7 @@ def dirty_tables(tmp_path_factory) -> str:
     return str(folder)
 
 
-@pytest.fixture
-def tight_limits(monkeypatch):
+def _shrink_limits(monkeypatch: pytest.MonkeyPatch) -> None:
     """Shrink every size limit, so that small data takes the routes meant for huge data."""
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(joins, "SALTS", 3)
@@ -53,9 +52,15 @@ def tight_limits(monkeypatch):
     monkeypatch.setattr(text_files, "WHOLE_FILE_BYTES", 200)
 
 
-@pytest.fixture(params=["sample", "dirty", "dirty_at_tight_limits"])
-def tables(request) -> str:
+@pytest.fixture
+def tight_limits(monkeypatch):
+    _shrink_limits(monkeypatch)
+
+
+@pytest.fixture(scope="class", params=["sample", "dirty", "dirty_at_tight_limits"])
+def tables(request, sample_tables, dirty_tables):
     """Each folder of tables on which results are checked."""
-    if request.param == "dirty_at_tight_limits":
-        request.getfixturevalue("tight_limits")
-    return request.getfixturevalue("sample_tables" if request.param == "sample" else "dirty_tables")
+    with pytest.MonkeyPatch.context() as monkeypatch:
+        if request.param == "dirty_at_tight_limits":
+            _shrink_limits(monkeypatch)
+        yield sample_tables if request.param == "sample" else dirty_tables

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta
+from itertools import zip_longest
 from pathlib import Path
 
 import duckdb
@@ -63,13 +65,24 @@ def _sort_key(value: object) -> tuple:
     return (0,) if value is None else (2, value)
 
 
-def rows_of(result: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
-    """The rows as sorted tuples."""
+def _tuples(result: DataFrame | pa.Table | Iterable[Sequence]) -> Iterable[tuple]:
     if isinstance(result, DataFrame):
         result = result.toArrow()
     if isinstance(result, pa.Table):
-        result = zip(*(column.to_pylist() for column in result.columns))
-    return sorted(map(tuple, result), key=_sort_key)
+        return zip(*(column.to_pylist() for column in result.columns))
+    return map(tuple, result)
+
+
+def rows_of(result: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
+    """The rows as sorted tuples."""
+    return sorted(_tuples(result), key=_sort_key)
+
+
+def _counted(result: DataFrame | pa.Table | Iterable[Sequence]) -> Counter:
+    return Counter(
+        tuple(tuple(value) if type(value) is list else value for value in row)
+        for row in _tuples(result)
+    )
 
 
 def _is_close(one: object, other: object) -> bool:
@@ -85,10 +98,10 @@ def _is_close(one: object, other: object) -> bool:
 
 def assert_same_rows(found, expected) -> None:
     """Compare two results in any order, with floats equal up to rounding."""
-    found, expected = rows_of(found), rows_of(expected)
-    for one, other in zip(found, expected):
+    found, expected = _counted(found), _counted(expected)
+    surplus, lacking = (rows_of(rows.elements()) for rows in (found - expected, expected - found))
+    for one, other in zip_longest(surplus, lacking):
         assert _is_close(one, other), f"found {one}, expected {other}"
-    assert len(found) == len(expected), f"found {len(found)} rows, expected {len(expected)}"
 
 
 def file_texts(folder: Path) -> dict[str, str]:
@@ -98,3 +111,32 @@ def file_texts(folder: Path) -> dict[str, str]:
         for path in folder.rglob("*")
         if path.is_file() and path.name[0] not in "._"
     }
+
+
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+def stop(*_, **__):
+    raise Stop
+
+
+WEATHER_NAMES = ["TIMESTAMP", "RECORD", "Year", "tp_sfc", "Baro"]
+
+
+def weather_day(day: datetime, temperature: float = 20, lost: Sequence[int] = ()) -> list[str]:
+    """A logger's 144 rows for one day under ``WEATHER_NAMES``, less the ``lost`` ones."""
+    return [
+        f'"{day + timedelta(minutes=10 * slot)}",{slot},{day.year},{temperature},"NAN"'
+        for slot in range(144)
+        if slot not in lost
+    ]
+
+
+def logger_file(
+    file_id: int, station: str, lines: Sequence[str], file_type: str = "MD", name: str = ""
+) -> list[tuple]:
+    """The ``logger_lines`` rows of one file. A greater id was fetched later."""
+    name = name or f"{station.upper()}_{file_type}.DAT"
+    fetched_at = NOW + timedelta(minutes=file_id)
+    return [(file_id, station, file_type, name, fetched_at, *line) for line in enumerate(lines, 1)]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import lru_cache
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -12,14 +12,24 @@ from tests.support import assert_same_rows, run_sql
 QUERIES = {name: query for name, query in named_queries().items() if plain_sql(query)}
 
 
-@lru_cache(maxsize=len(QUERIES))
-def expected_result(tables: str, name: str):
-    return run_sql(tables, plain_sql(QUERIES[name]))
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_gives_the_rows_of_its_sql(spark, tables, name):
-    found, expected = QUERIES[name](spark, tables), expected_result(tables, name)
+def compare(spark, tables: str, name: str) -> None:
+    found, expected = QUERIES[name](spark, tables), run_sql(tables, plain_sql(QUERIES[name]))
     assert found.columns == expected.column_names
     assert expected.num_rows > 0
     assert_same_rows(found, expected)
+
+
+class TestAgainstSql:
+    @pytest.fixture(scope="class")
+    def comparisons(self, request, spark, tables):
+        """The selected queries run a few at a time, since one alone leaves most cores idle."""
+        selected = dict.fromkeys(
+            item.callspec.params["name"] for item in request.session.items if item.cls is type(self)
+        )
+        pool = ThreadPoolExecutor(4)
+        yield {name: pool.submit(compare, spark, tables, name) for name in selected}
+        pool.shutdown(cancel_futures=True)
+
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_query_gives_the_rows_of_its_sql(self, comparisons, name):
+        comparisons[name].result()
