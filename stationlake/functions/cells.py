@@ -30,12 +30,23 @@ def _is_plain(line: str) -> str:
     return f"""(NOT contains({line}, '"') OR {line} RLIKE {_PLAINLY_QUOTED})"""
 
 
+def _unquoted(line: str) -> str:
+    contents = f"regexp_extract_all(concat(',', {line}), {_COMMA_AND_CELL}, 1)"
+    return rf"""replace(array_join({contents}, '\n'), '""', '"')"""
+
+
+def cell_per_line(line: str) -> str:
+    """The line's cells as one text, separated by the one thing that no cell holds: a line feed."""
+    return rf"""
+        CASE WHEN {_is_plain(line)} THEN replace(replace({line}, '"', ''), ',', '\n')
+             ELSE {_unquoted(line)} END"""
+
+
 def split_cells(line: str) -> str:
     """The line's cells, untrimmed, with empty ones as ``''``."""
-    contents = f"regexp_extract_all(concat(',', {line}), {_COMMA_AND_CELL}, 1)"
-    return f"""
+    return rf"""
         CASE WHEN {_is_plain(line)} THEN split(replace({line}, '"', ''), ',')
-             ELSE split(replace(array_join({contents}, '\\n'), '""', '"'), '\\n') END"""
+             ELSE split({_unquoted(line)}, '\n') END"""
 
 
 def cell_count(line: str) -> str:

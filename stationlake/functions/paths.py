@@ -28,6 +28,8 @@ UNKNOWN_TYPE = "INDEFINIDO"
 UNKNOWN_STATION = "desconhecido"
 UNKNOWN_YEAR = 1900
 
+_LONGEST_NAME = 200
+
 
 def _captured(text: str, pattern: str, group: int = 1) -> str:
     return f"nullif(regexp_extract({text}, r'{pattern}', {group}), '')"
@@ -148,9 +150,12 @@ def to_stored_path(path: str) -> str:
     A name too long for a file system continues in a subfolder. Colons, and the leading points
     and underscores that would hide a file from Spark or climb out of the folder, are escaped.
     """
-    folded = f"regexp_replace(replace({path}, ':', '%3A'), '([^/]{{200}})(?=[^/])', '$1%/')"
+    too_long = f"([^/]{{{_LONGEST_NAME}}})(?=[^/])"
+    folded = f"regexp_replace(replace({path}, ':', '%3A'), '{too_long}', '$1%/')"
     undotted = f"regexp_replace({folded}, '(^|/)[.]', '$1%2E')"
-    return f"regexp_replace({undotted}, '(^|/)_', '$1%5F')"
+    escaped = f"regexp_replace({undotted}, '(^|/)_', '$1%5F')"
+    has_marks = _contains_any(f"concat('/', {path})", (":", "/.", "/_"))
+    return f"if({has_marks} OR octet_length({path}) > {_LONGEST_NAME}, {escaped}, {path})"
 
 
 def from_stored_path(path: str) -> str:

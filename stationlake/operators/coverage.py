@@ -11,7 +11,7 @@ from stationlake.functions.numbers import is_finite
 from stationlake.functions.sql import add_columns, named, union_all
 from stationlake.operators.fetches import timed_lines
 from stationlake.operators.readings import MEASUREMENT_NAMES, stack_bases, stack_measurements
-from stationlake.scaling.ordering import number_rows
+from stationlake.scaling.ordering import consecutive_ranges, number_rows
 from stationlake.schemas import ABSENT_SENSOR, FAILED_READING
 
 _SERIES = ("file_type", "acronym")
@@ -45,32 +45,38 @@ def completeness_calendar(bases: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _holes_between_spans(rows: DataFrame, span: str, *within: str) -> DataFrame:
-    """Reduce each ``span`` of a series to its first and last time, and pair successive spans."""
-    partition = ", ".join([*within, "acronym", "file_type"])
-    return (
-        rows.groupBy(*_SERIES, *within, *named(span=span))
-        .agg(*named(first_after="min(ts)", last_ts="max(ts)"))
-        .selectExpr(
-            *_SERIES,
-            f"lag(last_ts) OVER (PARTITION BY {partition} ORDER BY span) AS last_before",
-            "first_after",
-        )
+def _even_spans(bases: Mapping[str, DataFrame]) -> DataFrame:
+    """Each series as spans of times one cadence apart, of which a healthy day has only a few."""
+    timed = add_columns(
+        stack_bases(bases), slot=f"{times.minute_of_day('ts')} DIV {cadence.CADENCE_MINUTES}"
+    )
+    phased = add_columns(timed, origin=f"ts - {cadence.CADENCE} * slot")
+    return consecutive_ranges(phased, [*_SERIES, "origin"], "slot").select(
+        *_SERIES,
+        *named(
+            obs_date=times.date_of("origin"),
+            first_after=f"origin + {cadence.CADENCE} * first",
+            last_ts=f"origin + {cadence.CADENCE} * last",
+        ),
     )
 
 
 def outages(bases: Mapping[str, DataFrame]) -> DataFrame:
     """Every hole of more than a cadence in each series, ranked by length.
 
-    Holes within a date are found among its at most 1440 slots, and holes across midnight among
-    one row per date, so a station's history is never sorted in one task.
+    Holes within a date are found among that date's spans, and holes across midnight among one
+    span per date, so a station's history is never sorted in one task.
     """
-    rows = add_columns(stack_bases(bases), obs_date=times.date_of("ts"))
-    slot = f"{times.minute_of_day('ts')} DIV {cadence.CADENCE_MINUTES}"
-    holes = (
-        _holes_between_spans(rows, slot, "obs_date")
-        .union(_holes_between_spans(rows, "obs_date"))
-        .where(f"first_after - last_before > {cadence.CADENCE}")
+    in_date = "PARTITION BY acronym, file_type, obs_date ORDER BY first_after ROWS BETWEEN"
+    spans = add_columns(
+        _even_spans(bases),
+        reached=f"max(last_ts) OVER ({in_date} UNBOUNDED PRECEDING AND 1 PRECEDING)",
+        date_end=f"max(last_ts) OVER ({in_date} UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)",
+    ).where(f"reached IS NULL OR first_after - reached > {cadence.CADENCE}")
+    first_spans = "PARTITION BY acronym, file_type, if(reached IS NULL, NULL, obs_date)"
+    last_before = f"coalesce(reached, lag(date_end) OVER ({first_spans} ORDER BY first_after))"
+    holes = spans.selectExpr(*_SERIES, f"{last_before} AS last_before", "first_after").where(
+        f"first_after - last_before > {cadence.CADENCE}"
     )
     length = times.micros_between("last_before", "first_after")
     measured = add_columns(

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 
 from stationlake.functions import paths
 from stationlake.functions.sql import add_columns, evaluated_once, named, union_all
-from stationlake.functions.times import line_time
+from stationlake.functions.times import line_time, minutes
+from stationlake.scaling.checkpoints import freeze
 from stationlake.scaling.joins import Lookup
 from stationlake.scaling.parallelism import spread_if_small
 
@@ -119,30 +120,33 @@ def last_delivered_lines(lines: DataFrame) -> DataFrame:
 def superseded_fetches(lines: DataFrame) -> DataFrame:
     """Per file, how many of its times recur in no later fetch of the same station and type.
 
-    A time is unrepeated in exactly one file, the last that has it, so files are never paired.
+    A file's times within an hour, at the same second of their minutes, are the bits of one word.
+    Of the files with equal words only the last can own a bit, so any number of copies is reduced
+    to one before the few distinct words of an hour are compared.
     """
-    file = ("file_id", "station", "file_type")
-    times = with_time(lines).select(*file, "fetched_at", "ts").distinct()
-    # The shielded column keeps both groupings on the one pass that found the distinct times.
-    last_holders = (
-        add_columns(times, fetch=evaluated_once("struct(fetched_at, file_id)"))
-        .groupBy("ts", "station", "file_type")
-        .agg(*named(file_id="max(fetch).file_id"))
-        .selectExpr(*file, "ts AS unrepeated_ts")
+    file, hour = ("file_id", "station", "file_type"), ("word_ts", "station", "file_type")
+    words = freeze(
+        with_time(lines)
+        .groupBy(*file, "fetched_at", *named(word_ts=f"ts - {minutes('minute(ts)')}"))
+        .agg(*named(word="bit_or(shiftleft(1L, minute(ts)))", low="min(ts)", high="max(ts)"))
     )
-    return (
-        union_all([times, last_holders])
-        .groupBy(*file)
-        .agg(
-            *named(
-                n_times="count(ts)",
-                first_ts="min(ts)",
-                last_ts="max(ts)",
-                n_unrepeated="count(unrepeated_ts)",
-                superseded="count(ts) > 0 AND count(unrepeated_ts) = 0",
-            )
+    seen_later = f"""bit_or(word) OVER (
+        PARTITION BY {", ".join(hour)} ORDER BY copy DESC
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+    owned = (
+        words.groupBy(*hour, "word")
+        .agg(*named(copy="max(struct(fetched_at, file_id))"))
+        .selectExpr("copy.file_id", *hour, f"word & ~coalesce({seen_later}, 0) AS unrepeated")
+    )
+    counted = union_all([words, owned]).groupBy(*file).agg(
+        *named(
+            n_times="coalesce(sum(bit_count(word)), 0)",
+            first_ts="min(low)",
+            last_ts="max(high)",
+            n_unrepeated="coalesce(sum(bit_count(unrepeated)), 0)",
         )
     )
+    return add_columns(counted, superseded="n_times > 0 AND n_unrepeated = 0")
 
 
 def estimate_distinct_readings(lines: DataFrame) -> DataFrame:

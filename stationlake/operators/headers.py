@@ -8,6 +8,7 @@ from stationlake.functions.cells import cell_count, resized, split_cells, trimme
 from stationlake.functions.paths import listed_type
 from stationlake.functions.sql import add_columns, named
 from stationlake.operators.fetches import FILE_COLUMNS, listed_files, timed_lines
+from stationlake.scaling.joins import Lookup
 from stationlake.scaling.parallelism import spread_if_small
 
 PAIR = ["station", "file_type"]
@@ -157,25 +158,22 @@ def width_mismatches(layouts: DataFrame) -> DataFrame:
     )
 
 
-def column_profile(landed: DataFrame, layouts: DataFrame) -> DataFrame:
+def column_profile(landed: DataFrame, layouts: Lookup) -> DataFrame:
     """One row per landed file and snapshot column: how often it is filled, and its last cell.
 
     Lines are first counted by which of their cells are filled. There are few such patterns, so
-    the cells are never exploded into rows.
+    the cells are never exploded into rows, and most lines are not even split.
     """
     file = ["station", "file_name"]
-    filled = """
-        if(array_contains(cells, ''),
-           array_join(transform(cells, c -> if(c = '', '0', '1')), ''),
-           repeat('1', size(cells)))"""
-    patterns = (
-        add_columns(landed, cells=split_cells("line_text"))
-        .groupBy(*file, *named(filled=filled))
-        .agg(*named(n="count(*)"))
-    )
-    last_lines = landed.select(*file, "line_text", *named(n_rows="row_no"))
+    filled = f"""
+        if(contains(concat(',', line_text, ','), ',,') OR contains(line_text, '""')
+               OR endswith(concat(',', line_text), ',"'),
+           array_join(transform({split_cells("line_text")}, c -> if(c = '', '0', '1')), ''),
+           repeat('1', {cell_count("line_text")}))"""
+    patterns = add_columns(landed, filled=filled).groupBy(*file, "filled").agg(*named(n="count(*)"))
+    numbered = landed.select(*file, "line_text", *named(n_rows="row_no"))
     files = add_columns(
-        last_lines.join(layouts, [*file, "n_rows"]),
+        layouts.attach(numbered, [*file, "n_rows"]),
         last_cells=split_cells("line_text"),
         column_names=f"if(is_named, column_names, {resized('column_names', 'width')})",
     )

@@ -57,14 +57,14 @@ def refine(values: DataFrame, group: Sequence[str], estimate: Refinement) -> Dat
         .agg(*named(weight="double(count(*))"))
         .selectExpr(*group, "struct(value, weight) AS bar")
     )
-    started = histogram.groupBy(*group).agg(*named(state=estimate.start, n_bars="count(*)"))
-    small = started.where(f"n_bars <= {MAX_VALUES_IN_ROW}").select(*group)
+    started = Lookup(histogram.groupBy(*group).agg(*named(state=estimate.start, n="count(*)")))
     packed = (
-        histogram.join(small, group, "left_semi")
+        started.attach(histogram, group, salt_by="bar")
+        .where(f"n <= {MAX_VALUES_IN_ROW}")
         .groupBy(*group)
         .agg(*named(bars="sort_array(collect_list(bar))"))
     )
-    states = started.join(packed, group, "left").select(
+    states = started.rows.join(packed, group, "left").select(
         *group, *named(state=f"if(bars IS NULL, state, {estimate.steps_over_array('bars')})")
     )
     while True:

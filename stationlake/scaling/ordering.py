@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 
 from stationlake.functions.sql import add_columns, named
 from stationlake.scaling.checkpoints import freeze
+from stationlake.scaling.joins import Lookup
 
 CHUNK_ROWS = 1 << 17
 
@@ -93,6 +94,6 @@ def number_rows(
     numbered = add_columns(tagged, **{name: number}).drop("tag")
     if not group:
         return numbered
-    offsets = numbered.groupBy(*group).agg(*named(rows_before=f"min({name}) - 1"))
-    placed = numbered.join(offsets, list(group))
+    offsets = Lookup(numbered.groupBy(*group).agg(*named(rows_before=f"min({name}) - 1")))
+    placed = offsets.attach(numbered, group, salt_by=name)
     return add_columns(placed, **{name: f"{name} - rows_before"}).drop("rows_before")

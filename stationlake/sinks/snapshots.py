@@ -6,14 +6,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from stationlake.functions.cells import fitted_cells
+from stationlake.functions.cells import cell_per_line
 from stationlake.functions.paths import snapshot_path
 from stationlake.functions.sql import add_columns, named
 from stationlake.scaling.joins import Lookup
 from stationlake.sinks.file_tasks import encode_snapshot
 from stationlake.sinks.files import write_files
 
-ROWS_PER_PART = 1_000_000
+ROWS_PER_PART = 250_000
 
 
 def write_snapshots(
@@ -31,7 +31,6 @@ def write_snapshots(
         "line_text",
         *named(
             file_path=snapshot_path("station", "file_type", run_time, part),
-            n_columns="size(column_names)",
             column_names=f"if((row_no - 1) % {ROWS_PER_PART} = 0, column_names, NULL)",
         ),
     )
@@ -41,7 +40,7 @@ def write_snapshots(
         ["row_no"],
         encode_snapshot,
         column_names="column_names",
-        cells=fitted_cells("line_text", "n_columns"),
+        cells=cell_per_line("line_text"),
         source_file="file_name",
         row_no="row_no",
     )

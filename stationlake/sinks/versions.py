@@ -21,6 +21,9 @@ from stationlake.storage import Location
 
 _MARKER = "_COMMITTED"
 
+# A month's stations are dealt into so many files. Spark splits further those that grow large.
+_STATION_SHARDS = 8
+
 
 class Versions:
     """The successive versions of one table."""
@@ -97,8 +100,9 @@ class MonthlyTable:
         kept = {} if months is None else {m: v for m, v in stored.items() if m not in months}
         path = self.versions.next_path()
         arranged = (
-            add_columns(rows, month=month_of("ts"))
-            .hint("rebalance", "month")
+            add_columns(rows, month=month_of("ts"), shard=f"pmod(hash(acronym), {_STATION_SHARDS})")
+            .hint("rebalance", "month", "shard")
+            .drop("shard")
             .sortWithinPartitions("month", "acronym", "ts")
         )
         with session_setting(self.spark, *COMPILABLE_METHODS):

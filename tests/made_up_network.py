@@ -213,7 +213,8 @@ def _csv_files(random: Random) -> tuple[list[tuple], list[tuple]]:
         names, minutes = _csv_header(random, series), series.cadence_minutes
         name = f"{acronym}_{day:%Y_%m}_{series.code}_formatado.csv"
         own = f"formatted/{acronym}/{series.folder_name}/{day.year}/{name}"
-        header, labels = ",".join(names), random.choice([",,,,,A-1,,\"b,2\"", "", "x,,,,,y", ",,,,"])
+        header = ",".join(names)
+        labels = random.choice([',,,,,A-1,,"b,2"', "", "x,,,,,y", ",,,,"])
         if number % 3:
             start = day + timedelta(minutes=minutes * random.randrange(12))
             times = _times(random, start, minutes * random.randint(1, 4), random.randint(1, 6), 0)
@@ -245,7 +246,7 @@ def _listing(random: Random) -> list[tuple]:
     folders = ["coleta", "Coleta", "axolu", "AXOLU", "bb", "2020", "2999", "0100", "Historico"]
     folders += ["histórico", "coleta_manual", "long name 😀" * 9, "19000"]
     stems = ["X", "X_2020_1", "X9805", "X2019", "X_0007_", "X2500", "X_TD.DAT_1", "X_12345_"]
-    endings = ["_amb.dat", "_RAD_01.DAT", "_SD.Dat", "_MD.DAT", "_25.DAT", "_WD.DAT", ".dat", ".bak"]
+    endings = ["_amb.dat", "_RAD_01.DAT", "_SD.Dat", "_MD.DAT", "_25.DAT", "_WD.DAT", ".dat", ".db"]
     paths = {
         "/".join(["ftp", *random.choices(folders, k=random.randrange(4)), random.choice(stems)])
         + random.choice(endings)

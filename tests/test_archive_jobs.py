@@ -67,7 +67,7 @@ def test_a_failed_day_is_quarantined_mended_and_merged_back(spark, tmp_path):
     assert rows_of(run.read_report("unmapped_columns")) == [("ab", "MD", 2, "RECORD")]
 
     refused = repairing.repair_blocks(archive, NOW, merge_failing=False)
-    assert rows_of(refused.run.read_report("blocks_still_failing").select("verdict")) == [("too_few",)]
+    assert refused.run.read_report("blocks_still_failing").first().verdict == "too_few"
     assert csv_files(tmp_path) == files
 
     mended = [*files[BLOCK][:6], "AB,2024-01-02 00:50:00", *files[BLOCK][6:]]
@@ -104,7 +104,8 @@ def test_a_restarted_format_skips_finished_stages(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(formatting.day_blocks, "day_blocks", stop)
     monkeypatch.setattr(formatting, "write_csv_files", stop)
     assert format_files(archive, GOOD_AND_SHORT).rows.count() == 144
-    assert {path: len(text) for path, text in csv_files(tmp_path).items()} == {MONTH: 146, BLOCK: 144}
+    lengths = {path: len(lines) for path, lines in csv_files(tmp_path).items()}
+    assert lengths == {MONTH: 146, BLOCK: 144}
     assert rows_of(archive.ledger()) == [entry(1)]
 
 

@@ -43,10 +43,10 @@ def weibull_by_bisection(values: list[float]) -> tuple:
     if len(values) < 30 or max(values) < 2 * min(values):
         return len(values), None, None
     scaled = np.array(values) / max(values)
-    low, high = 1e-3, 1e9
+    logs, low, high = np.log(scaled), 1e-3, 1e9
     for _ in range(100):
         shape = math.sqrt(low * high)
-        error = np.average(np.log(scaled), weights=scaled**shape) - 1 / shape - np.log(scaled).mean()
+        error = np.average(logs, weights=scaled**shape) - 1 / shape - logs.mean()
         low, high = (shape, high) if error < 0 else (low, shape)
     return len(values), shape, max(values) * float(np.mean(scaled**shape)) ** (1 / shape)
 
@@ -171,7 +171,7 @@ def diffuse_examples(spark, tables, change=lambda base: base):
     return stand_ins.diffuse_examples(change(base), sites)
 
 
-def test_the_diffuse_model_halves_the_error_without_seeing_its_answers(spark, sample_tables, tmp_path):
+def test_the_diffuse_model_halves_the_error_on_unseen_hours(spark, sample_tables, tmp_path):
     examples = diffuse_examples(spark, sample_tables)
     result = training.train(stand_ins.DIFFUSE, examples, f"{tmp_path}/a", NOW)
     rows, seen = result.rows.toPandas(), examples.toPandas().dropna(subset="actual")

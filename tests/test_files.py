@@ -94,11 +94,11 @@ def test_malformed_json_fails_clearly(spark, tmp_path, text):
 
 
 def test_the_station_list_may_lack_altitudes_or_be_absent(spark, tmp_path):
-    (tmp_path / "list.csv").write_text("station,latitude,longitude,altitude\nAB,-9,-40,387\nC*,1,2\n")
+    (tmp_path / "list.csv").write_text("station,latitude,longitude,altitude\nAB,-9,-4,38\nC*,1,2\n")
     (tmp_path / "old").mkdir()
     (tmp_path / "old" / "list.csv").write_text("station\nOLD\n")
     assert rows_of(registries.read_station_list(spark, str(tmp_path / "list.csv"))) == [
-        (1, "AB", -9.0, -40.0, 387.0),
+        (1, "AB", -9.0, -4.0, 38.0),
         (2, "C*", 1.0, 2.0, None),
     ]
     assert registries.read_station_list(spark, str(tmp_path / "gone.csv")).count() == 0

@@ -93,7 +93,8 @@ def test_times_are_strict(spark):
 def test_the_skipped_hour_of_the_session_zone_is_an_ordinary_hour(spark):
     moment = datetime(2018, 11, 4, 0, 37)
     check(spark, times.hour_start("x"), {moment: datetime(2018, 11, 4)}, "timestamp_ntz")
-    check(spark, labels.range_label("x", "x"), {moment: "11-04 00:37 to 11-04 00:37"}, "timestamp_ntz")
+    label = "11-04 00:37 to 11-04 00:37"
+    check(spark, labels.range_label("x", "x"), {moment: label}, "timestamp_ntz")
 
 
 def test_local_time_follows_summer_time(spark):

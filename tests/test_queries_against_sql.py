@@ -19,17 +19,18 @@ def compare(spark, tables: str, name: str) -> None:
     assert_same_rows(found, expected)
 
 
-class TestAgainstSql:
-    @pytest.fixture(scope="class")
-    def comparisons(self, request, spark, tables):
-        """The selected queries run a few at a time, since one alone leaves most cores idle."""
-        selected = dict.fromkeys(
-            item.callspec.params["name"] for item in request.session.items if item.cls is type(self)
-        )
-        pool = ThreadPoolExecutor(4)
-        yield {name: pool.submit(compare, spark, tables, name) for name in selected}
-        pool.shutdown(cancel_futures=True)
+@pytest.fixture(scope="class")
+def comparisons(request, spark, tables):
+    """The selected queries run a few at a time, since one alone leaves most cores idle."""
+    selected = dict.fromkeys(
+        item.callspec.params["name"] for item in request.session.items if item.cls is request.cls
+    )
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(compare, spark, tables, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
 
+class TestAgainstSql:
     @pytest.mark.parametrize("name", QUERIES)
     def test_query_gives_the_rows_of_its_sql(self, comparisons, name):
         comparisons[name].result()

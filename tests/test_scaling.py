@@ -39,7 +39,7 @@ def test_rows_are_numbered_across_tasks_as_a_window_would(spark):
 
 
 def test_ranges_cover_exactly_the_positions(spark):
-    rows = spark.sql("SELECT id % 2 AS kind, id DIV 2 AS at FROM range(2000) WHERE hash(id) % 5 != 0")
+    rows = spark.sql("SELECT id % 2 kind, id DIV 2 AS at FROM range(2000) WHERE hash(id) % 5 != 0")
     ranges = ordering.consecutive_ranges(rows, ["kind"], "at")
     assert_same_rows(ranges.selectExpr("kind", "explode(sequence(first, last))"), rows)
     assert ranges.count() < rows.count() / 3

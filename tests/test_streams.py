@@ -66,7 +66,8 @@ def test_landed_files_are_ingested_with_names_and_a_count_of_losses(spark, tmp_p
         (landing / str(number)).mkdir(parents=True)
         rows = weather_day(datetime(2024, 1, number), number)[:1]
         (landing / str(number) / name).write_text("\r\n".join(["TIMESTAMP", *rows, ""]))
-        ingest.start_ingest(stream_logger_lines(spark, str(landing)), registry, output).awaitTermination()
+        lines = stream_logger_lines(spark, str(landing))
+        ingest.start_ingest(lines, registry, output).awaitTermination()
     assert rows_of(ingest.read_ingested(spark, output).select("ts", "column_names", "numbers")) == [
         (datetime(2024, 1, day), WEATHER_NAMES[1:], [0, 2024, day, None]) for day in (1, 2)
     ]
