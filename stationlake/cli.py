@@ -31,7 +31,10 @@ def _run(spark: SparkSession, args: Namespace) -> DataFrame:
     query = named_queries()[args.name]
     accepted = inspect.signature(query).parameters
     options = {"now": args.now, "output": args.output}
-    return query(spark, args.tables, **{k: v for k, v in options.items() if k in accepted})
+    tables = args.tables
+    if args.archive:
+        tables = importing.tables_with_archive(tables, Archive(spark, args.archive))
+    return query(spark, tables, **{k: v for k, v in options.items() if k in accepted})
 
 
 def _import(spark: SparkSession, args: Namespace) -> None:
@@ -45,7 +48,8 @@ def _import(spark: SparkSession, args: Namespace) -> None:
     }
     tables = {name: read(spark, path) for name, (read, path) in inputs.items() if path}
     if args.archive:
-        tables |= importing.tables_of(Archive(spark, args.archive))
+        readers = importing.readers_of(Archive(spark, args.archive))
+        tables |= {name: read() for name, read in readers.items()}
     importing.write_tables(spark, tables, args.tables)
 
 
@@ -140,6 +144,7 @@ def _parser() -> ArgumentParser:
 
     run = command(_run, "--tables")
     run.add_argument("name", choices=named_queries(), metavar="NAME")
+    run.add_argument("--archive", metavar="FOLDER", help="read what jobs wrote from there")
     run.add_argument("--output", metavar="FOLDER", help="where a job writes")
 
     gather = command(_import, "--tables")

@@ -64,18 +64,17 @@ def snapshot_type(name: str) -> str:
 
 
 def archive_type(name: str) -> str:
-    """The data type that the name of an archived logger file gives away."""
-    cases = (
-        f"WHEN {_contains_any(f'upper({name})', markers)} THEN '{code}'"
-        for code, markers in TYPE_MARKERS.items()
-    )
+    """The data type that the upper-cased name of an archived logger file gives away."""
+    cases = (f"WHEN {_contains_any(name, ends)} THEN '{c}'" for c, ends in TYPE_MARKERS.items())
     return f"CASE {' '.join(cases)} ELSE '{UNKNOWN_TYPE}' END"
 
 
 def archive_station(path: str) -> str:
     """The path segment that follows the collection folder."""
-    pattern = f"'(?:^|/){COLLECTION_FOLDER}/([^/]*)'"
-    return f"if({path} RLIKE {pattern}, regexp_extract({path}, {pattern}), '{UNKNOWN_STATION}')"
+    marker = f"/{COLLECTION_FOLDER}/"
+    found = f"instr(concat('/', {path}), '{marker}')"
+    rest = f"substr({path}, {found} + {len(marker) - 1})"
+    return f"if({found} > 0, substring_index({rest}, '/', 1), '{UNKNOWN_STATION}')"
 
 
 def is_historical(path: str) -> str:
@@ -84,7 +83,7 @@ def is_historical(path: str) -> str:
 
 def archive_year(path: str, this_year: int) -> str:
     """The year of an archived file: from a year folder, else from digits in its name."""
-    in_folder = "int(" + _captured(path, r"(?:^|/)(\d{4})(?:/|\z)") + ")"
+    in_folder = "int(" + _captured(f"concat('/', {path})", r"/(\d\d\d\d)/") + ")"
     in_name = "int(" + _captured(file_name(path), r"_(\d{4})_") + ")"
     short = "int(" + _captured(file_name(path), r"(\d\d)\d\d") + ")"
     return f"""coalesce(

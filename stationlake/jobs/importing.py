@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,21 +11,31 @@ from stationlake.jobs.archive import Archive
 from stationlake.scaling.parallelism import side_by_side
 from stationlake.schemas import SERIES_TYPES, TABLE_SCHEMAS
 from stationlake.sources.snapshots import read_snapshots
-from stationlake.sources.tables import empty_table, table_path
+from stationlake.sources.tables import Tables, empty_table, read_table, table_path
 from stationlake.sources.text_files import list_files
 
 
-def tables_of(archive: Archive) -> dict[str, DataFrame]:
-    """What the jobs have put into an archive folder, by table name."""
+def readers_of(archive: Archive) -> dict[str, Callable[[], DataFrame]]:
+    """How to read what the jobs have put into an archive folder, by table name."""
     return {
-        "file_listing": list_files(archive.spark, archive.folder),
-        "snapshot_rows": read_snapshots(archive.spark, archive.folder).drop("file_path"),
-        "formatted_lines": archive.month_lines().unionByName(archive.block_lines()),
-        "quarantine_ledger": archive.ledger(),
-        **{series.base_table: archive.base(series) for series in SERIES_TYPES.values()},
+        "file_listing": lambda: list_files(archive.spark, archive.folder),
+        "snapshot_rows": lambda: read_snapshots(archive.spark, archive.folder).drop("file_path"),
+        "formatted_lines": lambda: archive.month_lines().unionByName(archive.block_lines()),
+        "quarantine_ledger": archive.ledger,
+        **{series.base_table: partial(archive.base, series) for series in SERIES_TYPES.values()},
     }
 
 
+def tables_with_archive(tables: Tables, archive: Archive) -> Tables:
+    """The archive's current state, read in place, and all other tables from ``tables``."""
+    readers = readers_of(archive)
+
+    def read(name: str) -> DataFrame:
+        return readers[name]() if name in readers else read_table(archive.spark, tables, name)
+
+    return read
+
+
 def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> None:
     """Write a full set of tables to a folder that has none yet. Those not given are empty."""
 

@@ -11,6 +11,7 @@ from stationlake.functions import paths
 from stationlake.functions.labels import keep_start
 from stationlake.functions.sql import add_columns, named, text_literal
 from stationlake.scaling.ordering import number_rows
+from stationlake.scaling.parallelism import spread_if_small
 
 ARCHIVE_PREFIX = "ftp/"
 DISPLAY_LENGTH = 120
@@ -18,14 +19,17 @@ DISPLAY_LENGTH = 120
 
 def classify_files(listing: DataFrame, this_year: int, prefix: str = ARCHIVE_PREFIX) -> DataFrame:
     """The ``.dat`` files under ``prefix`` with the station, age, type and year of their paths."""
-    is_logger_file = "lower(right(file_path, 4)) = '.dat'"
+    is_logger_file = "lower(substr(file_path, -4)) = '.dat'"
     files = listing.where(f"startswith(file_path, {text_literal(prefix)}) AND {is_logger_file}")
-    return files.select(
+    named_files = add_columns(
+        spread_if_small(files, listing, "file_path"), name=f"upper({paths.file_name('file_path')})"
+    )
+    return named_files.select(
         "file_path",
         *named(
             station=paths.archive_station("file_path"),
             is_historical=paths.is_historical("file_path"),
-            file_type=paths.archive_type(paths.file_name("file_path")),
+            file_type=paths.archive_type("name"),
             file_year=paths.archive_year("file_path", this_year),
         ),
     )

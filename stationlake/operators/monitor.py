@@ -21,19 +21,29 @@ from stationlake.operators.sites import with_site
 from stationlake.scaling.joins import Lookup
 from stationlake.scaling.ordering import renumber
 from stationlake.scaling.parallelism import spread_if_small
-from stationlake.schemas import SNAPSHOT_MEASUREMENTS, logger_wind_columns, statistics_of
+from stationlake.schemas import (
+    MAST_HEIGHTS,
+    SNAPSHOT_MEASUREMENTS,
+    logger_wind_columns,
+    statistics_of,
+)
 
 CHART_POINTS = 1000
 PREVIEW_ROWS = 20
 
-# Each chart: its family, the snapshots that feed it, and its variables.
-CHARTS = (
-    ("solar", "file_type = 'SD'", statistics_of("glo dir dif", "avg std")),
-    ("longwave", "file_type = 'SD'", statistics_of("lw_raw lw_calc", "avg std")),
-    ("weather", "file_type = 'MD'", ("tp_sfc", "humid", "press", "rain")),
-    ("wind_10", "file_type = if(has_weather, 'MD', 'WD')", logger_wind_columns(10)),
-    ("wind_25", "file_type = 'WD'", logger_wind_columns(25)),
-    ("wind_50", "file_type = 'WD'", logger_wind_columns(50)),
+CHART_FAMILIES = {
+    "solar": statistics_of("glo dir dif", "avg std"),
+    "longwave": statistics_of("lw_raw lw_calc", "avg std"),
+    "weather": ("tp_sfc", "humid", "press", "rain"),
+    **{f"wind_{height}": logger_wind_columns(height) for height in MAST_HEIGHTS},
+}
+
+# The families that a snapshot supplies, by the first test that it meets.
+CHART_SOURCES = (
+    ("file_type = 'SD'", ("solar", "longwave")),
+    ("file_type = 'MD'", ("weather", "wind_10")),
+    ("file_type = 'WD' AND has_weather", ("wind_25", "wind_50")),
+    ("file_type = 'WD'", ("wind_10", "wind_25", "wind_50")),
 )
 
 
@@ -178,22 +188,28 @@ def mark_plotted(rows: DataFrame, points: int = CHART_POINTS) -> DataFrame:
 
 def chart_lines(snapshot_rows: DataFrame, now: datetime) -> DataFrame:
     """One row per plotted time and variable of each chart family."""
-    variables = [name for _, _, names in CHARTS for name in names]
+
+    def per_source(item: str) -> str:
+        """An array with one item for each variable that the row's snapshot supplies."""
+
+        def items(families: Sequence[str]) -> str:
+            pairs = ((family, name) for family in families for name in CHART_FAMILIES[family])
+            return ", ".join(item.format(family=family, name=name) for family, name in pairs)
+
+        cases = (f"WHEN {test} THEN array({items(charts)})" for test, charts in CHART_SOURCES)
+        return f"(CASE {' '.join(cases)} END)"
+
+    variables = [name for names in CHART_FAMILIES.values() for name in names]
     timed = shown_rows(snapshot_rows, now, variables).where("ts IS NOT NULL")
-    charts = ", ".join(
-        f"'{family}', {text_array(names)}, if({source}, array({', '.join(names)}), NULL)"
-        for family, source, names in CHARTS
-    )
-    key = ("station", "row_no", "ts")
     return (
-        mark_plotted(timed)
+        mark_plotted(add_columns(timed, cells=per_source("{name}")))
         .where("plotted")
-        .selectExpr(*key, f"stack({len(CHARTS)}, {charts}) AS (family, variables, cells)")
-        .selectExpr(*key, "family", "variables", "posexplode(cells) AS (position, cell)")
+        .selectExpr("*", "posexplode_outer(cells) AS (position, cell)")
+        .where("position IS NOT NULL")
         .selectExpr(
             "station",
-            "family",
-            "variables[position] AS variable",
+            per_source("'{family}'") + "[position] AS family",
+            per_source("'{name}'") + "[position] AS variable",
             "row_no",
             "ts",
             f"{to_number('cell')} AS reading",

@@ -60,22 +60,13 @@ def conflicts(bases: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _join_runs(runs: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Join the runs of one value that follow each other at the cadence, within each scope."""
+def _join_runs(pieces: DataFrame, scope: Sequence[str], **more: str) -> DataFrame:
+    """Join each piece that ``continues`` to the one before it within the scope."""
     in_order = f"OVER (PARTITION BY {', '.join(scope)} ORDER BY first_ts)"
-    continues = f"""
-        stuck_value = lag(stuck_value) {in_order}
-        AND first_ts - lag(last_ts) {in_order} = {minutes(WEATHER.cadence_minutes)}"""
-    numbered = add_columns(
-        add_columns(runs, continues=continues), run=f"count_if(continues IS NOT TRUE) {in_order}"
-    )
-    return numbered.groupBy(*scope, "run").agg(
-        *named(
-            first_ts="min(first_ts)",
-            last_ts="max(last_ts)",
-            n_values="sum(n_values)",
-            stuck_value="min(stuck_value)",
-        )
+    return (
+        add_columns(pieces, run=f"count_if(continues IS NOT TRUE) {in_order}")
+        .groupBy(*scope, "run", "stuck_value")
+        .agg(*named(first_ts="min(first_ts)", last_ts="max(last_ts)", **more))
     )
 
 
@@ -87,21 +78,40 @@ def stuck_runs(
     Runs are first found date by date. Only the long ones and each date's first and last, which
     may continue across midnight, go on to be joined over the station's whole history.
     """
-    sensor = ["acronym", "variable"]
+    if min_values < 2:
+        raise ValueError("A run has at least two values")
+    sensor, step = ["acronym", "variable"], minutes(WEATHER.cadence_minutes)
+    length = f"(last_ts - first_ts) DIV {step} + 1"
     least = weather_base.groupBy(*READING_KEY).agg(
         *named(**{name: f"min({usable(name)})" for name in variables})
     )
-    values = usable_values(least, variables).select(
-        *sensor,
-        *named(
-            day=date_of("ts"), first_ts="ts", last_ts="ts", n_values="1L", stuck_value="reading"
+    in_day = "OVER (PARTITION BY acronym, variable, day ORDER BY first_ts)"
+    values = add_columns(
+        usable_values(least, variables).select(
+            *sensor, *named(day=date_of("ts"), first_ts="ts", stuck_value="reading")
         ),
+        last_ts="first_ts",
+        continues=f"""
+            stuck_value = lag(stuck_value) {in_day}
+            AND first_ts - lag(first_ts) {in_day} = {step}""",
+        recurs=f"stuck_value = lead(stuck_value) {in_day}",
+    )
+    # The flags are null at a date's two ends. Elsewhere a value with neither stands alone.
+    daily = _join_runs(
+        values.where("continues IS NOT FALSE OR recurs IS NOT FALSE"),
+        [*sensor, "day"],
+        opens_day="bool_or(continues IS NULL)",
+        ends_day="bool_or(recurs IS NULL)",
+    ).where(f"opens_day OR ends_day OR {length} >= {min_values:d}")
+    in_history = "OVER (PARTITION BY acronym, variable ORDER BY first_ts)"
+    crosses_midnight = f"""
+        opens_day AND stuck_value = lag(stuck_value) {in_history}
+        AND first_ts - lag(last_ts) {in_history} = {step}"""
+    return (
+        _join_runs(add_columns(daily, continues=crosses_midnight), sensor)
+        .selectExpr(*sensor, "first_ts", "last_ts", f"{length} AS n_values", "stuck_value")
+        .where(f"n_values >= {min_values:d}")
     )
-    daily = add_columns(
-        _join_runs(values, [*sensor, "day"]),
-        last_run="max(run) OVER (PARTITION BY acronym, variable, day)",
-    ).where(f"n_values >= {min_values:d} OR run IN (1, last_run)")
-    return _join_runs(daily, sensor).where(f"n_values >= {min_values:d}").drop("run")
 
 
 def _with_spread(values: DataFrame, with_median: Callable[..., DataFrame]) -> DataFrame:
@@ -123,7 +133,7 @@ def daily_outliers(
         .where(f"count > {CROWDED_DAY_ROWS}")
     )
     values = add_columns(usable_values(weather_base, variables).distinct(), day=date_of("ts"))
-    if crowded.n_rows:
+    if crowded.max_bytes:
         usual, piled = (
             crowded.attach(values, ["acronym", "day"], how, salt_by="reading")
             for how in ("left_anti", "left_semi")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from stationlake.functions.cells import normalized
 from stationlake.functions.sql import add_columns, named
-from stationlake.scaling.joins import Lookup
+from stationlake.scaling.joins import StoredLookup
 from stationlake.scaling.ordering import number_rows
 
 IS_LOCATED = "(abs(latitude) <= 90 AND abs(longitude) <= 180)"
@@ -24,7 +24,7 @@ def sites_by_code(station_sites: DataFrame) -> DataFrame:
 
 def with_site(rows: DataFrame, station_sites: DataFrame, code: str = "acronym") -> DataFrame:
     """Add ``latitude``, ``longitude`` and ``altitude`` to timed rows; null for unknown stations."""
-    sites = Lookup(sites_by_code(station_sites).drop("site_id"))
+    sites = StoredLookup(sites_by_code(station_sites).drop("site_id"))
     coded = add_columns(rows, site_code=f"lower({code})")
     return sites.attach(coded, ["site_code"], "left", salt_by="ts").drop("site_code")
 

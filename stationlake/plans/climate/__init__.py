@@ -12,25 +12,25 @@ from stationlake.operators import alignment, climate
 from stationlake.operators.quality import AIR_VARIABLES
 from stationlake.operators.readings import readings
 from stationlake.plans.common import DEFAULT_NOW, output_folder
-from stationlake.sources.tables import read_bases, read_table, read_tables
+from stationlake.sources.tables import Tables, read_bases, read_table, read_tables
 
 
-def localize_readings(spark: SparkSession, tables: str) -> DataFrame:
+def localize_readings(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each weather reading's local time and date, across changes of summer time."""
     return alignment.in_local_time(read_table(spark, tables, "weather_base"))
 
 
-def fill_short_gaps(spark: SparkSession, tables: str) -> DataFrame:
+def fill_short_gaps(spark: SparkSession, tables: Tables) -> DataFrame:
     """Air temperature on the ten-minute grid, with holes of up to an hour bridged."""
     return alignment.on_regular_grid(read_table(spark, tables, "weather_base"), "tp_sfc")
 
 
-def hourly_station_series(spark: SparkSession, tables: str) -> DataFrame:
+def hourly_station_series(spark: SparkSession, tables: Tables) -> DataFrame:
     """Solar, weather and wind readings side by side, one row per station and hour."""
     return alignment.by_hour(read_bases(spark, tables))
 
 
-def solar_with_latest_weather(spark: SparkSession, tables: str) -> DataFrame:
+def solar_with_latest_weather(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each solar reading with the station's most recent weather reading of the past hour."""
     solar, weather = read_tables(spark, tables, "solar_base", "weather_base")
     return alignment.with_latest(
@@ -38,28 +38,28 @@ def solar_with_latest_weather(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def daily_weather_summary(spark: SparkSession, tables: str) -> DataFrame:
+def daily_weather_summary(spark: SparkSession, tables: Tables) -> DataFrame:
     """The daily climate record of each station: temperature, rain and wind."""
     return climate.weather_by_day(read_table(spark, tables, "weather_base"))
 
 
-def wind_rose(spark: SparkSession, tables: str) -> DataFrame:
+def wind_rose(spark: SparkSession, tables: Tables) -> DataFrame:
     """How often the wind comes from each direction at each speed, per station and height."""
     return climate.roses(read_table(spark, tables, "wind_base"))
 
 
-def wind_shear_profile(spark: SparkSession, tables: str) -> DataFrame:
+def wind_shear_profile(spark: SparkSession, tables: Tables) -> DataFrame:
     """Mean speeds on the mast, shear and power density per station and hour of day."""
     return climate.shear_by_hour(read_table(spark, tables, "wind_base"))
 
 
-def weibull_wind_fit(spark: SparkSession, tables: str) -> DataFrame:
+def weibull_wind_fit(spark: SparkSession, tables: Tables) -> DataFrame:
     """The Weibull distribution of wind speed per station and height."""
     return weibull.fit_wind_speeds(read_table(spark, tables, "wind_base"))
 
 
 def learn_mast_top_wind(
-    spark: SparkSession, tables: str, now: datetime = DEFAULT_NOW, output: str | None = None
+    spark: SparkSession, tables: Tables, now: datetime = DEFAULT_NOW, output: str | None = None
 ) -> DataFrame:
     """Learn the 50-metre from the 10-metre speed; predict it for held-out and failed readings."""
     examples = stand_ins.mast_top_examples(read_table(spark, tables, "wind_base"))

@@ -11,7 +11,7 @@ from stationlake.functions.sql import text_literal, union_all
 from stationlake.jobs.archive import Archive
 from stationlake.schemas import SERIES_TYPES
 from stationlake.session import scratch_folder
-from stationlake.sources.tables import read_table
+from stationlake.sources.tables import Tables, read_table
 
 # A fixed default keeps results repeatable. The command line passes the current time instead.
 DEFAULT_NOW = datetime(2024, 1, 31)
@@ -21,7 +21,7 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     return output or scratch_folder(spark, "output")
 
 
-def archive_over(spark: SparkSession, tables: str, output: str | None, *names: str) -> Archive:
+def archive_over(spark: SparkSession, tables: Tables, output: str | None, *names: str) -> Archive:
     """An archive in the output folder whose earlier state is the named tables."""
     earlier = {name: read_table(spark, tables, name) for name in names}
     return Archive(

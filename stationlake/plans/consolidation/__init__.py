@@ -11,32 +11,32 @@ from stationlake.operators import merge, month_files
 from stationlake.plans.common import DEFAULT_NOW, archive_over
 from stationlake.plans.formatting import RAW_TABLES
 from stationlake.schemas import SOLAR, WEATHER, WIND
-from stationlake.sources.tables import read_bases, read_table, read_tables
+from stationlake.sources.tables import Tables, read_bases, read_table, read_tables
 
 
-def read_month_files(spark: SparkSession, tables: str) -> DataFrame:
+def read_month_files(spark: SparkSession, tables: Tables) -> DataFrame:
     """The usable rows of the weather month files, typed, with damaged numbers mended."""
     return month_files.admitted_rows(read_table(spark, tables, "formatted_lines"), WEATHER)
 
 
-def sensor_labels(spark: SparkSession, tables: str) -> DataFrame:
+def sensor_labels(spark: SparkSession, tables: Tables) -> DataFrame:
     """Which sensor measured each column of each month file."""
     return month_files.labels_by_column(read_table(spark, tables, "formatted_lines"))
 
 
-def month_coverage(spark: SparkSession, tables: str) -> DataFrame:
+def month_coverage(spark: SparkSession, tables: Tables) -> DataFrame:
     """Which dates each month file covers."""
     return month_files.covered_dates(read_table(spark, tables, "formatted_lines"))
 
 
-def merge_report(spark: SparkSession, tables: str) -> DataFrame:
+def merge_report(spark: SparkSession, tables: Tables) -> DataFrame:
     """What consolidating without overwrite would do with each month file."""
     lines = read_table(spark, tables, "formatted_lines")
     return merge.preview_merge(lines, read_bases(spark, tables))
 
 
 def consolidate_solar_base(
-    spark: SparkSession, tables: str, now: datetime = DEFAULT_NOW, output: str | None = None
+    spark: SparkSession, tables: Tables, now: datetime = DEFAULT_NOW, output: str | None = None
 ) -> DataFrame:
     """Add the readings that the solar base lacks from the month files, clean it and store it."""
     archive = archive_over(spark, tables, output, "formatted_lines", SOLAR.base_table)
@@ -44,7 +44,7 @@ def consolidate_solar_base(
 
 
 def consolidate_weather_overwrite(
-    spark: SparkSession, tables: str, now: datetime = DEFAULT_NOW, output: str | None = None
+    spark: SparkSession, tables: Tables, now: datetime = DEFAULT_NOW, output: str | None = None
 ) -> DataFrame:
     """Let each weather month file that collides with the base replace its whole time range."""
     archive = archive_over(spark, tables, output, "formatted_lines", WEATHER.base_table)
@@ -52,7 +52,7 @@ def consolidate_weather_overwrite(
 
 
 def rebuild_wind_base(
-    spark: SparkSession, tables: str, now: datetime = DEFAULT_NOW, output: str | None = None
+    spark: SparkSession, tables: Tables, now: datetime = DEFAULT_NOW, output: str | None = None
 ) -> DataFrame:
     """Build the wind base from its month files alone."""
     archive = archive_over(spark, tables, output, "formatted_lines")
@@ -60,7 +60,7 @@ def rebuild_wind_base(
 
 
 def raw_to_weather_base(
-    spark: SparkSession, tables: str, now: datetime = DEFAULT_NOW, output: str | None = None
+    spark: SparkSession, tables: Tables, now: datetime = DEFAULT_NOW, output: str | None = None
 ) -> DataFrame:
     """Take raw weather files through day checks, quarantine and month files into the base."""
     archive = archive_over(spark, tables, output, WEATHER.base_table)

@@ -13,17 +13,17 @@ from stationlake.operators.fetches import with_time
 from stationlake.plans.common import DEFAULT_NOW, archive_over
 from stationlake.scaling.parallelism import side_by_side, spread_if_small
 from stationlake.schemas import SOLAR
-from stationlake.sources.tables import read_table, read_tables
+from stationlake.sources.tables import Tables, read_table, read_tables
 
 RAW_TABLES = ("logger_lines", "header_registry", "column_aliases")
 
 
-def unmapped_columns(spark: SparkSession, tables: str) -> DataFrame:
+def unmapped_columns(spark: SparkSession, tables: Tables) -> DataFrame:
     """The registered columns that have no canonical name, and which formatting would lose."""
     return unmapped_names(*read_tables(spark, tables, "header_registry", "column_aliases"))
 
 
-def canonicalize_solar_files(spark: SparkSession, tables: str) -> DataFrame:
+def canonicalize_solar_files(spark: SparkSession, tables: Tables) -> DataFrame:
     """The rows of all solar logger files in the one canonical schema, before any day check."""
     lines, registry, aliases = read_tables(spark, tables, *RAW_TABLES)
     rows, columns = side_by_side(
@@ -35,23 +35,23 @@ def canonicalize_solar_files(spark: SparkSession, tables: str) -> DataFrame:
     return columns.as_base_columns(parsed, SOLAR, "file_id", "line_no")
 
 
-def validate_day_blocks(spark: SparkSession, tables: str) -> DataFrame:
+def validate_day_blocks(spark: SparkSession, tables: Tables) -> DataFrame:
     """Check each day of every logger file for its row count, last time and even steps."""
     return day_blocks.day_blocks(read_table(spark, tables, "logger_lines")).drop("dates")
 
 
-def classify_logger_rows(spark: SparkSession, tables: str) -> DataFrame:
+def classify_logger_rows(spark: SparkSession, tables: Tables) -> DataFrame:
     """Account for every raw line: preamble, good, quarantined, or outside any day."""
     return day_blocks.line_fates(read_table(spark, tables, "logger_lines"))
 
 
-def interval_violations(spark: SparkSession, tables: str) -> DataFrame:
+def interval_violations(spark: SparkSession, tables: Tables) -> DataFrame:
     """List the gaps, repeats and reversals between neighbouring rows of logger files."""
     return day_blocks.uneven_steps(read_table(spark, tables, "logger_lines"))
 
 
 def format_archive(
-    spark: SparkSession, tables: str, now: datetime = DEFAULT_NOW, output: str | None = None
+    spark: SparkSession, tables: Tables, now: datetime = DEFAULT_NOW, output: str | None = None
 ) -> DataFrame:
     """Write the good days of all logger files as month files and quarantine the rest."""
     archive = archive_over(spark, tables, output)
@@ -59,7 +59,7 @@ def format_archive(
 
 
 def export_new_months(
-    spark: SparkSession, tables: str, now: datetime = DEFAULT_NOW, output: str | None = None
+    spark: SparkSession, tables: Tables, now: datetime = DEFAULT_NOW, output: str | None = None
 ) -> DataFrame:
     """Write only the month files that do not exist yet, and list all months."""
     archive = archive_over(spark, tables, output, "formatted_lines")

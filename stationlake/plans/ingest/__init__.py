@@ -9,17 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from stationlake.jobs import refresh
 from stationlake.operators import audits, fetches, headers, inference
 from stationlake.plans.common import DEFAULT_NOW, output_folder
-from stationlake.sources.tables import read_table, read_tables
+from stationlake.sources.tables import Tables, read_table, read_tables
 
 
-def expand_manifest(spark: SparkSession, tables: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+def expand_manifest(spark: SparkSession, tables: Tables, now: datetime = DEFAULT_NOW) -> DataFrame:
     """The work list of a run: one row per listed file with its type, paths and registry state."""
     manifest, registry = read_tables(spark, tables, "station_manifest", "header_registry")
     return fetches.work_list(manifest, registry, now)
 
 
 def download_file_tails(
-    spark: SparkSession, tables: str, now: datetime = DEFAULT_NOW, output: str | None = None
+    spark: SparkSession, tables: Tables, now: datetime = DEFAULT_NOW, output: str | None = None
 ) -> DataFrame:
     """Land the end of each enabled station's growing files in the raw folder."""
     inputs = read_tables(spark, tables, "station_manifest", "logger_lines")
@@ -27,7 +27,7 @@ def download_file_tails(
 
 
 def process_station_files(
-    spark: SparkSession, tables: str, now: datetime = DEFAULT_NOW, output: str | None = None
+    spark: SparkSession, tables: Tables, now: datetime = DEFAULT_NOW, output: str | None = None
 ) -> DataFrame:
     """Write the landed files as snapshots with named columns, and profile those columns."""
     inputs = read_tables(spark, tables, "station_manifest", "logger_lines", "header_registry")
@@ -35,7 +35,7 @@ def process_station_files(
 
 
 def hourly_refresh(
-    spark: SparkSession, tables: str, now: datetime = DEFAULT_NOW, output: str | None = None
+    spark: SparkSession, tables: Tables, now: datetime = DEFAULT_NOW, output: str | None = None
 ) -> DataFrame:
     """The scheduled run: land all tails, then write run-stamped snapshots of them."""
     inputs = read_tables(spark, tables, "station_manifest", "logger_lines", "header_registry")
@@ -43,7 +43,7 @@ def hourly_refresh(
 
 
 def initial_load(
-    spark: SparkSession, tables: str, now: datetime = DEFAULT_NOW, output: str | None = None
+    spark: SparkSession, tables: Tables, now: datetime = DEFAULT_NOW, output: str | None = None
 ) -> DataFrame:
     """Give the stations without raw data one day of lines and a first snapshot."""
     inputs = read_tables(
@@ -52,54 +52,54 @@ def initial_load(
     return refresh.first_load(*inputs, output_folder(spark, output), now).rows
 
 
-def backfill_candidates(spark: SparkSession, tables: str) -> DataFrame:
+def backfill_candidates(spark: SparkSession, tables: Tables) -> DataFrame:
     """The files that a first load would fetch: those of enabled stations without raw data."""
     manifest, listing = read_tables(spark, tables, "station_manifest", "file_listing")
     files = fetches.listed_files(manifest).select("station", "file_name")
     return files.join(audits.stations_with_raw_data(listing), "station", "left_anti")
 
 
-def missing_headers(spark: SparkSession, tables: str) -> DataFrame:
+def missing_headers(spark: SparkSession, tables: Tables) -> DataFrame:
     """The stations and types whose listed files have no registered column names."""
     manifest, registry = read_tables(spark, tables, "station_manifest", "header_registry")
     return headers.unregistered_files(manifest, registry).select(*headers.PAIR).distinct()
 
 
 def refresh_header_registry(
-    spark: SparkSession, tables: str, now: datetime = DEFAULT_NOW, output: str | None = None
+    spark: SparkSession, tables: Tables, now: datetime = DEFAULT_NOW, output: str | None = None
 ) -> DataFrame:
     """Discover the column names of unregistered files and enter them in the registry."""
     inputs = read_tables(spark, tables, "station_manifest", "header_registry", "logger_lines")
     return refresh.update_header_registry(*inputs, output_folder(spark, output), now).rows
 
 
-def header_drift(spark: SparkSession, tables: str) -> DataFrame:
+def header_drift(spark: SparkSession, tables: Tables) -> DataFrame:
     """Flag the logger files whose own header differs from the registered names."""
     lines, registry = read_tables(spark, tables, "logger_lines", "header_registry")
     return headers.compare_with_registry(lines, registry)
 
 
-def fit_headers_to_width(spark: SparkSession, tables: str) -> DataFrame:
+def fit_headers_to_width(spark: SparkSession, tables: Tables) -> DataFrame:
     """Name every column of the files that are wider or narrower than registered."""
     lines, registry = read_tables(spark, tables, "logger_lines", "header_registry")
     return headers.fit_names_to_width(lines, registry)
 
 
-def infer_file_schemas(spark: SparkSession, tables: str) -> DataFrame:
+def infer_file_schemas(spark: SparkSession, tables: Tables) -> DataFrame:
     """Infer each logger file's width and column types without the registry."""
     return inference.infer_schemas(read_table(spark, tables, "logger_lines"))
 
 
-def dedupe_keep_last(spark: SparkSession, tables: str) -> DataFrame:
+def dedupe_keep_last(spark: SparkSession, tables: Tables) -> DataFrame:
     """Reduce overlapping fetches to the last delivered line per station, type and time."""
     return fetches.last_delivered_lines(read_table(spark, tables, "logger_lines"))
 
 
-def superseded_files(spark: SparkSession, tables: str) -> DataFrame:
+def superseded_files(spark: SparkSession, tables: Tables) -> DataFrame:
     """Find the fetched files whose times all recur in later fetches."""
     return fetches.superseded_fetches(read_table(spark, tables, "logger_lines"))
 
 
-def approx_distinct_readings(spark: SparkSession, tables: str) -> DataFrame:
+def approx_distinct_readings(spark: SparkSession, tables: Tables) -> DataFrame:
     """Estimate how many distinct readings the overlapping fetches hold."""
     return fetches.estimate_distinct_readings(read_table(spark, tables, "logger_lines"))

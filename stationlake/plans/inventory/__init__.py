@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stationlake.jobs.cataloguing import build_catalog
 from stationlake.operators import audits, catalog
 from stationlake.plans.common import DEFAULT_NOW, label_answers, output_folder
-from stationlake.sources.tables import read_table, read_tables
+from stationlake.sources.tables import Tables, read_table, read_tables
 
 # Saved selections of catalogued files: each name with its arguments to ``catalog.select_files``.
 CATALOG_REQUESTS = {
@@ -22,14 +22,14 @@ CATALOG_REQUESTS = {
 
 
 def catalog_archive(
-    spark: SparkSession, tables: str, now: datetime = DEFAULT_NOW, output: str | None = None
+    spark: SparkSession, tables: Tables, now: datetime = DEFAULT_NOW, output: str | None = None
 ) -> DataFrame:
     """Catalogue the archive's logger files by station, type, year and age."""
     listing = read_table(spark, tables, "file_listing")
     return build_catalog(spark, listing, output_folder(spark, output), now.year)
 
 
-def catalog_stats(spark: SparkSession, tables: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+def catalog_stats(spark: SparkSession, tables: Tables, now: datetime = DEFAULT_NOW) -> DataFrame:
     """Count the archive's logger files in total and by station, type, year and age."""
     listing = read_table(spark, tables, "file_listing")
     return catalog.count_files(catalog.classify_files(listing, now.year))
@@ -37,7 +37,7 @@ def catalog_stats(spark: SparkSession, tables: str, now: datetime = DEFAULT_NOW)
 
 def list_catalog_files(
     spark: SparkSession,
-    tables: str,
+    tables: Tables,
     now: datetime = DEFAULT_NOW,
     requests: Mapping[str, Mapping[str, Any]] = CATALOG_REQUESTS,
     base_folder: str = "/mnt/archive/",
@@ -53,17 +53,17 @@ def list_catalog_files(
     )
 
 
-def latest_snapshot_files(spark: SparkSession, tables: str) -> DataFrame:
+def latest_snapshot_files(spark: SparkSession, tables: Tables) -> DataFrame:
     """The newest snapshot file of each station and type."""
     return audits.newest_snapshots(read_table(spark, tables, "file_listing"))
 
 
-def landing_audit(spark: SparkSession, tables: str) -> DataFrame:
+def landing_audit(spark: SparkSession, tables: Tables) -> DataFrame:
     """Which expected stations have raw data, and which a usable snapshot."""
     return audits.audit_landing(*read_tables(spark, tables, "station_manifest", "file_listing"))
 
 
-def arrival_audit(spark: SparkSession, tables: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+def arrival_audit(spark: SparkSession, tables: Tables, now: datetime = DEFAULT_NOW) -> DataFrame:
     """Which stations' raw files have just landed, and which were there before."""
     manifest, listing = read_tables(spark, tables, "station_manifest", "file_listing")
     return audits.audit_arrivals(manifest, listing, now)

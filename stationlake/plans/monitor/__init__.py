@@ -8,56 +8,58 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stationlake.operators import monitor, sites
 from stationlake.plans.common import DEFAULT_NOW
-from stationlake.sources.tables import read_table, read_tables
+from stationlake.sources.tables import Tables, read_table, read_tables
 
 
-def active_stations(spark: SparkSession, tables: str) -> DataFrame:
+def active_stations(spark: SparkSession, tables: Tables) -> DataFrame:
     """The stations that have snapshots, with their coordinates, in code order."""
     return sites.sites_with_snapshots(*read_tables(spark, tables, "station_sites", "snapshot_rows"))
 
 
 def station_status_board(
-    spark: SparkSession, tables: str, now: datetime = DEFAULT_NOW
+    spark: SparkSession, tables: Tables, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
     """Which stations are live, recent or stale, with the age of their newest reading."""
     return monitor.status_board(read_table(spark, tables, "snapshot_rows"), now)
 
 
-def status_counts(spark: SparkSession, tables: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+def status_counts(spark: SparkSession, tables: Tables, now: datetime = DEFAULT_NOW) -> DataFrame:
     """How many stations are live, recent and stale."""
     return monitor.count_statuses(station_status_board(spark, tables, now))
 
 
-def station_overview(spark: SparkSession, tables: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+def station_overview(spark: SparkSession, tables: Tables, now: datetime = DEFAULT_NOW) -> DataFrame:
     """Rows, time range and staleness of what the monitor shows per station and type."""
     return monitor.overview(read_table(spark, tables, "snapshot_rows"), now)
 
 
-def variable_stats(spark: SparkSession, tables: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+def variable_stats(spark: SparkSession, tables: Tables, now: datetime = DEFAULT_NOW) -> DataFrame:
     """Mean, extremes and deviation of every variable that the monitor shows."""
     return monitor.describe_variables(read_table(spark, tables, "snapshot_rows"), now)
 
 
-def recent_readings(spark: SparkSession, tables: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+def recent_readings(spark: SparkSession, tables: Tables, now: datetime = DEFAULT_NOW) -> DataFrame:
     """All rows that the monitor shows, typed, each with its station, type and snapshot."""
     return monitor.typed_rows(read_table(spark, tables, "snapshot_rows"), now)
 
 
-def preview_rows(spark: SparkSession, tables: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+def preview_rows(spark: SparkSession, tables: Tables, now: datetime = DEFAULT_NOW) -> DataFrame:
     """The monitor's data table: the first 20 shown rows of each station and type, as numbers."""
     return monitor.first_typed_rows(read_table(spark, tables, "snapshot_rows"), now)
 
 
-def chart_series(spark: SparkSession, tables: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+def chart_series(spark: SparkSession, tables: Tables, now: datetime = DEFAULT_NOW) -> DataFrame:
     """The lines of all charts, with long series thinned to a drawable size."""
     return monitor.chart_lines(read_table(spark, tables, "snapshot_rows"), now)
 
 
-def solar_monitor(spark: SparkSession, tables: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+def solar_monitor(spark: SparkSession, tables: Tables, now: datetime = DEFAULT_NOW) -> DataFrame:
     """Recent irradiance in local time beside the clear-sky model."""
     return monitor.solar_panel(*read_tables(spark, tables, "snapshot_rows", "station_sites"), now)
 
 
-def shortwave_residual(spark: SparkSession, tables: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+def shortwave_residual(
+    spark: SparkSession, tables: Tables, now: datetime = DEFAULT_NOW
+) -> DataFrame:
     """The residual chart: global irradiance minus the sum of diffuse and direct."""
     return monitor.residual_panel(read_table(spark, tables, "snapshot_rows"), now)

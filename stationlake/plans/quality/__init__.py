@@ -6,56 +6,56 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stationlake.models.clipping import clipped_moments
 from stationlake.operators import coverage, neighbours, quality
-from stationlake.sources.tables import read_bases, read_table, read_tables
+from stationlake.sources.tables import Tables, read_bases, read_table, read_tables
 
 
-def daily_completeness(spark: SparkSession, tables: str) -> DataFrame:
+def daily_completeness(spark: SparkSession, tables: Tables) -> DataFrame:
     """A calendar of the share of expected readings that each series holds per day."""
     return coverage.completeness_calendar(read_bases(spark, tables))
 
 
-def outage_periods(spark: SparkSession, tables: str) -> DataFrame:
+def outage_periods(spark: SparkSession, tables: Tables) -> DataFrame:
     """The holes in each series, longest first, to plan their recovery from the archive."""
     return coverage.outages(read_bases(spark, tables))
 
 
-def recoverable_readings(spark: SparkSession, tables: str) -> DataFrame:
+def recoverable_readings(spark: SparkSession, tables: Tables) -> DataFrame:
     """The days on which the raw logger files hold readings that the bases lack."""
     lines = read_table(spark, tables, "logger_lines")
     return coverage.recoverable_by_day(lines, read_bases(spark, tables))
 
 
-def sensor_availability(spark: SparkSession, tables: str) -> DataFrame:
+def sensor_availability(spark: SparkSession, tables: Tables) -> DataFrame:
     """How many values are usable, failed, absent or empty per station, month and variable."""
     return coverage.availability(read_bases(spark, tables))
 
 
-def clock_field_mismatches(spark: SparkSession, tables: str) -> DataFrame:
+def clock_field_mismatches(spark: SparkSession, tables: Tables) -> DataFrame:
     """The readings whose logger year, day or minute disagrees with their timestamp."""
     return quality.clock_mismatches(read_bases(spark, tables))
 
 
-def conflicting_readings(spark: SparkSession, tables: str) -> DataFrame:
+def conflicting_readings(spark: SparkSession, tables: Tables) -> DataFrame:
     """The station times for which a base holds different measurements."""
     return quality.conflicts(read_bases(spark, tables))
 
 
-def stuck_sensor_runs(spark: SparkSession, tables: str) -> DataFrame:
+def stuck_sensor_runs(spark: SparkSession, tables: Tables) -> DataFrame:
     """Stretches of two hours or more in which a weather sensor repeats one value."""
     return quality.stuck_runs(read_table(spark, tables, "weather_base"))
 
 
-def mad_outliers(spark: SparkSession, tables: str) -> DataFrame:
+def mad_outliers(spark: SparkSession, tables: Tables) -> DataFrame:
     """Weather values more than three median absolute deviations from their day's median."""
     return quality.daily_outliers(read_table(spark, tables, "weather_base"))
 
 
-def sigma_clipped_stats(spark: SparkSession, tables: str) -> DataFrame:
+def sigma_clipped_stats(spark: SparkSession, tables: Tables) -> DataFrame:
     """Mean and spread of each station's weather variables once all spikes are removed."""
     return clipped_moments(read_table(spark, tables, "weather_base"))
 
 
-def nearest_station_comparison(spark: SparkSession, tables: str) -> DataFrame:
+def nearest_station_comparison(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each station's air temperature against its nearest neighbour's, to reveal a bias."""
     weather, sites = read_tables(spark, tables, "weather_base", "station_sites")
     return neighbours.compare_with_neighbour(weather, sites, "tp_sfc")

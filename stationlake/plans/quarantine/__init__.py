@@ -13,7 +13,7 @@ from stationlake.jobs.repairing import repair_blocks
 from stationlake.operators import quarantine, repair
 from stationlake.plans.common import DEFAULT_NOW, archive_over, label_answers
 from stationlake.plans.formatting import RAW_TABLES
-from stationlake.sources.tables import read_table, read_tables
+from stationlake.sources.tables import Tables, read_table, read_tables
 
 _QUARANTINE_TABLES = ("quarantine_ledger", "formatted_lines")
 
@@ -26,7 +26,7 @@ LEDGER_REQUESTS = {
 
 
 def quarantine_failed_days(
-    spark: SparkSession, tables: str, now: datetime = DEFAULT_NOW, output: str | None = None
+    spark: SparkSession, tables: Tables, now: datetime = DEFAULT_NOW, output: str | None = None
 ) -> DataFrame:
     """Enter each failed day in the ledger, unless it is listed already."""
     archive = archive_over(spark, tables, output, "quarantine_ledger")
@@ -36,7 +36,7 @@ def quarantine_failed_days(
 
 
 def store_quarantined_rows(
-    spark: SparkSession, tables: str, now: datetime = DEFAULT_NOW, output: str | None = None
+    spark: SparkSession, tables: Tables, now: datetime = DEFAULT_NOW, output: str | None = None
 ) -> DataFrame:
     """Store the rows of failed days in block files, adding only unseen times to existing ones."""
     archive = archive_over(spark, tables, output, "formatted_lines")
@@ -47,7 +47,7 @@ def store_quarantined_rows(
 
 
 def list_ledger_entries(
-    spark: SparkSession, tables: str, requests: Mapping[str, Mapping[str, Any]] = LEDGER_REQUESTS
+    spark: SparkSession, tables: Tables, requests: Mapping[str, Mapping[str, Any]] = LEDGER_REQUESTS
 ) -> DataFrame:
     """The ledger entries that each saved selection picks for review."""
     ledger = read_table(spark, tables, "quarantine_ledger")
@@ -59,31 +59,31 @@ def list_ledger_entries(
     )
 
 
-def pending_quarantine(spark: SparkSession, tables: str) -> DataFrame:
+def pending_quarantine(spark: SparkSession, tables: Tables) -> DataFrame:
     """The size and age of the quarantine's backlog per station and type."""
     return quarantine.backlog(*read_tables(spark, tables, *_QUARANTINE_TABLES))
 
 
-def revalidate_quarantine(spark: SparkSession, tables: str) -> DataFrame:
+def revalidate_quarantine(spark: SparkSession, tables: Tables) -> DataFrame:
     """Run the day check again on each quarantined block as it now stands."""
     return repair.recheck(repair.open_blocks(*read_tables(spark, tables, *_QUARANTINE_TABLES)))
 
 
-def compare_blocks_to_months(spark: SparkSession, tables: str) -> DataFrame:
+def compare_blocks_to_months(spark: SparkSession, tables: Tables) -> DataFrame:
     """Preview a repair: how each block compares with its month file, and what it would add."""
     ledger, lines = read_tables(spark, tables, *_QUARANTINE_TABLES)
     return repair.preview(repair.plan_repair(repair.open_blocks(ledger, lines), lines))
 
 
 def repair_quarantine(
-    spark: SparkSession, tables: str, now: datetime = DEFAULT_NOW, output: str | None = None
+    spark: SparkSession, tables: Tables, now: datetime = DEFAULT_NOW, output: str | None = None
 ) -> DataFrame:
     """Merge the mended blocks into their month files, and return those months' rows."""
     return repair_blocks(archive_over(spark, tables, output, *_QUARANTINE_TABLES), now).months
 
 
 def close_repaired_entries(
-    spark: SparkSession, tables: str, now: datetime = DEFAULT_NOW, output: str | None = None
+    spark: SparkSession, tables: Tables, now: datetime = DEFAULT_NOW, output: str | None = None
 ) -> DataFrame:
     """Merge the mended blocks, retire them, and return the ledger with their entries treated."""
     ledger = repair_blocks(archive_over(spark, tables, output, *_QUARANTINE_TABLES), now).ledger

@@ -12,61 +12,61 @@ from stationlake.operators import radiation, sun
 from stationlake.operators.readings import reading_times
 from stationlake.operators.sites import with_site
 from stationlake.plans.common import DEFAULT_NOW, output_folder
-from stationlake.sources.tables import read_table, read_tables
+from stationlake.sources.tables import Tables, read_table, read_tables
 
 _BASE_AND_SITES = ("solar_base", "station_sites")
 
 
-def solar_position(spark: SparkSession, tables: str) -> DataFrame:
+def solar_position(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each solar reading with its station's coordinates and the sun's zenith angle."""
     base, sites = read_tables(spark, tables, *_BASE_AND_SITES)
     return sun.with_zenith(with_site(reading_times(base), sites).drop("altitude"))
 
 
-def clear_sky_irradiance(spark: SparkSession, tables: str) -> DataFrame:
+def clear_sky_irradiance(spark: SparkSession, tables: Tables) -> DataFrame:
     """Clear-sky irradiance for each solar reading, at sea level and a typical turbidity."""
     modelled = sun.with_clear_sky(solar_position(spark, tables))
     return modelled.select("acronym", "ts", *sun.CLEAR_SKY_COLUMNS)
 
 
-def clear_sky_with_climatology(spark: SparkSession, tables: str) -> DataFrame:
+def clear_sky_with_climatology(spark: SparkSession, tables: Tables) -> DataFrame:
     """Clear-sky irradiance with refraction, altitude and each site's measured seasonal haze."""
     base, sites = read_tables(spark, tables, *_BASE_AND_SITES)
     return radiation.seasonal_clear_sky(base, sites, radiation.measured_turbidity(base, sites))
 
 
-def daily_irradiation(spark: SparkSession, tables: str) -> DataFrame:
+def daily_irradiation(spark: SparkSession, tables: Tables) -> DataFrame:
     """Solar energy per station and local day, against the clear-sky model."""
     return radiation.energy_by_day(*read_tables(spark, tables, *_BASE_AND_SITES))
 
 
-def radiation_closure_check(spark: SparkSession, tables: str) -> DataFrame:
+def radiation_closure_check(spark: SparkSession, tables: Tables) -> DataFrame:
     """Whether global irradiance agrees with diffuse plus direct, per station and day."""
     return radiation.closure_by_day(*read_tables(spark, tables, *_BASE_AND_SITES))
 
 
-def irradiance_limit_flags(spark: SparkSession, tables: str) -> DataFrame:
+def irradiance_limit_flags(spark: SparkSession, tables: Tables) -> DataFrame:
     """Irradiance values that are physically impossible or extremely rare for the sun's angle."""
     return radiation.beyond_limits(*read_tables(spark, tables, *_BASE_AND_SITES))
 
 
-def calibrate_global_sensor(spark: SparkSession, tables: str) -> DataFrame:
+def calibrate_global_sensor(spark: SparkSession, tables: Tables) -> DataFrame:
     """The global sensor's monthly gain and offset against the other two, to reveal drift."""
     return radiation.monthly_calibration(*read_tables(spark, tables, *_BASE_AND_SITES))
 
 
-def approx_irradiance_quantiles(spark: SparkSession, tables: str) -> DataFrame:
+def approx_irradiance_quantiles(spark: SparkSession, tables: Tables) -> DataFrame:
     """The approximate distribution of daytime irradiance per station and for the network."""
     return radiation.irradiance_quantiles(read_table(spark, tables, "solar_base"))
 
 
-def cluster_sky_conditions(spark: SparkSession, tables: str) -> DataFrame:
+def cluster_sky_conditions(spark: SparkSession, tables: Tables) -> DataFrame:
     """Sort daylight hours into three sky conditions by how diffuse and unsteady the light is."""
     return sky.classify_hours(sky.daylight_hours(read_table(spark, tables, "solar_base")))
 
 
 def learn_diffuse_irradiance(
-    spark: SparkSession, tables: str, now: datetime = DEFAULT_NOW, output: str | None = None
+    spark: SparkSession, tables: Tables, now: datetime = DEFAULT_NOW, output: str | None = None
 ) -> DataFrame:
     """Learn diffuse from global irradiance, and predict it for held-out and failed readings."""
     examples = stand_ins.diffuse_examples(*read_tables(spark, tables, *_BASE_AND_SITES))

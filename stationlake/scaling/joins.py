@@ -9,8 +9,10 @@ from pyspark.sql.types import ArrayType, MapType, StringType, StructField, Struc
 
 from stationlake.functions.sql import add_columns, named
 from stationlake.scaling.checkpoints import freeze_and_measure
+from stationlake.scaling.parallelism import stored_bytes
 
 BROADCAST_BYTES = 64 * 1024 * 1024
+MAX_COMPRESSION = 200
 SALTS = 16
 
 
@@ -19,7 +21,7 @@ def _bytes_of(field: StructField) -> str:
     if isinstance(field.dataType, StringType):
         return f"16 + coalesce(octet_length(`{field.name}`), 0)"
     if isinstance(field.dataType, (ArrayType, MapType, StructType)):
-        return f"32 + 8 * coalesce(octet_length(string(`{field.name}`)), 0)"
+        return f"32 + 8L * coalesce(octet_length(string(`{field.name}`)), 0)"
     return "8"
 
 
@@ -33,11 +35,8 @@ class Lookup:
 
     def __init__(self, rows: DataFrame) -> None:
         row_bytes = " + ".join(map(_bytes_of, rows.schema.fields))
-        self.rows, measured = freeze_and_measure(
-            rows, n_rows="count(*)", n_bytes=f"coalesce(sum(bigint(32 + {row_bytes})), 0)"
-        )
-        self.n_rows: int = measured["n_rows"]
-        self.is_small: bool = measured["n_bytes"] <= BROADCAST_BYTES
+        self.rows, measured = freeze_and_measure(rows, n_bytes=f"sum(32L + {row_bytes})")
+        self.max_bytes: int = measured["n_bytes"] or 0
 
     def attach(
         self,
@@ -51,7 +50,7 @@ class Lookup:
         ``salt_by`` names a column of ``facts`` that varies within a key. Leave it out where the
         key already has a bounded number of rows.
         """
-        if self.is_small:
+        if self.max_bytes <= BROADCAST_BYTES:
             return facts.join(self.rows.hint("broadcast"), list(on), how)
         if salt_by is None:
             return facts.join(self.rows.hint("merge"), list(on), how)
@@ -60,6 +59,18 @@ class Lookup:
         return salted.join(copies.hint("merge"), [*on, "salt"], how).drop("salt")
 
 
+class StoredLookup(Lookup):
+    """A lookup with at most one row per row of a stored table, such as the station list.
+
+    If the table's files are tiny, that proves it small, and it is not computed in advance.
+    """
+
+    def __init__(self, rows: DataFrame) -> None:
+        self.rows, self.max_bytes = rows, stored_bytes(rows) * MAX_COMPRESSION
+        if self.max_bytes > BROADCAST_BYTES:
+            super().__init__(rows)
+
+
 def keep_first_source(
     rows: DataFrame, key: Sequence[str], source: Sequence[str], taken: DataFrame
 ) -> DataFrame:

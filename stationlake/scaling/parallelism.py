@@ -14,14 +14,18 @@ from pyspark.sql import functions as F
 SMALL_BYTES_PER_CORE = 2 * 1024 * 1024
 
 
+def stored_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of a table's size, which follows from the sizes of the files behind it."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def spread_if_small(rows: DataFrame, source: DataFrame, *keys: str) -> DataFrame:
     """Deal ``rows`` out to all cores if ``source``, their input, is too small to occupy them.
 
     Use it ahead of costly parsing. Large inputs come in enough splits and are not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    stored_bytes = int(source._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    if stored_bytes >= cores * SMALL_BYTES_PER_CORE:
+    if stored_bytes(source) >= cores * SMALL_BYTES_PER_CORE:
         return rows
     return rows.repartition(cores, *map(F.expr, keys))
 

@@ -42,7 +42,9 @@ def _single_machine_settings(master: str) -> dict[str, str]:
         "spark.sql.shuffle.partitions": cores[0] if cores else str(os.cpu_count()),
         "spark.sql.files.openCostInBytes": "512k",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
+        "spark.driver.extraJavaOptions": (
+            "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
+        ),
     }
 
 

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stationlake.schemas import SERIES_TYPES, TABLE_SCHEMAS
 
+# The folder that holds the tables, or a function that gives one by name, such as ``spark.table``.
+Tables = str | Callable[[str], DataFrame]
+
 # By default a file stream ignores a file that was modified a week before the newest one it saw.
 KEEP_SEEN_FILES = "36500d"
 
@@ -14,19 +19,21 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
     """One table, with its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(folder, name))
+    if callable(tables):
+        return tables(name)
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(tables, name))
 
 
-def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, folder, name) for name in names]
+def read_tables(spark: SparkSession, tables: Tables, *names: str) -> list[DataFrame]:
+    return [read_table(spark, tables, name) for name in names]
 
 
-def read_bases(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+def read_bases(spark: SparkSession, tables: Tables) -> dict[str, DataFrame]:
     """The solar, weather and wind bases by type code."""
     return {
-        code: read_table(spark, folder, series.base_table) for code, series in SERIES_TYPES.items()
+        code: read_table(spark, tables, series.base_table) for code, series in SERIES_TYPES.items()
     }
 
 
@@ -34,6 +41,8 @@ def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000
 ) -> DataFrame:
     """One table as a stream, in which each new Parquet file is a delivery."""
+    if callable(folder):
+        raise TypeError("A stream reads from a folder of tables")
     reader = spark.readStream.schema(TABLE_SCHEMAS[name]).options(
         maxFilesPerTrigger=files_per_batch, maxFileAge=KEEP_SEEN_FILES
     )

@@ -9,7 +9,7 @@ from stationlake.functions.numbers import numbers_at
 from stationlake.functions.sql import add_columns, named
 from stationlake.operators.fetches import with_time
 from stationlake.operators.headers import PAIR, registered_names
-from stationlake.scaling.joins import Lookup
+from stationlake.scaling.joins import StoredLookup
 from stationlake.streaming import outputs
 
 _SCHEMA = (
@@ -23,12 +23,12 @@ def start_ingest(
 ) -> StreamingQuery:
     """Append each timed line of a registered file as its time and one number per further name.
 
-    Lines that are left out are stored too, without cells and under the reason, so that they are
+    Lines that are left out are stored too, without cells and with the reason, so that they are
     counted exactly once. Names are stored as one JSON text, which Parquet keeps once per layout.
     """
     value_names = "slice(column_names, 2, size(column_names))"
     positions = f"transform({value_names}, (name, at) -> at + 1)"
-    layouts = Lookup(
+    layouts = StoredLookup(
         registered_names(registry).select(
             *PAIR, *named(positions=positions, column_names=f"to_json({value_names})")
         )
@@ -48,8 +48,8 @@ def start_ingest(
         "column_names",
         "outcome",
     )
-    writer = rows.writeStream.format("parquet").partitionBy("outcome")
-    return outputs.start(writer.option("path", f"{folder}/rows"), folder, every)
+    writer = rows.writeStream.format("parquet").option("path", f"{folder}/rows")
+    return outputs.start(writer, folder, every)
 
 
 def read_ingested(spark: SparkSession, folder: str) -> DataFrame:

@@ -48,5 +48,6 @@ def test_from_logger_files_to_base_and_board(spark, tmp_path, capsys):
     assert pq.read_table(tmp_path / "base")["tp_sfc"].to_pylist() == [20] * 287
 
     run("run hourly_refresh --tables @tables --output @archive")
+    assert "|2024-01-30 00:40:00|" in run("run outage_periods --tables @tables --archive @archive")
     run("import --tables @current --archive @archive")
     assert "green |(10min)" in run("run station_status_board --tables @current")

@@ -122,7 +122,7 @@ def test_status_and_label_at_their_limits(spark):
 
 def test_archive_paths_give_type_year_and_station(spark):
     types = {"x_amb.dat": "MD", "X_RAD_01.DAT": "SD", "X_25.DAT": "WD", "X.DAT": "INDEFINIDO"}
-    check(spark, paths.archive_type("x"), types)
+    check(spark, paths.archive_type("upper(x)"), types)
     years = {
         "a/2019/X_2020_1.dat": 2019,
         "a/2999/2001/X_2020_1.dat": 2020,
