@@ -143,6 +143,11 @@ def treated_path(path: str, run_time: datetime) -> str:
     return f"concat('{TREATED_FOLDER}/{run_stamp(run_time)}/', {inside})"
 
 
+def path_before_treatment(path: str) -> str:
+    """The inverse of ``treated_path``."""
+    return f"regexp_replace({path}, '^{TREATED_FOLDER}/[^/]+', '{QUARANTINE_FOLDER}')"
+
+
 def to_stored_path(path: str) -> str:
     """Make a path that was built from data safe to store. Ordinary paths stay as they are.
 

@@ -10,7 +10,7 @@ from stationlake.functions import paths
 from stationlake.functions.sql import add_columns, evaluated_once, named, union_all
 from stationlake.functions.times import line_time, minutes
 from stationlake.scaling.checkpoints import freeze
-from stationlake.scaling.joins import Lookup
+from stationlake.scaling.joins import Lookup, prune_scan
 from stationlake.scaling.parallelism import spread_if_small
 
 FILE_COLUMNS = ("file_id", "station", "file_type", "file_name", "fetched_at")
@@ -76,7 +76,8 @@ def file_tails(fetches: Lookup, lines: DataFrame, n_lines: int | None) -> DataFr
 
     Undecodable bytes are removed from tails. With ``None``, files are taken whole and unchanged.
     """
-    chosen = fetches.attach(lines.drop("station", "file_name"), ["file_id"], salt_by="line_no")
+    needed = prune_scan(lines, "file_id", fetches.rows).drop("station", "file_name")
+    chosen = fetches.attach(needed, ["file_id"], salt_by="line_no")
     if n_lines is None:
         row_no, text = "line_no", "line_text"
     else:

@@ -18,7 +18,7 @@ from stationlake.functions.times import LOCAL_ZONE, hours_between, local_time, t
 from stationlake.operators import sun
 from stationlake.operators.radiation import CLOSURE_LIMITS, COMPONENTS
 from stationlake.operators.sites import with_site
-from stationlake.scaling.joins import Lookup
+from stationlake.scaling.joins import Lookup, prune_scan
 from stationlake.scaling.ordering import renumber
 from stationlake.scaling.parallelism import spread_if_small
 from stationlake.schemas import (
@@ -47,11 +47,22 @@ CHART_SOURCES = (
 )
 
 
+def _without_history(snapshot_rows: DataFrame) -> DataFrame:
+    """Earlier runs make up nearly all of a large table, so avoid reading their cells."""
+    newest = (
+        snapshot_rows.groupBy("snapshot_id", "station", "file_type")
+        .agg(*named(written_at="max(written_at)"))
+        .groupBy("station", "file_type")
+        .agg(*named(snapshot_id="max(struct(written_at, snapshot_id)).snapshot_id"))
+    )
+    return prune_scan(snapshot_rows, "snapshot_id", newest)
+
+
 def latest_snapshots(snapshot_rows: DataFrame, now: datetime) -> DataFrame:
     """Per station and type, the latest ``snapshot_id`` with the count and times of shown rows."""
     is_recent = f"ts >= {time_literal(now - timedelta(hours=RECENT_HOURS))}"
     snapshots = (
-        add_columns(snapshot_rows, ts=to_time("time_text"))
+        add_columns(_without_history(snapshot_rows), ts=to_time("time_text"))
         .groupBy("snapshot_id", "station", "file_type", "written_at")
         .agg(
             *named(
@@ -75,15 +86,17 @@ def shown_rows(snapshot_rows: DataFrame, now: datetime, columns: Sequence[str])
 
     ``has_weather`` says whether the row's station has a weather snapshot.
     """
-    latest = latest_snapshots(snapshot_rows, now).selectExpr(
-        "snapshot_id",
-        "if(is_stale, NULL, first_ts) AS shown_from",
-        "bool_or(file_type = 'MD') OVER (PARTITION BY station) AS has_weather",
+    latest = Lookup(
+        latest_snapshots(snapshot_rows, now).selectExpr(
+            "snapshot_id",
+            "if(is_stale, NULL, first_ts) AS shown_from",
+            "bool_or(file_type = 'MD') OVER (PARTITION BY station) AS has_weather",
+        )
     )
-    key = ("snapshot_id", "station", "file_type", "row_no")
-    rows = Lookup(latest).attach(
-        snapshot_rows.selectExpr(*key, "time_text", *columns), ["snapshot_id"], salt_by="row_no"
+    needed = prune_scan(snapshot_rows, "snapshot_id", latest.rows).selectExpr(
+        "snapshot_id", "station", "file_type", "row_no", "time_text", *columns
     )
+    rows = latest.attach(needed, ["snapshot_id"], salt_by="row_no")
     return (
         add_columns(rows, ts=evaluated_once(to_time("time_text")))
         .where("shown_from IS NULL OR ts >= shown_from")
@@ -176,7 +189,8 @@ def first_typed_rows(
     # Spark applies a small limit on a rank within each task, ahead of the shuffle.
     rank = "row_number() OVER (PARTITION BY snapshot_id ORDER BY row_no)"
     ranked = shown_rows(snapshot_rows, now, ()).selectExpr(*key, "ts", f"{rank} AS place")
-    return _as_numbers(Lookup(ranked.where(f"place <= {n_rows:d}")).attach(snapshot_rows, key))
+    heads = Lookup(ranked.where(f"place <= {n_rows:d}"))
+    return _as_numbers(heads.attach(prune_scan(snapshot_rows, "snapshot_id", heads.rows), key))
 
 
 def mark_plotted(rows: DataFrame, points: int = CHART_POINTS) -> DataFrame:

@@ -15,7 +15,7 @@ from stationlake.functions.numbers import mended_number, to_number, whole_number
 from stationlake.functions.sql import add_columns, evaluated_once, let, named, text_array
 from stationlake.functions.times import date_of, month_of, to_time
 from stationlake.operators.canonical import CanonicalColumns
-from stationlake.scaling.joins import Lookup
+from stationlake.scaling.joins import Lookup, prune_scan
 from stationlake.scaling.parallelism import spread_if_small
 from stationlake.schemas import CLOCK_FIELDS, LEADING_HEADER, SeriesType
 
@@ -37,9 +37,11 @@ def keyed_lines(lines: DataFrame, only: DataFrame | None = None) -> DataFrame:
 
     ``only`` narrows the result to the files that it names in ``file_path``.
     """
-    headers = _header_positions(lines, LEADING_HEADER[:2])
+    tops = lines
     if only is not None:
-        headers = headers.join(only.select("file_path"), "file_path", "left_semi")
+        lines = prune_scan(lines, "file_path", only)
+        tops = lines.join(only.select("file_path"), "file_path", "left_semi")
+    headers = _header_positions(tops, LEADING_HEADER[:2])
     placed = Lookup(headers).attach(lines, ["file_path"], salt_by="line_no")
     return add_columns(
         placed,

@@ -8,12 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stationlake.operators import monitor, sites
 from stationlake.plans.common import DEFAULT_NOW
+from stationlake.sources.registries import read_station_list
 from stationlake.sources.tables import Tables, read_table, read_tables
 
 
-def active_stations(spark: SparkSession, tables: Tables) -> DataFrame:
-    """The stations that have snapshots, with their coordinates, in code order."""
-    return sites.sites_with_snapshots(*read_tables(spark, tables, "station_sites", "snapshot_rows"))
+def active_stations(
+    spark: SparkSession, tables: Tables, station_list: str | None = None
+) -> DataFrame:
+    """The stations that have snapshots, with their coordinates, in code order.
+
+    ``station_list`` names a CSV file to use in place of the ``station_sites`` table.
+    """
+    if station_list is None:
+        listed = read_table(spark, tables, "station_sites")
+    else:
+        listed = read_station_list(spark, station_list)
+    return sites.sites_with_snapshots(listed, read_table(spark, tables, "snapshot_rows"))
 
 
 def station_status_board(

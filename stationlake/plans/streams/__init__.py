@@ -9,6 +9,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stationlake.jobs.run import logger
 from stationlake.operators.canonical import CanonicalColumns
 from stationlake.plans.common import DEFAULT_NOW, output_folder
 from stationlake.scaling.parallelism import spread_if_small
@@ -24,6 +25,8 @@ def stream_ingest(spark: SparkSession, tables: str, output: str | None = None) -
     lines = stream_table(spark, tables, "logger_lines")
     lines = spread_if_small(lines, landed, "file_id", "line_no DIV 1024")
     ingest.start_ingest(lines, registry, folder).awaitTermination()
+    left_out = ingest.count_left_out(spark, folder).selectExpr("coalesce(sum(n_lines), 0)")
+    logger.info("%d lines were left out so far", left_out.first()[0])
     return ingest.read_ingested(spark, folder).drop("column_names")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 from stationlake.functions.sql import add_columns, named
@@ -15,6 +16,9 @@ BROADCAST_BYTES = 64 * 1024 * 1024
 MAX_COMPRESSION = 200
 SALTS = 16
 
+LARGE_SCAN_BYTES = 1024 * 1024 * 1024
+MAX_PUSHED_KEYS = 20_000
+
 
 def _bytes_of(field: StructField) -> str:
     """A generous bound on the memory that one value takes."""
@@ -71,6 +75,20 @@ class StoredLookup(Lookup):
             super().__init__(rows)
 
 
+def prune_scan(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """Spare a large stored table the reading of keys that are not ``wanted``, ahead of a join.
+
+    A join reads everything first. A few keys can go to the scan as a filter instead, which then
+    skips whole files and row groups. With a small table or many keys, all rows are returned.
+    """
+    if stored_bytes(rows) < LARGE_SCAN_BYTES:
+        return rows
+    keys = wanted.select(key).dropna().distinct().take(MAX_PUSHED_KEYS + 1)
+    if len(keys) > MAX_PUSHED_KEYS:
+        return rows
+    return rows.where(F.col(key).isin([row[key] for row in keys]))
+
+
 def keep_first_source(
     rows: DataFrame, key: Sequence[str], source: Sequence[str], taken: DataFrame
 ) -> DataFrame:

@@ -23,8 +23,8 @@ def start_ingest(
 ) -> StreamingQuery:
     """Append each timed line of a registered file as its time and one number per further name.
 
-    Lines that are left out are stored too, without cells and with the reason, so that they are
-    counted exactly once. Names are stored as one JSON text, which Parquet keeps once per layout.
+    Lines that are left out are counted in each batch's progress, and stored without cells and with
+    the reason. Names are stored as one JSON text, which Parquet keeps once per layout.
     """
     value_names = "slice(column_names, 2, size(column_names))"
     positions = f"transform({value_names}, (name, at) -> at + 1)"
@@ -48,7 +48,8 @@ def start_ingest(
         "column_names",
         "outcome",
     )
-    writer = rows.writeStream.format("parquet").option("path", f"{folder}/rows")
+    counted = rows.observe("lines", *named(n_left_out="count_if(outcome != 'kept')"))
+    writer = counted.writeStream.format("parquet").option("path", f"{folder}/rows")
     return outputs.start(writer, folder, every)
 
 

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stationlake.functions.sql import add_columns, named
+from stationlake.session import session_setting
 from stationlake.sources.tables import empty_table
 from stationlake.storage import Location
 
@@ -18,6 +19,21 @@ def start(writer: DataStreamWriter, folder: str, every: str | None) -> Streaming
     return writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger).start()
 
 
+def start_aggregate(
+    aggregate: DataFrame,
+    output_mode: str,
+    store: Callable[[DataFrame, int], None],
+    folder: str,
+    every: str | None,
+) -> StreamingQuery:
+    """Start a stateful stream, with one state partition per core unless the session says."""
+    spark = aggregate.sparkSession
+    cores = str(spark.sparkContext.defaultParallelism)
+    writer = aggregate.writeStream.outputMode(output_mode).foreachBatch(store)
+    with session_setting(spark, "spark.sql.shuffle.partitions", cores):
+        return start(writer, folder, every)
+
+
 def read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A stream's Parquet output; no rows before its first batch."""
     if not Location(spark, path).exists():
@@ -31,7 +47,7 @@ def store_updates(aggregate: DataFrame, folder: str, every: str | None) -> Strea
     def append(changed: DataFrame, batch_id: int) -> None:
         add_columns(changed, batch_id=f"{batch_id}L").write.parquet(f"{folder}/rows", "append")
 
-    return start(aggregate.writeStream.outputMode("update").foreachBatch(append), folder, every)
+    return start_aggregate(aggregate, "update", append, folder, every)
 
 
 def read_updates(spark: SparkSession, folder: str, schema: str, key: Sequence[str]) -> DataFrame:

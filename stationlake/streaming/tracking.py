@@ -34,8 +34,7 @@ def start_freshness(lines: DataFrame, folder: str, every: str | None = None) ->
     def publish(stations: DataFrame, _: int) -> None:
         Versions(stations.sparkSession, f"{folder}/latest").publish(stations.write.parquet)
 
-    writer = newest.writeStream.outputMode("complete").foreachBatch(publish)
-    return outputs.start(writer, folder, every)
+    return outputs.start_aggregate(newest, "complete", publish, folder, every)
 
 
 def read_freshness(manifest: DataFrame, folder: str, now: datetime) -> DataFrame:

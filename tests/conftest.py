@@ -44,6 +44,7 @@ def _shrink_limits(monkeypatch: pytest.MonkeyPatch) -> None:
     """Shrink every size limit, so that small data takes the routes meant for huge data."""
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(joins, "SALTS", 3)
+    monkeypatch.setattr(joins, "LARGE_SCAN_BYTES", 0)
     monkeypatch.setattr(ordering, "CHUNK_ROWS", 50)
     monkeypatch.setattr(parallelism, "SMALL_BYTES_PER_CORE", 0)
     monkeypatch.setattr(iteration, "MAX_VALUES_IN_ROW", 40)

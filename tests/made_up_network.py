@@ -277,6 +277,7 @@ def _sites(random: Random) -> list[tuple]:
         ("ÉÉ", random.uniform(-90, 90), 180.0, 2500.0),
         ("F_F", random.choice([91.0, math.nan]), 0.0, 0.0),
         ("MDS", -10.0, -44.0, 1.0),
+        ("S2", math.nan, 0.0, 0.0),
         (None, 0.0, 0.0, 0.0),
         *((code, 3.0, 3.0, 3.0) for code in ("AXOLU", "DD", "S1", "UNUSED")),
     ]

@@ -147,6 +147,7 @@ def test_a_filtered_repair_keeps_the_whole_ledger_and_survives_a_stop(spark, tmp
     assert csv_files(tmp_path) == created | {treated: block}
     assert rows_of(archive.ledger().select("qid", "status")) == [(1, "treated"), (2, "quarantined")]
     assert result.run.read_report("blocks_still_quarantined").count() == 1
+    assert rows_of(archive.block_lines().select("file_path").distinct()) == [(other,)]
 
 
 def test_a_folder_tree_is_catalogued_unless_it_has_no_logger_file(spark, tmp_path):

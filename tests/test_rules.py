@@ -6,7 +6,7 @@ from collections import Counter
 from datetime import date, datetime, timedelta
 
 from stationlake.operators import alignment, climate, coverage, day_blocks, monitor, quality
-from tests.support import NOW, assert_same_rows, logger_file, rows_of, table, weather_day
+from tests.support import assert_same_rows, logger_file, rows_of, table, weather_day
 
 MIDNIGHT = datetime(2024, 1, 1)
 DAY, NEXT_DAY = weather_day(MIDNIGHT), weather_day(MIDNIGHT + timedelta(days=1))

@@ -12,6 +12,7 @@ from stationlake.plans.index import named_queries
 from stationlake.scaling import joins, ordering
 from stationlake.schemas import TABLE_SCHEMAS
 from stationlake.session import scratch_folder, shared_folder
+from stationlake.sources.tables import read_table
 from tests.support import assert_same_rows, write_table
 
 
@@ -55,19 +56,30 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+SITE_COLUMNS = "site_id station latitude longitude altitude"
+
+
 @pytest.mark.parametrize(
     ("name", "scanned"),
     [
-        ("station_status_board", "snapshot_id station file_type written_at time_text"),
-        ("solar_position", "acronym ts"),
-        ("daily_irradiation", "acronym ts glo_avg"),
-        ("approx_distinct_readings", "station file_type line_text"),
+        ("station_status_board", ["snapshot_id station file_type written_at time_text"]),
+        ("solar_position", ["acronym ts", SITE_COLUMNS]),
+        ("daily_irradiation", ["acronym ts glo_avg", SITE_COLUMNS]),
+        ("approx_distinct_readings", ["station file_type line_text"]),
     ],
 )
 def test_scans_read_only_the_columns_needed(spark, sample_tables, name, scanned):
     plan = plan_of(named_queries()[name](spark, sample_tables))
-    (columns,) = re.findall(r"FileScan parquet \[(.*?)\]", plan)
-    assert re.findall(r"(\w+)#", columns) == scanned.split()
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", plan)
+    assert [" ".join(re.findall(r"(\w+)#", columns)) for columns in scans] == scanned
+
+
+def test_a_few_wanted_keys_reach_the_scan(spark, sample_tables, tight_limits, monkeypatch):
+    lines = read_table(spark, sample_tables, "logger_lines")
+    wanted = spark.sql("SELECT id AS line_no FROM range(1, 4)")
+    assert "PushedFilters: [In(line_no" in plan_of(joins.prune_scan(lines, "line_no", wanted))
+    monkeypatch.setattr(joins, "MAX_PUSHED_KEYS", 2)
+    assert joins.prune_scan(lines, "line_no", wanted) is lines
 
 
 def test_every_query_copes_with_empty_tables_in_a_plan_that_scales(spark, tmp_path):
