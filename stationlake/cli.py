@@ -115,6 +115,9 @@ def _consolidate(spark: SparkSession, args: Namespace) -> DataFrame:
 def _common_options() -> ArgumentParser:
     options = ArgumentParser(add_help=False)
     options.add_argument("--master", help="Spark master, unless spark-submit gives one")
+    options.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+    )
     options.add_argument(
         "--now",
         type=lambda text: as_utc(datetime.fromisoformat(text)),
@@ -189,7 +192,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
     logger.info("%s as of %s", args.command, args.now.isoformat())
-    rows = args.action(build_session(args.master), args)
+    spark = build_session(args.master, dict(setting.split("=", 1) for setting in args.conf))
+    rows = args.action(spark, args)
     if rows is None:
         return
     if args.export:

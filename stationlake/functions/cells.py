@@ -31,15 +31,16 @@ def _is_plain(line: str) -> str:
 
 
 def _unquoted(line: str) -> str:
+    """The contents of the cells, separated by line feeds."""
     contents = f"regexp_extract_all(concat(',', {line}), {_COMMA_AND_CELL}, 1)"
     return rf"""replace(array_join({contents}, '\n'), '""', '"')"""
 
 
-def cell_per_line(line: str) -> str:
-    """The line's cells as one text, separated by the one thing that no cell holds: a line feed."""
+def without_quoting(line: str) -> str:
+    """The cells between bare commas. Their own commas become line feeds, which no cell holds."""
     return rf"""
-        CASE WHEN {_is_plain(line)} THEN replace(replace({line}, '"', ''), ',', '\n')
-             ELSE {_unquoted(line)} END"""
+        CASE WHEN {_is_plain(line)} THEN replace({line}, '"', '')
+             ELSE translate({_unquoted(line)}, ',\n', '\n,') END"""
 
 
 def split_cells(line: str) -> str:

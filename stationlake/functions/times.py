@@ -59,12 +59,6 @@ def hour_start(time: str) -> str:
     return f"({midnight_of(time)} + INTERVAL '1' HOUR * hour({time}))"
 
 
-def slot_start(time: str, cadence_minutes: str | int) -> str:
-    """The latest time at or before ``time`` that is a whole number of cadences after midnight."""
-    slot = f"{minute_of_day(time)} DIV {cadence_minutes}"
-    return f"({midnight_of(time)} + {minutes(f'({slot}) * {cadence_minutes}')})"
-
-
 def is_on_grid(time: str, cadence_minutes: str | int) -> str:
     """Whether the time is a whole number of cadences after midnight; a cadence divides an hour."""
     return f"(extract(SECOND FROM {time}) = 0 AND minute({time}) % {cadence_minutes} = 0)"

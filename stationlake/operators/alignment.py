@@ -19,6 +19,7 @@ HOURLY_COLUMNS = {
 }
 _SUMMED = {"rain"}
 
+_FIRST_MIDNIGHT = "TIMESTAMP_NTZ '0000-01-01 00:00:00'"
 _IN_DAY = "OVER (PARTITION BY acronym, day ORDER BY ts)"
 
 
@@ -49,24 +50,29 @@ def on_regular_grid(
     max_gap_minutes: int = 60,
 ) -> DataFrame:
     """The variable at every slot that is known, or lies in a short hole and ``is_filled``."""
-    known = readings(base, variable).where(f"{variable} IS NOT NULL")
+    step, max_gap = (60_000_000 * span for span in (cadence_minutes, max_gap_minutes))
+    known = add_columns(
+        readings(base, variable).where(f"{variable} IS NOT NULL"),
+        at=times.micros_between(_FIRST_MIDNIGHT, "ts"),
+    )
     paired = add_columns(
-        _in_days(known, max_gap_minutes), before=f"lag(struct(ts, {variable} AS value)) {_IN_DAY}"
+        _in_days(known, max_gap_minutes),
+        before_at=f"lag(at) {_IN_DAY}",
+        before=f"lag({variable}) {_IN_DAY}",
     ).where("days_later = 0")
-    step = times.minutes(cadence_minutes)
-    is_bridged = f"ts - before.ts <= {times.minutes(max_gap_minutes)}"
-    steps_back = f"if({is_bridged}, (ts - before.ts) DIV {step}, 0)"
-    slots = add_columns(
-        add_columns(paired, back=f"explode(sequence(0, {steps_back}))"),
-        slot=f"{times.slot_start('ts', cadence_minutes)} - {step} * back",
-    ).where(f"slot = ts OR ({is_bridged} AND slot > before.ts)")
-    elapsed, whole = (times.seconds_between("before.ts", end) for end in ("slot", "ts"))
-    on_line = f"before.value + ({variable} - before.value) * {elapsed} / {whole}"
-    return slots.selectExpr(
+    # Each known point gives the slots up to itself: all since the last point if that is near.
+    ranges = add_columns(
+        paired,
+        first_slot=f"if(at - before_at <= {max_gap}, before_at, at - 1) DIV {step} + 1",
+        last_slot=f"at DIV {step}",
+    ).where("first_slot <= last_slot")
+    slots = f"explode(sequence(first_slot * {step}, last_slot * {step}, {step}L))"
+    on_line = f"before + ({variable} - before) * (slot - before_at) / (at - before_at)"
+    return add_columns(ranges, slot=slots).selectExpr(
         "acronym",
-        "slot AS ts",
-        f"if(slot = ts, {variable}, {on_line}) AS {variable}",
-        "slot != ts AS is_filled",
+        f"{_FIRST_MIDNIGHT} + INTERVAL '0.000001' SECOND * slot AS ts",
+        f"if(slot = at, {variable}, {on_line}) AS {variable}",
+        "slot != at AS is_filled",
     )
 
 

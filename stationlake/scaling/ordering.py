@@ -54,13 +54,24 @@ def consecutive_ranges(rows: DataFrame, group: Sequence[str], position: str) ->
     )
 
 
-def renumber(rows: DataFrame, group: Sequence[str], position: str) -> DataFrame:
+def renumber(
+    rows: DataFrame, group: Sequence[str], position: str, largest_group: int | None = None
+) -> DataFrame:
     """Close the holes that a filter left in ``position``, which is unique within each group.
 
     Adds ``ordinal``, counting from 1 in the order of ``position``, and ``group_size``. Rows are
-    numbered chunk by chunk, and only the sizes of a group's chunks ever meet in one task.
+    numbered chunk by chunk, and only the sizes of a group's chunks ever meet in one task. That
+    detour is spared if the ``largest_group`` is known to fit in one chunk.
     """
     keys = ", ".join(group)
+    if largest_group is not None and largest_group <= CHUNK_ROWS:
+        in_order = f"PARTITION BY {keys} ORDER BY {position}"
+        whole = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+        return add_columns(
+            rows,
+            ordinal=f"row_number() OVER ({in_order})",
+            group_size=f"count(*) OVER ({in_order} {whole})",
+        )
     chunked = add_columns(rows, chunk=f"{position} DIV {CHUNK_ROWS}")
     offsets = (
         chunked.groupBy(*group, "chunk")

@@ -91,8 +91,17 @@ def series_type(code: str) -> SeriesType:
 
 def logger_wind_columns(height: int) -> tuple[str, ...]:
     """The eight speed and direction columns that a logger writes for one mast height."""
-    order = "ws#_avg wd#_avg wd#_std ws#_std ws#_min ws#_max wd#_min wd#_max"
-    return tuple(order.replace("#", str(height)).split())
+    speed, direction = f"ws{height}", f"wd{height}"
+    return (
+        f"{speed}_avg",
+        f"{direction}_avg",
+        f"{direction}_std",
+        f"{speed}_std",
+        f"{speed}_min",
+        f"{speed}_max",
+        f"{direction}_min",
+        f"{direction}_max",
+    )
 
 
 # The first six columns of a logger file: their name in the logger, and in snapshot tables.

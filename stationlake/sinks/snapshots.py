@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from stationlake.functions.cells import cell_per_line
+from stationlake.functions.cells import without_quoting
 from stationlake.functions.paths import snapshot_path
 from stationlake.functions.sql import add_columns, named
 from stationlake.scaling.joins import Lookup
@@ -40,7 +40,7 @@ def write_snapshots(
         ["row_no"],
         encode_snapshot,
         column_names="column_names",
-        cells=cell_per_line("line_text"),
+        cells=without_quoting("line_text"),
         source_file="file_name",
         row_no="row_no",
     )

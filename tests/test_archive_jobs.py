@@ -8,6 +8,9 @@ import pytest
 
 from stationlake.jobs import cataloguing, formatting, repairing
 from stationlake.jobs.archive import Archive
+from stationlake.operators.month_files import admitted_rows
+from stationlake.plans.formatting import format_archive
+from stationlake.schemas import SERIES_TYPES
 from stationlake.sinks.versions import Versions
 from tests.made_up_network import aliases
 from tests.support import (
@@ -15,6 +18,7 @@ from tests.support import (
     NOW,
     WEATHER_NAMES,
     Stop,
+    assert_same_rows,
     file_texts,
     logger_file,
     rows_of,
@@ -161,3 +165,16 @@ def test_a_folder_tree_is_catalogued_unless_it_has_no_logger_file(spark, tmp_pat
     (tree / path).write_text("x")
     cataloguing.build_catalog(spark, str(tree), folder, 2024)
     assert rows_of(cataloguing.stored_catalog(spark, folder)) == [(path, 1, "ab", True, "MD", 2019)]
+
+
+def test_month_files_read_back_as_the_rows_that_were_formatted(spark, dirty_tables, tmp_path):
+    rows = format_archive(spark, dirty_tables, output=str(tmp_path))
+    lines = Archive(spark, str(tmp_path)).month_lines()
+    for code, series in SERIES_TYPES.items():
+        read_back = admitted_rows(lines, series).selectExpr(
+            *series.base_columns[:5], f"array({', '.join(series.measurements)})"
+        )
+        assert_same_rows(read_back, rows.where(f"file_type = '{code}'").drop("file_type"))
+    for text in file_texts(tmp_path / "formatted").values():
+        times = [line.split(",")[1] for line in text.splitlines()[2:]]
+        assert times == sorted(times)

@@ -9,6 +9,7 @@ import pytest
 
 from stationlake.jobs import refresh
 from stationlake.operators import monitor
+from stationlake.plans.ingest import hourly_refresh
 from stationlake.sources.snapshots import read_snapshots
 from tests.support import (
     LATER,
@@ -128,3 +129,16 @@ def test_a_second_header_search_changes_nothing(manifest, lines, registry, tmp_p
     second = refresh.update_header_registry(manifest, registry, lines, str(tmp_path), LATER)
     assert rows_of(second.rows) == [(*entry, False) for entry in expected]
     assert file_texts(tmp_path / "header_registry") == stored
+
+
+def test_stored_snapshots_hold_exactly_the_cells_of_damaged_lines(spark, dirty_tables, tmp_path):
+    rows = hourly_refresh(spark, dirty_tables, output=str(tmp_path)).select("file_name", "cells")
+
+    def filled(cells) -> tuple:
+        return tuple((at, cell) for at, cell in enumerate(cells) if cell is not None)
+
+    stored = [row for path in tmp_path.glob("interim/*/*") for row in rows_of(pq.read_table(path))]
+    assert_same_rows(
+        [(name, filled(cells)) for *cells, name, _ in stored],
+        [(name, filled(cells)) for name, cells in rows_of(rows)],
+    )
