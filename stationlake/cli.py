@@ -8,6 +8,7 @@ from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from stationlake.functions.sql import as_utc
@@ -24,16 +25,26 @@ from stationlake.sources import registries
 from stationlake.sources.logger_files import read_logger_lines
 from stationlake.sources.tables import read_tables
 from stationlake.sources.text_files import read_month_folder
+from stationlake.storage import Location
+
+
+def _existing_archive(spark: SparkSession, args: Namespace) -> Archive:
+    """A mistyped folder would otherwise pass for an archive with nothing in it."""
+    if not Location(spark, args.archive).exists():
+        raise FileNotFoundError(f"There is no archive at {args.archive}")
+    return Archive(spark, args.archive)
 
 
 def _run(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a named query or job over a folder of tables."""
     query = named_queries()[args.name]
     accepted = inspect.signature(query).parameters
+    if "output" in accepted and not args.output:
+        raise ValueError(f"{args.name} writes files; say where with --output")
     options = {"now": args.now, "output": args.output}
     tables = args.tables
     if args.archive:
-        tables = importing.tables_with_archive(tables, Archive(spark, args.archive))
+        tables = importing.tables_with_archive(tables, _existing_archive(spark, args))
     return query(spark, tables, **{k: v for k, v in options.items() if k in accepted})
 
 
@@ -48,7 +59,7 @@ def _import(spark: SparkSession, args: Namespace) -> None:
     }
     tables = {name: read(spark, path) for name, (read, path) in inputs.items() if path}
     if args.archive:
-        readers = importing.readers_of(Archive(spark, args.archive))
+        readers = importing.readers_of(_existing_archive(spark, args))
         tables |= {name: read() for name, read in readers.items()}
     importing.write_tables(spark, tables, args.tables)
 
@@ -80,7 +91,7 @@ def _format(spark: SparkSession, args: Namespace) -> DataFrame:
     elif (args.historical, args.year, args.id) == (None, None, None):
         (lines,) = read_tables(spark, args.tables, "logger_lines")
     else:
-        raise SystemExit("--historical, --year and --id select from a catalogued --logger-folder")
+        raise ValueError("--historical, --year and --id select from a catalogued --logger-folder")
     types = [args.type] if args.type else []
     archive = Archive(spark, args.archive)
     return formatting.format_files(
@@ -90,13 +101,13 @@ def _format(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _ledger(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the quarantine ledger's entries that pass the filters."""
-    ledger = Archive(spark, args.archive).ledger()
+    ledger = _existing_archive(spark, args).ledger()
     return select_entries(ledger, args.station, args.type, args.treated, args.qid)
 
 
 def _repair(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge mended days from the quarantine back into their month files."""
-    archive = Archive(spark, args.archive)
+    archive = _existing_archive(spark, args)
     repaired = repairing.repair_blocks(
         archive, args.now, args.station, args.type, args.qid, args.merge_failing
     )
@@ -105,8 +116,10 @@ def _repair(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _consolidate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge the month files of one type into its base."""
-    extra = read_month_folder(spark, args.month_folder) if args.month_folder else None
-    archive = Archive(spark, args.archive, earlier_lines=extra)
+    if args.month_folder:
+        archive = Archive(spark, args.archive, read_month_folder(spark, args.month_folder))
+    else:
+        archive = _existing_archive(spark, args)
     if args.rebuild:
         return consolidation.rebuild(archive, args.type, args.now).rows
     return consolidation.consolidate(archive, args.type, args.now, args.overwrite).rows
@@ -183,6 +196,15 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _hand_over(rows: DataFrame | None, args: Namespace) -> None:
+    if rows is None:
+        return
+    if args.export:
+        export_table(rows, args.export, args.export_format, args.compression, args.encoding)
+    else:
+        rows.show(args.show, truncate=False)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(arguments)
     if args.command == "list":
@@ -193,10 +215,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logger.setLevel(logging.INFO)
     logger.info("%s as of %s", args.command, args.now.isoformat())
     spark = build_session(args.master, dict(setting.split("=", 1) for setting in args.conf))
-    rows = args.action(spark, args)
-    if rows is None:
-        return
-    if args.export:
-        export_table(rows, args.export, args.export_format, args.compression, args.encoding)
-    else:
-        rows.show(args.show, truncate=False)
+    try:
+        _hand_over(args.action(spark, args), args)
+    except (AnalysisException, FileNotFoundError, ValueError) as problem:
+        raise SystemExit(f"stationlake: {problem}") from problem

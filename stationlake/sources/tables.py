@@ -42,7 +42,7 @@ def stream_table(
 ) -> DataFrame:
     """One table as a stream, in which each new Parquet file is a delivery."""
     if callable(folder):
-        raise TypeError("A stream reads from a folder of tables")
+        raise ValueError("A stream can only read from a folder of tables")
     reader = spark.readStream.schema(TABLE_SCHEMAS[name]).options(
         maxFilesPerTrigger=files_per_batch, maxFileAge=KEEP_SEEN_FILES
     )

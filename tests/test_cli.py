@@ -6,6 +6,7 @@ import json
 from datetime import datetime
 
 import pyarrow.parquet as pq
+import pytest
 
 from stationlake.cli import main
 from tests.made_up_network import aliases
@@ -17,6 +18,20 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert "station_status_board           Which stations are live" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(
+    ("command", "message"),
+    [
+        ("ledger --archive {}/typo", "no archive"),
+        ("files --archive {}", "no catalogue"),
+        ("run hourly_refresh --tables {}", "--output"),
+        ("run wind_rose --tables {}", "wind_base.parquet"),
+    ],
+)
+def test_mistakes_end_with_a_plain_message(spark, tmp_path, command, message):
+    with pytest.raises(SystemExit, match=message):
+        main(command.format(tmp_path).split())
+
+
 def test_from_logger_files_to_base_and_board(spark, tmp_path, capsys):
     folder = tmp_path / "loggers/coleta/ab/2024"
     folder.mkdir(parents=True)
