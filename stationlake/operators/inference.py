@@ -64,6 +64,7 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
             )
         )
     )
+    # However long a file is, it now has only one row per width and position.
     in_file = "OVER (PARTITION BY file_id)"
     chosen = add_columns(
         counts,

@@ -81,18 +81,26 @@ def latest_snapshots(snapshot_rows: DataFrame, now: datetime) -> DataFrame:
     )
 
 
+def _on_show(snapshot_rows: DataFrame, now: datetime) -> Lookup:
+    """The latest snapshots, measuring as ``longest`` how many rows any of them shows."""
+    latest = latest_snapshots(snapshot_rows, now).selectExpr(
+        "snapshot_id",
+        "n_rows",
+        "if(is_stale, NULL, first_ts) AS shown_from",
+        "bool_or(file_type = 'MD') OVER (PARTITION BY station) AS has_weather",
+    )
+    return Lookup(latest, longest="max(n_rows)")
+
+
 def shown_rows(snapshot_rows: DataFrame, now: datetime, columns: Sequence[str]) -> DataFrame:
     """The shown rows with their time ``ts`` and the given columns, still as text.
 
     ``has_weather`` says whether the row's station has a weather snapshot.
     """
-    latest = Lookup(
-        latest_snapshots(snapshot_rows, now).selectExpr(
-            "snapshot_id",
-            "if(is_stale, NULL, first_ts) AS shown_from",
-            "bool_or(file_type = 'MD') OVER (PARTITION BY station) AS has_weather",
-        )
-    )
+    return _rows_of(_on_show(snapshot_rows, now), snapshot_rows, columns)
+
+
+def _rows_of(latest: Lookup, snapshot_rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     needed = prune_scan(snapshot_rows, "snapshot_id", latest.rows).selectExpr(
         "snapshot_id", "station", "file_type", "row_no", "time_text", *columns
     )
@@ -100,7 +108,7 @@ def shown_rows(snapshot_rows: DataFrame, now: datetime, columns: Sequence[str])
     return (
         add_columns(rows, ts=evaluated_once(to_time("time_text")))
         .where("shown_from IS NULL OR ts >= shown_from")
-        .drop("shown_from", "time_text")
+        .drop("shown_from", "n_rows", "time_text")
     )
 
 
@@ -193,10 +201,15 @@ def first_typed_rows(
     return _as_numbers(heads.attach(prune_scan(snapshot_rows, "snapshot_id", heads.rows), key))
 
 
-def mark_plotted(rows: DataFrame, points: int = CHART_POINTS) -> DataFrame:
-    """Mark a snapshot's first row and every k-th after it as ``plotted``, k being n // points."""
+def mark_plotted(
+    rows: DataFrame, longest: int | None = None, points: int = CHART_POINTS
+) -> DataFrame:
+    """Mark a snapshot's first row and every k-th after it as ``plotted``, k being n // points.
+
+    ``longest`` is a bound on any snapshot's rows, if one is known.
+    """
     plotted = f"(ordinal - 1) % greatest(1, group_size DIV {points:d}) = 0"
-    numbered = renumber(rows, ["snapshot_id"], "row_no")
+    numbered = renumber(rows, ["snapshot_id"], "row_no", largest_group=longest)
     return add_columns(numbered, plotted=plotted).drop("ordinal", "group_size")
 
 
@@ -214,9 +227,10 @@ def chart_lines(snapshot_rows: DataFrame, now: datetime) -> DataFrame:
         return f"(CASE {' '.join(cases)} END)"
 
     variables = [name for names in CHART_FAMILIES.values() for name in names]
-    timed = shown_rows(snapshot_rows, now, variables).where("ts IS NOT NULL")
+    latest = _on_show(snapshot_rows, now)
+    timed = _rows_of(latest, snapshot_rows, variables).where("ts IS NOT NULL")
     return (
-        mark_plotted(add_columns(timed, cells=per_source("{name}")))
+        mark_plotted(add_columns(timed, cells=per_source("{name}")), latest.measured["longest"])
         .where("plotted")
         .selectExpr("*", "posexplode_outer(cells) AS (position, cell)")
         .where("position IS NOT NULL")
@@ -231,17 +245,21 @@ def chart_lines(snapshot_rows: DataFrame, now: datetime) -> DataFrame:
     )
 
 
-def _irradiance(snapshot_rows: DataFrame, now: datetime) -> DataFrame:
-    shown = shown_rows(snapshot_rows.where("file_type = 'SD'"), now, COMPONENTS)
+def _irradiance(snapshot_rows: DataFrame, now: datetime) -> tuple[DataFrame, int | None]:
+    """The timed solar rows on show, typed, and the most that any station can have."""
+    solar = snapshot_rows.where("file_type = 'SD'")
+    latest = _on_show(solar, now)
+    timed = _rows_of(latest, solar, COMPONENTS).where("ts IS NOT NULL")
     numbers = {name: to_number(name) for name in COMPONENTS}
-    return add_columns(shown.where("ts IS NOT NULL"), **numbers)
+    return add_columns(timed, **numbers), latest.measured["longest"]
 
 
 def solar_panel(
     snapshot_rows: DataFrame, station_sites: DataFrame, now: datetime, zone: str = LOCAL_ZONE
 ) -> DataFrame:
     """Shown irradiance in local time, beside the clear-sky model for the station's site."""
-    placed = with_site(_irradiance(snapshot_rows, now), station_sites, code="station")
+    rows, _ = _irradiance(snapshot_rows, now)
+    placed = with_site(rows, station_sites, code="station")
     return sun.with_clear_sky(sun.with_zenith(placed)).selectExpr(
         "station",
         "row_no",
@@ -261,7 +279,8 @@ def residual_panel(snapshot_rows: DataFrame, now: datetime) -> DataFrame:
 
     The sun's angle is left out, so this is a picture; ``radiation.closure_by_day`` is the test.
     """
-    residuals = _irradiance(snapshot_rows, now).selectExpr(
+    rows, longest = _irradiance(snapshot_rows, now)
+    residuals = rows.selectExpr(
         "snapshot_id",
         "station",
         "row_no",
@@ -269,7 +288,7 @@ def residual_panel(snapshot_rows: DataFrame, now: datetime) -> DataFrame:
         f"{evaluated_once('glo_avg - (dif_avg + dir_avg)')} AS residual",
     )
     lower, upper = CLOSURE_LIMITS
-    return mark_plotted(residuals.where("residual IS NOT NULL")).selectExpr(
+    return mark_plotted(residuals.where("residual IS NOT NULL"), longest).selectExpr(
         "station",
         "row_no",
         "ts",

@@ -37,10 +37,13 @@ class Lookup:
     shuffled, where salting and adaptive skew handling split the hot keys.
     """
 
-    def __init__(self, rows: DataFrame) -> None:
+    def __init__(self, rows: DataFrame, **aggregates: str) -> None:
+        """Any ``aggregates`` are taken in the same pass, and kept in ``measured``."""
         row_bytes = " + ".join(map(_bytes_of, rows.schema.fields))
-        self.rows, measured = freeze_and_measure(rows, n_bytes=f"sum(32L + {row_bytes})")
-        self.max_bytes: int = measured["n_bytes"] or 0
+        self.rows, self.measured = freeze_and_measure(
+            rows, n_bytes=f"sum(32L + {row_bytes})", **aggregates
+        )
+        self.max_bytes: int = self.measured["n_bytes"] or 0
 
     def attach(
         self,

@@ -41,6 +41,7 @@ def extend_spells(spells: DataFrame, lines: DataFrame) -> DataFrame:
         .agg(*named(first_ts="min(ts)", last_ts="max(ts)", n_lines="count(*)"))
     )
     monthly = _join_spans(add_columns(hours, month=month_of("day")), "station", "month")
+    # Spells lie over an hour apart, so the calendar bounds how many one station can have.
     return _join_spans(spells.unionByName(monthly), "station")
 
 
