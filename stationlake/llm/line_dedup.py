@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from stationlake.functions.sql import add_columns, named
 from stationlake.llm.support.crowds import join_groups
+from stationlake.llm.support.documents import unwrap
 from stationlake.llm.support.phases import settle
 from stationlake.llm.support.text import lower_ascii, stripped
 
@@ -72,8 +73,4 @@ def drop_shared_lines(docs: DataFrame, min_length: int = 10, min_documents: int
         "n_lines": "bigint(size(lines))",
         "n_dropped": "bigint(coalesce(array_size(dropped), 0))",
     }
-    changed = split.select("document", *named(**changes))
-    document = changed["document"]
-    for name in changes:
-        document = document.withField(name, changed[name])
-    return changed.select(document.alias("document")).select("document.*")
+    return unwrap(split.select("document", *named(**changes)), "document", *changes)

@@ -4,23 +4,43 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stationlake.llm.credentials.decoys import decoy_findings
+from stationlake.llm.credentials.detector import train_detector
+from stationlake.llm.credentials.rules import RULES
+from stationlake.llm.credentials.scan import LEARNED, scan_secrets
 from stationlake.llm.exact_dedup import find_exact_copies
+from stationlake.llm.jaccard.join import link_similar
 from stationlake.llm.line_dedup import drop_shared_lines
 from stationlake.llm.mixing import cyclic_weights, plan_mix
+from stationlake.llm.pages.extraction import extract_text
+from stationlake.llm.quality.classifier import score_quality
 from stationlake.llm.tokens.encoding import count_tokens
 from stationlake.llm.tokens.packing import cut_pieces, pack_pieces
 from stationlake.llm.tokens.vocabularies import load_vocabulary
+from stationlake.llm.top_k import quantize, top_k
 from stationlake.sources.tables import table_path
 
 SEQUENCE_TOKENS = 1024
 END_TOKEN_ID = 2
 CONTEXT_TOKENS = 4096
+LEAST_QUALITY = 0.3
+
+# A fifth of the documents, whose labels are kept for judging the classifier.
+_HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def production_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each document's quality score and verdict, learnt without the held-out labels."""
+    taught = labels.where(f"NOT ({_HELD_OUT})").select("doc_id", "quality")
+    return score_quality(docs, taught).selectExpr(
+        "doc_id", f"{_HELD_OUT} AS held_out", "score", f"int(score >= {LEAST_QUALITY}D) AS predicted"
+    )
+
+
 def production_mix(docs: DataFrame) -> DataFrame:
     """Sources weigh 3, 1, 2 in turn and share 150% of the words, each at most twice over."""
     return plan_mix(docs, cyclic_weights([3, 1, 2]), volume=1.5, max_repeats=2)
@@ -67,3 +87,44 @@ def shared_lines(spark: SparkSession, folder: str) -> DataFrame:
     return drop_shared_lines(read_corpus_table(spark, folder).select("doc_id", "text")).selectExpr(
         "doc_id", "n_lines", "n_dropped", "sha2(coalesce(text, ''), 256) AS kept_sha256"
     )
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that are linked by sharing 85% of their four-word shingles."""
+    return link_similar(read_corpus_table(spark, folder), width=4, threshold=0.85)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best matches among all embeddings for each one whose id is a multiple of 20."""
+    embeddings = read_corpus_table(spark, folder, "embeddings")
+    vectors = embeddings.selectExpr("vec_id", f"{quantize('embedding', 64)} AS vector")
+    return top_k(vectors.where("vec_id % 20 = 0"), vectors, k=20)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is to be of good quality, and whether it passes."""
+    return production_quality(
+        read_corpus_table(spark, folder), read_corpus_table(spark, folder, "labels")
+    )
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds secrets, with counts and a digest of those that the rules find."""
+    docs = read_corpus_table(spark, folder)
+    scanned = scan_secrets(docs, train_detector(decoy_findings(docs)))
+
+    def listed(secrets: str) -> str:
+        return f"array_join(transform({secrets}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+
+    by_rule = listed(f"filter(secrets, s -> s.kind != '{LEARNED}')")
+    return scanned.selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(secrets, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in RULES),
+        f"sha2({by_rule}, 256) AS base_sha256",
+        f"{listed('secrets')} AS spans",
+    )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The text that each web page shows, with its paragraphs, lists and tables."""
+    return extract_text(read_corpus_table(spark, folder, "pages").select("page_id", "url", "html"))

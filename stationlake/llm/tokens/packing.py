@@ -11,6 +11,7 @@ from pyspark.sql.types import LongType, StructType
 
 from stationlake.functions.sql import add_columns, named
 from stationlake.llm.support.batches import offsets_of, owners_of, portions, ranges_of
+from stationlake.llm.support.documents import unwrap
 from stationlake.llm.support.phases import settle_and_measure
 from stationlake.llm.tokens.bin_completion import pack_lengths
 from stationlake.llm.tokens.encoding import BATCH_BYTES, TextEncoder
@@ -118,10 +119,7 @@ def pack_pieces(
         .applyInArrow(place, schema)
         .unionByName(full.selectExpr("whole", "rank AS sequence_id", "0L AS offset"))
     )
-    whole = placed["whole"]
-    for name in ("sequence_id", "offset"):
-        whole = whole.withField(name, placed[name])
-    return placed.select(whole.alias("whole")).select("whole.*")
+    return unwrap(placed, "whole", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
