@@ -44,8 +44,8 @@ def _reported(
 
 def _scan(texts: pa.Array, detector: Detector) -> Iterator[list[tuple]]:
     """The secrets of each text. The network judges the candidates of all the texts together."""
-    is_suspect = pc.match_substring_regex(texts, TELLTALE)
-    suspects = [text or "" for text in pc.if_else(is_suspect, texts, None).to_pylist()]
+    is_suspect = pc.match_substring_regex(texts, TELLTALE).to_pylist()
+    suspects = [text.as_py() if looked_at else "" for text, looked_at in zip(texts, is_suspect)]
     by_rule = [list(rule_findings(text)) if text else [] for text in suspects]
     spans = [
         sorted({*candidates(text), *(span for _, span in found)}) if text else []
