@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from stationlake.functions.sql import as_utc
 from stationlake.jobs import cataloguing, consolidation, formatting, importing, repairing
 from stationlake.jobs.archive import Archive
+from stationlake.jobs.refresh import refresh_from_folder
 from stationlake.jobs.run import logger
+from stationlake.jobs.updating import update_archive
 from stationlake.operators.catalog import count_files, select_files
 from stationlake.operators.quarantine import select_entries
 from stationlake.plans.index import named_queries
@@ -41,10 +43,12 @@ def _run(spark: SparkSession, args: Namespace) -> DataFrame:
     accepted = inspect.signature(query).parameters
     if "output" in accepted and not args.output:
         raise ValueError(f"{args.name} writes files; say where with --output")
-    options = {"now": args.now, "output": args.output}
+    if args.station and "stations" not in accepted:
+        raise ValueError(f"{args.name} takes no --station")
+    options = {"now": args.now, "output": args.output, "stations": args.station}
     tables = args.tables
     if args.archive:
-        tables = importing.tables_with_archive(tables, _existing_archive(spark, args))
+        tables = importing.tables_with_archive(tables, _existing_archive(spark, args), args.station)
     return query(spark, tables, **{k: v for k, v in options.items() if k in accepted})
 
 
@@ -57,13 +61,32 @@ def _import(spark: SparkSession, args: Namespace) -> None:
         "column_aliases": (registries.read_column_aliases, args.aliases),
         "station_sites": (registries.read_station_list, args.station_list),
     }
-    tables = {name: read(spark, path) for name, (read, path) in inputs.items() if path}
+    given = {name: read(spark, path) for name, (read, path) in inputs.items() if path}
+    tables = importing.given_or_empty(spark, given)
     if args.archive:
-        readers = importing.readers_of(_existing_archive(spark, args))
-        tables |= {name: read() for name, read in readers.items()}
+        tables = importing.tables_with_archive(tables, _existing_archive(spark, args))
     importing.write_tables(spark, tables, args.tables)
 
 
+def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Discover headers and write snapshots straight from a logger folder, and show them."""
+    manifest, registry = read_tables(spark, args.tables, "station_manifest", "header_registry")
+    return refresh_from_folder(
+        manifest, registry, args.logger_folder, args.archive, args.now, args.station
+    ).rows
+
+
+def _update(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Format new months, repair the given entries, quarantine new failures and consolidate."""
+    registry, aliases = read_tables(spark, args.tables, "header_registry", "column_aliases")
+    if args.logger_folder:
+        lines = read_logger_lines(spark, args.logger_folder)
+    else:
+        (lines,) = read_tables(spark, args.tables, "logger_lines")
+    archive = Archive(spark, args.archive)
+    return update_archive(archive, lines, registry, aliases, args.now, args.qid).rows
+
+
 def _catalog(spark: SparkSession, args: Namespace) -> DataFrame:
     """Catalogue the logger files of a folder tree, and count them."""
     catalog = cataloguing.build_catalog(spark, args.logger_folder, args.archive, args.now.year)
@@ -167,6 +190,14 @@ def _parser() -> ArgumentParser:
     for source in ("logger-folder", "manifest", "registry", "aliases", "station-list", "archive"):
         gather.add_argument(f"--{source}", metavar="PATH")
 
+    live = command(_refresh, "--tables", "--logger-folder", "--archive")
+    for added in (run, live):
+        added.add_argument("--station", nargs="+", default=[], help="show only these stations")
+
+    update = command(_update, "--tables", "--archive")
+    update.add_argument("--logger-folder", metavar="FOLDER", help="read the raw files from there")
+    update.add_argument("--qid", type=int, nargs="*", help="entries to repair; by default all")
+
     command(_catalog, "--logger-folder", "--archive")
 
     files, formatter = command(_files, "--archive"), command(_format, "--tables", "--archive")

@@ -28,7 +28,10 @@ UNKNOWN_TYPE = "INDEFINIDO"
 UNKNOWN_STATION = "desconhecido"
 UNKNOWN_YEAR = 1900
 
-_LONGEST_NAME = 200
+REMOTE_FOLDERS = f"ftp/{COLLECTION_FOLDER}/*/data"
+
+# The most bytes that common file systems allow in one name.
+_LONGEST_NAME = 255
 
 
 def _captured(text: str, pattern: str, group: int = 1) -> str:
@@ -105,11 +108,12 @@ def raw_path(station: str, name: str) -> str:
     return f"concat('{RAW_FOLDER}/', {station}, '/', {name})"
 
 
-def snapshot_path(station: str, file_type: str, run_time: datetime, part: str = "0") -> str:
-    """Where a run puts a snapshot. Parts after the first carry their number."""
+def snapshot_path(station: str, file_type: str, time: str) -> str:
+    """Where the run at a time puts a snapshot."""
+    stamp = f"translate(left(string({time}), 19), ' -:', '_')"
     return f"""concat(
         '{SNAPSHOT_FOLDER}/', {station}, '/processed_data_', upper({station}), '_', {file_type},
-        '_{run_stamp(run_time)}', if({part} = 0, '', concat('.part', {part})), '.parquet')"""
+        '_', {stamp}, '.parquet')"""
 
 
 def month_path(acronym: str, date: str) -> str:
@@ -154,16 +158,19 @@ def to_stored_path(path: str) -> str:
     A name too long for a file system continues in a subfolder. Colons, and the leading points
     and underscores that would hide a file from Spark or climb out of the folder, are escaped.
     """
-    too_long = f"([^/]{{{_LONGEST_NAME}}})(?=[^/])"
-    folded = f"regexp_replace(replace({path}, ':', '%3A'), '{too_long}', '$1%/')"
-    undotted = f"regexp_replace({folded}, '(^|/)[.]', '$1%2E')"
+    undotted = f"regexp_replace(replace({path}, ':', '%3A'), '(^|/)[.]', '$1%2E')"
     escaped = f"regexp_replace({undotted}, '(^|/)_', '$1%5F')"
+    # A character takes up to four bytes, and a fold marks the names on either side of it.
+    room = f"if(length(name) = octet_length(name), {_LONGEST_NAME - 2}, {_LONGEST_NAME // 4})"
+    folded = f"regexp_replace(name, concat('(?s)(.{{', {room}, '}})(?=.)'), '$1%/%')"
+    fitted = f"name -> if(octet_length(name) > {_LONGEST_NAME}, {folded}, name)"
+    stored = f"array_join(transform(split({escaped}, '/'), {fitted}), '/')"
     has_marks = _contains_any(f"concat('/', {path})", (":", "/.", "/_"))
-    return f"if({has_marks} OR octet_length({path}) > {_LONGEST_NAME}, {escaped}, {path})"
+    return f"if({has_marks} OR octet_length({path}) > {_LONGEST_NAME}, {stored}, {path})"
 
 
 def from_stored_path(path: str) -> str:
     """The inverse of ``to_stored_path``."""
-    for escape, original in (("%5F", "_"), ("%2E", "."), ("%/", ""), ("%3A", ":")):
+    for escape, original in (("%/%", ""), ("%5F", "_"), ("%2E", "."), ("%3A", ":")):
         path = f"replace({path}, '{escape}', '{original}')"
     return path

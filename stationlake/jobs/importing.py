@@ -2,45 +2,68 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stationlake.jobs.archive import Archive
+from stationlake.jobs.refresh import current_registry
+from stationlake.jobs.run import logger
+from stationlake.operators.snapshot_columns import as_snapshot_rows
 from stationlake.scaling.parallelism import side_by_side
-from stationlake.schemas import SERIES_TYPES, TABLE_SCHEMAS
-from stationlake.sources.snapshots import read_snapshots
-from stationlake.sources.tables import Tables, empty_table, read_table, table_path
+from stationlake.schemas import SERIES_TYPES, TABLE_SCHEMAS, SeriesType
+from stationlake.sources.snapshots import read_latest_snapshots, with_whole_snapshots
+from stationlake.sources.tables import (
+    Tables,
+    empty_table,
+    read_optional_table,
+    read_table,
+    table_path,
+)
 from stationlake.sources.text_files import list_files
 
 
-def readers_of(archive: Archive) -> dict[str, Callable[[], DataFrame]]:
-    """How to read what the jobs have put into an archive folder, by table name."""
-    return {
-        "file_listing": lambda: list_files(archive.spark, archive.folder),
-        "snapshot_rows": lambda: read_snapshots(archive.spark, archive.folder).drop("file_path"),
+def tables_with_archive(tables: Tables, archive: Archive, stations: Sequence[str] = ()) -> Tables:
+    """The archive's current state, read in place, and all other tables from ``tables``.
+
+    The registry gains the headers that were discovered, and a base the rows that were streamed.
+    Only the latest snapshots are read, and only those of the ``stations`` if any are given.
+    """
+    spark, folder = archive.spark, archive.folder
+    given = partial(read_optional_table, spark, tables)
+
+    def snapshot_rows() -> DataFrame:
+        snapshots = read_latest_snapshots(spark, folder, stations)
+        for unreadable in snapshots.unreadable.toLocalIterator():
+            logger.warning("Skipped the snapshot %s: %s", *unreadable)
+        return as_snapshot_rows(snapshots, given("column_aliases"))
+
+    def base(series: SeriesType) -> DataFrame:
+        earlier = {series.code: given(series.base_table), **archive.earlier_bases}
+        return replace(archive, earlier_bases=earlier).base(series)
+
+    readers: dict[str, Callable[[], DataFrame]] = {
+        "file_listing": lambda: with_whole_snapshots(list_files(spark, folder)),
+        "snapshot_rows": snapshot_rows,
+        "header_registry": lambda: current_registry(given("header_registry"), folder),
         "formatted_lines": lambda: archive.month_lines().unionByName(archive.block_lines()),
         "quarantine_ledger": archive.ledger,
-        **{series.base_table: partial(archive.base, series) for series in SERIES_TYPES.values()},
+        **{series.base_table: partial(base, series) for series in SERIES_TYPES.values()},
     }
+    return lambda name: readers[name]() if name in readers else read_table(spark, tables, name)
 
 
-def tables_with_archive(tables: Tables, archive: Archive) -> Tables:
-    """The archive's current state, read in place, and all other tables from ``tables``."""
-    readers = readers_of(archive)
-
-    def read(name: str) -> DataFrame:
-        return readers[name]() if name in readers else read_table(archive.spark, tables, name)
-
-    return read
+def given_or_empty(spark: SparkSession, given: Mapping[str, DataFrame]) -> Tables:
+    """A full set of tables, in which those that are not given have no rows."""
+    return lambda name: given[name] if name in given else empty_table(spark, TABLE_SCHEMAS[name])
 
 
-def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> None:
-    """Write a full set of tables to a folder that has none yet. Those not given are empty."""
+def write_tables(spark: SparkSession, tables: Tables, folder: str) -> None:
+    """Write a full set of tables to a folder that has none yet."""
 
     def write(name: str) -> None:
-        rows = tables[name] if name in tables else empty_table(spark, TABLE_SCHEMAS[name])
-        rows.write.parquet(table_path(folder, name))
+        read_table(spark, tables, name).write.parquet(table_path(folder, name))
 
     side_by_side(spark, *(partial(write, name) for name in TABLE_SCHEMAS))

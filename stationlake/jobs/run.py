@@ -32,7 +32,8 @@ class Run:
         self.spark = spark
         self.time = run_time
         self.name = f"{job}_{run_stamp(run_time)}_{digest}"
-        self._folder = f"{folder}/runs/{self.name}"
+        self.area = f"runs/{self.name}"
+        self._folder = f"{folder}/{self.area}"
 
     def _stage(self, name: str) -> Versions:
         return Versions(self.spark, f"{self._folder}/{name}")

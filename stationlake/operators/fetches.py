@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from stationlake.functions import paths
-from stationlake.functions.sql import add_columns, evaluated_once, named, union_all
+from stationlake.functions.sql import add_columns, evaluated_once, named, time_literal, union_all
 from stationlake.functions.times import line_time, minutes
 from stationlake.scaling.checkpoints import freeze
 from stationlake.scaling.joins import Lookup, prune_scan
@@ -39,6 +39,12 @@ def listed_files(manifest: DataFrame) -> DataFrame:
     )
 
 
+def typed_files(manifest: DataFrame) -> DataFrame:
+    """The ``listed_files`` whose name gives a ``file_type``."""
+    files = add_columns(listed_files(manifest), file_type=paths.listed_type("file_name"))
+    return files.where("file_type IS NOT NULL")
+
+
 def work_list(manifest: DataFrame, registry: DataFrame, run_time: datetime) -> DataFrame:
     """What a run has to do: each listed file with its type, paths and registry state."""
     files = add_columns(listed_files(manifest), file_type=paths.listed_type("file_name"))
@@ -50,7 +56,7 @@ def work_list(manifest: DataFrame, registry: DataFrame, run_time: datetime) -> D
         *named(
             remote_path=paths.remote_path("station", "file_name"),
             raw_path=paths.raw_path("station", "file_name"),
-            snapshot_path=paths.snapshot_path("station", "file_type", run_time),
+            snapshot_path=paths.snapshot_path("station", "file_type", time_literal(run_time)),
             header_missing="if(file_type IS NULL, NULL, is_registered IS NOT TRUE)",
         ),
     )
@@ -59,16 +65,16 @@ def work_list(manifest: DataFrame, registry: DataFrame, run_time: datetime) -> D
 def latest_fetches(wanted: DataFrame, lines: DataFrame) -> DataFrame:
     """Each wanted station and file name with its newest copy's ``file_id`` and ``n_lines``.
 
-    Both are null for a file that was never fetched.
+    Both are null for a file that was never fetched. Copies are chosen by their first lines, and
+    only the lines of the chosen ones are counted.
     """
-    newest = (
-        lines.groupBy("file_id", "station", "file_name", "fetched_at")
-        .agg(*named(n_lines="max(line_no)"))
-        .groupBy("station", "file_name")
-        .agg(*named(copy="max(struct(fetched_at, file_id, n_lines))"))
-        .select("station", "file_name", "copy.file_id", "copy.n_lines")
+    file = ["station", "file_name"]
+    newest = lines.where("line_no = 1").groupBy(*file)
+    chosen = wanted.select(*file).join(
+        newest.agg(*named(file_id="max(struct(fetched_at, file_id)).file_id")), file, "left"
     )
-    return wanted.select("station", "file_name").join(newest, ["station", "file_name"], "left")
+    counted = prune_scan(lines, "file_id", chosen).groupBy("file_id", *file)
+    return chosen.join(counted.agg(*named(n_lines="max(line_no)")), [*file, "file_id"], "left")
 
 
 def file_tails(fetches: Lookup, lines: DataFrame, n_lines: int | None) -> DataFrame:

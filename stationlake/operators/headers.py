@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from stationlake.functions.cells import cell_count, resized, split_cells, trimmed
-from stationlake.functions.paths import listed_type
 from stationlake.functions.sql import add_columns, named
-from stationlake.operators.fetches import FILE_COLUMNS, listed_files, timed_lines
+from stationlake.operators.fetches import FILE_COLUMNS, timed_lines, typed_files
 from stationlake.scaling.joins import Lookup
 from stationlake.scaling.parallelism import spread_if_small
 
@@ -75,8 +74,7 @@ def compare_with_registry(lines: DataFrame, registry: DataFrame) -> DataFrame:
 
 def unregistered_files(manifest: DataFrame, registry: DataFrame) -> DataFrame:
     """The listed files of enabled stations whose type has no registered names."""
-    files = add_columns(listed_files(manifest), file_type=listed_type("file_name"))
-    return files.where("file_type IS NOT NULL").join(registered_names(registry), PAIR, "left_anti")
+    return typed_files(manifest).join(registered_names(registry), PAIR, "left_anti")
 
 
 def search_missing_headers(manifest: DataFrame, registry: DataFrame, lines: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from stationlake.functions.labels import RECENT_HOURS, age_label, freshness_status, range_label
 from stationlake.functions.numbers import to_number, to_numbers
+from stationlake.functions.paths import file_name, snapshot_path
 from stationlake.functions.sql import add_columns, evaluated_once, named, text_array, time_literal
 from stationlake.functions.times import LOCAL_ZONE, hours_between, local_time, to_time
 from stationlake.operators import sun
@@ -50,8 +51,7 @@ CHART_SOURCES = (
 def _without_history(snapshot_rows: DataFrame) -> DataFrame:
     """Earlier runs make up nearly all of a large table, so avoid reading their cells."""
     newest = (
-        snapshot_rows.groupBy("snapshot_id", "station", "file_type")
-        .agg(*named(written_at="max(written_at)"))
+        snapshot_rows.where("row_no = 1")
         .groupBy("station", "file_type")
         .agg(*named(snapshot_id="max(struct(written_at, snapshot_id)).snapshot_id"))
     )
@@ -143,49 +143,66 @@ def overview(snapshot_rows: DataFrame, now: datetime) -> DataFrame:
     )
 
 
-def describe_variables(snapshot_rows: DataFrame, now: datetime) -> DataFrame:
-    """Count, mean, extremes and sample deviation of every measurement that has a number."""
-    shown = shown_rows(snapshot_rows, now, SNAPSHOT_MEASUREMENTS)
-    cells = f"posexplode(array({', '.join(SNAPSHOT_MEASUREMENTS)})) AS (position, cell)"
-    statistics = {
-        "n_values": "count(value)",
-        "mean_value": "avg(value)",
-        "min_value": "min(value)",
-        "max_value": "max(value)",
-        "std_value": "if(count(value) > 1 AND min(value) = max(value), 0, stddev_samp(value))",
-    }
+def _describe(cells: DataFrame, variable: str) -> DataFrame:
     return (
-        spread_if_small(shown, snapshot_rows, "snapshot_id", "row_no DIV 1024")
-        .selectExpr("station", "file_type", cells)
-        .where("cell IS NOT NULL")
-        .selectExpr("station", "file_type", "position", f"{to_number('cell')} AS value")
-        .groupBy("station", "file_type", "position")
-        .agg(*named(**statistics))
-        .where("n_values > 0")
-        .selectExpr(
-            "station",
-            "file_type",
-            f"{text_array(SNAPSHOT_MEASUREMENTS)}[position] AS variable",
-            *statistics,
+        cells.where("cell IS NOT NULL")
+        .selectExpr("station", "file_type", variable, f"{to_number('cell')} AS value")
+        .groupBy("station", "file_type", variable)
+        .agg(
+            *named(
+                n_values="count(value)",
+                mean_value="avg(value)",
+                min_value="min(value)",
+                max_value="max(value)",
+                std_value="if(count(value) > 1 AND min(value) = max(value), 0, stddev_samp(value))",
+            )
         )
+        .where("n_values > 0")
+        .withColumnRenamed(variable, "variable")
     )
 
 
+def describe_variables(snapshot_rows: DataFrame, now: datetime) -> DataFrame:
+    """Count, mean, extremes and sample deviation of every measurement that has a number.
+
+    That includes the ``other_cells`` of rows that come from stored snapshots.
+    """
+    others = ["other_cells"] if "other_cells" in snapshot_rows.columns else []
+    shown = shown_rows(snapshot_rows, now, [*SNAPSHOT_MEASUREMENTS, *others])
+    shown = spread_if_small(shown, snapshot_rows, "snapshot_id", "row_no DIV 1024")
+    cells = f"posexplode(array({', '.join(SNAPSHOT_MEASUREMENTS)})) AS (position, cell)"
+    by_position = _describe(shown.selectExpr("station", "file_type", cells), "position")
+    known = add_columns(by_position, variable=f"{text_array(SNAPSHOT_MEASUREMENTS)}[variable]")
+    if not others:
+        return known
+    return known.union(_describe(shown.selectExpr("*", "inline(other_cells)"), "name"))
+
+
+def _with_path(snapshot_rows: DataFrame) -> DataFrame:
+    """Rows that do not know their ``file_path`` get the one that their run gave the snapshot."""
+    if "file_path" in snapshot_rows.columns:
+        return snapshot_rows
+    return add_columns(snapshot_rows, file_path=snapshot_path("station", "file_type", "written_at"))
+
+
 def _as_numbers(shown: DataFrame) -> DataFrame:
     numbers = to_numbers(f"array({', '.join(SNAPSHOT_MEASUREMENTS)})")
-    return add_columns(shown, numbers=numbers).selectExpr(
+    return add_columns(_with_path(shown), numbers=numbers).selectExpr(
         "station",
         "file_type",
         "snapshot_id",
         "row_no",
         "ts",
         *(f"numbers[{at}] AS {name}" for at, name in enumerate(SNAPSHOT_MEASUREMENTS)),
+        f"{file_name('file_path')} AS source_file",
+        "file_path",
     )
 
 
 def typed_rows(snapshot_rows: DataFrame, now: datetime) -> DataFrame:
     """All shown rows with where they came from, and with every measurement as a number."""
-    shown = shown_rows(snapshot_rows, now, SNAPSHOT_MEASUREMENTS)
+    origin = "file_path" if "file_path" in snapshot_rows.columns else "written_at"
+    shown = shown_rows(snapshot_rows, now, [*SNAPSHOT_MEASUREMENTS, origin])
     return _as_numbers(spread_if_small(shown, snapshot_rows, "snapshot_id", "row_no DIV 1024"))
 
 

@@ -15,6 +15,7 @@ from stationlake.functions.numbers import mended_number, to_number, whole_number
 from stationlake.functions.sql import add_columns, evaluated_once, let, named, text_array
 from stationlake.functions.times import date_of, month_of, to_time
 from stationlake.operators.canonical import CanonicalColumns
+from stationlake.scaling.checkpoints import freeze
 from stationlake.scaling.joins import Lookup, prune_scan
 from stationlake.scaling.parallelism import spread_if_small
 from stationlake.schemas import CLOCK_FIELDS, LEADING_HEADER, SeriesType
@@ -50,14 +51,21 @@ def keyed_lines(lines: DataFrame, only: DataFrame | None = None) -> DataFrame:
     ).drop("positions")
 
 
-def admitted_rows(lines: DataFrame, series: SeriesType) -> DataFrame:
+def admitted_lines(lines: DataFrame, series: SeriesType) -> DataFrame:
+    """The ``keyed_lines`` that become ``admitted_rows``, with their measurements still unread."""
+    keyed = keyed_lines(lines.where(paths.is_month_file("file_path", series.code)))
+    return keyed.where(f"line_no >= {FIRST_DATA_LINE} AND acronym IS NOT NULL AND ts IS NOT NULL")
+
+
+def admitted_rows(lines: DataFrame, series: SeriesType, only: DataFrame | None = None) -> DataFrame:
     """The typed data rows of one type's month files that have an acronym and a time.
 
-    Unknown columns are dropped, absent ones are null, and damaged numbers are mended.
+    Unknown columns are dropped, absent ones are null, and damaged numbers are mended. ``only``
+    gives the data lines to read, if not all are needed.
     """
     month_lines = lines.where(paths.is_month_file("file_path", series.code))
     headers = Lookup(_header_positions(month_lines, [*LEADING_HEADER, *series.measurements]))
-    data = month_lines.where(f"line_no >= {FIRST_DATA_LINE}")
+    data = month_lines.where(f"line_no >= {FIRST_DATA_LINE}") if only is None else only
     data = spread_if_small(data, lines, "file_path", "line_no DIV 1024")
     cells = add_columns(
         headers.attach(data, ["file_path"], salt_by="line_no"),
@@ -187,3 +195,37 @@ def month_file_lines(
         f"concat(array({', '.join(CLOCK_FIELDS.values())}), measurements) AS numbers",
     )
     return data.unionByName(tops, allowMissingColumns=True)
+
+
+def extended_month_lines(
+    rows: DataFrame, stored: DataFrame, columns: CanonicalColumns
+) -> DataFrame:
+    """All lines of the ``stored`` months that gain canonical rows, by ``section`` and ``ts``.
+
+    A month gains the rows whose time it lacks, in the order of its own header. Its lines stay.
+    """
+    times = stored.where(f"line_no >= {FIRST_DATA_LINE}").select("file_path", "acronym", "ts")
+    placed = add_columns(rows, file_path=paths.month_path("acronym", "ts"))
+    added = freeze(placed.join(times.distinct(), times.columns, "left_anti"))
+    files = Lookup(
+        stored.where(f"line_no <= {LABEL_LINE}")
+        .join(added.select("file_path", "file_type").distinct(), "file_path")
+        .groupBy("file_path", "file_type")
+        .agg(*named(header="min_by(line_text, line_no)", n_top_lines="count(*)"))
+        .selectExpr("*", f"{columns.picks('header')} AS picks")
+    )
+    clock = ", ".join(f"string({name})" for name in CLOCK_FIELDS.values())
+    leading = f"array({csv_cell('acronym')}, string(ts), {clock})"
+    own = f"concat({leading}, CAST(measurements AS ARRAY<STRING>))"
+    cells = let("own", own, "transform(picks, at -> get(own, at))")
+    new_lines = files.attach(added, ["file_path"], salt_by="ts").select(
+        "file_path", "ts", *named(section=str(FIRST_DATA_LINE), line_text=f"array_join({cells}, ',', '')")
+    )
+    lacking_labels = files.rows.where(f"n_top_lines < {LABEL_LINE}").select(
+        "file_path", *named(section=str(LABEL_LINE), line_text=blank_label_line("header"))
+    )
+    kept = add_columns(
+        files.attach(stored, ["file_path"], "left_semi", salt_by="line_no"),
+        section=f"least(line_no, {FIRST_DATA_LINE})",
+    )
+    return union_all([kept, lacking_labels, new_lines])

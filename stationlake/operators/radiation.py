@@ -11,7 +11,7 @@ from stationlake.functions.sql import add_columns, named, text_literal
 from stationlake.functions.times import LOCAL_ZONE, date_of, local_time, month_of
 from stationlake.operators import sun
 from stationlake.operators.readings import ROUNDING_MARGIN, reading_times, readings
-from stationlake.operators.sites import with_site
+from stationlake.operators.sites import IS_LOCATED, sites_by_code, with_site
 from stationlake.scaling.joins import Lookup
 
 COMPONENTS = ("glo_avg", "dif_avg", "dir_avg")
@@ -205,37 +205,51 @@ def measured_turbidity(solar_base: DataFrame, station_sites: DataFrame) -> DataF
     )
 
 
-def seasonal_clear_sky(
-    solar_base: DataFrame, station_sites: DataFrame, climatology: DataFrame
-) -> DataFrame:
+def _monthly_turbidity(station_sites: DataFrame, grid: DataFrame) -> DataFrame:
+    """Each site with the twelve ``monthly`` values of its grid cell, null where unusable."""
+    cells = add_columns(
+        sites_by_code(station_sites),
+        lat_south=f"if({IS_LOCATED}, least(floor(latitude), 89), NULL)",
+        lon_west=f"if({IS_LOCATED}, least(floor(longitude), 179), NULL)",
+    )
+    value = "get(monthly, month)"
+    monthly = f"transform(sequence(0, 11), month -> if({value} BETWEEN 1 AND 10, {value}, NULL))"
+    looked_up = add_columns(cells.join(grid, ["lat_south", "lon_west"], "left"), monthly=monthly)
+    total = "aggregate(array_compact(monthly), 0D, (total, value) -> total + value)"
+    return add_columns(looked_up, yearly=f"try_divide({total}, size(array_compact(monthly)))")
+
+
+def seasonal_clear_sky(solar_base: DataFrame, station_sites: DataFrame, grid: DataFrame) -> DataFrame:
     """Clear-sky irradiance with refraction, the site's altitude and its turbidity of the season.
 
-    ``climatology`` gives ``turbidity`` by ``acronym`` and ``month`` (1 to 12), from a worldwide
-    atlas or from ``measured_turbidity``. Values hold at mid-month and are interpolated between.
-    A missing month takes the station's mean, and a missing station the default.
+    ``grid`` is a worldwide climatology by one-degree cell. Its values hold at mid-month and are
+    interpolated between. ``turbidity_source`` is ``grid`` if both months are usable, ``grid_mean``
+    if the cell's mean stood in for one, and ``default`` if the cell has no usable value.
     """
-    monthly = ", ".join(
-        f"coalesce(avg(turbidity) FILTER (WHERE month = {month}), avg(turbidity))"
-        for month in range(1, 13)
-    )
-    years = Lookup(climatology.groupBy("acronym").agg(*named(by_month=f"array({monthly})")))
-    placed = sun.with_zenith(with_site(reading_times(solar_base), station_sites))
+    sites = Lookup(_monthly_turbidity(station_sites, grid))
+    coded = add_columns(reading_times(solar_base), site_code="lower(acronym)")
     rows = add_columns(
-        years.attach(placed, ["acronym"], "left", salt_by="ts"),
+        sun.with_zenith(sites.attach(coded, ["site_code"], "left", salt_by="ts")),
         altitude=_SITE_ALTITUDE,
         season="month(ts) - 1.5D + (day(ts) - 0.5D) / day(last_day(ts))",
     )
-    before, after = (f"by_month[int(pmod(floor(season) + {step}, 12))]" for step in (0, 1))
+    neighbours = [f"monthly[int(pmod(floor(season) + {step}, 12))]" for step in (0, 1)]
+    before, after = (f"coalesce({month}, yearly, {sun.DEFAULT_TURBIDITY})" for month in neighbours)
     interpolated = f"{before} + ({after} - {before}) * (season - floor(season))"
+    source = f"""
+        CASE WHEN zenith IS NULL THEN NULL WHEN yearly IS NULL THEN 'default'
+             WHEN {" + ".join(neighbours)} IS NULL THEN 'grid_mean' ELSE 'grid' END"""
     seen = add_columns(
         rows,
         zenith=sun.refracted_zenith("altitude"),
-        turbidity=f"if(zenith IS NULL, NULL, coalesce({interpolated}, {sun.DEFAULT_TURBIDITY}))",
+        turbidity=f"if(zenith IS NULL, NULL, {interpolated})",
+        turbidity_source=source,
     )
     return sun.with_clear_sky(seen, "altitude", "turbidity").selectExpr(
         "acronym",
         "ts",
         "zenith AS apparent_zenith",
         "turbidity AS linke_turbidity",
+        "turbidity_source",
         *sun.CLEAR_SKY_COLUMNS,
     )

@@ -11,7 +11,7 @@ from stationlake.models import stand_ins, weibull
 from stationlake.operators import alignment, climate
 from stationlake.operators.quality import AIR_VARIABLES
 from stationlake.operators.readings import readings
-from stationlake.plans.common import DEFAULT_NOW, output_folder
+from stationlake.plans.common import output_folder, run_time
 from stationlake.sources.tables import Tables, read_bases, read_table, read_tables
 
 
@@ -59,8 +59,8 @@ def weibull_wind_fit(spark: SparkSession, tables: Tables) -> DataFrame:
 
 
 def learn_mast_top_wind(
-    spark: SparkSession, tables: Tables, now: datetime = DEFAULT_NOW, output: str | None = None
+    spark: SparkSession, tables: Tables, now: datetime | None = None, output: str | None = None
 ) -> DataFrame:
     """Learn the 50-metre from the 10-metre speed; predict it for held-out and failed readings."""
     examples = stand_ins.mast_top_examples(read_table(spark, tables, "wind_base"))
-    return train(stand_ins.MAST_TOP, examples, output_folder(spark, output), now).rows
+    return train(stand_ins.MAST_TOP, examples, output_folder(spark, output), run_time(now)).rows

@@ -3,18 +3,41 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import datetime
+from dataclasses import dataclass, field
+from datetime import datetime, timezone
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationlake.functions.sql import text_literal, union_all
+from stationlake.functions.sql import as_utc, text_literal, union_all
 from stationlake.jobs.archive import Archive
 from stationlake.schemas import SERIES_TYPES
 from stationlake.session import scratch_folder
 from stationlake.sources.tables import Tables, read_table
 
-# A fixed default keeps results repeatable. The command line passes the current time instead.
-DEFAULT_NOW = datetime(2024, 1, 31)
+# Saved selections: each name with its filters.
+Requests = Mapping[str, Mapping[str, Any]]
+
+
+@dataclass
+class Defaults:
+    """What the named queries assume where a call does not say.
+
+    Setting ``now`` pins the clock, to ask of a frozen set of tables as of their own time. The
+    requests hold arguments to ``catalog.select_files`` and to ``quarantine.select_entries``.
+    """
+
+    now: datetime | None = None
+    catalog_requests: Requests = field(default_factory=lambda: {"all": {}})
+    ledger_requests: Requests = field(default_factory=lambda: {"all": {}})
+
+
+defaults = Defaults()
+
+
+def run_time(now: datetime | None) -> datetime:
+    """The given time, or else the pinned one, or else the present second, in UTC."""
+    return as_utc(now or defaults.now or datetime.now(timezone.utc).replace(microsecond=0))
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:

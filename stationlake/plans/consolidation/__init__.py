@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationlake.jobs import consolidation
+from stationlake.functions.sql import union_all
+from stationlake.jobs import consolidation, updating
 from stationlake.operators import merge, month_files
-from stationlake.plans.common import DEFAULT_NOW, archive_over
+from stationlake.plans.common import archive_over, output_folder, run_time
 from stationlake.plans.formatting import RAW_TABLES
-from stationlake.schemas import SOLAR, WEATHER, WIND
+from stationlake.scaling.parallelism import side_by_side
+from stationlake.schemas import SERIES_TYPES, SOLAR, WEATHER, WIND
+from stationlake.sinks.exports import EXPORT_FORMATS, export_table, read_export
 from stationlake.sources.tables import Tables, read_bases, read_table, read_tables
 
 
@@ -36,33 +41,63 @@ def merge_report(spark: SparkSession, tables: Tables) -> DataFrame:
 
 
 def consolidate_solar_base(
-    spark: SparkSession, tables: Tables, now: datetime = DEFAULT_NOW, output: str | None = None
+    spark: SparkSession, tables: Tables, now: datetime | None = None, output: str | None = None
 ) -> DataFrame:
     """Add the readings that the solar base lacks from the month files, clean it and store it."""
     archive = archive_over(spark, tables, output, "formatted_lines", SOLAR.base_table)
-    return consolidation.consolidate(archive, SOLAR.code, now).rows
+    return consolidation.consolidate(archive, SOLAR.code, run_time(now)).rows
 
 
 def consolidate_weather_overwrite(
-    spark: SparkSession, tables: Tables, now: datetime = DEFAULT_NOW, output: str | None = None
+    spark: SparkSession, tables: Tables, now: datetime | None = None, output: str | None = None
 ) -> DataFrame:
     """Let each weather month file that collides with the base replace its whole time range."""
     archive = archive_over(spark, tables, output, "formatted_lines", WEATHER.base_table)
-    return consolidation.consolidate(archive, WEATHER.code, now, overwrite=True).rows
+    return consolidation.consolidate(archive, WEATHER.code, run_time(now), overwrite=True).rows
 
 
 def rebuild_wind_base(
-    spark: SparkSession, tables: Tables, now: datetime = DEFAULT_NOW, output: str | None = None
+    spark: SparkSession, tables: Tables, now: datetime | None = None, output: str | None = None
 ) -> DataFrame:
     """Build the wind base from its month files alone."""
     archive = archive_over(spark, tables, output, "formatted_lines")
-    return consolidation.rebuild(archive, WIND.code, now).rows
+    return consolidation.rebuild(archive, WIND.code, run_time(now)).rows
 
 
 def raw_to_weather_base(
-    spark: SparkSession, tables: Tables, now: datetime = DEFAULT_NOW, output: str | None = None
+    spark: SparkSession, tables: Tables, now: datetime | None = None, output: str | None = None
 ) -> DataFrame:
     """Take raw weather files through day checks, quarantine and month files into the base."""
     archive = archive_over(spark, tables, output, WEATHER.base_table)
     raw = read_tables(spark, tables, *RAW_TABLES)
-    return consolidation.format_and_consolidate(archive, *raw, WEATHER.code, now).rows
+    return consolidation.format_and_consolidate(archive, *raw, WEATHER.code, run_time(now)).rows
+
+
+def update_archive(
+    spark: SparkSession,
+    tables: Tables,
+    now: datetime | None = None,
+    output: str | None = None,
+    qids: Sequence[int] | None = None,
+) -> DataFrame:
+    """Format new months, merge mended days, quarantine new failures and consolidate all bases."""
+    bases = (series.base_table for series in SERIES_TYPES.values())
+    archive = archive_over(spark, tables, output, "formatted_lines", "quarantine_ledger", *bases)
+    raw = read_tables(spark, tables, *RAW_TABLES)
+    return updating.update_archive(archive, *raw, run_time(now), qids).rows
+
+
+def export_tables(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
+    """Hand out the weather and wind bases as one table, in CSV and Parquet, and read both back."""
+    folder = output_folder(spark, output)
+    stacked = union_all(
+        read_table(spark, tables, series.base_table).selectExpr(f"'{series.code}' AS file_type", "*")
+        for series in (WEATHER, WIND)
+    )
+
+    def round_trip(file_format: str) -> DataFrame:
+        export_table(stacked, f"{folder}/{file_format}", file_format)
+        rows = read_export(spark, f"{folder}/{file_format}", stacked.schema, file_format)
+        return rows.selectExpr(f"'{file_format}' AS file_format", "*")
+
+    return union_all(side_by_side(spark, *(partial(round_trip, name) for name in EXPORT_FORMATS)))

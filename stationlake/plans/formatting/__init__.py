@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stationlake.jobs import formatting
 from stationlake.operators import day_blocks
 from stationlake.operators.canonical import CanonicalColumns, unmapped_names
-from stationlake.operators.fetches import with_time
-from stationlake.plans.common import DEFAULT_NOW, archive_over
+from stationlake.plans.common import archive_over, run_time
 from stationlake.scaling.parallelism import side_by_side, spread_if_small
 from stationlake.schemas import SOLAR
 from stationlake.sources.tables import Tables, read_table, read_tables
@@ -31,7 +30,7 @@ def canonicalize_solar_files(spark: SparkSession, tables: Tables) -> DataFrame:
         lambda: day_blocks.without_preamble(lines.where(f"file_type = '{SOLAR.code}'")),
         lambda: CanonicalColumns(registry, aliases),
     )
-    parsed = columns.parse(with_time(spread_if_small(rows, lines, "file_id", "line_no DIV 1024")))
+    parsed = columns.parse(spread_if_small(rows, lines, "file_id", "line_no DIV 1024"))
     return columns.as_base_columns(parsed, SOLAR, "file_id", "line_no")
 
 
@@ -51,20 +50,20 @@ def interval_violations(spark: SparkSession, tables: Tables) -> DataFrame:
 
 
 def format_archive(
-    spark: SparkSession, tables: Tables, now: datetime = DEFAULT_NOW, output: str | None = None
+    spark: SparkSession, tables: Tables, now: datetime | None = None, output: str | None = None
 ) -> DataFrame:
     """Write the good days of all logger files as month files and quarantine the rest."""
     archive = archive_over(spark, tables, output)
-    return formatting.format_files(archive, *read_tables(spark, tables, *RAW_TABLES), now).rows
+    return formatting.format_files(archive, *read_tables(spark, tables, *RAW_TABLES), run_time(now)).rows
 
 
 def export_new_months(
-    spark: SparkSession, tables: Tables, now: datetime = DEFAULT_NOW, output: str | None = None
+    spark: SparkSession, tables: Tables, now: datetime | None = None, output: str | None = None
 ) -> DataFrame:
     """Write only the month files that do not exist yet, and list all months."""
     archive = archive_over(spark, tables, output, "formatted_lines")
-    run = archive.run("export_months", now)
-    checked = formatting.check_files(run, *read_tables(spark, tables, *RAW_TABLES))
+    run = archive.run("export_months", run_time(now))
+    checked = formatting.check_files(archive, run, *read_tables(spark, tables, *RAW_TABLES))
     return formatting.write_months(archive, run, checked).select(
         "file_path", "acronym", "file_type", "n_rows", "first_ts", "last_ts", "written"
     )

@@ -8,48 +8,48 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stationlake.jobs import refresh
 from stationlake.operators import audits, fetches, headers, inference
-from stationlake.plans.common import DEFAULT_NOW, output_folder
+from stationlake.plans.common import output_folder, run_time
 from stationlake.sources.tables import Tables, read_table, read_tables
 
 
-def expand_manifest(spark: SparkSession, tables: Tables, now: datetime = DEFAULT_NOW) -> DataFrame:
+def expand_manifest(spark: SparkSession, tables: Tables, now: datetime | None = None) -> DataFrame:
     """The work list of a run: one row per listed file with its type, paths and registry state."""
     manifest, registry = read_tables(spark, tables, "station_manifest", "header_registry")
-    return fetches.work_list(manifest, registry, now)
+    return fetches.work_list(manifest, registry, run_time(now))
 
 
 def download_file_tails(
-    spark: SparkSession, tables: Tables, now: datetime = DEFAULT_NOW, output: str | None = None
+    spark: SparkSession, tables: Tables, now: datetime | None = None, output: str | None = None
 ) -> DataFrame:
     """Land the end of each enabled station's growing files in the raw folder."""
     inputs = read_tables(spark, tables, "station_manifest", "logger_lines")
-    return refresh.land_tails(*inputs, output_folder(spark, output), now).rows
+    return refresh.land_tails(*inputs, output_folder(spark, output), run_time(now)).rows
 
 
 def process_station_files(
-    spark: SparkSession, tables: Tables, now: datetime = DEFAULT_NOW, output: str | None = None
+    spark: SparkSession, tables: Tables, now: datetime | None = None, output: str | None = None
 ) -> DataFrame:
     """Write the landed files as snapshots with named columns, and profile those columns."""
     inputs = read_tables(spark, tables, "station_manifest", "logger_lines", "header_registry")
-    return refresh.snapshot_landed_files(*inputs, output_folder(spark, output), now).rows
+    return refresh.snapshot_landed_files(*inputs, output_folder(spark, output), run_time(now)).rows
 
 
 def hourly_refresh(
-    spark: SparkSession, tables: Tables, now: datetime = DEFAULT_NOW, output: str | None = None
+    spark: SparkSession, tables: Tables, now: datetime | None = None, output: str | None = None
 ) -> DataFrame:
     """The scheduled run: land all tails, then write run-stamped snapshots of them."""
     inputs = read_tables(spark, tables, "station_manifest", "logger_lines", "header_registry")
-    return refresh.refresh(*inputs, output_folder(spark, output), now).rows
+    return refresh.refresh(*inputs, output_folder(spark, output), run_time(now)).rows
 
 
 def initial_load(
-    spark: SparkSession, tables: Tables, now: datetime = DEFAULT_NOW, output: str | None = None
+    spark: SparkSession, tables: Tables, now: datetime | None = None, output: str | None = None
 ) -> DataFrame:
     """Give the stations without raw data one day of lines and a first snapshot."""
     inputs = read_tables(
         spark, tables, "station_manifest", "file_listing", "logger_lines", "header_registry"
     )
-    return refresh.first_load(*inputs, output_folder(spark, output), now).rows
+    return refresh.first_load(*inputs, output_folder(spark, output), run_time(now)).rows
 
 
 def backfill_candidates(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -66,11 +66,11 @@ def missing_headers(spark: SparkSession, tables: Tables) -> DataFrame:
 
 
 def refresh_header_registry(
-    spark: SparkSession, tables: Tables, now: datetime = DEFAULT_NOW, output: str | None = None
+    spark: SparkSession, tables: Tables, now: datetime | None = None, output: str | None = None
 ) -> DataFrame:
     """Discover the column names of unregistered files and enter them in the registry."""
     inputs = read_tables(spark, tables, "station_manifest", "header_registry", "logger_lines")
-    return refresh.update_header_registry(*inputs, output_folder(spark, output), now).rows
+    return refresh.update_header_registry(*inputs, output_folder(spark, output), run_time(now)).rows
 
 
 def header_drift(spark: SparkSession, tables: Tables) -> DataFrame:

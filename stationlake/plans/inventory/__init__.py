@@ -2,51 +2,42 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import datetime
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stationlake.jobs.cataloguing import build_catalog
 from stationlake.operators import audits, catalog
-from stationlake.plans.common import DEFAULT_NOW, label_answers, output_folder
+from stationlake.plans.common import Requests, defaults, label_answers, output_folder, run_time
 from stationlake.sources.tables import Tables, read_table, read_tables
 
-# Saved selections of catalogued files: each name with its arguments to ``catalog.select_files``.
-CATALOG_REQUESTS = {
-    "one_station": {"stations": ["axolu"]},
-    "historical_solar": {"historical": True, "file_type": "SD"},
-    "weather_2020": {"file_type": "MD", "year": 2020},
-}
-
 
 def catalog_archive(
-    spark: SparkSession, tables: Tables, now: datetime = DEFAULT_NOW, output: str | None = None
+    spark: SparkSession, tables: Tables, now: datetime | None = None, output: str | None = None
 ) -> DataFrame:
     """Catalogue the archive's logger files by station, type, year and age."""
     listing = read_table(spark, tables, "file_listing")
-    return build_catalog(spark, listing, output_folder(spark, output), now.year)
+    return build_catalog(spark, listing, output_folder(spark, output), run_time(now).year)
 
 
-def catalog_stats(spark: SparkSession, tables: Tables, now: datetime = DEFAULT_NOW) -> DataFrame:
+def catalog_stats(spark: SparkSession, tables: Tables, now: datetime | None = None) -> DataFrame:
     """Count the archive's logger files in total and by station, type, year and age."""
     listing = read_table(spark, tables, "file_listing")
-    return catalog.count_files(catalog.classify_files(listing, now.year))
+    return catalog.count_files(catalog.classify_files(listing, run_time(now).year))
 
 
 def list_catalog_files(
     spark: SparkSession,
     tables: Tables,
-    now: datetime = DEFAULT_NOW,
-    requests: Mapping[str, Mapping[str, Any]] = CATALOG_REQUESTS,
+    now: datetime | None = None,
+    requests: Requests | None = None,
     base_folder: str = "/mnt/archive/",
 ) -> DataFrame:
     """The catalogued files that each saved selection picks, with their full paths."""
-    files = catalog.classify_files(read_table(spark, tables, "file_listing"), now.year)
+    files = catalog.classify_files(read_table(spark, tables, "file_listing"), run_time(now).year)
     answers = {
         name: catalog.select_files(files, base_folder, **filters)
-        for name, filters in requests.items()
+        for name, filters in (requests or defaults.catalog_requests).items()
     }
     return label_answers(
         answers, "full_path", "station", "file_type", "file_year", "is_historical", "display_path"
@@ -63,7 +54,7 @@ def landing_audit(spark: SparkSession, tables: Tables) -> DataFrame:
     return audits.audit_landing(*read_tables(spark, tables, "station_manifest", "file_listing"))
 
 
-def arrival_audit(spark: SparkSession, tables: Tables, now: datetime = DEFAULT_NOW) -> DataFrame:
+def arrival_audit(spark: SparkSession, tables: Tables, now: datetime | None = None) -> DataFrame:
     """Which stations' raw files have just landed, and which were there before."""
     manifest, listing = read_tables(spark, tables, "station_manifest", "file_listing")
-    return audits.audit_arrivals(manifest, listing, now)
+    return audits.audit_arrivals(manifest, listing, run_time(now))

@@ -1,15 +1,21 @@
-"""The numbers and chart lines of the network's monitor."""
+"""The numbers and chart lines of the network's monitor, for the given ``stations`` or for all."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stationlake.operators import monitor, sites
-from stationlake.plans.common import DEFAULT_NOW
+from stationlake.plans.common import run_time
 from stationlake.sources.registries import read_station_list
-from stationlake.sources.tables import Tables, read_table, read_tables
+from stationlake.sources.tables import Tables, read_table
+
+
+def _snapshots(spark: SparkSession, tables: Tables, stations: Sequence[str]) -> DataFrame:
+    rows = read_table(spark, tables, "snapshot_rows")
+    return rows.where(rows["station"].isin([code.lower() for code in stations])) if stations else rows
 
 
 def active_stations(
@@ -27,49 +33,64 @@ def active_stations(
 
 
 def station_status_board(
-    spark: SparkSession, tables: Tables, now: datetime = DEFAULT_NOW
+    spark: SparkSession, tables: Tables, now: datetime | None = None, stations: Sequence[str] = ()
 ) -> DataFrame:
     """Which stations are live, recent or stale, with the age of their newest reading."""
-    return monitor.status_board(read_table(spark, tables, "snapshot_rows"), now)
+    return monitor.status_board(_snapshots(spark, tables, stations), run_time(now))
 
 
-def status_counts(spark: SparkSession, tables: Tables, now: datetime = DEFAULT_NOW) -> DataFrame:
+def status_counts(
+    spark: SparkSession, tables: Tables, now: datetime | None = None, stations: Sequence[str] = ()
+) -> DataFrame:
     """How many stations are live, recent and stale."""
-    return monitor.count_statuses(station_status_board(spark, tables, now))
+    return monitor.count_statuses(station_status_board(spark, tables, now, stations))
 
 
-def station_overview(spark: SparkSession, tables: Tables, now: datetime = DEFAULT_NOW) -> DataFrame:
+def station_overview(
+    spark: SparkSession, tables: Tables, now: datetime | None = None, stations: Sequence[str] = ()
+) -> DataFrame:
     """Rows, time range and staleness of what the monitor shows per station and type."""
-    return monitor.overview(read_table(spark, tables, "snapshot_rows"), now)
+    return monitor.overview(_snapshots(spark, tables, stations), run_time(now))
 
 
-def variable_stats(spark: SparkSession, tables: Tables, now: datetime = DEFAULT_NOW) -> DataFrame:
+def variable_stats(
+    spark: SparkSession, tables: Tables, now: datetime | None = None, stations: Sequence[str] = ()
+) -> DataFrame:
     """Mean, extremes and deviation of every variable that the monitor shows."""
-    return monitor.describe_variables(read_table(spark, tables, "snapshot_rows"), now)
+    return monitor.describe_variables(_snapshots(spark, tables, stations), run_time(now))
 
 
-def recent_readings(spark: SparkSession, tables: Tables, now: datetime = DEFAULT_NOW) -> DataFrame:
+def recent_readings(
+    spark: SparkSession, tables: Tables, now: datetime | None = None, stations: Sequence[str] = ()
+) -> DataFrame:
     """All rows that the monitor shows, typed, each with its station, type and snapshot."""
-    return monitor.typed_rows(read_table(spark, tables, "snapshot_rows"), now)
+    return monitor.typed_rows(_snapshots(spark, tables, stations), run_time(now))
 
 
-def preview_rows(spark: SparkSession, tables: Tables, now: datetime = DEFAULT_NOW) -> DataFrame:
+def preview_rows(
+    spark: SparkSession, tables: Tables, now: datetime | None = None, stations: Sequence[str] = ()
+) -> DataFrame:
     """The monitor's data table: the first 20 shown rows of each station and type, as numbers."""
-    return monitor.first_typed_rows(read_table(spark, tables, "snapshot_rows"), now)
+    return monitor.first_typed_rows(_snapshots(spark, tables, stations), run_time(now))
 
 
-def chart_series(spark: SparkSession, tables: Tables, now: datetime = DEFAULT_NOW) -> DataFrame:
+def chart_series(
+    spark: SparkSession, tables: Tables, now: datetime | None = None, stations: Sequence[str] = ()
+) -> DataFrame:
     """The lines of all charts, with long series thinned to a drawable size."""
-    return monitor.chart_lines(read_table(spark, tables, "snapshot_rows"), now)
+    return monitor.chart_lines(_snapshots(spark, tables, stations), run_time(now))
 
 
-def solar_monitor(spark: SparkSession, tables: Tables, now: datetime = DEFAULT_NOW) -> DataFrame:
+def solar_monitor(
+    spark: SparkSession, tables: Tables, now: datetime | None = None, stations: Sequence[str] = ()
+) -> DataFrame:
     """Recent irradiance in local time beside the clear-sky model."""
-    return monitor.solar_panel(*read_tables(spark, tables, "snapshot_rows", "station_sites"), now)
+    listed = read_table(spark, tables, "station_sites")
+    return monitor.solar_panel(_snapshots(spark, tables, stations), listed, run_time(now))
 
 
 def shortwave_residual(
-    spark: SparkSession, tables: Tables, now: datetime = DEFAULT_NOW
+    spark: SparkSession, tables: Tables, now: datetime | None = None, stations: Sequence[str] = ()
 ) -> DataFrame:
     """The residual chart: global irradiance minus the sum of diffuse and direct."""
-    return monitor.residual_panel(read_table(spark, tables, "snapshot_rows"), now)
+    return monitor.residual_panel(_snapshots(spark, tables, stations), run_time(now))

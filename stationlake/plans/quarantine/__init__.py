@@ -2,57 +2,51 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import datetime
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stationlake.jobs import formatting
+from stationlake.jobs.refresh import current_registry
 from stationlake.jobs.repairing import repair_blocks
 from stationlake.operators import quarantine, repair
-from stationlake.plans.common import DEFAULT_NOW, archive_over, label_answers
+from stationlake.plans.common import Requests, archive_over, defaults, label_answers, run_time
 from stationlake.plans.formatting import RAW_TABLES
 from stationlake.sources.tables import Tables, read_table, read_tables
 
 _QUARANTINE_TABLES = ("quarantine_ledger", "formatted_lines")
 
-# Saved selections of entries: each name with its arguments to ``quarantine.select_entries``.
-LEDGER_REQUESTS = {
-    "one_station": {"stations": ["axolu"]},
-    "weather": {"file_type": "MD"},
-    "treated_solar": {"file_type": "SD", "treated": True},
-}
-
 
 def quarantine_failed_days(
-    spark: SparkSession, tables: Tables, now: datetime = DEFAULT_NOW, output: str | None = None
+    spark: SparkSession, tables: Tables, now: datetime | None = None, output: str | None = None
 ) -> DataFrame:
     """Enter each failed day in the ledger, unless it is listed already."""
     archive = archive_over(spark, tables, output, "quarantine_ledger")
-    run = archive.run("extend_ledger", now)
+    run = archive.run("extend_ledger", run_time(now))
     lines, registry = read_tables(spark, tables, "logger_lines", "header_registry")
+    registry = current_registry(registry, archive.folder)
     return formatting.extend_ledger(archive, run, formatting.check_days(run, lines, registry))
 
 
 def store_quarantined_rows(
-    spark: SparkSession, tables: Tables, now: datetime = DEFAULT_NOW, output: str | None = None
+    spark: SparkSession, tables: Tables, now: datetime | None = None, output: str | None = None
 ) -> DataFrame:
     """Store the rows of failed days in block files, adding only unseen times to existing ones."""
     archive = archive_over(spark, tables, output, "formatted_lines")
-    run = archive.run("store_blocks", now)
-    checked = formatting.check_files(run, *read_tables(spark, tables, *RAW_TABLES))
+    run = archive.run("store_blocks", run_time(now))
+    checked = formatting.check_files(archive, run, *read_tables(spark, tables, *RAW_TABLES))
     added = formatting.store_failed_rows(archive, run, checked)
     return added.select("file_path", "file_id", "line_no", "ts")
 
 
 def list_ledger_entries(
-    spark: SparkSession, tables: Tables, requests: Mapping[str, Mapping[str, Any]] = LEDGER_REQUESTS
+    spark: SparkSession, tables: Tables, requests: Requests | None = None
 ) -> DataFrame:
     """The ledger entries that each saved selection picks for review."""
     ledger = read_table(spark, tables, "quarantine_ledger")
     answers = {
-        name: quarantine.select_entries(ledger, **filters) for name, filters in requests.items()
+        name: quarantine.select_entries(ledger, **filters)
+        for name, filters in (requests or defaults.ledger_requests).items()
     }
     return label_answers(
         answers, "qid", "station", "file_type", "status", "treated_at", "problem", "display_path"
@@ -69,6 +63,11 @@ def revalidate_quarantine(spark: SparkSession, tables: Tables) -> DataFrame:
     return repair.recheck(repair.open_blocks(*read_tables(spark, tables, *_QUARANTINE_TABLES)))
 
 
+def quarantine_findings(spark: SparkSession, tables: Tables) -> DataFrame:
+    """What to mend in each quarantined block: its row count, its last time and every bad step."""
+    return repair.findings(repair.open_blocks(*read_tables(spark, tables, *_QUARANTINE_TABLES)))
+
+
 def compare_blocks_to_months(spark: SparkSession, tables: Tables) -> DataFrame:
     """Preview a repair: how each block compares with its month file, and what it would add."""
     ledger, lines = read_tables(spark, tables, *_QUARANTINE_TABLES)
@@ -76,17 +75,17 @@ def compare_blocks_to_months(spark: SparkSession, tables: Tables) -> DataFrame:
 
 
 def repair_quarantine(
-    spark: SparkSession, tables: Tables, now: datetime = DEFAULT_NOW, output: str | None = None
+    spark: SparkSession, tables: Tables, now: datetime | None = None, output: str | None = None
 ) -> DataFrame:
     """Merge the mended blocks into their month files, and return those months' rows."""
-    return repair_blocks(archive_over(spark, tables, output, *_QUARANTINE_TABLES), now).months
+    return repair_blocks(archive_over(spark, tables, output, *_QUARANTINE_TABLES), run_time(now)).months
 
 
 def close_repaired_entries(
-    spark: SparkSession, tables: Tables, now: datetime = DEFAULT_NOW, output: str | None = None
+    spark: SparkSession, tables: Tables, now: datetime | None = None, output: str | None = None
 ) -> DataFrame:
     """Merge the mended blocks, retire them, and return the ledger with their entries treated."""
-    ledger = repair_blocks(archive_over(spark, tables, output, *_QUARANTINE_TABLES), now).ledger
+    ledger = repair_blocks(archive_over(spark, tables, output, *_QUARANTINE_TABLES), run_time(now)).ledger
     return ledger.select(
         "qid", "station", "file_type", "file_path", "status", "treated_at", "closed_now"
     )

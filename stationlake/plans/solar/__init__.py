@@ -11,8 +11,8 @@ from stationlake.models import sky, stand_ins
 from stationlake.operators import radiation, sun
 from stationlake.operators.readings import reading_times
 from stationlake.operators.sites import with_site
-from stationlake.plans.common import DEFAULT_NOW, output_folder
-from stationlake.sources.tables import Tables, read_table, read_tables
+from stationlake.plans.common import output_folder, run_time
+from stationlake.sources.tables import Tables, read_optional_table, read_table, read_tables
 
 _BASE_AND_SITES = ("solar_base", "station_sites")
 
@@ -30,9 +30,15 @@ def clear_sky_irradiance(spark: SparkSession, tables: Tables) -> DataFrame:
 
 
 def clear_sky_with_climatology(spark: SparkSession, tables: Tables) -> DataFrame:
-    """Clear-sky irradiance with refraction, altitude and each site's measured seasonal haze."""
+    """Clear-sky irradiance with refraction, altitude and seasonal haze from a worldwide grid."""
     base, sites = read_tables(spark, tables, *_BASE_AND_SITES)
-    return radiation.seasonal_clear_sky(base, sites, radiation.measured_turbidity(base, sites))
+    grid = read_optional_table(spark, tables, "turbidity_grid")
+    return radiation.seasonal_clear_sky(base, sites, grid)
+
+
+def measured_turbidity(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Each station's haze by month as its direct beam implies it, to hold against the grid."""
+    return radiation.measured_turbidity(*read_tables(spark, tables, *_BASE_AND_SITES))
 
 
 def daily_irradiation(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -66,8 +72,8 @@ def cluster_sky_conditions(spark: SparkSession, tables: Tables) -> DataFrame:
 
 
 def learn_diffuse_irradiance(
-    spark: SparkSession, tables: Tables, now: datetime = DEFAULT_NOW, output: str | None = None
+    spark: SparkSession, tables: Tables, now: datetime | None = None, output: str | None = None
 ) -> DataFrame:
     """Learn diffuse from global irradiance, and predict it for held-out and failed readings."""
     examples = stand_ins.diffuse_examples(*read_tables(spark, tables, *_BASE_AND_SITES))
-    return train(stand_ins.DIFFUSE, examples, output_folder(spark, output), now).rows
+    return train(stand_ins.DIFFUSE, examples, output_folder(spark, output), run_time(now)).rows

@@ -11,16 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stationlake.jobs.run import logger
 from stationlake.operators.canonical import CanonicalColumns
-from stationlake.plans.common import DEFAULT_NOW, output_folder
+from stationlake.plans.common import output_folder, run_time
 from stationlake.scaling.parallelism import spread_if_small
 from stationlake.schemas import WEATHER
 from stationlake.sources.tables import read_table, read_tables, stream_table
 from stationlake.streaming import ingest, merge, spells, tracking
+from stationlake.streaming.outputs import stream_folder
 
 
 def stream_ingest(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Turn newly landed logger lines into named, typed rows in Parquet."""
-    folder = output_folder(spark, output)
+    folder = stream_folder(output_folder(spark, output), "ingest")
     landed, registry = read_tables(spark, tables, "logger_lines", "header_registry")
     lines = stream_table(spark, tables, "logger_lines")
     lines = spread_if_small(lines, landed, "file_id", "line_no DIV 1024")
@@ -32,7 +33,7 @@ def stream_ingest(spark: SparkSession, tables: str, output: str | None = None) -
 
 def stream_merge(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Merge overlapping weather deliveries into the base, and return the rows added."""
-    folder = output_folder(spark, output)
+    folder = stream_folder(output_folder(spark, output), WEATHER.base_table)
     columns = CanonicalColumns(*read_tables(spark, tables, "header_registry", "column_aliases"))
     base = read_table(spark, tables, WEATHER.base_table)
     lines = stream_table(spark, tables, "logger_lines")
@@ -41,19 +42,19 @@ def stream_merge(spark: SparkSession, tables: str, output: str | None = None) ->
 
 
 def stream_freshness(
-    spark: SparkSession, tables: str, now: datetime = DEFAULT_NOW, output: str | None = None
+    spark: SparkSession, tables: str, now: datetime | None = None, output: str | None = None
 ) -> DataFrame:
     """Keep each station's newest reading time current, so that silent stations visibly age."""
-    folder = output_folder(spark, output)
+    folder = stream_folder(output_folder(spark, output), "freshness")
     tracking.start_freshness(stream_table(spark, tables, "logger_lines"), folder).awaitTermination()
-    return tracking.read_freshness(read_table(spark, tables, "station_manifest"), folder, now)
+    return tracking.read_freshness(read_table(spark, tables, "station_manifest"), folder, run_time(now))
 
 
 def stream_day_completeness(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:
     """Track how complete each station's day is while repeated and late lines keep coming."""
-    folder = output_folder(spark, output)
+    folder = stream_folder(output_folder(spark, output), "completeness")
     lines = stream_table(spark, tables, "logger_lines")
     tracking.start_completeness(lines, folder).awaitTermination()
     return tracking.read_completeness(spark, folder)
@@ -63,7 +64,7 @@ def stream_hourly_irradiance(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:
     """Maintain hourly global irradiance per station from repeated and late readings."""
-    folder = output_folder(spark, output)
+    folder = stream_folder(output_folder(spark, output), "irradiance")
     rows = stream_table(spark, tables, "solar_base")
     tracking.start_hourly_irradiance(rows, folder).awaitTermination()
     return tracking.read_hourly_irradiance(spark, folder)
@@ -73,6 +74,6 @@ def stream_reporting_spells(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:
     """Maintain each station's unbroken spells of reporting, which late lines may join."""
-    folder = output_folder(spark, output)
+    folder = stream_folder(output_folder(spark, output), "spells")
     spells.start_spells(stream_table(spark, tables, "logger_lines"), folder).awaitTermination()
     return spells.read_spells(spark, folder)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
@@ -13,11 +13,11 @@ from stationlake.scaling.checkpoints import freeze_and_measure
 from stationlake.scaling.parallelism import stored_bytes
 
 BROADCAST_BYTES = 64 * 1024 * 1024
-MAX_COMPRESSION = 200
 SALTS = 16
 
 LARGE_SCAN_BYTES = 1024 * 1024 * 1024
 MAX_PUSHED_KEYS = 20_000
+MAX_PUSHED_RANGES = 128
 
 
 def _bytes_of(field: StructField) -> str:
@@ -66,30 +66,32 @@ class Lookup:
         return salted.join(copies.hint("merge"), [*on, "salt"], how).drop("salt")
 
 
-class StoredLookup(Lookup):
-    """A lookup with at most one row per row of a stored table, such as the station list.
-
-    If the table's files are tiny, that proves it small, and it is not computed in advance.
-    """
-
-    def __init__(self, rows: DataFrame) -> None:
-        self.rows, self.max_bytes = rows, stored_bytes(rows) * MAX_COMPRESSION
-        if self.max_bytes > BROADCAST_BYTES:
-            super().__init__(rows)
+def any_range(column: str, ranges: Sequence[tuple[Column, Column]]) -> Column:
+    """Whether a column is within one of the closed ranges, in a form that reaches a file scan."""
+    if len(ranges) == 1:
+        return F.col(column).between(*ranges[0])
+    half = len(ranges) // 2
+    return any_range(column, ranges[:half]) | any_range(column, ranges[half:])
 
 
 def prune_scan(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     """Spare a large stored table the reading of keys that are not ``wanted``, ahead of a join.
 
-    A join reads everything first. A few keys can go to the scan as a filter instead, which then
-    skips whole files and row groups. With a small table or many keys, all rows are returned.
+    A join reads everything first, whereas a filter lets the scan skip whole files and row groups.
+    A few keys go to the scan as they are, and any greater number as a few ranges that cover them.
+    Rows of other keys may remain, and a small table is returned whole.
     """
     if stored_bytes(rows) < LARGE_SCAN_BYTES:
         return rows
-    keys = wanted.select(key).dropna().distinct().take(MAX_PUSHED_KEYS + 1)
-    if len(keys) > MAX_PUSHED_KEYS:
-        return rows
-    return rows.where(F.col(key).isin([row[key] for row in keys]))
+    keys, measured = freeze_and_measure(wanted.select(key).dropna().distinct(), n="count(*)")
+    if measured["n"] <= MAX_PUSHED_KEYS:
+        return rows.where(F.col(key).isin([row[key] for row in keys.collect()]))
+    ranges = (
+        keys.repartitionByRange(MAX_PUSHED_RANGES, key)
+        .groupBy(F.spark_partition_id())
+        .agg(F.min(key), F.max(key))
+    )
+    return rows.where(any_range(key, [(F.lit(low), F.lit(high)) for _, low, high in ranges.collect()]))
 
 
 def keep_first_source(

@@ -145,5 +145,6 @@ TABLE_SCHEMAS = {
     ),
     "header_registry": "station string, file_type string, headers array<string>",
     "column_aliases": "file_type string, col_no int, canonical string, aliases array<string>",
+    "turbidity_grid": "lat_south bigint, lon_west bigint, monthly array<double>",
     **{series.base_table: series.base_schema for series in SERIES_TYPES.values()},
 }

@@ -2,42 +2,70 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import AtomicType
+import uuid
+from collections.abc import Sequence
 
-from stationlake.functions.sql import add_columns
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import AtomicType, StructType
+
+from stationlake.functions.sql import add_columns, union_all
 from stationlake.scaling.checkpoints import freeze_and_measure
 
-EXPORT_FORMATS = ("parquet", "csv")
+EXPORT_FORMATS = ("csv", "parquet")
+
+# With these, CSV keeps quotes, outer spaces and microseconds.
+_CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+
+
+def _known_format(file_format: str) -> str:
+    if file_format.lower() not in EXPORT_FORMATS:
+        raise ValueError(f"Unknown format {file_format!r}; expected one of {EXPORT_FORMATS}")
+    return file_format.lower()
 
 
 def export_table(
-    rows: DataFrame,
+    tables: DataFrame | Sequence[DataFrame],
     path: str,
-    file_format: str = "parquet",
+    file_format: str = "csv",
     compression: str | None = None,
     encoding: str = "UTF-8",
 ) -> int:
-    """Write the rows to a new folder and return their number. An empty table is an error.
+    """Write one table, or several stacked by column name, to a new folder; return the row count.
 
-    In CSV, arrays and other nested values are written as JSON.
+    Input without rows is an error. In CSV, arrays and other nested values are written as JSON.
     """
-    if file_format not in EXPORT_FORMATS:
-        raise ValueError(f"Unknown format {file_format!r}; expected one of {EXPORT_FORMATS}")
-    rows, measured = freeze_and_measure(rows, n_rows="count(*)")
+    file_format = _known_format(file_format)
+    stacked = tables if isinstance(tables, DataFrame) else union_all(tables)
+    rows, measured = freeze_and_measure(stacked, n_rows="count(*)")
     if not measured["n_rows"]:
         raise ValueError("There are no rows to export")
     if file_format == "parquet":
         rows.write.parquet(path, compression=compression)
     else:
         nested = (field.name for field in rows.schema if not isinstance(field.dataType, AtomicType))
-        add_columns(rows, **{name: f"to_json(`{name}`)" for name in nested}).write.csv(
-            path,
-            header=True,
-            escape='"',
-            compression=compression,
-            encoding=encoding,
-            ignoreLeadingWhiteSpace=False,
-            ignoreTrailingWhiteSpace=False,
-        )
+        flat = add_columns(rows, **{name: f"to_json(`{name}`)" for name in nested})
+        flat.write.options(**_CSV_OPTIONS).csv(path, compression=compression, encoding=encoding)
     return measured["n_rows"]
+
+
+def read_export(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    file_format: str = "csv",
+    encoding: str = "UTF-8",
+) -> DataFrame:
+    """The rows of an export, exactly as they were written, if they had no nested values."""
+    reader = spark.read.schema(schema)
+    if _known_format(file_format) == "parquet":
+        return reader.parquet(path)
+    # Unless some other text stands for null, Spark reads a quoted empty text as null too.
+    return reader.options(**_CSV_OPTIONS).csv(
+        path, encoding=encoding, multiLine=True, nullValue=uuid.uuid4().hex, mode="FAILFAST"
+    )

@@ -1,4 +1,8 @@
-"""Run-stamped Parquet snapshots, one per station and type, each with its own columns."""
+"""Run-stamped Parquet snapshots, one per station and type, each with its own columns.
+
+A snapshot of any size is a folder of parts. Tasks write the parts side by side in a staging area,
+and the folder is then moved into place in one step.
+"""
 
 from __future__ import annotations
 
@@ -6,41 +10,49 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from stationlake.file_tasks import encode_snapshot
 from stationlake.functions.cells import without_quoting
 from stationlake.functions.paths import snapshot_path
-from stationlake.functions.sql import add_columns, named
+from stationlake.functions.sql import add_columns, named, text_literal, time_literal
 from stationlake.scaling.joins import Lookup
-from stationlake.sinks.file_tasks import encode_snapshot
-from stationlake.sinks.files import write_files
+from stationlake.sinks.files import move_files, write_files
+from stationlake.sources.snapshots import with_whole_snapshots
 
 ROWS_PER_PART = 250_000
 
 
-def write_snapshots(
-    lines: DataFrame, layouts: Lookup, folder: str, run_time: datetime
+def stage_snapshots(
+    lines: DataFrame, layouts: Lookup, staging_folder: str, run_time: datetime
 ) -> DataFrame:
-    """Write landed lines as text cells under their files' ``snapshot_layouts``; list the files.
-
-    A snapshot of more than ``ROWS_PER_PART`` rows is written in parts, by separate tasks.
-    """
+    """Write landed lines as text cells under their files' ``snapshot_layouts``, and list them."""
     rows = layouts.attach(lines.drop("file_type"), ["station", "file_name"], salt_by="row_no")
-    part = f"((row_no - 1) DIV {ROWS_PER_PART})"
+    snapshot = snapshot_path("station", "file_type", time_literal(run_time))
+    part = f"lpad((row_no - 1) DIV {ROWS_PER_PART}, 8, '0')"
     placed = add_columns(rows, row_no="rows_before + row_no").select(
         "file_name",
         "row_no",
         "line_text",
+        "is_named",
         *named(
-            file_path=snapshot_path("station", "file_type", run_time, part),
+            file_path=f"concat({snapshot}, '/part-', {part}, '.parquet')",
             column_names=f"if((row_no - 1) % {ROWS_PER_PART} = 0, column_names, NULL)",
         ),
     )
-    return write_files(
+    parts = write_files(
         placed,
-        folder,
+        staging_folder,
         ["row_no"],
         encode_snapshot,
         column_names="column_names",
+        is_named="is_named",
         cells=without_quoting("line_text"),
         source_file="file_name",
         row_no="row_no",
     )
+    return with_whole_snapshots(add_columns(parts, modified_at=time_literal(run_time)))
+
+
+def publish_snapshots(staged: DataFrame, folder: str, staging_area: str) -> None:
+    """Move the listed snapshots up from an area below ``folder``. Those in place stay as they are."""
+    in_staging = f"concat({text_literal(f'{staging_area}/')}, file_path)"
+    move_files(staged.select(*named(file_path=in_staging, new_path="file_path")), folder)

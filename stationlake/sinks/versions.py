@@ -10,16 +10,23 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Callable, Collection
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stationlake.functions.sql import add_columns
 from stationlake.functions.times import month_of
+from stationlake.scaling.checkpoints import freeze_and_measure
 from stationlake.session import COMPILABLE_METHODS, session_setting
 from stationlake.sources.tables import empty_table
 from stationlake.storage import Location
 
 _MARKER = "_COMMITTED"
+_NAME = r"v\d{8}"
+
+# Every so many versions a note names the newest, so that finding it takes no listing of them all.
+HINT_EVERY = 8
+_HINT = "_RECENT"
 
 # A month's stations are dealt into so many files. Spark splits further those that grow large.
 _STATION_SHARDS = 8
@@ -31,15 +38,21 @@ class Versions:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.folder = Location(spark, folder)
 
-    def _names(self) -> list[str]:
-        return [name for name in self.folder.names() if re.fullmatch(r"v\d{8}", name)]
+    def _version(self, number: int) -> Location:
+        return self.folder / f"v{number:08d}"
+
+    def _recent_numbers(self) -> list[int]:
+        """The numbers from the hinted version on. Only without a good hint is the folder listed."""
+        hint = self.folder / _HINT
+        text = hint.read_text() if hint.exists() else ""
+        if re.fullmatch(_NAME, text) and (self.folder / f"{text}/{_MARKER}").exists():
+            return list(takewhile(lambda n: self._version(n).exists(), count(int(text[1:]))))
+        return [int(name[1:]) for name in self.folder.names() if re.fullmatch(_NAME, name)]
 
     def current(self) -> str | None:
         """The path of the newest complete version, if there is one."""
-        for name in reversed(self._names()):
-            if (self.folder / f"{name}/{_MARKER}").exists():
-                return f"{self.folder.path}/{name}"
-        return None
+        versions = map(self._version, reversed(self._recent_numbers()))
+        return next((version.path for version in versions if (version / _MARKER).exists()), None)
 
     def facts(self) -> dict:
         """What was recorded when the current version was committed."""
@@ -54,11 +67,13 @@ class Versions:
         return spark.read.schema(schema).parquet(path) if path else empty_table(spark, schema)
 
     def next_path(self) -> str:
-        number = max((int(name[1:]) for name in self._names()), default=0) + 1
-        return f"{self.folder.path}/v{number:08d}"
+        return self._version(max(self._recent_numbers(), default=0) + 1).path
 
     def commit(self, path: str, **facts: object) -> None:
         Location(self.folder.spark, f"{path}/{_MARKER}").create_text(json.dumps(facts))
+        name = path.rpartition("/")[2]
+        if int(name[1:]) % HINT_EVERY == 0:
+            (self.folder / _HINT).write_text(name)
 
     def publish(self, write: Callable[[str], object], **facts: object) -> str:
         """Have ``write`` fill a new folder, make that the current version and return its path."""
@@ -68,48 +83,74 @@ class Versions:
         return path
 
 
-class MonthlyTable:
-    """A base of readings, in which a new version holds only the months that changed.
+class PartitionedTable:
+    """A table of which a new version holds only the partitions that changed.
 
-    Months are named by their first day, as in ``2024-01-01``.
+    ``partition`` is an expression with few enough values to list, such as a date.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str) -> None:
+    column = "part"
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, partition: str) -> None:
         self.spark = spark
         self.schema = schema
+        self.partition = partition
         self.versions = Versions(spark, folder)
 
+    def _stored(self) -> dict[str, str]:
+        """The version that holds each partition."""
+        return self.versions.facts().get(f"{self.column}s", {})
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", self.column)
+
     def last_run(self) -> str | None:
         """The name of the run that wrote the current version, if there is one."""
         return self.versions.facts().get("run")
 
-    def read(self, months: Collection[str] | None = None) -> DataFrame:
-        """The whole table, or only the given months."""
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        """The whole table, or only the given partitions."""
         paths = [
-            f"{self.versions.folder.path}/{version}/month={month}"
-            for month, version in self.versions.facts().get("months", {}).items()
-            if months is None or month in months
+            f"{self.versions.folder.path}/{version}/{self.column}={part}"
+            for part, version in self._stored().items()
+            if parts is None or part in parts
         ]
         if not paths:
             return empty_table(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def publish(self, rows: DataFrame, run: str, months: Collection[str] | None = None) -> None:
-        """Let ``rows`` take the place of the given months, or of the whole table."""
-        stored = self.versions.facts().get("months", {})
-        kept = {} if months is None else {m: v for m, v in stored.items() if m not in months}
+    def publish(self, rows: DataFrame, run: str, parts: Collection[str] | None = None) -> None:
+        """Let ``rows`` take the place of the given partitions, or of the whole table."""
+        kept = {} if parts is None else {p: v for p, v in self._stored().items() if p not in parts}
         path = self.versions.next_path()
-        arranged = (
-            add_columns(rows, month=month_of("ts"), shard=f"pmod(hash(acronym), {_STATION_SHARDS})")
-            .hint("rebalance", "month", "shard")
-            .drop("shard")
-            .sortWithinPartitions("month", "acronym", "ts")
-        )
+        arranged = self._arranged(add_columns(rows, **{self.column: self.partition}))
         with session_setting(self.spark, *COMPILABLE_METHODS):
-            arranged.write.partitionBy("month").parquet(path)
+            arranged.write.partitionBy(self.column).parquet(path)
         written = {
-            name.removeprefix("month="): path.rpartition("/")[2]
+            name.partition("=")[2]: path.rpartition("/")[2]
             for name in Location(self.spark, path).names()
-            if name.startswith("month=")
+            if name.startswith(f"{self.column}=")
         }
-        self.versions.commit(path, run=run, months=kept | written)
+        self.versions.commit(path, run=run, **{f"{self.column}s": kept | written})
+
+    def touched_by(self, rows: DataFrame) -> tuple[DataFrame, set[str]]:
+        """Compute rows once, and name the partitions in which they fall."""
+        rows, measured = freeze_and_measure(rows, parts=f"collect_set({self.partition})")
+        return rows, set(map(str, measured["parts"]))
+
+
+class MonthlyTable(PartitionedTable):
+    """A base of readings by month. Months are named by their first day, as in ``2024-01-01``."""
+
+    column = "month"
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str) -> None:
+        super().__init__(spark, folder, schema, month_of("ts"))
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return (
+            add_columns(rows, shard=f"pmod(hash(acronym), {_STATION_SHARDS})")
+            .hint("rebalance", "month", "shard")
+            .drop("shard")
+            .sortWithinPartitions("month", "acronym", "ts")
+        )

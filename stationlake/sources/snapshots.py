@@ -1,48 +1,112 @@
-"""The Parquet snapshots that refresh runs wrote."""
+"""The latest of the Parquet snapshots that refresh runs wrote, with whatever columns they have.
+
+Tasks list the stations' folders by name. Of all past runs, only each station and type's latest
+snapshot is opened. A snapshot may be a folder of parts or a single file.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from stationlake import file_tasks
 from stationlake.functions import paths
 from stationlake.functions.sql import add_columns, named
 from stationlake.functions.times import to_time
-from stationlake.schemas import SNAPSHOT_KEYS, SNAPSHOT_MEASUREMENTS, TABLE_SCHEMAS, fields
-from stationlake.sources.tables import empty_table
-from stationlake.sources.text_files import MODIFIED_AT, relative_path, scan_tree
+from stationlake.scaling.checkpoints import freeze
+from stationlake.scaling.joins import Lookup
 from stationlake.storage import Location
 
-_ENDING = r"(?:\.part\d+)?\.parquet\z"
-_STAMP = rf"^.*_(\d{{4}})(\d\d)(\d\d)_(\d\d)(\d\d)(\d\d){_ENDING}"
+_STAMP = r"^.*_(\d{4})(\d\d)(\d\d)_(\d\d)(\d\d)(\d\d)\.parquet\z"
+_PART = rf"^({paths.SNAPSHOT_FOLDER}/[^/]+/[^/]+\.parquet)/[^/]+\z"
 
 
-def read_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    """All snapshots under ``folder`` as ``snapshot_rows``, each row with its ``file_path``.
+@dataclass(frozen=True)
+class LatestSnapshots:
+    """The ``readable`` snapshots, their ``rows``, and the ``unreadable`` ones with their problem.
 
-    Columns are matched by name, so layouts may differ. Unreadable snapshots are skipped. A
-    snapshot counts as written at the run time in its name, or else when it was last modified.
+    A snapshot has a ``snapshot_id``, ``station``, ``file_type``, ``written_at``, ``file_path`` and
+    ``column_names``, null if it was unregistered. A row has that id, ``row_no`` and ``cells``.
     """
+
+    readable: DataFrame
+    rows: DataFrame
+    unreadable: DataFrame
+
+    def described_rows(self, snapshots: DataFrame | None = None) -> DataFrame:
+        """The rows, each with the columns of its snapshot in ``readable`` or the given table."""
+        described = Lookup(self.readable if snapshots is None else snapshots)
+        return described.attach(self.rows, ["snapshot_id"], salt_by="row_no")
+
+
+def with_whole_snapshots(listing: DataFrame) -> DataFrame:
+    """A ``file_listing`` in which the parts of a snapshot count as the one file that they form."""
+    return listing.groupBy(*named(file_path=f"regexp_replace(file_path, r'{_PART}', '$1')")).agg(
+        *named(size_bytes="sum(size_bytes)", modified_at="max(modified_at)")
+    )
+
+
+def _visit(places: DataFrame, root: Location, task: Callable, schema: str) -> DataFrame:
+    """Deal rows with a ``stored_path`` out to tasks that go to the storage for them."""
+    fields = StructType.fromDDL(schema)
+    dealt = places.repartition(root.spark.sparkContext.defaultParallelism, "stored_path")
+    return dealt.mapInArrow(partial(task, folder_uri=root.uri(), schema=to_arrow_schema(fields)), fields)
+
+
+def _inside(places: DataFrame, root: Location) -> DataFrame:
+    schema = "parent string, stored_path string, modified_at timestamp_ntz"
+    return _visit(places.select("stored_path"), root, file_tasks.list_inside, schema)
+
+
+def _latest(root: Location, stations: Sequence[str]) -> DataFrame:
+    """A snapshot counts as written at the run time in its name, or else when last modified."""
+    folders = _inside(root.spark.sql(f"SELECT '{paths.SNAPSHOT_FOLDER}' AS stored_path"), root)
+    path = paths.from_stored_path("stored_path")
+    station = f"split_part({path}, '/', 2)"
+    if stations:
+        folders = folders.where(F.lower(F.expr(station)).isin([code.lower() for code in stations]))
+    run_time = to_time(f"regexp_replace({path}, r'{_STAMP}', '$1-$2-$3 $4:$5:$6')")
+    snapshots = add_columns(
+        _inside(folders, root).where("endswith(stored_path, '.parquet') AND stored_path != parent"),
+        station=station,
+        file_type=paths.snapshot_type(paths.file_name(path)),
+        written_at=f"coalesce({run_time}, modified_at)",
+    )
+    newest = (
+        snapshots.where("file_type IS NOT NULL")
+        .groupBy("station", "file_type")
+        .agg(*named(newest="max(struct(written_at, stored_path))"))
+        .select("station", "file_type", "newest.*")
+    )
+    return freeze(add_columns(newest, file_path=path, snapshot_id="xxhash64(stored_path)"))
+
+
+def read_latest_snapshots(
+    spark: SparkSession, folder: str, stations: Sequence[str] = ()
+) -> LatestSnapshots:
+    """Read the latest snapshots of the given stations, or of all. Each is read whole or not at all."""
     root = Location(spark, folder)
-    top = root / paths.SNAPSHOT_FOLDER
-    if not top.exists():
-        return empty_table(spark, f"{TABLE_SCHEMAS['snapshot_rows']}, file_path string")
-    schema = f"row_no bigint, {fields((*SNAPSHOT_KEYS, *SNAPSHOT_MEASUREMENTS), 'string')}"
-    rows = add_columns(
-        scan_tree(top, "parquet", "*.parquet", schema),
-        file_path=relative_path(root),
-        modified_at=MODIFIED_AT,
-        row_no="coalesce(row_no, _metadata.row_index + 1)",
+    latest = _latest(root, stations)
+    parts = _inside(latest, root).join(latest.selectExpr("stored_path AS parent", "snapshot_id"), "parent")
+    schema = (
+        "snapshot_id bigint, row_no bigint, cells array<string>, column_names array<string>, "
+        "problem string"
+    )
+    read = freeze(_visit(parts, root, file_tasks.read_snapshot_parts, schema))
+    outcomes = (
+        read.where("cells IS NULL")
+        .groupBy("snapshot_id")
+        .agg(*named(column_names="max(column_names)", problem="max(problem)"))
+    )
+    snapshots = freeze(latest.drop("stored_path").join(outcomes, "snapshot_id"))
+    return LatestSnapshots(
+        snapshots.where("problem IS NULL").drop("problem"),
+        read.where("cells IS NOT NULL").select("snapshot_id", "row_no", "cells"),
+        snapshots.where("problem IS NOT NULL").select("file_path", "problem"),
     )
-    run_time = to_time(f"regexp_replace(file_path, r'{_STAMP}', '$1-$2-$3 $4:$5:$6')")
-    return rows.select(
-        *named(
-            snapshot_id=f"xxhash64(regexp_replace(file_path, r'{_ENDING}', ''))",
-            station="split_part(file_path, '/', 2)",
-            file_type=paths.snapshot_type(paths.file_name("file_path")),
-            written_at=f"coalesce({run_time}, modified_at)",
-        ),
-        "row_no",
-        *named(**{column: logged for logged, column in SNAPSHOT_KEYS.items()}),
-        *SNAPSHOT_MEASUREMENTS,
-        "file_path",
-    ).where("file_type IS NOT NULL")

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from stationlake.schemas import SERIES_TYPES, TABLE_SCHEMAS
+from stationlake.storage import Location
 
 # The folder that holds the tables, or a function that gives one by name, such as ``spark.table``.
 Tables = str | Callable[[str], DataFrame]
@@ -26,6 +27,13 @@ def read_table(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(tables, name))
 
 
+def read_optional_table(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
+    """One table, or no rows if the folder lacks it."""
+    if callable(tables) or Location(spark, table_path(tables, name)).exists():
+        return read_table(spark, tables, name)
+    return empty_table(spark, TABLE_SCHEMAS[name])
+
+
 def read_tables(spark: SparkSession, tables: Tables, *names: str) -> list[DataFrame]:
     return [read_table(spark, tables, name) for name in names]
 

@@ -21,6 +21,8 @@ from stationlake.storage import Location
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
 MAX_NAMED_FILES = 10_000
 
+_BYTE_ORDER_MARK = "X'EFBBBF'"
+
 MODIFIED_AT = (
     "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
     " + INTERVAL '0.001' SECOND * unix_millis(_metadata.file_modification_time)"
@@ -34,20 +36,20 @@ def relative_path(root: Location, uri: str = "_metadata.file_path") -> str:
     return from_stored_path(f"substr({path}, {len(root_path) + 2})")
 
 
-def scan_tree(top: Location, source: str, pattern: str, schema: str | None = None) -> DataFrame:
-    """Scan the matching files at any depth. Those that vanish or cannot be read give no rows."""
+def _scan_tree(top: Location, source: str, pattern: str, skip_unreadable: bool) -> DataFrame:
+    """Scan the matching files at any depth."""
     reader = top.spark.read.format(source).options(
         recursiveFileLookup=True,
         pathGlobFilter=pattern,
-        ignoreCorruptFiles=True,
-        ignoreMissingFiles=True,
+        ignoreCorruptFiles=skip_unreadable,
+        ignoreMissingFiles=skip_unreadable,
     )
     # By default every subfolder is listed by a task of its own, which costs more than the listing.
     tasks = str(4 * top.spark.sparkContext.defaultParallelism)
     with session_setting(
         top.spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks
     ):
-        return reader.load(top.path, schema=schema)
+        return reader.load(top.path)
 
 
 def list_files(spark: SparkSession, folder: str, below: str = "", pattern: str = "*") -> DataFrame:
@@ -56,7 +58,7 @@ def list_files(spark: SparkSession, folder: str, below: str = "", pattern: str =
     top = root / below
     if not top.exists():
         return empty_table(spark, TABLE_SCHEMAS["file_listing"])
-    return scan_tree(top, "binaryFile", pattern).select(
+    return _scan_tree(top, "binaryFile", pattern, skip_unreadable=False).select(
         *named(file_path=relative_path(root), size_bytes="length", modified_at=MODIFIED_AT)
     )
 
@@ -67,12 +69,15 @@ def read_text_lines(
     below: str = "",
     pattern: str = "*",
     only: DataFrame | None = None,
+    skip_unreadable: bool = False,
 ) -> DataFrame:
     """``file_path``, ``line_no`` and ``line_text`` for every line of the UTF-8 files in a tree.
 
     Paths are relative to ``folder``, lines count from 1, and an undecodable byte reads as U+FFFD.
-    Small files are read whole, which needs no shuffle. Large ones are read in parallel splits.
+    A byte-order mark at the start of a file is dropped. Small files are read whole, which needs no
+    shuffle, and large ones in parallel splits; the lines are the same either way.
 
+    A file that vanishes or cannot be read is an error, unless ``skip_unreadable`` is set.
     ``only`` is a hint: if it names just a few files in ``file_path``, no others are opened.
     """
     root = Location(spark, folder)
@@ -80,13 +85,13 @@ def read_text_lines(
     if not top.exists():
         return empty_table(spark, TABLE_SCHEMAS["formatted_lines"])
     is_wanted = _is_among(root, only)
-    files = scan_tree(top, "binaryFile", pattern).where(is_wanted)
+    files = _scan_tree(top, "binaryFile", pattern, skip_unreadable).where(is_wanted)
     is_large = f"_metadata.file_size > {WHOLE_FILE_BYTES}"
     small = files.where(f"NOT {is_large}").select("content", *named(file_path=relative_path(root)))
     lines = split_into_lines(small)
     if files.where(is_large).isEmpty():
         return lines
-    large = scan_tree(top, "text", pattern).where(f"{is_wanted} AND {is_large}")
+    large = _scan_tree(top, "text", pattern, skip_unreadable).where(f"{is_wanted} AND {is_large}")
     return lines.union(_lines_of_splits(large, root))
 
 
@@ -110,7 +115,8 @@ def read_month_folder(spark: SparkSession, folder: str) -> DataFrame:
 def split_into_lines(files: DataFrame) -> DataFrame:
     """Turn each row's binary ``content`` into one row per line, with ``line_no`` and its text."""
     others = [name for name in files.columns if name != "content"]
-    decoded = add_columns(files, text=r"replace(make_valid_utf8(string(content)), '\r\n', '\n')")
+    unmarked = f"if(substr(content, 1, 3) = {_BYTE_ORDER_MARK}, substr(content, 4), content)"
+    decoded = add_columns(files, text=rf"replace(make_valid_utf8(string({unmarked})), '\r\n', '\n')")
     split = add_columns(decoded, pieces=r"split(replace(text, '\r', '\n'), '\n')")
     n_lines = "size(pieces) - int(try_element_at(pieces, -1) = '')"
     return split.selectExpr(*others, f"posexplode(slice(pieces, 1, {n_lines}))").selectExpr(

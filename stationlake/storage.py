@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 
 class Location:
-    """A file or folder. Nothing here deletes or overwrites."""
+    """A file or folder. Nothing here deletes."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
@@ -24,6 +24,9 @@ class Location:
         return self._files.makeQualified(self._path).toUri().toASCIIString()
 
     def exists(self) -> bool:
+        """Whether something is there. A star in the path stands for any name."""
+        if "*" in self.path:
+            return bool(self._files.globStatus(self._path))
         return self._files.exists(self._path)
 
     def names(self) -> list[str]:
@@ -39,13 +42,17 @@ class Location:
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
-        """Create a small file, so that readers see all of it or nothing."""
-        draft = self._path.suffix(f".{uuid.uuid4().hex}.tmp")
-        stream = self._files.create(draft, False)
+    def write_text(self, text: str) -> None:
+        """Write a small file in place. A reader may meanwhile see only part of it."""
+        stream = self._files.create(self._path, True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._files.rename(draft, self._path):
+
+    def create_text(self, text: str) -> None:
+        """Create a small file, so that readers see all of it or nothing."""
+        draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.tmp")
+        draft.write_text(text)
+        if not self._files.rename(draft._path, self._path):
             raise OSError(f"Could not create {self.path}")

@@ -9,7 +9,7 @@ from stationlake.functions.numbers import numbers_at
 from stationlake.functions.sql import add_columns, named
 from stationlake.operators.fetches import with_time
 from stationlake.operators.headers import PAIR, registered_names
-from stationlake.scaling.joins import StoredLookup
+from stationlake.scaling.joins import Lookup
 from stationlake.streaming import outputs
 
 _SCHEMA = (
@@ -28,7 +28,7 @@ def start_ingest(
     """
     value_names = "slice(column_names, 2, size(column_names))"
     positions = f"transform({value_names}, (name, at) -> at + 1)"
-    layouts = StoredLookup(
+    layouts = Lookup(
         registered_names(registry).select(
             *PAIR, *named(positions=positions, column_names=f"to_json({value_names})")
         )

@@ -2,36 +2,55 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from stationlake.functions.sql import add_columns, named
 from stationlake.session import session_setting
+from stationlake.sinks.versions import PartitionedTable
 from stationlake.sources.tables import empty_table
 from stationlake.storage import Location
 
 
+def stream_folder(archive_folder: str, name: str) -> str:
+    """Where a stream keeps its progress and its output within an archive."""
+    return f"{archive_folder}/streams/{name}"
+
+
 def start(writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
     """Start a stream that polls at an interval like ``"1 minute"``, or else catches up and ends."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger).start()
 
 
-def start_aggregate(
-    aggregate: DataFrame,
-    output_mode: str,
-    store: Callable[[DataFrame, int], None],
-    folder: str,
-    every: str | None,
+def start_upserts(
+    aggregate: DataFrame, table: PartitionedTable, key: Sequence[str], folder: str, every: str | None
 ) -> StreamingQuery:
-    """Start a stateful stream, with one state partition per core unless the session says."""
+    """Keep a table equal to a streaming aggregate, rewriting only the partitions that change.
+
+    A stream keeps its first number of state partitions for good. On one machine that is one per
+    core unless the session says; a cluster's cores come and go, so there the session decides.
+    """
+
+    def store(changed: DataFrame, batch_id: int) -> None:
+        upsert(table, changed, key, batch_id)
+
     spark = aggregate.sparkSession
-    cores = str(spark.sparkContext.defaultParallelism)
-    writer = aggregate.writeStream.outputMode(output_mode).foreachBatch(store)
-    with session_setting(spark, "spark.sql.shuffle.partitions", cores):
-        return start(writer, folder, every)
+    setting, context = "spark.sql.shuffle.partitions", spark.sparkContext
+    is_one_machine = re.fullmatch(r"local(\[.*\])?", context.master)
+    partitions = context.defaultParallelism if is_one_machine else spark.conf.get(setting)
+    with session_setting(spark, setting, str(partitions)):
+        return start(aggregate.writeStream.outputMode("update").foreachBatch(store), folder, every)
+
+
+def upsert(table: PartitionedTable, changed: DataFrame, key: Sequence[str], batch_id: int) -> None:
+    """Let rows take the place of the stored rows with their keys."""
+    changed, parts = table.touched_by(changed)
+    if parts:
+        kept = table.read(parts).join(changed, list(key), "left_anti")
+        table.publish(changed.unionByName(kept), str(batch_id), parts)
 
 
 def read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -39,19 +58,3 @@ def read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
     if not Location(spark, path).exists():
         return empty_table(spark, schema)
     return spark.read.schema(schema).parquet(path)
-
-
-def store_updates(aggregate: DataFrame, folder: str, every: str | None) -> StreamingQuery:
-    """Append the rows of an aggregate that each batch changes, so that writes stay small."""
-
-    def append(changed: DataFrame, batch_id: int) -> None:
-        add_columns(changed, batch_id=f"{batch_id}L").write.parquet(f"{folder}/rows", "append")
-
-    return start_aggregate(aggregate, "update", append, folder, every)
-
-
-def read_updates(spark: SparkSession, folder: str, schema: str, key: Sequence[str]) -> DataFrame:
-    """The newest row of each key from ``store_updates``. Filters on the key reach the files."""
-    rows = read_output(spark, f"{folder}/rows", f"{schema}, batch_id bigint")
-    values = [name for name in rows.columns if name not in (*key, "batch_id")]
-    return rows.groupBy(*key).agg(*named(**{name: f"max_by({name}, batch_id)" for name in values}))

@@ -1,7 +1,8 @@
 """Each station's unbroken spells of reporting.
 
 A session window would sort all of a station's lines in one task. Here each batch is reduced to one
-span per station and clock hour, then per month, and only then merged with the stored spells.
+span per station and clock hour, and merged with the stored spells of its own months. Spells that
+cross the end of a month are joined when they are read.
 """
 
 from __future__ import annotations
@@ -10,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stationlake.functions.sql import add_columns, named
-from stationlake.functions.times import date_of, month_of
+from stationlake.functions.times import hour_start, month_of
 from stationlake.operators.fetches import timed_lines
-from stationlake.sinks.versions import Versions
+from stationlake.sinks.versions import PartitionedTable
 from stationlake.streaming import outputs
 
 LONGEST_SILENCE = "INTERVAL '1' HOUR"
@@ -33,30 +34,30 @@ def _join_spans(spans: DataFrame, *scope: str) -> DataFrame:
     )
 
 
-def extend_spells(spells: DataFrame, lines: DataFrame) -> DataFrame:
-    """The spells after more lines have come, which may lengthen or join them."""
-    hours = (
-        timed_lines(lines)
-        .groupBy("station", *named(day=date_of("ts"), hour="hour(ts)"))
-        .agg(*named(first_ts="min(ts)", last_ts="max(ts)", n_lines="count(*)"))
-    )
-    monthly = _join_spans(add_columns(hours, month=month_of("day")), "station", "month")
-    # Spells lie over an hour apart, so the calendar bounds how many one station can have.
-    return _join_spans(spells.unionByName(monthly), "station")
+def _monthly_spells(spark: SparkSession, folder: str) -> PartitionedTable:
+    return PartitionedTable(spark, f"{folder}/spells", _SCHEMA, month_of("first_ts"))
 
 
 def start_spells(lines: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
-    """Publish all spells after each batch, with the batch's number so that a replay is skipped."""
+    """Publish the months that each batch touches, with its number so that a replay is skipped."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        versions = Versions(batch.sparkSession, f"{folder}/spells")
-        if versions.facts().get("batch_id") != batch_id:
-            spells = extend_spells(versions.read(_SCHEMA), batch)
-            versions.publish(spells.write.parquet, batch_id=batch_id)
+        table = _monthly_spells(batch.sparkSession, folder)
+        if table.last_run() == str(batch_id):
+            return
+        hours, months = table.touched_by(
+            timed_lines(batch)
+            .groupBy("station", *named(hour=hour_start("ts")))
+            .agg(*named(first_ts="min(ts)", last_ts="max(ts)", n_lines="count(*)"))
+            .drop("hour")
+        )
+        spans = add_columns(hours.unionByName(table.read(months)), month=table.partition)
+        table.publish(_join_spans(spans, "station", "month"), str(batch_id), months)
 
     needed = lines.select("station", "line_text")
     return outputs.start(needed.writeStream.foreachBatch(publish), folder, every)
 
 
 def read_spells(spark: SparkSession, folder: str) -> DataFrame:
-    return Versions(spark, f"{folder}/spells").read(_SCHEMA)
+    """The spells so far. They lie over an hour apart, so the calendar bounds a station's number."""
+    return _join_spans(_monthly_spells(spark, folder).read(), "station")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -12,9 +13,12 @@ from stationlake.functions.numbers import usable
 from stationlake.functions.sql import add_columns, named
 from stationlake.operators.fetches import timed_lines, with_time
 from stationlake.operators.monitor import with_freshness
-from stationlake.sinks.versions import Versions
+from stationlake.sinks.versions import PartitionedTable
 from stationlake.streaming import outputs
 
+# The newest times are stored in so many groups of stations.
+_BUCKETS = 8
+
 _DAY_KEY = ("station", "file_type", "obs_date")
 _DAY_SCHEMA = (
     "station string, file_type string, obs_date date, n_lines bigint, n_slots bigint, "
@@ -27,20 +31,29 @@ _HOUR_SCHEMA = (
 )
 
 
-def start_freshness(lines: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
-    """Publish every station's newest time after each batch. The state is one time per station."""
-    newest = with_time(lines).groupBy("station").agg(*named(latest_ts="max(ts)"))
+def _stations(spark: SparkSession, folder: str) -> PartitionedTable:
+    schema, bucket = "station string, latest_ts timestamp_ntz", f"pmod(hash(station), {_BUCKETS})"
+    return PartitionedTable(spark, f"{folder}/latest", schema, bucket)
+
 
-    def publish(stations: DataFrame, _: int) -> None:
-        Versions(stations.sparkSession, f"{folder}/latest").publish(stations.write.parquet)
+def _days(spark: SparkSession, folder: str) -> PartitionedTable:
+    return PartitionedTable(spark, f"{folder}/days", _DAY_SCHEMA, times.month_of("obs_date"))
 
-    return outputs.start_aggregate(newest, "complete", publish, folder, every)
+
+def _hours(spark: SparkSession, folder: str) -> PartitionedTable:
+    return PartitionedTable(spark, f"{folder}/hours", _HOUR_SCHEMA, times.date_of("hour_start"))
+
+
+def start_freshness(lines: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+    """Publish the newest time of the stations in each batch. The state is one time per station."""
+    newest = with_time(lines).groupBy("station").agg(*named(latest_ts="max(ts)"))
+    table = _stations(lines.sparkSession, folder)
+    return outputs.start_upserts(newest, table, ["station"], folder, every)
 
 
 def read_freshness(manifest: DataFrame, folder: str, now: datetime) -> DataFrame:
     """Age and status at the moment of asking, also of manifest stations that never reported."""
-    versions = Versions(manifest.sparkSession, f"{folder}/latest")
-    latest = versions.read("station string, latest_ts timestamp_ntz")
+    latest = _stations(manifest.sparkSession, folder).read()
     return with_freshness(latest.join(manifest.select("station"), "station", "full"), now)
 
 
@@ -63,27 +76,25 @@ def start_completeness(lines: DataFrame, folder: str, every: str | None = None)
         .agg(*named(n_lines="count(*)", n_slots=f"bigint({' + '.join(words)})", last_ts="max(ts)"))
         .selectExpr("*", f"n_slots = {cadence.ROWS_PER_DAY} AS is_complete")
     )
-    return outputs.store_updates(days, folder, every)
+    return outputs.start_upserts(days, _days(lines.sparkSession, folder), _DAY_KEY, folder, every)
 
 
 def read_completeness(spark: SparkSession, folder: str) -> DataFrame:
-    return outputs.read_updates(spark, folder, _DAY_SCHEMA, _DAY_KEY)
-
-
-def start_hourly_irradiance(
-    solar_rows: DataFrame, folder: str, every: str | None = None
-) -> StreamingQuery:
-    """Keep a table of hourly global irradiance, in which a repeated value counts once.
-
-    A repeat may come at any age, so the state holds a key for every distinct value. Use the
-    RocksDB state store for this stream, as ``build_session`` does.
-    """
+    return _days(spark, folder).read()
+
+
+def _add_irradiance(batch: DataFrame, batch_id: int, folder: str) -> None:
+    """Add a batch to the distinct values of its dates, and work out again the hours it falls in."""
+    spark, hour = batch.sparkSession, times.hour_start("ts")
+    values = PartitionedTable(spark, f"{folder}/values", batch.schema.toDDL(), times.date_of("ts"))
+    arrived, dates = values.touched_by(batch.distinct())
+    if not dates:
+        return
+    values.publish(arrived.union(values.read(dates)).distinct(), str(batch_id), dates)
+    touched = arrived.select("acronym", *named(hour_start=hour)).distinct()
     hours = (
-        solar_rows.where(f"{usable('glo_avg')} IS NOT NULL")
-        # The state store compares bytes; adding zero turns -0.0 into 0.0.
-        .selectExpr("acronym", "ts", "glo_avg + 0D AS glo_avg")
-        .dropDuplicates()
-        .groupBy("acronym", *named(hour_start=times.hour_start("ts")))
+        values.read(dates)
+        .groupBy("acronym", *named(hour_start=hour))
         .agg(
             *named(
                 n_values="count(*)",
@@ -92,9 +103,23 @@ def start_hourly_irradiance(
                 glo_high="max(glo_avg)",
             )
         )
+        .join(touched, list(_HOUR_KEY), "left_semi")
     )
-    return outputs.store_updates(hours, folder, every)
+    outputs.upsert(_hours(spark, folder), hours, _HOUR_KEY, batch_id)
+
+
+def start_hourly_irradiance(
+    solar_rows: DataFrame, folder: str, every: str | None = None
+) -> StreamingQuery:
+    """Keep a table of hourly global irradiance, in which a repeated value counts once.
+
+    A repeat may come at any age. The values seen are therefore stored by date and not held as
+    state, and a batch consults only its own dates.
+    """
+    measured = solar_rows.where(f"{usable('glo_avg')} IS NOT NULL").select("acronym", "ts", "glo_avg")
+    writer = measured.writeStream.foreachBatch(partial(_add_irradiance, folder=folder))
+    return outputs.start(writer, folder, every)
 
 
 def read_hourly_irradiance(spark: SparkSession, folder: str) -> DataFrame:
-    return outputs.read_updates(spark, folder, _HOUR_SCHEMA, _HOUR_KEY)
+    return _hours(spark, folder).read()

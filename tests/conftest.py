@@ -5,11 +5,29 @@ import os
 import pytest
 
 from stationlake.operators import quality
+from stationlake.plans.common import defaults
 from stationlake.scaling import iteration, joins, ordering, parallelism
 from stationlake.session import build_session
 from stationlake.sinks import snapshots
 from stationlake.sources import text_files
 from tests.made_up_network import write_network
+from tests.support import NOW
+
+
+@pytest.fixture(scope="session", autouse=True)
+def defaults_of_the_test_tables():
+    """The moment at which the tables end, and the selections that the queries' SQL states."""
+    defaults.now = NOW
+    defaults.catalog_requests = {
+        "one_station": {"stations": ["axolu"]},
+        "historical_solar": {"historical": True, "file_type": "SD"},
+        "weather_2020": {"file_type": "MD", "year": 2020},
+    }
+    defaults.ledger_requests = {
+        "one_station": {"stations": ["axolu"]},
+        "weather": {"file_type": "MD"},
+        "treated_solar": {"file_type": "SD", "treated": True},
+    }
 
 
 @pytest.fixture(scope="session")
@@ -30,6 +48,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_tables() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -45,6 +65,8 @@ def _shrink_limits(monkeypatch: pytest.MonkeyPatch) -> None:
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(joins, "SALTS", 3)
     monkeypatch.setattr(joins, "LARGE_SCAN_BYTES", 0)
+    monkeypatch.setattr(joins, "MAX_PUSHED_KEYS", 5)
+    monkeypatch.setattr(joins, "MAX_PUSHED_RANGES", 3)
     monkeypatch.setattr(ordering, "CHUNK_ROWS", 50)
     monkeypatch.setattr(parallelism, "SMALL_BYTES_PER_CORE", 0)
     monkeypatch.setattr(iteration, "MAX_VALUES_IN_ROW", 40)

@@ -299,6 +299,7 @@ def write_network(folder: Path, seed: int) -> None:
         "header_registry": _registry(random),
         "column_aliases": aliases(),
         **{series.base_table: _base(random, series) for series in SERIES_TYPES.values()},
+        "turbidity_grid": [(-10, -45, [4.0] * 12), (-10, -44, [12.75, 0.0, 5.0]), (-10, -46, None)],
     }
     for name, rows in tables.items():
         write_table(folder, name, random.sample(rows, len(rows)))

@@ -6,12 +6,14 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from stationlake.jobs import cataloguing, formatting, repairing
+from stationlake.jobs import cataloguing, consolidation, formatting, refresh, repairing, updating
 from stationlake.jobs.archive import Archive
 from stationlake.operators.month_files import admitted_rows
 from stationlake.plans.formatting import format_archive
 from stationlake.schemas import SERIES_TYPES
-from stationlake.sinks.versions import Versions
+from stationlake.sinks.versions import MonthlyTable, Versions
+from stationlake.sources.logger_files import read_logger_lines
+from stationlake.storage import Location
 from tests.made_up_network import aliases
 from tests.support import (
     LATER,
@@ -124,7 +126,8 @@ def test_added_rows_follow_the_header_of_a_stored_block(spark, tmp_path):
 def test_a_block_with_too_many_dates_for_one_file_name_is_stored(spark, tmp_path):
     days = [f'"{FIRST + timedelta(days=n, hours=min(n, 1))}",{n}' for n in range(60)]
     archive = Archive(spark, str(tmp_path))
-    format_files(archive, logger_file(1, "ab", days))
+    run = format_files(archive, logger_file(1, "ab", days)).run
+    assert (tmp_path / run.read_report("blocks_under_other_paths").first().stored_path).is_file()
     assert archive.block_lines().join(archive.ledger(), "file_path").count() == 61
 
 
@@ -178,3 +181,58 @@ def test_month_files_read_back_as_the_rows_that_were_formatted(spark, dirty_tabl
     for text in file_texts(tmp_path / "formatted").values():
         times = [line.split(",")[1] for line in text.splitlines()[2:]]
         assert times == sorted(times)
+
+
+def test_a_month_that_cannot_be_read_stops_the_repair(spark, tmp_path):
+    archive = Archive(spark, str(tmp_path))
+    format_files(archive, GOOD_AND_SHORT)
+    # Made-up damage: the month is stored with a checksum, and then changed behind its back.
+    text = (tmp_path / MONTH).read_text()
+    Location(spark, str(tmp_path / MONTH)).write_text(text)
+    (tmp_path / MONTH).write_text(text.replace(",20,", ",21,"))
+    before = csv_files(tmp_path)
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        repairing.repair_blocks(archive, NOW)
+    assert csv_files(tmp_path) == before and rows_of(archive.ledger()) == [entry(1)]
+
+
+def test_growing_files_keep_names_months_quarantine_and_base_in_step(spark, tmp_path):
+    loggers, archive = tmp_path / "loggers", Archive(spark, str(tmp_path))
+    (loggers / "ftp/coleta/ab/data").mkdir(parents=True)
+    manifest = table(spark, "station_manifest", [("ab", "", ["AB_MD.DAT"])])
+    registry, spellings = table(spark, "header_registry", []), table(spark, "column_aliases", aliases())
+    names = [*WEATHER_NAMES, "volt"]
+    first_days = [",".join(names), *weather_day(FIRST), *weather_day(SECOND)]
+    first_days[200] = first_days[200].replace(':00"', ':30"')
+
+    for run_time, grown in ((NOW, first_days), (LATER, first_days + weather_day(datetime(2024, 1, 3)))):
+        (loggers / "ftp/coleta/ab/data/AB_MD.DAT").write_text("\n".join(grown))
+        shown = refresh.refresh_from_folder(manifest, registry, str(loggers), archive.folder, run_time)
+        assert rows_of(shown.rows.groupBy("column_names").count()) == [(names[1:], len(grown))]
+        lines = read_logger_lines(spark, str(loggers))
+        consolidation.format_and_consolidate(archive, lines, registry, spellings, "MD", run_time)
+        repairing.repair_blocks(archive, run_time)
+        base = consolidation.consolidate(archive, "MD", run_time).rows
+        assert base.count() == len(grown) - 1 and not (tmp_path / BLOCK).exists()
+    assert rows_of(archive.ledger().select("status")) == [("treated",)]
+    assert_same_rows(consolidation.rebuild(archive, "MD", LATER).rows, base)
+    assert len(list(tmp_path.glob("interim/ab/*"))) == 2
+
+
+def test_an_update_repairs_only_earlier_blocks_and_survives_a_stop(spark, tmp_path, monkeypatch):
+    archive = Archive(spark, str(tmp_path))
+    format_files(archive, GOOD_AND_SHORT)
+    other = logger_file(2, "cd", weather_day(FIRST) + weather_day(SECOND, lost=[5]))
+    inputs = (
+        table(spark, "logger_lines", GOOD_AND_SHORT + other),
+        table(spark, "header_registry", [(s, "MD", WEATHER_NAMES) for s in ("ab", "cd")]),
+        table(spark, "column_aliases", aliases()),
+    )
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(MonthlyTable, "publish", stop)
+        updating.update_archive(archive, *inputs, LATER)
+    bases = updating.update_archive(archive, *inputs, LATER).rows
+    counts = rows_of(bases.groupBy("acronym", "is_new").count())
+    assert counts == [("AB", True, 287), ("CD", True, 144)]
+    assert rows_of(archive.ledger().select("qid", "status")) == [(1, "treated"), (2, "quarantined")]
+    assert [path.parts[-3] for path in tmp_path.glob("quarantine/*/*/*")] == ["CD"]

@@ -247,17 +247,19 @@ def test_the_measured_turbidity_recovers_the_one_that_made_the_data(spark):
 
 
 def test_the_seasonal_clear_sky_interpolates_and_refracts(spark):
-    sites = table(spark, "station_sites", [(1, "AB", 0.0, 0.0), (2, "CD", 0.0, 0.0)])
+    sites = table(spark, "station_sites", [(1, "AB", 0.0, 0.0), (2, "CD", -0.01, 0.0)])
     new_year, dawn = datetime(2024, 1, 1, 12), datetime(2024, 1, 16, 6, 8)
     keys = [("AB", new_year), ("AB", dawn), ("CD", new_year), ("EF", new_year)]
-    climatology = spark.sql("VALUES ('AB', 12, 6D), ('AB', 1, 4D) AS (acronym, month, turbidity)")
+    climatology = table(spark, "turbidity_grid", [(0, 0, [4.0, 12.75, *[None] * 9, 6.0])])
     modelled = radiation.seasonal_clear_sky(table(spark, "solar_base", keys), sites, climatology)
     hazy, sunrise, default, unknown = sorted(modelled.collect())
     assert hazy.linke_turbidity == pytest.approx(5, abs=0.05)
     assert default.linke_turbidity == 3 and hazy.clearsky_dni < default.clearsky_dni
     assert sunrise.linke_turbidity == pytest.approx(4)
     assert 89.5 < sunrise.apparent_zenith < 90 and sunrise.clearsky_ghi > 0
-    assert unknown[2:] == (None,) * 5
+    sources = [row.turbidity_source for row in (hazy, sunrise, default)]
+    assert sources == ["grid", "grid_mean", "default"]
+    assert unknown[2:] == (None,) * 6
 
 
 def test_the_climatology_gives_one_plausible_row_per_reading(spark, tables):

@@ -10,14 +10,15 @@ import pytest
 
 from stationlake.schemas import WEATHER
 from stationlake.session import session_setting
-from stationlake.sinks.exports import export_table
+from stationlake.sinks.exports import export_table, read_export
 from stationlake.sinks.files import write_text_files
 from stationlake.sinks.registries import write_header_registry, write_manifest
 from stationlake.sinks.versions import MonthlyTable, Versions
 from stationlake.sources import logger_files, registries
 from stationlake.sources.tables import read_tables
 from stationlake.sources.text_files import list_files, read_text_lines
-from tests.support import Stop, assert_same_rows, file_texts, rows_of, table
+from stationlake.storage import Location
+from tests.support import Stop, assert_same_rows, file_texts, rows_of, stop, table
 
 
 def test_lines_keep_their_numbers_in_small_files_and_across_splits(spark, tmp_path, tight_limits):
@@ -33,6 +34,21 @@ def test_lines_keep_their_numbers_in_small_files_and_across_splits(spark, tmp_pa
     assert_same_rows(lines, expected + [("small.txt", *line) for line in enumerate(small, 1)])
 
 
+def test_a_byte_order_mark_is_dropped_at_any_size(spark, tmp_path, tight_limits):
+    for name, n_rows in (("small", 1), ("large", 500)):
+        (tmp_path / name).write_text("acronym\n" + "AB\n" * n_rows, encoding="utf-8-sig")
+    headers = read_text_lines(spark, str(tmp_path)).where("line_no = 1")
+    assert rows_of(headers) == [("large", 1, "acronym"), ("small", 1, "acronym")]
+
+
+def test_only_names_that_the_file_system_refuses_are_folded(spark, tmp_path):
+    names = ["a" * 255, "b" * 253 + "_.x", "é" * 128]
+    rows = [(f"in/{name}", 1, "x") for name in names]
+    write_text_files(table(spark, "formatted_lines", rows), str(tmp_path))
+    assert [path.name for path in tmp_path.glob("in/*") if path.is_file()] == names[:1]
+    assert_same_rows(read_text_lines(spark, str(tmp_path)), rows)
+
+
 def test_only_the_named_files_are_opened(spark, tmp_path):
     for name in "abc":
         (tmp_path / name).write_text(name)
@@ -109,7 +125,7 @@ def test_exports_take_options_and_refuse_nonsense(spark, tmp_path):
     assert export_table(rows, f"{tmp_path}/csv", "csv", "gzip", "ISO-8859-1") == 1
     (part,) = (tmp_path / "csv").glob("part-*")
     assert gzip.decompress(part.read_bytes()).decode("latin-1") == 'name,items\né,"[1,2]"\n'
-    export_table(rows, f"{tmp_path}/parquet", compression="zstd")
+    export_table(rows, f"{tmp_path}/parquet", "PARQUET", compression="zstd")
     assert_same_rows(spark.read.parquet(f"{tmp_path}/parquet"), rows)
     with pytest.raises(ValueError, match="Unknown format"):
         export_table(rows, f"{tmp_path}/other", "xlsx")
@@ -118,6 +134,27 @@ def test_exports_take_options_and_refuse_nonsense(spark, tmp_path):
     assert not (tmp_path / "other").exists()
 
 
+def test_a_csv_export_of_several_tables_keeps_every_value(spark, tmp_path):
+    texts = ["", None, " a,b ", '"q" \\', "#é\nx"]
+    moment = datetime(2018, 11, 4, 0, 30, 0, 1)
+    values = [0.1 + 0.2, float("inf"), float("-inf"), 5e-324, None]
+    tables = [
+        spark.createDataFrame([(text, moment) for text in texts], "name string, ts timestamp_ntz"),
+        spark.createDataFrame([(value, "n") for value in values], "value double, name string"),
+    ]
+    export_table(tables, f"{tmp_path}/new/folder")
+    stacked = tables[0].unionByName(tables[1], allowMissingColumns=True)
+    assert rows_of(read_export(spark, f"{tmp_path}/new/folder", stacked.schema)) == rows_of(stacked)
+
+
+def test_the_current_of_many_versions_is_found_without_a_listing(spark, tmp_path, monkeypatch):
+    versions = Versions(spark, str(tmp_path))
+    for number in range(20):
+        versions.publish(lambda _: None, number=number)
+    monkeypatch.setattr(Location, "names", stop)
+    assert versions.facts() == {"number": 19} and versions.next_path().endswith("v00000021")
+
+
 def test_an_unfinished_version_is_never_read(spark, tmp_path):
     def write_then_stop(path):
         spark.range(5).write.parquet(path)

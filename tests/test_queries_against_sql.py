@@ -1,10 +1,12 @@
-"""Each named query against the plain SQL that lies beside it."""
+"""Each named query against the plain SQL that lies beside it, and the plans of all its steps."""
 
 from __future__ import annotations
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from stationlake.plans.index import named_queries, plain_sql
 from tests.support import assert_same_rows, run_sql
@@ -12,10 +14,33 @@ from tests.support import assert_same_rows, run_sql
 QUERIES = {name: query for name, query in named_queries().items() if plain_sql(query)}
 
 
+def assert_plan_scales(rows) -> None:
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
+
+
+def inspect_inner_steps(spark, monkeypatch: pytest.MonkeyPatch) -> None:
+    """A result's plan starts at its last stored step, so look at whatever is stored as well."""
+    frame = type(spark.range(0))
+    checkpoint, new_writer = frame.checkpoint, DataFrameWriter.__init__
+
+    def inspected_checkpoint(rows):
+        assert_plan_scales(rows)
+        return checkpoint(rows)
+
+    def inspected_writer(writer, rows):
+        assert_plan_scales(rows)
+        new_writer(writer, rows)
+
+    monkeypatch.setattr(frame, "checkpoint", inspected_checkpoint)
+    monkeypatch.setattr(DataFrameWriter, "__init__", inspected_writer)
+
+
 def compare(spark, tables: str, name: str) -> None:
     found, expected = QUERIES[name](spark, tables), run_sql(tables, plain_sql(QUERIES[name]))
     assert found.columns == expected.column_names
     assert expected.num_rows > 0
+    assert_plan_scales(found)
     assert_same_rows(found, expected)
 
 
@@ -26,8 +51,10 @@ def comparisons(request, spark, tables):
         item.callspec.params["name"] for item in request.session.items if item.cls is request.cls
     )
     pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(compare, spark, tables, name) for name in selected}
-    pool.shutdown(cancel_futures=True)
+    with pytest.MonkeyPatch.context() as monkeypatch:
+        inspect_inner_steps(spark, monkeypatch)
+        yield {name: pool.submit(compare, spark, tables, name) for name in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 class TestAgainstSql:

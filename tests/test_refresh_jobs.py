@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import time
 from datetime import datetime
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from stationlake.jobs import refresh
+from stationlake.jobs.archive import Archive
+from stationlake.jobs.importing import tables_with_archive
 from stationlake.operators import monitor
-from stationlake.plans.ingest import hourly_refresh
-from stationlake.sources.snapshots import read_snapshots
+from stationlake.operators.snapshot_columns import as_snapshot_rows
+from stationlake.plans.common import defaults
+from stationlake.plans.ingest import download_file_tails, hourly_refresh
+from stationlake.plans.inventory import latest_snapshot_files
+from stationlake.sources.snapshots import read_latest_snapshots
 from tests.support import (
     LATER,
     NOW,
@@ -23,12 +30,18 @@ from tests.support import (
     stop,
     table,
     weather_day,
+    write_table,
 )
 
 DAY = weather_day(datetime(2024, 1, 30))
 SNAPSHOT = "interim/ab/processed_data_AB_MD_20240131_000000.parquet"
 
 
+def read_snapshots(spark, folder, aliases=()):
+    snapshots = read_latest_snapshots(spark, folder)
+    return as_snapshot_rows(snapshots, table(spark, "column_aliases", aliases))
+
+
 @pytest.fixture
 def manifest(spark):
     rows = [("ab", "", ["AB_MD.DAT", "AB_SD.DAT"]), ("cd", "", ["CD_MD.DAT"]), ("ef", "", ["E_X"])]
@@ -71,25 +84,24 @@ def test_refresh_writes_named_snapshots_and_keeps_earlier_ones(
 
     refresh.refresh(manifest, lines, registry, str(tmp_path), LATER, n_lines=10)
     assert len(list(tmp_path.glob("interim/*/*.parquet"))) == 4
-    # A made-up corrupt snapshot, which the monitor has to pass over.
-    (tmp_path / "interim/ab/processed_data_AB_MD_20250101_000000.parquet").write_text("broken")
     overview = monitor.overview(read_snapshots(spark, str(tmp_path)), NOW)
     assert rows_of(overview.select("station", "file_type", "n_rows", "last_ts")) == [
         ("ab", "MD", 10, datetime(2024, 1, 30, 23, 50)),
-        ("cd", "MD", 10, None),
+        ("cd", "MD", 10, datetime(2024, 1, 30, 23, 50)),
     ]
 
 
+@pytest.mark.parametrize("step", ["stage_snapshots", "publish_snapshots"])
 def test_a_restarted_refresh_leaves_each_snapshot_complete_and_once(
-    manifest, lines, registry, tmp_path, monkeypatch
+    manifest, lines, registry, tmp_path, monkeypatch, step
 ):
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(refresh, "write_snapshots", stop)
+        patch.setattr(refresh, step, stop)
         refresh.refresh(manifest, lines, registry, str(tmp_path), NOW)
-    assert len(file_texts(tmp_path / "raw")) == 2
+    assert len(file_texts(tmp_path / "raw")) == 2 and not (tmp_path / "interim").exists()
     refresh.refresh(manifest, lines.limit(0), registry, str(tmp_path), NOW)
     snapshots = list(tmp_path.glob("interim/*/*"))
-    assert [pq.read_metadata(path).num_rows for path in snapshots] == [145, 145]
+    assert [pq.read_table(path).num_rows for path in snapshots] == [145, 145]
 
 
 def test_a_long_snapshot_is_written_in_parts_that_read_as_one(spark, tmp_path, tight_limits):
@@ -101,7 +113,9 @@ def test_a_long_snapshot_is_written_in_parts_that_read_as_one(spark, tmp_path, t
         str(tmp_path),
         NOW,
     )
-    assert len(list(tmp_path.glob("interim/ab/*"))) == 3
+    assert len(list((tmp_path / SNAPSHOT).iterdir())) == 3
+    listed = latest_snapshot_files(spark, tables_with_archive("", Archive(spark, str(tmp_path))))
+    assert rows_of(listed.select("file_path", "n_files")) == [(SNAPSHOT, 1)]
     rows = read_snapshots(spark, str(tmp_path))
     assert rows.select("snapshot_id", "written_at").distinct().count() == 1
     expected = enumerate(map(str, [*range(144), *range(70)]), start=1)
@@ -138,7 +152,51 @@ def test_stored_snapshots_hold_exactly_the_cells_of_damaged_lines(spark, dirty_t
         return tuple((at, cell) for at, cell in enumerate(cells) if cell is not None)
 
     stored = [row for path in tmp_path.glob("interim/*/*") for row in rows_of(pq.read_table(path))]
+    # A file that is registered without any name still has its time column stored.
+    nameless = {name for name, cells in rows_of(rows) if not cells}
+    assert {len(cells) for *cells, name, _ in stored if name in nameless} == {1}
     assert_same_rows(
-        [(name, filled(cells)) for *cells, name, _ in stored],
+        [(name, () if name in nameless else filled(cells)) for *cells, name, _ in stored],
         [(name, filled(cells)) for name, cells in rows_of(rows)],
     )
+
+
+def test_the_monitor_sees_every_column_of_any_snapshot(spark, tmp_path):
+    """These snapshots are single files from some other writer, under names of their own."""
+    layouts = {"WD": {"Hora": "2024-01-30 23:00:00", " WS50_sdt": "1.5"}, "TD": {"t": "", "volt": 12}}
+    (tmp_path / "interim/ab").mkdir(parents=True)
+    for file_type, row in layouts.items():
+        pq.write_table(pa.Table.from_pylist([row]), tmp_path / SNAPSHOT.replace("MD", file_type))
+    rows = read_snapshots(spark, str(tmp_path), [("WD", 6, "ws50_std", ["ws50_sdt"])])
+    described = monitor.describe_variables(rows, NOW).select("file_type", "variable", "mean_value")
+    assert rows_of(described) == [("TD", "volt", 12), ("WD", "ws50_std", 1.5)]
+    wind = monitor.typed_rows(rows, NOW).where("file_type = 'WD'").first()
+    assert (wind.ts, wind.file_path) == (datetime(2024, 1, 30, 23), SNAPSHOT.replace("MD", "WD"))
+    assert wind.file_path.endswith(f"/{wind.source_file}")
+
+
+def test_the_live_chain_reports_what_it_cannot_read_and_goes_on(manifest, registry, tmp_path):
+    for station in ("ab", "cd"):
+        folder = tmp_path / f"ftp/coleta/{station}/data"
+        folder.mkdir(parents=True)
+        (folder / f"{station.upper()}_MD.DAT").write_text("\n".join(DAY))
+    # Made-up corrupt snapshots: an old one that is never opened, and a station's latest.
+    old, latest = SNAPSHOT.replace("2024", "2020"), "interim/cd/x_CD_MD_20250101_000000.parquet"
+    for path in (old, latest):
+        (tmp_path / path).parent.mkdir(parents=True)
+        (tmp_path / path).write_text("broken")
+    result = refresh.refresh_from_folder(manifest, registry, str(tmp_path), str(tmp_path), NOW)
+    assert rows_of(result.rows.groupBy("file_path").count()) == [(SNAPSHOT, 144)]
+    assert rows_of(result.run.read_report("unreadable_snapshots").select("file_path")) == [(latest,)]
+    absent = rows_of(result.run.read_report("files_without_source"))
+    assert absent == [("ab", "AB_SD.DAT"), ("ef", "E_X")]
+    assert read_latest_snapshots(manifest.sparkSession, str(tmp_path), ["AB"]).unreadable.isEmpty()
+
+
+def test_a_call_without_a_run_time_sees_new_data(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(defaults, "now", None)
+    write_table(tmp_path, "station_manifest", [("ab", "", ["AB_MD.DAT"])])
+    for grown in (DAY, DAY + DAY):
+        write_table(tmp_path, "logger_lines", logger_file(1, "ab", grown))
+        time.sleep(1)
+        assert download_file_tails(spark, str(tmp_path), output=str(tmp_path)).count() == len(grown)

@@ -8,12 +8,14 @@ from types import SimpleNamespace
 
 import pytest
 
+from stationlake.operators.canonical import CanonicalColumns
 from stationlake.plans.index import named_queries
 from stationlake.scaling import joins, ordering
 from stationlake.schemas import TABLE_SCHEMAS
 from stationlake.session import scratch_folder, shared_folder
 from stationlake.sources.tables import read_table
-from tests.support import assert_same_rows, write_table
+from tests.made_up_network import aliases
+from tests.support import assert_same_rows, logger_file, table, write_table
 
 
 def plan_of(rows) -> str:
@@ -56,15 +58,12 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-SITE_COLUMNS = "site_id station latitude longitude altitude"
-
-
 @pytest.mark.parametrize(
     ("name", "scanned"),
     [
         ("station_status_board", ["snapshot_id station file_type written_at time_text"]),
-        ("solar_position", ["acronym ts", SITE_COLUMNS]),
-        ("daily_irradiation", ["acronym ts glo_avg", SITE_COLUMNS]),
+        ("solar_position", ["acronym ts"]),
+        ("daily_irradiation", ["acronym ts glo_avg"]),
         ("approx_distinct_readings", ["station file_type line_text"]),
     ],
 )
@@ -74,18 +73,34 @@ def test_scans_read_only_the_columns_needed(spark, sample_tables, name, scanned)
     assert [" ".join(re.findall(r"(\w+)#", columns)) for columns in scans] == scanned
 
 
-def test_a_few_wanted_keys_reach_the_scan(spark, sample_tables, tight_limits, monkeypatch):
+def test_any_number_of_wanted_keys_reaches_the_scan(spark, sample_tables, monkeypatch):
+    monkeypatch.setattr(joins, "LARGE_SCAN_BYTES", 0)
     lines = read_table(spark, sample_tables, "logger_lines")
     wanted = spark.sql("SELECT id AS line_no FROM range(1, 4)")
     assert "PushedFilters: [In(line_no" in plan_of(joins.prune_scan(lines, "line_no", wanted))
-    monkeypatch.setattr(joins, "MAX_PUSHED_KEYS", 2)
-    assert joins.prune_scan(lines, "line_no", wanted) is lines
+    many = spark.sql("SELECT id AS line_no FROM range(100, 30000)")
+    pruned = joins.prune_scan(lines, "line_no", many)
+    assert "PushedFilters: [Or(" in plan_of(pruned)
+    assert pruned.count() == lines.where("line_no BETWEEN 100 AND 29999").count()
+
+
+def test_a_registry_that_is_small_only_on_disk_is_not_broadcast(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1_000_000)
+    spark.range(2000).coalesce(1).selectExpr(
+        "string(id) AS station", "'SD' AS file_type", "array_repeat('glo_avg', 40) AS headers"
+    ).write.parquet(f"{tmp_path}/header_registry.parquet", compression="zstd")
+    registry = read_table(spark, str(tmp_path), "header_registry")
+    columns = CanonicalColumns(registry, table(spark, "column_aliases", aliases()))
+    lines = table(spark, "logger_lines", logger_file(1, "7", ["1"], "SD"))
+    assert "Broadcast" not in plan_of(columns.parse(lines))
 
 
 def test_every_query_copes_with_empty_tables_in_a_plan_that_scales(spark, tmp_path):
     for name in TABLE_SCHEMAS:
         write_table(tmp_path, name, [])
     queries = named_queries()
+    with pytest.raises(ValueError, match="no rows"):
+        queries.pop("export_tables")(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
         queries.pop("rebuild_wind_base")(spark, str(tmp_path))
 

@@ -9,13 +9,22 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from stationlake.jobs.archive import Archive
+from stationlake.jobs.importing import tables_with_archive
 from stationlake.plans import streams
 from stationlake.plans.index import plain_sql
-from stationlake.schemas import WEATHER
 from stationlake.sources.logger_files import stream_logger_lines
 from stationlake.sources.tables import read_table
 from stationlake.streaming import ingest, merge
-from tests.support import WEATHER_NAMES, assert_same_rows, rows_of, run_sql, table, weather_day
+from tests.support import (
+    WEATHER_NAMES,
+    arrow_table,
+    assert_same_rows,
+    rows_of,
+    run_sql,
+    table,
+    weather_day,
+)
 
 STREAMED_TABLES = {
     streams.stream_ingest: "logger_lines",
@@ -29,7 +38,7 @@ STREAMED_TABLES = {
 
 def forget_last_commit(output: Path) -> None:
     """Leave things as after a crash between writing a batch and recording it."""
-    commits = output / "progress" / "commits"
+    (commits,) = output.glob("streams/*/progress/commits")
     last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
     for path in commits.iterdir():
         if path.name.strip(".").split(".")[0] == str(last):
@@ -54,11 +63,33 @@ def test_stream_is_current_after_each_delivery(spark, dirty_tables, tmp_path, qu
 def test_the_merged_base_keeps_every_starting_row(spark, dirty_tables, tmp_path):
     added = streams.stream_merge(spark, dirty_tables, output=str(tmp_path))
     starting = read_table(spark, dirty_tables, "weather_base")
-    merged = merge.read_merged_base(starting, str(tmp_path), WEATHER)
+    merged = tables_with_archive(dirty_tables, Archive(spark, str(tmp_path)))("weather_base")
     assert starting.exceptAll(merged).count() == 0
     assert merged.count() == starting.count() + added.count()
 
 
+def test_a_delivery_reads_the_base_only_on_its_own_dates(spark, dirty_tables, monkeypatch):
+    base = read_table(spark, dirty_tables, "weather_base")
+    dates = sorted({ts.date() for (ts,) in rows_of(base.select("ts"))})[::2]
+    exact = base.where(base["ts"].cast("date").isin(dates))
+    consulted = base.where(merge._on_dates(dates))
+    assert "PushedFilters: [Or(" in consulted._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(consulted, exact)
+    monkeypatch.setattr(merge, "MAX_PUSHED_RANGES", 1)
+    assert exact.exceptAll(base.where(merge._on_dates(dates))).isEmpty()
+
+
+def test_a_batch_rewrites_only_the_dates_that_it_holds(spark, tmp_path):
+    (tmp_path / "solar_base.parquet").mkdir()
+    for number, days in enumerate([(1, 2, 3), (2,)]):
+        rows = [{"acronym": "AB", "ts": datetime(2024, 1, day), "glo_avg": number} for day in days]
+        pq.write_table(arrow_table("solar_base", rows), tmp_path / f"solar_base.parquet/{number}")
+        hours = streams.stream_hourly_irradiance(spark, str(tmp_path), str(tmp_path))
+    assert rows_of(hours.selectExpr("day(hour_start)", "glo_mean")) == [(1, 0), (2, 0.5), (3, 0)]
+    rewritten = [path.name for path in tmp_path.glob("streams/*/*/v00000002/part=*")]
+    assert rewritten == ["part=2024-01-02"] * 2
+
+
 def test_landed_files_are_ingested_with_names_and_a_count_of_losses(spark, tmp_path):
     landing, output = tmp_path / "landing", str(tmp_path / "output")
     registry = table(spark, "header_registry", [("ab", "MD", WEATHER_NAMES)])
