@@ -40,13 +40,14 @@ def _screen(texts: DataFrame, bands: Bands, width: int) -> DataFrame:
         n_signatures="sum(size(signatures))",
     )
     n_buckets = (measured["n_signatures"] or 0) // BUCKET_SIGNATURES + 1
+    find_shared = partial(screening.find_shared, n_buckets=n_buckets)
     shared = (
         profiles.select("doc_id", "signatures")
         .mapInArrow(partial(screening.scatter, n_buckets=n_buckets), screening.SCATTERED_SCHEMA)
         .groupBy("destination")
+        .applyInArrow(lambda bucket: find_shared(bucket), screening.RETURNED_SCHEMA)
+        .groupBy("destination")
         .applyInArrow(screening.count_shared, screening.SHARED_SCHEMA)
-        .groupBy("doc_id")
-        .agg(*named(n_shared="sum(n_shared)"))
     )
     return settle(
         profiles.groupBy("doc_id")

@@ -23,13 +23,14 @@ from stationlake.llm.support.batches import (
     values_of,
 )
 from stationlake.llm.support.shingles import hashed_shingles
-from stationlake.llm.support.words import Words
+from stationlake.llm.support.words import Words, scrambled
 
 PROFILE_SCHEMA = (
     "doc_id bigint, version bigint, n_shingles bigint, digest binary, least_shingle bigint, "
     "spare bigint, signatures array<bigint>"
 )
 SCATTERED_SCHEMA = "destination bigint, signatures array<bigint>, doc_ids array<bigint>"
+RETURNED_SCHEMA = "destination bigint, doc_ids array<bigint>, counts array<bigint>"
 SHARED_SCHEMA = "doc_id bigint, n_shared bigint"
 
 _PORTION_BYTES = 2 << 20
@@ -76,20 +77,32 @@ def _repeats(signatures: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order[equal + 1], order[equal]
 
 
+def _home(doc_ids: np.ndarray, n_buckets: int) -> np.ndarray:
+    return scrambled(doc_ids).view(np.int64) % n_buckets
+
+
 def scatter(batches: Iterator[pa.RecordBatch], n_buckets: int) -> Iterator[pa.RecordBatch]:
     """Send equal signatures to one bucket, but each only once, so that none becomes a hot key."""
     for batch in batches:
         signatures, rows = values_of(batch["signatures"])
         doc_ids, repeats = batch["doc_id"].to_numpy()[rows], _repeats(signatures)[0]
         signatures, routes = signatures.copy(), signatures % n_buckets
-        signatures[repeats], routes[repeats] = _SHARED, doc_ids[repeats] % n_buckets
+        signatures[repeats], routes[repeats] = _SHARED, _home(doc_ids[repeats], n_buckets)
         yield parcels(routes, signatures=signatures, doc_ids=doc_ids)
 
 
-def count_shared(bucket: pa.Table) -> pa.Table:
-    """How many of each document's signatures in a bucket some other document has as well."""
+def find_shared(bucket: pa.Table, n_buckets: int) -> pa.Table:
+    """Return each signature of a bucket that two documents have to them, by their ids."""
     signatures = bucket["signatures"].combine_chunks().flatten().to_numpy()
     doc_ids = bucket["doc_ids"].combine_chunks().flatten().to_numpy()
     is_shared = signatures == _SHARED
     is_shared[np.concatenate(_repeats(signatures))] = True
-    return pa.table(list(np.unique(doc_ids[is_shared], return_counts=True)), ["doc_id", "n_shared"])
+    doc_ids, counts = np.unique(doc_ids[is_shared], return_counts=True)
+    return pa.table(parcels(_home(doc_ids, n_buckets), doc_ids=doc_ids, counts=counts))
+
+
+def count_shared(returned: pa.Table) -> pa.Table:
+    """How many of each document's signatures are shared, over all buckets."""
+    doc_ids, document = np.unique(values_of(returned["doc_ids"])[0], return_inverse=True)
+    n_shared = np.bincount(document, values_of(returned["counts"])[0]).astype(np.int64)
+    return pa.table({"doc_id": doc_ids, "n_shared": n_shared})
