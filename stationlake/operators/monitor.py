@@ -88,6 +88,7 @@ def _on_show(snapshot_rows: DataFrame, now: datetime) -> Lookup:
         "n_rows",
         "if(is_stale, NULL, first_ts) AS shown_from",
         "bool_or(file_type = 'MD') OVER (PARTITION BY station) AS has_weather",
+        f"{snapshot_path('station', 'file_type', 'written_at')} AS usual_path",
     )
     return Lookup(latest, longest="max(n_rows)")
 
@@ -178,31 +179,26 @@ def describe_variables(snapshot_rows: DataFrame, now: datetime) -> DataFrame:
     return known.union(_describe(shown.selectExpr("*", "inline(other_cells)"), "name"))
 
 
-def _with_path(snapshot_rows: DataFrame) -> DataFrame:
-    """Rows that do not know their ``file_path`` get the one that their run gave the snapshot."""
-    if "file_path" in snapshot_rows.columns:
-        return snapshot_rows
-    return add_columns(snapshot_rows, file_path=snapshot_path("station", "file_type", "written_at"))
-
-
 def _as_numbers(shown: DataFrame) -> DataFrame:
+    """Rows that do not know their ``file_path`` get the one that their run gave the snapshot."""
+    path = "file_path" if "file_path" in shown.columns else "usual_path"
     numbers = to_numbers(f"array({', '.join(SNAPSHOT_MEASUREMENTS)})")
-    return add_columns(_with_path(shown), numbers=numbers).selectExpr(
+    return add_columns(shown, numbers=numbers).selectExpr(
         "station",
         "file_type",
         "snapshot_id",
         "row_no",
         "ts",
         *(f"numbers[{at}] AS {name}" for at, name in enumerate(SNAPSHOT_MEASUREMENTS)),
-        f"{file_name('file_path')} AS source_file",
-        "file_path",
+        f"{file_name(path)} AS source_file",
+        f"{path} AS file_path",
     )
 
 
 def typed_rows(snapshot_rows: DataFrame, now: datetime) -> DataFrame:
     """All shown rows with where they came from, and with every measurement as a number."""
-    origin = "file_path" if "file_path" in snapshot_rows.columns else "written_at"
-    shown = shown_rows(snapshot_rows, now, [*SNAPSHOT_MEASUREMENTS, origin])
+    origin = ["file_path"] if "file_path" in snapshot_rows.columns else []
+    shown = shown_rows(snapshot_rows, now, [*SNAPSHOT_MEASUREMENTS, *origin])
     return _as_numbers(spread_if_small(shown, snapshot_rows, "snapshot_id", "row_no DIV 1024"))
 
 
@@ -213,7 +209,8 @@ def first_typed_rows(
     key = ["snapshot_id", "row_no"]
     # Spark applies a small limit on a rank within each task, ahead of the shuffle.
     rank = "row_number() OVER (PARTITION BY snapshot_id ORDER BY row_no)"
-    ranked = shown_rows(snapshot_rows, now, ()).selectExpr(*key, "ts", f"{rank} AS place")
+    shown = shown_rows(snapshot_rows, now, ())
+    ranked = shown.selectExpr(*key, "ts", "usual_path", f"{rank} AS place")
     heads = Lookup(ranked.where(f"place <= {n_rows:d}"))
     return _as_numbers(heads.attach(prune_scan(snapshot_rows, "snapshot_id", heads.rows), key))
 

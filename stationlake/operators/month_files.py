@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from stationlake.functions import paths
 from stationlake.functions.cells import cell_at, cell_count, cells_at, csv_cell, split_cells
 from stationlake.functions.numbers import mended_number, to_number, whole_number
-from stationlake.functions.sql import add_columns, evaluated_once, let, named, text_array
+from stationlake.functions.sql import add_columns, evaluated_once, let, named, text_array, union_all
 from stationlake.functions.times import date_of, month_of, to_time
 from stationlake.operators.canonical import CanonicalColumns
 from stationlake.scaling.checkpoints import freeze
@@ -219,7 +219,9 @@ def extended_month_lines(
     own = f"concat({leading}, CAST(measurements AS ARRAY<STRING>))"
     cells = let("own", own, "transform(picks, at -> get(own, at))")
     new_lines = files.attach(added, ["file_path"], salt_by="ts").select(
-        "file_path", "ts", *named(section=str(FIRST_DATA_LINE), line_text=f"array_join({cells}, ',', '')")
+        "file_path",
+        "ts",
+        *named(section=str(FIRST_DATA_LINE), line_text=f"array_join({cells}, ',', '')"),
     )
     lacking_labels = files.rows.where(f"n_top_lines < {LABEL_LINE}").select(
         "file_path", *named(section=str(LABEL_LINE), line_text=blank_label_line("header"))

@@ -219,7 +219,9 @@ def _monthly_turbidity(station_sites: DataFrame, grid: DataFrame) -> DataFrame:
     return add_columns(looked_up, yearly=f"try_divide({total}, size(array_compact(monthly)))")
 
 
-def seasonal_clear_sky(solar_base: DataFrame, station_sites: DataFrame, grid: DataFrame) -> DataFrame:
+def seasonal_clear_sky(
+    solar_base: DataFrame, station_sites: DataFrame, grid: DataFrame
+) -> DataFrame:
     """Clear-sky irradiance with refraction, the site's altitude and its turbidity of the season.
 
     ``grid`` is a worldwide climatology by one-degree cell. Its values hold at mid-month and are

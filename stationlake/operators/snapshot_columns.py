@@ -25,7 +25,8 @@ _NAMED_COLUMNS = {
 def _with_positions(snapshots: DataFrame, column_aliases: DataFrame) -> DataFrame:
     """Where each of the named columns lies, from 0: under its own name, or else under an alias."""
     spellings = f"transform(array_append(aliases, canonical), alias -> {normalized('alias')})"
-    synonyms = column_aliases.groupBy("file_type").agg(*named(synonyms=f"collect_list({spellings})"))
+    by_type = column_aliases.groupBy("file_type")
+    synonyms = by_type.agg(*named(synonyms=f"collect_list({spellings})"))
     others = "flatten(filter(synonyms, spellings -> array_contains(spellings, wanted)))"
     by_alias = f"transform({others}, alias -> array_position(names, alias))"
     position = f"""if(array_contains(names, wanted), array_position(names, wanted),
@@ -48,6 +49,8 @@ def as_snapshot_rows(snapshots: LatestSnapshots, column_aliases: DataFrame) -> D
     rows = snapshots.described_rows(_with_positions(snapshots.readable, column_aliases))
     name = "coalesce(get(column_names, at), concat('col_', at + 1))"
     labelled = f"transform(cells, (cell, at) -> struct({name} AS name, cell))"
+    others = f"filter({labelled}, (_, at) -> at > 0 AND NOT array_contains(positions, at))"
+    placed = enumerate(_NAMED_COLUMNS.values())
     return rows.selectExpr(
         "snapshot_id",
         "station",
@@ -55,9 +58,9 @@ def as_snapshot_rows(snapshots: LatestSnapshots, column_aliases: DataFrame) -> D
         "written_at",
         "row_no",
         "get(cells, 0) AS time_text",
-        *(f"get(cells, positions[{at}]) AS {name}" for at, name in enumerate(_NAMED_COLUMNS.values())),
+        *(f"get(cells, positions[{at}]) AS {column}" for at, column in placed),
         "file_path",
-        f"filter({labelled}, (_, at) -> at > 0 AND NOT array_contains(positions, at)) AS other_cells",
+        f"{others} AS other_cells",
     )
 
 

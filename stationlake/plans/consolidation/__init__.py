@@ -89,10 +89,9 @@ def update_archive(
 
 def export_tables(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Hand out the weather and wind bases as one table, in CSV and Parquet, and read both back."""
-    folder = output_folder(spark, output)
+    folder, bases = output_folder(spark, output), read_bases(spark, tables)
     stacked = union_all(
-        read_table(spark, tables, series.base_table).selectExpr(f"'{series.code}' AS file_type", "*")
-        for series in (WEATHER, WIND)
+        bases[code].selectExpr(f"'{code}' AS file_type", "*") for code in (WEATHER.code, WIND.code)
     )
 
     def round_trip(file_format: str) -> DataFrame:

@@ -54,7 +54,8 @@ def format_archive(
 ) -> DataFrame:
     """Write the good days of all logger files as month files and quarantine the rest."""
     archive = archive_over(spark, tables, output)
-    return formatting.format_files(archive, *read_tables(spark, tables, *RAW_TABLES), run_time(now)).rows
+    raw = read_tables(spark, tables, *RAW_TABLES)
+    return formatting.format_files(archive, *raw, run_time(now)).rows
 
 
 def export_new_months(

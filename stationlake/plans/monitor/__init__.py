@@ -15,7 +15,8 @@ from stationlake.sources.tables import Tables, read_table
 
 def _snapshots(spark: SparkSession, tables: Tables, stations: Sequence[str]) -> DataFrame:
     rows = read_table(spark, tables, "snapshot_rows")
-    return rows.where(rows["station"].isin([code.lower() for code in stations])) if stations else rows
+    codes = [code.lower() for code in stations]
+    return rows.where(rows["station"].isin(codes)) if codes else rows
 
 
 def active_stations(

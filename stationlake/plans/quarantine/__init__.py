@@ -78,14 +78,16 @@ def repair_quarantine(
     spark: SparkSession, tables: Tables, now: datetime | None = None, output: str | None = None
 ) -> DataFrame:
     """Merge the mended blocks into their month files, and return those months' rows."""
-    return repair_blocks(archive_over(spark, tables, output, *_QUARANTINE_TABLES), run_time(now)).months
+    archive = archive_over(spark, tables, output, *_QUARANTINE_TABLES)
+    return repair_blocks(archive, run_time(now)).months
 
 
 def close_repaired_entries(
     spark: SparkSession, tables: Tables, now: datetime | None = None, output: str | None = None
 ) -> DataFrame:
     """Merge the mended blocks, retire them, and return the ledger with their entries treated."""
-    ledger = repair_blocks(archive_over(spark, tables, output, *_QUARANTINE_TABLES), run_time(now)).ledger
+    archive = archive_over(spark, tables, output, *_QUARANTINE_TABLES)
+    ledger = repair_blocks(archive, run_time(now)).ledger
     return ledger.select(
         "qid", "station", "file_type", "file_path", "status", "treated_at", "closed_now"
     )

@@ -47,7 +47,8 @@ def stream_freshness(
     """Keep each station's newest reading time current, so that silent stations visibly age."""
     folder = stream_folder(output_folder(spark, output), "freshness")
     tracking.start_freshness(stream_table(spark, tables, "logger_lines"), folder).awaitTermination()
-    return tracking.read_freshness(read_table(spark, tables, "station_manifest"), folder, run_time(now))
+    manifest = read_table(spark, tables, "station_manifest")
+    return tracking.read_freshness(manifest, folder, run_time(now))
 
 
 def stream_day_completeness(

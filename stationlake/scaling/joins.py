@@ -90,8 +90,9 @@ def prune_scan(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
         keys.repartitionByRange(MAX_PUSHED_RANGES, key)
         .groupBy(F.spark_partition_id())
         .agg(F.min(key), F.max(key))
+        .collect()
     )
-    return rows.where(any_range(key, [(F.lit(low), F.lit(high)) for _, low, high in ranges.collect()]))
+    return rows.where(any_range(key, [(F.lit(low), F.lit(high)) for _, low, high in ranges]))
 
 
 def keep_first_source(

@@ -53,6 +53,6 @@ def stage_snapshots(
 
 
 def publish_snapshots(staged: DataFrame, folder: str, staging_area: str) -> None:
-    """Move the listed snapshots up from an area below ``folder``. Those in place stay as they are."""
+    """Move the listed snapshots up from an area below ``folder``. None is replaced."""
     in_staging = f"concat({text_literal(f'{staging_area}/')}, file_path)"
     move_files(staged.select(*named(file_path=in_staging, new_path="file_path")), folder)

@@ -56,7 +56,8 @@ def _visit(places: DataFrame, root: Location, task: Callable, schema: str) -> Da
     """Deal rows with a ``stored_path`` out to tasks that go to the storage for them."""
     fields = StructType.fromDDL(schema)
     dealt = places.repartition(root.spark.sparkContext.defaultParallelism, "stored_path")
-    return dealt.mapInArrow(partial(task, folder_uri=root.uri(), schema=to_arrow_schema(fields)), fields)
+    visit = partial(task, folder_uri=root.uri(), schema=to_arrow_schema(fields))
+    return dealt.mapInArrow(visit, fields)
 
 
 def _inside(places: DataFrame, root: Location) -> DataFrame:
@@ -90,10 +91,11 @@ def _latest(root: Location, stations: Sequence[str]) -> DataFrame:
 def read_latest_snapshots(
     spark: SparkSession, folder: str, stations: Sequence[str] = ()
 ) -> LatestSnapshots:
-    """Read the latest snapshots of the given stations, or of all. Each is read whole or not at all."""
+    """Read the latest snapshots of the given stations, or of all, each whole or not at all."""
     root = Location(spark, folder)
     latest = _latest(root, stations)
-    parts = _inside(latest, root).join(latest.selectExpr("stored_path AS parent", "snapshot_id"), "parent")
+    parents = latest.selectExpr("stored_path AS parent", "snapshot_id")
+    parts = _inside(latest, root).join(parents, "parent")
     schema = (
         "snapshot_id bigint, row_no bigint, cells array<string>, column_names array<string>, "
         "problem string"

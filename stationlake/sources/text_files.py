@@ -116,7 +116,8 @@ def split_into_lines(files: DataFrame) -> DataFrame:
     """Turn each row's binary ``content`` into one row per line, with ``line_no`` and its text."""
     others = [name for name in files.columns if name != "content"]
     unmarked = f"if(substr(content, 1, 3) = {_BYTE_ORDER_MARK}, substr(content, 4), content)"
-    decoded = add_columns(files, text=rf"replace(make_valid_utf8(string({unmarked})), '\r\n', '\n')")
+    text = f"make_valid_utf8(string({unmarked}))"
+    decoded = add_columns(files, text=rf"replace({text}, '\r\n', '\n')")
     split = add_columns(decoded, pieces=r"split(replace(text, '\r', '\n'), '\n')")
     n_lines = "size(pieces) - int(try_element_at(pieces, -1) = '')"
     return split.selectExpr(*others, f"posexplode(slice(pieces, 1, {n_lines}))").selectExpr(

@@ -26,7 +26,11 @@ def start(writer: DataStreamWriter, folder: str, every: str | None) -> Streaming
 
 
 def start_upserts(
-    aggregate: DataFrame, table: PartitionedTable, key: Sequence[str], folder: str, every: str | None
+    aggregate: DataFrame,
+    table: PartitionedTable,
+    key: Sequence[str],
+    folder: str,
+    every: str | None,
 ) -> StreamingQuery:
     """Keep a table equal to a streaming aggregate, rewriting only the partitions that change.
 

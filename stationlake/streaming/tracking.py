@@ -116,8 +116,9 @@ def start_hourly_irradiance(
     A repeat may come at any age. The values seen are therefore stored by date and not held as
     state, and a batch consults only its own dates.
     """
-    measured = solar_rows.where(f"{usable('glo_avg')} IS NOT NULL").select("acronym", "ts", "glo_avg")
-    writer = measured.writeStream.foreachBatch(partial(_add_irradiance, folder=folder))
+    measured = solar_rows.where(f"{usable('glo_avg')} IS NOT NULL")
+    values = measured.select("acronym", "ts", "glo_avg")
+    writer = values.writeStream.foreachBatch(partial(_add_irradiance, folder=folder))
     return outputs.start(writer, folder, every)
 
 

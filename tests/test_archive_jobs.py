@@ -200,14 +200,18 @@ def test_growing_files_keep_names_months_quarantine_and_base_in_step(spark, tmp_
     loggers, archive = tmp_path / "loggers", Archive(spark, str(tmp_path))
     (loggers / "ftp/coleta/ab/data").mkdir(parents=True)
     manifest = table(spark, "station_manifest", [("ab", "", ["AB_MD.DAT"])])
-    registry, spellings = table(spark, "header_registry", []), table(spark, "column_aliases", aliases())
+    registry = table(spark, "header_registry", [])
+    spellings = table(spark, "column_aliases", aliases())
     names = [*WEATHER_NAMES, "volt"]
     first_days = [",".join(names), *weather_day(FIRST), *weather_day(SECOND)]
     first_days[200] = first_days[200].replace(':00"', ':30"')
+    all_days = first_days + weather_day(datetime(2024, 1, 3))
 
-    for run_time, grown in ((NOW, first_days), (LATER, first_days + weather_day(datetime(2024, 1, 3)))):
+    for run_time, grown in ((NOW, first_days), (LATER, all_days)):
         (loggers / "ftp/coleta/ab/data/AB_MD.DAT").write_text("\n".join(grown))
-        shown = refresh.refresh_from_folder(manifest, registry, str(loggers), archive.folder, run_time)
+        shown = refresh.refresh_from_folder(
+            manifest, registry, str(loggers), archive.folder, run_time
+        )
         assert rows_of(shown.rows.groupBy("column_names").count()) == [(names[1:], len(grown))]
         lines = read_logger_lines(spark, str(loggers))
         consolidation.format_and_consolidate(archive, lines, registry, spellings, "MD", run_time)

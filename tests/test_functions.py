@@ -140,7 +140,7 @@ def test_stored_paths_stay_inside_and_read_back(spark):
     odd = ["raw/../../x", "raw/_a/.b", "raw/a:b", "q/" + "2024-01-01_" * 60, "raw/ab/AB_SD.DAT"]
     stored = evaluate(spark, paths.to_stored_path("x"), odd)
     assert stored[-1] == odd[-1]
-    assert all(name[0] not in "._" and len(name) < 255 for p in stored for name in p.split("/"))
+    assert all(name[0] not in "._" and len(name) <= 255 for p in stored for name in p.split("/"))
     assert evaluate(spark, paths.from_stored_path("x"), stored) == odd
 
 

@@ -163,7 +163,10 @@ def test_stored_snapshots_hold_exactly_the_cells_of_damaged_lines(spark, dirty_t
 
 def test_the_monitor_sees_every_column_of_any_snapshot(spark, tmp_path):
     """These snapshots are single files from some other writer, under names of their own."""
-    layouts = {"WD": {"Hora": "2024-01-30 23:00:00", " WS50_sdt": "1.5"}, "TD": {"t": "", "volt": 12}}
+    layouts = {
+        "WD": {"Hora": "2024-01-30 23:00:00", " WS50_sdt": "1.5"},
+        "TD": {"t": "", "volt": 12},
+    }
     (tmp_path / "interim/ab").mkdir(parents=True)
     for file_type, row in layouts.items():
         pq.write_table(pa.Table.from_pylist([row]), tmp_path / SNAPSHOT.replace("MD", file_type))
@@ -187,7 +190,8 @@ def test_the_live_chain_reports_what_it_cannot_read_and_goes_on(manifest, regist
         (tmp_path / path).write_text("broken")
     result = refresh.refresh_from_folder(manifest, registry, str(tmp_path), str(tmp_path), NOW)
     assert rows_of(result.rows.groupBy("file_path").count()) == [(SNAPSHOT, 144)]
-    assert rows_of(result.run.read_report("unreadable_snapshots").select("file_path")) == [(latest,)]
+    unreadable = result.run.read_report("unreadable_snapshots")
+    assert rows_of(unreadable.select("file_path")) == [(latest,)]
     absent = rows_of(result.run.read_report("files_without_source"))
     assert absent == [("ab", "AB_SD.DAT"), ("ef", "E_X")]
     assert read_latest_snapshots(manifest.sparkSession, str(tmp_path), ["AB"]).unreadable.isEmpty()

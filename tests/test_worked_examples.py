@@ -104,7 +104,8 @@ def test_a_calibration_needs_30_readings_that_span_a_watt(ask):
     columns = "glo_avg dif_avg dir_avg"
     on_line = [(2 * x + 5 + error, x, 0) for x in range(15) for error in (-1, 1)]
     base = series(columns, [*on_line, (1501, 5, 0), (5, -0.1, 0)])
-    base += series(columns, on_line[1:], "CD") + series(columns, [(5, 0, 0), (9, 0.9, 0)] * 15, "EF")
+    base += series(columns, on_line[1:], "CD")
+    base += series(columns, [(5, 0, 0), (9, 0.9, 0)] * 15, "EF")
     found = ask(solar.calibrate_global_sensor, solar_base=base, station_sites=EQUATOR)
     month, unfitted = date(2024, 1, 1), (None,) * 3
     expected = [("AB", month, 30, 2.0, 5.0, 1.0), ("CD", month, 29, *unfitted)]
@@ -178,9 +179,9 @@ def test_recoverable_readings_are_slots_that_only_raw_files_hold(ask):
 
 def test_findings_name_every_bad_step_of_a_block(ask):
     times = ["00:00:00", "00:10:00", "00:10:00", "00:05:00", "00:15:00.5"]
-    lines = csv_file("quarantine/b", *(f"AB,2024-01-15 {time}" for time in times), "AB,x")
+    lines = csv_file("quarantine/1", *(f"AB,2024-01-15 {time}" for time in times), "AB,x")
     entry = {"station": "AB", "file_type": "MD", "status": "quarantined"}
-    ledger = [entry | {"qid": 1, "file_path": "quarantine/b"}, entry | {"qid": 2, "file_path": "gone"}]
+    ledger = [entry | {"qid": qid, "file_path": f"quarantine/{qid}"} for qid in (1, 2)]
     found = ask(quarantine.quarantine_findings, quarantine_ledger=ledger, formatted_lines=lines)
     assert rows_of(found.drop("file_path", "ts")) == [
         (1, "last_time", 6, 85800, 900.5),
