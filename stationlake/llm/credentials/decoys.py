@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 
 from stationlake.llm.credentials.network import Window
 from stationlake.llm.credentials.rules import candidates
+from stationlake.llm.support.samples import bounded_sample
 
 N_DECOYS = 6000
 
@@ -147,10 +148,8 @@ def _findings(excerpt: str, chance: random.Random) -> Iterator[dict]:
 
 def decoy_findings(docs: DataFrame, n_decoys: int = N_DECOYS, seed: int = 0) -> DataFrame:
     """About ``n_decoys`` findings for ``train_detector``, set in at most as many documents."""
-    excerpts = docs.selectExpr(
-        f"xxhash64({seed}, doc_id) AS draw", f"right(coalesce(text, ''), {_EXCERPT_CHARS}) AS excerpt"
-    )
-    hosts = [row.excerpt for row in excerpts.orderBy("draw", "excerpt").take(n_decoys)] or [""]
+    excerpts = docs.selectExpr("doc_id", f"right(coalesce(text, ''), {_EXCERPT_CHARS}) AS excerpt")
+    hosts = [row.excerpt for row in bounded_sample(excerpts, n_decoys, seed)] or [""]
     chance = random.Random(seed)
     findings = [found for i in range(n_decoys) for found in _findings(hosts[i % len(hosts)], chance)]
     return docs.sparkSession.createDataFrame(pa.Table.from_pylist(findings))

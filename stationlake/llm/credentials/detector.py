@@ -7,7 +7,6 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stationlake.llm.credentials.network import (
     CONTEXT_AFTER,
@@ -16,6 +15,7 @@ from stationlake.llm.credentials.network import (
     Window,
     sigmoid,
 )
+from stationlake.llm.support.samples import bounded_sample
 
 MAX_FINDINGS = 20_000
 
@@ -77,7 +77,7 @@ def train_detector(
         f"left(coalesce(after, ''), {CONTEXT_AFTER}) AS after",
         "is_secret",
     )
-    rows = usable.distinct().orderBy(F.xxhash64(F.lit(seed), *usable.columns)).take(max_findings)
+    rows = bounded_sample(usable.distinct(), max_findings, seed)
     windows = [Window(row.before, row.value, row.after) for row in rows]
     labels = np.array([row.is_secret for row in rows], bool)
     if min(labels.sum(), (~labels).sum()) < 2:
