@@ -106,7 +106,8 @@ def _normal_equations(examples: DataFrame, waves: FourierMap) -> np.ndarray:
         return pa.table({"equation": parts["equation"][:1], "terms": [terms]})
 
     schema = "equation bigint, terms array<double>"
-    summed = examples.mapInArrow(partition_sums, schema).groupBy("equation").applyInArrow(add_up, schema)
+    by_partition = examples.mapInArrow(partition_sums, schema)
+    summed = by_partition.groupBy("equation").applyInArrow(add_up, schema)
     return np.array([row.terms for row in sorted(summed.collect())])
 
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import string
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,12 +30,12 @@ _BYTE_CLASSES = {
 
 def _byte_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
     data, offsets = utf8_of(texts)
-    counts = np.stack([np.bincount(data[start:end], minlength=256) for start, end in pairwise(offsets)])
+    counts = np.stack([np.bincount(text, minlength=256) for text in np.split(data, offsets[1:-1])])
     n_bytes = np.diff(offsets)
     shares = counts / np.maximum(n_bytes, 1)[:, None]
     # Roots spread out the small shares, among which the differences lie.
-    return {
-        **{name: np.sqrt(shares[:, list(kind)].sum(axis=1)) for name, kind in _BYTE_CLASSES.items()},
+    roots = {name: np.sqrt(shares[:, [*kind]].sum(axis=1)) for name, kind in _BYTE_CLASSES.items()}
+    return roots | {
         "byte_entropy": -(shares * np.log(np.maximum(shares, 1e-12))).sum(axis=1),
         "line_length": np.log1p(n_bytes / (counts[:, ord("\n")] + 1)),
     }
@@ -63,6 +62,7 @@ def _word_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
         "short_words": mean(lengths <= _SHORT_WORD_BYTES),
         "distinct_words": np.bincount(uses >> 32, minlength=len(texts)) / n_words,
         "top_word": np.sqrt(top_uses / n_words),
+        "stuttered_words": np.sqrt(mean(following == numbers + 1)),
         "distinct_word_pairs": Sets.of(numbers << 32 | following, words.counts).sizes / n_words,
     }
 
