@@ -10,6 +10,7 @@ import random
 import re
 import string
 from collections.abc import Iterator
+from itertools import cycle, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -126,7 +127,8 @@ def _filled(shape: str, words: list[str], chance: random.Random) -> str:
     def fill(placeholder: re.Match) -> str:
         name, least, most = placeholder.groups()
         if name in _ALPHABETS:
-            return "".join(chance.choices(_ALPHABETS[name], k=chance.randint(int(least), int(most))))
+            length = chance.randint(int(least), int(most))
+            return "".join(chance.choices(_ALPHABETS[name], k=length))
         word = chance.choice(words)
         return {"word": word.lower(), "Word": word.capitalize(), "WORD": word.upper()}[name]
 
@@ -139,7 +141,8 @@ def _findings(excerpt: str, chance: random.Random) -> Iterator[dict]:
     words = [*re.findall("[A-Za-z]{3,}", excerpt), "admin", "sample"]
     opening, closing = _filled(chance.choice(frames), words, chance).split("|")
     at = chance.randint(0, len(excerpt))
-    before, value = f"{excerpt[:at]} {opening}".lstrip(), _filled(chance.choice(shapes), words, chance)
+    before = f"{excerpt[:at]} {opening}".lstrip()
+    value = _filled(chance.choice(shapes), words, chance)
     text = f"{before}{value}{closing} {excerpt[at:]}".rstrip()
     for start, end in candidates(text):
         if start < len(before) + len(value) and end > len(before):
@@ -151,5 +154,6 @@ def decoy_findings(docs: DataFrame, n_decoys: int = N_DECOYS, seed: int = 0) ->
     excerpts = docs.selectExpr("doc_id", f"right(coalesce(text, ''), {_EXCERPT_CHARS}) AS excerpt")
     hosts = [row.excerpt for row in bounded_sample(excerpts, n_decoys, seed)] or [""]
     chance = random.Random(seed)
-    findings = [found for i in range(n_decoys) for found in _findings(hosts[i % len(hosts)], chance)]
+    settings = islice(cycle(hosts), n_decoys)
+    findings = [found for excerpt in settings for found in _findings(excerpt, chance)]
     return docs.sparkSession.createDataFrame(pa.Table.from_pylist(findings))

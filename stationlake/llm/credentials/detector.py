@@ -25,7 +25,7 @@ _HOLD_OUT_EVERY = 4
 
 @dataclass(frozen=True)
 class Detector:
-    """A trained network, the line that calibrates its logits, and the least probability to report."""
+    """A trained network, the line that calibrates its logits, and the probability to reach."""
 
     network: CharacterNetwork
     slope: float

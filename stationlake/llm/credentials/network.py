@@ -66,7 +66,8 @@ def _symbols(windows: Sequence[Window]) -> tuple[np.ndarray, np.ndarray]:
     ]
     lengths = np.array(list(map(len, regions)))
     code_points = np.frombuffer("".join(regions).encode("utf-32-le"), np.uint32)
-    return np.minimum(code_points, _ALPHABET - 1) + owners_of(lengths) % _REGIONS * _ALPHABET, lengths
+    region = owners_of(lengths) % _REGIONS
+    return region * _ALPHABET + np.minimum(code_points, _ALPHABET - 1), lengths
 
 
 class _Pass:
@@ -81,7 +82,8 @@ class _Pass:
         starts, self.sizes = offsets_of(self.lengths)[:-1], self.lengths.astype(np.float32)[:, None]
         self.peaks = np.maximum.reduceat(self.responses, starts)
         means = np.add.reduceat(self.responses, starts) / self.sizes
-        self.pooled = np.hstack([self.peaks, means, np.log(self.sizes / 16)]).reshape(len(windows), -1)
+        by_region = np.hstack([self.peaks, means, np.log(self.sizes / 16)])
+        self.pooled = by_region.reshape(len(windows), -1)
         self.hidden = np.maximum(self.pooled @ weights["dense"] + weights["dense_bias"], 0)
         self.logits = self.hidden @ weights["output"] + weights["output_bias"]
 
@@ -95,7 +97,9 @@ class _Pass:
         to_responses *= self.responses > 0
         to_patches = np.hsplit(to_responses @ self.weights["filters"].T, len(_SHIFTS))
         to_embedded = sum(np.roll(part, -shift, axis=0) for shift, part in zip(_SHIFTS, to_patches))
-        to_embedding = [np.bincount(self.symbols, part, _REGIONS * _ALPHABET) for part in to_embedded.T]
+        to_embedding = [
+            np.bincount(self.symbols, part, _REGIONS * _ALPHABET) for part in to_embedded.T
+        ]
         return {
             "embedding": np.column_stack(to_embedding),
             "filters": self.patches.T @ to_responses,

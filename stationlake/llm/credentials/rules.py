@@ -49,7 +49,9 @@ def candidates(text: str) -> list[Span]:
         for start, end in zip(borders[::2], borders[1::2])
         for match in _ODD_TOKEN.finditer(text, start, end)
     ]
-    values = ((start, text[start:end].rstrip(_TRAILING_PUNCTUATION)) for start, end in assigned + odd)
+    values = (
+        (start, text[start:end].rstrip(_TRAILING_PUNCTUATION)) for start, end in assigned + odd
+    )
     return sorted(
         (start, start + len(value))
         for start, value in values

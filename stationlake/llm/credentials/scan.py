@@ -74,28 +74,27 @@ def secrets_in(text: str | Column, detector: Detector) -> Column:
     return scan(text)
 
 
+def _masked(text: str | None, secrets: list[dict], mask: str) -> str | None:
+    between, end = [], 0
+    for secret in secrets:
+        if secret["start"] >= end:
+            between.append(text[end : secret["start"]])
+        end = max(end, secret["end"])
+    return text and mask.join([*between, text[end:]])
+
+
 def scan_secrets(docs: DataFrame, detector: Detector, mask: str = "[SECRET]") -> DataFrame:
     """Each row's ``doc_id``, its ``secrets``, and its ``redacted`` text, without a shuffle.
 
     Secrets that overlap share one mask, and a null text stays null. Every row gives one row, even
     if its id is null or repeated, and other columns are ignored.
     """
-    texts = spread_if_small(docs.select("doc_id", "text"), docs, "doc_id")
-    text = F.col("text")
-
-    def blank(done: Column, secret: Column) -> Column:
-        between = F.substring(text, done["end"] + 1, secret["start"] - done["end"])
-        added = F.when(secret["start"] >= done["end"], F.concat(between, F.lit(mask))).otherwise("")
-        return F.struct(
-            F.concat(done["text"], added).alias("text"),
-            F.greatest(done["end"], secret["end"]).alias("end"),
-        )
-
-    redacted = F.aggregate(
-        "secrets",
-        F.expr("struct('' AS text, 0L AS end)"),
-        blank,
-        lambda done: F.concat(done["text"], F.substr(text, done["end"] + 1)),
-    )
-    scanned = texts.withColumn("secrets", secrets_in(text, detector))
-    return scanned.select("doc_id", "secrets", redacted.alias("redacted"))
+
+    @F.arrow_udf("string")
+    def redacted(texts: pa.Array, secrets: pa.Array) -> pa.Array:
+        masked = [_masked(text.as_py(), own.as_py(), mask) for text, own in zip(texts, secrets)]
+        return pa.array(masked, texts.type)
+
+    texts = spread_if_small(docs.selectExpr("doc_id", "make_valid_utf8(text) AS text"), docs)
+    scanned = texts.withColumn("secrets", secrets_in("text", detector))
+    return scanned.select("doc_id", "secrets", redacted("text", "secrets").alias("redacted"))

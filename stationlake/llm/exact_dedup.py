@@ -81,9 +81,8 @@ def _name_symbols(symbols: DataFrame) -> tuple[DataFrame, int]:
     A symbol's name is the place at which its run starts in the sorted partition. That depends
     only on what the partition holds, so a task that is run again gives the same names.
     """
-    in_order = (
-        _routed(symbols).repartition("route", "salt").sortWithinPartitions("route", "salt", "symbol")
-    )
+    dealt = _routed(symbols).repartition("route", "salt")
+    in_order = dealt.sortWithinPartitions("route", "salt", "symbol")
     placed = add_columns(in_order, place="monotonically_increasing_id()")
     runs = add_columns(placed, name="min(place) OVER (PARTITION BY route, salt, symbol)")
     names, measured = settle_and_measure(

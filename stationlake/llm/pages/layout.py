@@ -55,7 +55,8 @@ def _on_grid(rows: Iterable[list[_Cell]]) -> Iterator[dict[int, _Cell]]:
                 column += 1
             placed[column] = cell
             if cell.n_rows > 1:
-                taken_until |= dict.fromkeys(range(column, column + cell.n_columns), row_no + cell.n_rows)
+                spanned = range(column, column + cell.n_columns)
+                taken_until |= dict.fromkeys(spanned, row_no + cell.n_rows)
             column += cell.n_columns
         yield placed
 

@@ -15,6 +15,9 @@ NEVER_SHOWN = _names(
     "title video"
 )
 
+# Only in drawings and formulas does a slash close a tag.
+FOREIGN = _names("math svg")
+
 HEADINGS = _names("h1 h2 h3 h4 h5 h6")
 LISTS = _names("dir menu ol ul")
 PREFORMATTED = _names("listing pre textarea xmp")

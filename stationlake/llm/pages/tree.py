@@ -10,6 +10,7 @@ from html import unescape
 from stationlake.llm.pages.tags import (
     BLOCKS,
     CELLS,
+    FOREIGN,
     HEADINGS,
     IMPLIED_ENDS,
     LISTS,
@@ -44,7 +45,7 @@ def _style(declarations: str) -> dict[str, str]:
 
 
 def _decoded(text: str) -> str:
-    return unescape(_HUGE_REFERENCE.sub("�", text)) if "&" in text else text
+    return unescape(_HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text
 
 
 @dataclass(slots=True)
@@ -94,7 +95,8 @@ class _Builder:
         self.stack[self._innermost(["table"]) if strays else -1].children.append(node)
 
     def _styled(self, tag: str, listed: str) -> Element:
-        attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(listed)[::-1]}
+        last_first = reversed(_ATTRIBUTE.findall(listed))
+        attributes = {name.lower(): "".join(value) for name, *value in last_first}
         element = Element(tag, attributes)
         if self._sheet:
             classes = [f".{name}" for name in attributes.get("class", "").split()]
@@ -147,8 +149,7 @@ class _Builder:
             element.children = self.stack[-1].children
             if tag in BLOCKS or tag in TABLE_PARTS or tag == "br":
                 element.children.append(Element("div"))
-        # Only in drawings and formulas does a slash close a tag.
-        closes_itself = attributes.endswith("/") and {tag, *self._depths} & {"svg", "math"}
+        closes_itself = attributes.endswith("/") and (tag in FOREIGN or self._innermost(FOREIGN))
         if tag not in VOID and not closes_itself:
             self._depths.setdefault(tag, []).append(len(self.stack))
             self.stack.append(element)
@@ -169,7 +170,7 @@ class _Builder:
 
 def build_tree(html: str) -> Element:
     """The visible part of a page, with the tags supplied that HTML lets authors leave out."""
-    html = html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", "").removeprefix("﻿")
+    html = re.sub(r"\r\n?", "\n", html).replace("\0", "").removeprefix("\N{BYTE ORDER MARK}")
     builder, at = _Builder(), 0
     while markup := _MARKUP.search(html, at):
         builder.text(_decoded(html[at : markup.start()]))

@@ -37,7 +37,10 @@ def production_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Each document's quality score and verdict, learnt without the held-out labels."""
     taught = labels.where(f"NOT ({_HELD_OUT})").select("doc_id", "quality")
     return score_quality(docs, taught).selectExpr(
-        "doc_id", f"{_HELD_OUT} AS held_out", "score", f"int(score >= {LEAST_QUALITY}D) AS predicted"
+        "doc_id",
+        f"{_HELD_OUT} AS held_out",
+        "score",
+        f"int(score >= {LEAST_QUALITY}D) AS predicted",
     )
 
 

@@ -147,7 +147,8 @@ def _subsets(items: Sequence[int], reachable: Sequence[int], load: int) -> Itera
             yield chosen
         for at in reversed(range(bisect_right(items, rest, 0, untried))):
             if reachable[at] >> (rest - items[at]) & 1 and _ends_run(items, at, end):
-                pending += [(chosen, rest, end, at), ((*chosen, items[at]), rest - items[at], at, at)]
+                pending.append((chosen, rest, end, at))
+                pending.append(((*chosen, items[at]), rest - items[at], at, at))
                 break
 
 

@@ -22,6 +22,8 @@ from stationlake.scaling.parallelism import spread_if_small
 GROUP_PIECES = 8192
 STEPS_PER_PIECE = 1.0
 
+_PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
+
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -> pa.RecordBatch:
     """Cut documents of the given sizes from their ends, so that only a first piece is short."""
@@ -62,7 +64,7 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int, end_id: i
             yield _pieces(batch["doc_id"], closed, lengths + 1, capacity)
 
     texts = spread_if_small(docs.selectExpr("bigint(doc_id) AS doc_id", "text"), docs, "doc_id")
-    return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
+    return texts.mapInArrow(cut, _PIECE_SCHEMA)
 
 
 def _place_group(group: pa.Table, capacity: int, steps_per_piece: float) -> pa.Table:

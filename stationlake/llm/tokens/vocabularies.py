@@ -110,9 +110,10 @@ class JsonVocabulary(Vocabulary):
         as the faster tiktoken does, is the same as following the list of merges.
         """
         model, splitter = layout["model"], layout["pre_tokenizer"] or {}
+        refinements = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
         is_plain = (
             model["type"] == "BPE"
-            and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+            and not any(map(model.get, refinements))
             and layout["normalizer"] is None
             and splitter.get("type") == "ByteLevel"
             and splitter.get("use_regex")
@@ -170,7 +171,8 @@ def _plain_word_encoder(token_ids: dict[str, int]) -> Encoder:
     def encode(words: pa.Array) -> pa.Array:
         data, offsets = utf8_of(words)
         ids = encoding.encode_to_numpy(data.tobytes().decode(), disallowed_special=())
-        return lists_of(ids.astype(np.int32), np.searchsorted(offsets_of(token_bytes[ids]), offsets))
+        word_starts = np.searchsorted(offsets_of(token_bytes[ids]), offsets)
+        return lists_of(ids.astype(np.int32), word_starts)
 
     return encode
 

@@ -55,7 +55,8 @@ def _usable(vectors: DataFrame, block_vectors: int) -> tuple[DataFrame, int, flo
 def _packed(vectors: DataFrame) -> DataFrame:
     """One row per block, with its ``members`` in the order of their ids."""
     member = ", ".join(column for column in vectors.columns if column != "block")
-    return vectors.groupBy("block").agg(*named(members=f"sort_array(collect_list(struct({member})))"))
+    members = f"sort_array(collect_list(struct({member})))"
+    return vectors.groupBy("block").agg(*named(members=members))
 
 
 class _Tile:
@@ -189,4 +190,5 @@ def top_k(
 
     finalists = score(searches, _finalists, "query_id bigint, vec_id bigint, score bigint")
     rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)"
-    return finalists.selectExpr("query_id", f"{rank} AS rank", "vec_id", "score").where(f"rank <= {k}")
+    ranked = finalists.selectExpr("query_id", f"{rank} AS rank", "vec_id", "score")
+    return ranked.where(f"rank <= {k}")

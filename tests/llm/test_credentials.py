@@ -30,13 +30,14 @@ def detector(hosts):
 
 
 def plain_findings(text):
-    assign = r"""(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    name = "(?ai:password|passwd|secret|token|api_?key)"
+    assign = rf"""{name}["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     matches = [
-        *((m.span(1), 0, "assign") for m in re.finditer(assign, text, re.A | re.I) if len(m[1]) > 11),
-        *((m.span(), 1, "access") for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) > 17),
-        *((m.span(), 2, "hex") for m in re.finditer("[0-9a-f]+", text) if len(m[0]) > 15),
+        *(("assign", *m.span(1)) for m in re.finditer(assign, text) if len(m[1]) >= 12),
+        *(("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 18),
+        *(("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 16),
     ]
-    return [(kind, *span) for span, _, kind in sorted(matches, key=lambda m: (m[0][0], m[1]))]
+    return sorted(matches, key=lambda match: match[1])
 
 
 def test_the_query_keeps_the_rules_findings_and_leaves_clean_documents_alone(spark, sample_tables):

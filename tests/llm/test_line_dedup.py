@@ -45,7 +45,7 @@ def test_shared_lines_stay_only_in_their_first_document(spark):
 
 def test_the_threshold_counts_documents_even_in_a_crowd(spark):
     rows = [(i, f"a line of pair {i // 2}\nthe common footer") for i in range(900)]
-    expected = [(0, rows[0][1], 2, 0), *((i, f"a line of pair {i // 2}", 2, 1) for i in range(1, 900))]
+    expected = [(*rows[0], 2, 0), *((i, f"a line of pair {i // 2}", 2, 1) for i in range(1, 900))]
     found = drop_shared_lines(documents(spark, rows), min_documents=3)
     assert_same_rows(found.select(RESULT), expected)
 

@@ -25,7 +25,7 @@ def test_each_stage_acts_on_what_its_predecessor_kept(spark, sample_tables, tmp_
     firsts = [at for at, _, least, _ in brute_force(shortened.text, 5, 0.8) if at == least]
     assert distinct.doc_id.tolist() == shortened.doc_id[firsts].tolist()
     assert set(mixed.doc_id) < set(distinct.doc_id) and mixed.doc_id.value_counts().max() == 2
-    assert Counter(row.doc_id for row in layout.where("piece = 0").collect()) == Counter(mixed.doc_id)
+    assert Counter(layout.where("piece = 0").toPandas().doc_id) == Counter(mixed.doc_id)
     assert count_gapless_sequences(layout, 1024) > 0
 
 

@@ -54,7 +54,8 @@ def test_partition_sums_give_the_ridge_solution_and_a_ring_is_learnt(spark):
     )
     model = fit_kernel_model(taught.repartition(5), n_waves=64, penalty=0.1)
     design = model.waves(pa.array(points[:1000].tolist()))
-    solved = np.linalg.solve(design.T @ design + np.diag([0] + [0.1] * 64), design.T @ labels[:1000])
+    penalties = np.diag([0] + [0.1] * 64)
+    solved = np.linalg.solve(design.T @ design + penalties, design.T @ labels[:1000])
     assert model.weights == pytest.approx(solved, abs=1e-6)
     scored = np.array(rows_of(unseen.select(model.probability("features"), "label")))
     assert ((scored[:, 0] - scored[:, 1]) ** 2).mean() < 0.02
