@@ -2,7 +2,7 @@
 
 1. All documents are screened by their segments' signatures, which leaves few that are open.
 2. Open documents with the same words collapse into one. These are dealt into shards of bounded
-   size, by their least shingle, so that near copies mostly share a shard.
+   size, by their anchors, which mostly keeps near copies together.
 3. The shards index subsets and deletions, and each document chooses its cheapest probes.
 4. Each shard is a tile, and so is each pair of shards between which a probe finds somebody. Every
    candidate pair lies in exactly one tile, where it is verified.
@@ -11,11 +11,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from stationlake.functions.sql import add_columns, named
+from stationlake.functions.sql import add_columns, named, union_all
 from stationlake.llm.jaccard import allocation, screening, verification
 from stationlake.llm.jaccard.segments import Bands
 from stationlake.llm.support.components import connected_components
@@ -29,6 +30,12 @@ BUCKET_SIGNATURES = 500_000
 
 # A document weighs so many shingles more than it has, which bounds the documents in a shard.
 _DOCUMENT_WEIGHT = 300
+_FAMILIES_PER_SHARD = 8
+
+_MEMBER = ("doc_id", "shard", "group_size", "text")
+
+# Turns the members of tiles into their links.
+Verifier = Callable[[DataFrame], DataFrame]
 
 
 def _screen(texts: DataFrame, bands: Bands, width: int) -> DataFrame:
@@ -45,31 +52,53 @@ def _screen(texts: DataFrame, bands: Bands, width: int) -> DataFrame:
         profiles.select("doc_id", "signatures")
         .mapInArrow(partial(screening.scatter, n_buckets=n_buckets), screening.SCATTERED_SCHEMA)
         .groupBy("destination")
-        .applyInArrow(lambda bucket: find_shared(bucket), screening.RETURNED_SCHEMA)
+        .applyInArrow(lambda bucket: find_shared(bucket), screening.VOTES_SCHEMA)
         .groupBy("destination")
         .applyInArrow(screening.count_shared, screening.SHARED_SCHEMA)
     )
     return settle(
         profiles.groupBy("doc_id")
-        .agg(*named(profile="max(struct(n_shingles, digest, version, least_shingle, spare))"))
+        .agg(*named(profile="max(struct(n_shingles, digest, version, spare))"))
         .join(shared, "doc_id", "left")
-        .selectExpr("doc_id", "profile.*", "coalesce(n_shared, 0) > profile.spare AS is_open")
+        .selectExpr(
+            "doc_id",
+            "profile.*",
+            # A text with too many empty segments is open even if it shares no signature.
+            "coalesce(anchor, doc_id) AS anchor",
+            "coalesce(n_shared, 0) > profile.spare AS is_open",
+        )
+    )
+
+
+def _with_families(open_docs: DataFrame, screened: DataFrame) -> DataFrame:
+    """A ``family`` goes by the anchor's anchor, since a crowd's votes stay within their batch."""
+    anchors = (
+        open_docs.groupBy("anchor")
+        .agg(*named(group_size="count(*)"))
+        .join(screened.selectExpr("doc_id AS anchor", "anchor AS family"), "anchor")
     )
+    return join_groups(open_docs, anchors, ["anchor"], "doc_id")
 
 
 def _deal_into_shards(
     originals: DataFrame, texts: DataFrame, n_shards: int, shard_shingles: int
 ) -> DataFrame:
-    """Each original's ``text`` and ``shard``. Those of one least shingle stay together in lots."""
-    lot_shingles = max(shard_shingles // 4, 1)
-    crowded = (
-        originals.groupBy("least_shingle")
-        .agg(*named(n_lots=f"sum(weight) DIV {lot_shingles} + 1", group_size="count(*)"))
-        .where("n_lots > 1")
-    )
-    lot = "pmod(xxhash64(doc_id), coalesce(n_lots, 1))"
-    dealt = join_groups(originals, crowded, ["least_shingle"], "doc_id", "left")
-    sharded = add_columns(dealt, shard=f"pmod(xxhash64(least_shingle, {lot}), {n_shards})")
+    """Each original's ``text`` and ``shard``.
+
+    Small families are mixed into the common shards. A large one gets as many shards of its own as
+    it fills, so that no shard grows by chance.
+    """
+    large = (
+        originals.groupBy("family")
+        .agg(*named(family_weight="sum(weight)", group_size="count(*)"))
+        .where(f"family_weight > {shard_shingles // _FAMILIES_PER_SHARD}")
+    )
+    lot = f"pmod(xxhash64(doc_id), family_weight DIV {shard_shingles} + 1)"
+    own = f"shiftrightunsigned(xxhash64(family, {lot}), 1)"
+    sharded = add_columns(
+        join_groups(originals, large, ["family"], "doc_id", "left"),
+        shard=f"if(family_weight IS NULL, pmod(xxhash64(family), {n_shards}), {own})",
+    )
     identity = ["doc_id", "version"]
     return settle(
         sharded.selectExpr(*identity, "shard", "n_copies AS group_size")
@@ -95,40 +124,102 @@ def _allocate(members: DataFrame, bands: Bands, width: int, n_buckets: int) -> D
     )
 
 
-def _tiles(entries: DataFrame) -> DataFrame:
-    """The ``doc_id`` that take part in the tile of each two shards, ``low`` and ``high``."""
+def _by_list(entries: DataFrame, column: str) -> DataFrame:
+    return entries.selectExpr(f"explode({column}) AS list", "shard", "doc_id")
 
-    def by_list(column: str, side: str) -> DataFrame:
-        return (
-            entries.selectExpr(f"explode({column}) AS list", f"shard AS {side}", "doc_id")
-            .groupBy("list", side)
-            .agg(*named(**{f"{side}_ids": "sort_array(collect_set(doc_id))"}))
-        )
 
-    across = (
-        by_list("far_probes", "asking")
-        .join(by_list("far_listed", "holding"), "list")
+def _meetings(asking: DataFrame, listed: DataFrame) -> DataFrame:
+    """Per list and two shards ``low`` and ``high``, the ``parties`` that meet there.
+
+    Documents are gathered by shard first, so a crowded list gives no row per pair of them.
+    """
+    askers, holders = (
+        side.groupBy("list", "shard")
+        .agg(*named(ids="sort_array(collect_set(doc_id))"))
+        .toDF("list", name, f"{name}_ids")
+        for side, name in ((asking, "asking"), (listed, "holding"))
+    )
+    return (
+        askers.join(holders, "list")
         .where("asking != holding")
-        .groupBy(*named(low="least(asking, holding)", high="greatest(asking, holding)"))
-        .agg(*named(parties="collect_set(asking_ids) || collect_set(holding_ids)"))
+        .selectExpr(
+            "least(asking, holding) AS low",
+            "greatest(asking, holding) AS high",
+            "asking_ids || holding_ids AS parties",
+        )
+    )
+
+
+def _tiles_within(entries: DataFrame) -> DataFrame:
+    return entries.selectExpr("shard AS low", "shard AS high", *_MEMBER, "probes", "listed")
+
+
+def _tiles_across(entries: DataFrame, meetings: DataFrame) -> DataFrame:
+    """The tile of each two shards holds only those of their documents that meet."""
+    members = entries.selectExpr(*_MEMBER, "far_probes AS probes", "far_listed AS listed")
+    return (
+        meetings.groupBy("low", "high")
+        .agg(*named(parties="collect_set(parties)"))
         .selectExpr("low", "high", "explode(array_distinct(flatten(parties))) AS doc_id")
+        .join(members, "doc_id")
     )
-    within = entries.selectExpr("shard AS low", "shard AS high", "doc_id")
-    return within.unionByName(across)
 
 
-def _verify(entries: DataFrame, bands: Bands, width: int) -> DataFrame:
+def _verify(tiles: DataFrame, bands: Bands, width: int) -> DataFrame:
     verify = partial(verification.verify, bands=bands, width=width)
-    return settle(
-        _tiles(entries)
-        .join(entries.drop("far_probes", "far_listed"), "doc_id")
-        .groupBy("low", "high")
-        .applyInArrow(lambda tile: verify(tile), verification.LINK_SCHEMA)
+    by_tile = tiles.groupBy("low", "high")
+    return settle(by_tile.applyInArrow(lambda tile: verify(tile), verification.LINK_SCHEMA))
+
+
+def _components(links: DataFrame) -> DataFrame:
+    return connected_components(links.select("doc_id", "peer")).toDF("doc_id", "peer")
+
+
+def _verify_all(entries: DataFrame, verify: Verifier) -> DataFrame:
+    """Each linked document with the least ``peer`` of its component, and its ``n_links``."""
+    meetings = _meetings(_by_list(entries, "far_probes"), _by_list(entries, "far_listed"))
+    links = verify(_tiles_within(entries).unionByName(_tiles_across(entries, meetings)))
+    counts = links.groupBy("doc_id").agg(*named(n_links="sum(n_links)"))
+    return counts.join(_components(links), "doc_id", "left")
+
+
+def _verify_what_connects(entries: DataFrame, verify: Verifier) -> DataFrame:
+    """The least ``peer`` of the linked documents' components, sparing links that add nothing.
+
+    First each document follows one probe to the fullest shard on that list, which ties a crowd
+    together. The other meetings follow, except within the component that most of a list is in.
+    """
+    asking, listed = _by_list(entries, "far_probes"), _by_list(entries, "far_listed")
+    by_shard = listed.groupBy("list", "shard").agg(*named(n="count(*)"))
+    fullest = by_shard.groupBy("list").agg(*named(shard="max(struct(n, shard)).shard"))
+    scouts = _by_list(entries, "slice(sort_array(far_probes), 1, 1)")
+    meetings = _meetings(scouts, listed.join(fullest, ["list", "shard"]))
+    links = verify(_tiles_within(entries).unionByName(_tiles_across(entries, meetings)))
+    known = _components(links)
+
+    sides = union_all([add_columns(asking, asks="true"), add_columns(listed, asks="false")])
+    placed = settle(add_columns(sides.join(known, "doc_id", "left"), peer="coalesce(peer, doc_id)"))
+    is_mixed = "count(*) > 1 AND bool_or(asks)"
+    mixed_lists = (
+        placed.groupBy("list", "peer")
+        .agg(*named(n="count(*)", asks="bool_or(asks)"))
+        .groupBy("list")
+        .agg(*named(main="max(struct(n, peer)).peer", is_mixed=is_mixed, group_size="sum(n)"))
+        .where("is_mixed")
+    )
+    rest = settle(join_groups(placed, mixed_lists, ["list"], "doc_id"))
+    meetings = _meetings(rest.where("asks AND peer != main"), rest.where("NOT asks")).union(
+        _meetings(rest.where("asks AND peer = main"), rest.where("NOT asks AND peer != main"))
     )
+    return _components(union_all([known, verify(_tiles_across(entries, meetings))]))
 
 
 def link_similar(
-    docs: DataFrame, width: int = 5, threshold: float = 0.8, shard_shingles: int = SHARD_SHINGLES
+    docs: DataFrame,
+    width: int = 5,
+    threshold: float = 0.8,
+    count_links: bool = True,
+    shard_shingles: int = SHARD_SHINGLES,
 ) -> DataFrame:
     """Link every two documents whose shingle sets reach the Jaccard ``threshold``, missing none.
 
@@ -136,6 +227,9 @@ def link_similar(
     a row, or all the words of a shorter text. Returns ``doc_id``, ``n_shingles``, the least id
     that links lead to as ``component_id``, and the number of linked documents as ``n_links``.
 
+    Counting takes every candidate pair of different texts. Without ``count_links`` that column is
+    left out, and a crowd of near copies costs only as much as it takes to connect it.
+
     A null or blank text has no shingles and no links. Rows without an id are left out. Of rows
     that share an id, the one with the most shingles stands for it. Other columns are ignored, and
     an empty table gives no rows.
@@ -149,9 +243,10 @@ def link_similar(
     screened = _screen(spread_if_small(texts, docs, "doc_id"), bands, width)
     open_docs = screened.where("is_open")
 
-    first = "min(struct(doc_id, version, least_shingle, n_shingles))"
+    first = "min(struct(doc_id, version, family, n_shingles))"
     originals, measured = settle_and_measure(
-        open_docs.groupBy("digest")
+        _with_families(open_docs, screened)
+        .groupBy("digest")
         .agg(*named(first=first, n_copies="count(*)"))
         .selectExpr(
             "digest", "first.*", "n_copies", f"first.n_shingles + {_DOCUMENT_WEIGHT} AS weight"
@@ -160,22 +255,17 @@ def link_similar(
     )
     weight = measured["weight"] or 0
     members = _deal_into_shards(originals, texts, weight // shard_shingles + 1, shard_shingles)
-    links = _verify(_allocate(members, bands, width, weight // BUCKET_SIGNATURES + 1), bands, width)
+    entries = _allocate(members, bands, width, weight // BUCKET_SIGNATURES + 1)
+    verify = partial(_verify, bands=bands, width=width)
+    found = (_verify_all if count_links else _verify_what_connects)(entries, verify)
 
-    components = connected_components(links.select("doc_id", "peer")).toDF("doc_id", "component")
-    outcomes = (
-        originals.join(components, "doc_id", "left")
-        .join(links.groupBy("doc_id").agg(*named(n_links="sum(n_links)")), "doc_id", "left")
-        .selectExpr(
-            "digest",
-            "n_copies AS group_size",
-            "coalesce(component, doc_id) AS component_id",
-            "n_copies - 1 + coalesce(n_links, 0) AS n_links",
-        )
-    )
-    alone = screened.where("NOT is_open").selectExpr(
-        "doc_id", "n_shingles", "doc_id AS component_id", "0L AS n_links"
+    if_open, if_alone = {"component_id": "coalesce(peer, doc_id)"}, {"component_id": "doc_id"}
+    if count_links:
+        if_open["n_links"], if_alone["n_links"] = "n_copies - 1 + coalesce(n_links, 0)", "0L"
+    outcomes = originals.join(found, "doc_id", "left").select(
+        "digest", *named(group_size="n_copies", **if_open)
     )
+    alone = screened.where("NOT is_open").select("doc_id", "n_shingles", *named(**if_alone))
     linked = join_groups(open_docs, outcomes, ["digest"], "doc_id")
     return alone.unionByName(linked.select(alone.columns))
 

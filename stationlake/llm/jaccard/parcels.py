@@ -17,3 +17,10 @@ def parcels(destination: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     offsets = np.append(starts, len(order))
     contents = {name: lists_of(values[order], offsets) for name, values in columns.items()}
     return pa.record_batch({"destination": in_order[starts], **contents})
+
+
+def unpacked(arrived: pa.Table, *names: str) -> list[np.ndarray]:
+    """The entries of all parcels, for each of the named columns."""
+    return [
+        arrived[name].combine_chunks().flatten().to_numpy(zero_copy_only=False) for name in names
+    ]

@@ -2,6 +2,9 @@
 
 A subset that no other document has proves one difference from every other document. Most
 documents have more such subsets than a partner could differ by, and so have no partner.
+
+Each subset that is shared also casts a vote for its least holder. The winner is the document's
+*anchor*, which later serves only to keep near copies together.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from hashlib import sha256
 import numpy as np
 import pyarrow as pa
 
-from stationlake.llm.jaccard.parcels import parcels
+from stationlake.llm.jaccard.parcels import parcels, unpacked
 from stationlake.llm.jaccard.segments import Bands
 from stationlake.llm.support.batches import (
     lists_of,
@@ -26,23 +29,24 @@ from stationlake.llm.support.shingles import hashed_shingles
 from stationlake.llm.support.words import Words, scrambled
 
 PROFILE_SCHEMA = (
-    "doc_id bigint, version bigint, n_shingles bigint, digest binary, least_shingle bigint, "
-    "spare bigint, signatures array<bigint>"
+    "doc_id bigint, version bigint, n_shingles bigint, digest binary, spare bigint, "
+    "signatures array<bigint>"
 )
-SCATTERED_SCHEMA = "destination bigint, signatures array<bigint>, doc_ids array<bigint>"
-RETURNED_SCHEMA = "destination bigint, doc_ids array<bigint>, counts array<bigint>"
-SHARED_SCHEMA = "doc_id bigint, n_shared bigint"
+_PARCEL = "destination bigint, doc_ids array<bigint>"
+SCATTERED_SCHEMA = f"{_PARCEL}, contents array<bigint>, kinds array<tinyint>"
+VOTES_SCHEMA = f"{_PARCEL}, anchors array<bigint>, counts array<bigint>"
+SHARED_SCHEMA = "doc_id bigint, anchor bigint, n_shared bigint"
 
 _PORTION_BYTES = 2 << 20
 
-# Stands for a signature that is already known to be shared.
-_SHARED = 0
+# What a scattered entry holds.
+_SIGNATURE, _SHARED_SIGNATURE, _VOTE = range(3)
 
 
 def profile(
     batches: Iterator[pa.RecordBatch], bands: Bands, width: int
 ) -> Iterator[pa.RecordBatch]:
-    """Each text's size, digest and least shingle, and the signatures of its filled segments.
+    """Each text's size and digest, and the signatures of its filled segments.
 
     ``spare`` says how many of those may turn out shared before the text could have a partner.
     """
@@ -56,25 +60,26 @@ def profile(
         by_owner = np.argsort(cut.owner, kind="stable")
         slots = ranges_of(offsets_of(n_filled)[by_owner], n_filled[by_owner])
         n_signatures = np.bincount(cut.owner, n_filled, len(batch)).astype(np.int64)
+        signatures = cut.signature[cut.fill > 0][slots]
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "version": batch["version"],
                 "n_shingles": sets.sizes,
                 "digest": [sha256(text).digest() for text in words.normal_texts()],
-                "least_shingle": np.append(sets.values.view(np.int64), 0)[sets.starts],
                 "spare": spare,
-                "signatures": lists_of(cut.signature[cut.fill > 0][slots], offsets_of(n_signatures)),
+                "signatures": lists_of(signatures, offsets_of(n_signatures)),
             }
         )
 
 
-def _repeats(signatures: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The places of the signatures that equal their neighbour when sorted, and its places."""
+def _repeated(signatures: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of signatures that occur more than once, and for each that of its least holder."""
     order = np.argsort(signatures)
-    in_order = signatures[order]
-    equal = np.flatnonzero(in_order[1:] == in_order[:-1])
-    return order[equal + 1], order[equal]
+    equal = np.flatnonzero(np.diff(signatures[order]) == 0)
+    places = order[np.union1d(equal, equal + 1)]
+    places = places[np.lexsort([doc_ids[places], signatures[places]])]
+    return places, places[np.searchsorted(signatures[places], signatures[places])]
 
 
 def _home(doc_ids: np.ndarray, n_buckets: int) -> np.ndarray:
@@ -82,27 +87,47 @@ def _home(doc_ids: np.ndarray, n_buckets: int) -> np.ndarray:
 
 
 def scatter(batches: Iterator[pa.RecordBatch], n_buckets: int) -> Iterator[pa.RecordBatch]:
-    """Send equal signatures to one bucket, but each only once, so that none becomes a hot key."""
+    """Send equal signatures to one bucket, but each only once, so that none becomes a hot key.
+
+    Of a signature that repeats within the batch, the least holder sends it on, marked as shared.
+    The others send only their votes, routed by their ids.
+    """
     for batch in batches:
         signatures, rows = values_of(batch["signatures"])
-        doc_ids, repeats = batch["doc_id"].to_numpy()[rows], _repeats(signatures)[0]
-        signatures, routes = signatures.copy(), signatures % n_buckets
-        signatures[repeats], routes[repeats] = _SHARED, _home(doc_ids[repeats], n_buckets)
-        yield parcels(routes, signatures=signatures, doc_ids=doc_ids)
+        doc_ids, kinds = batch["doc_id"].to_numpy()[rows], np.full(len(rows), _SIGNATURE, np.int8)
+        places, leaders = _repeated(signatures, doc_ids)
+        kinds[places], kinds[leaders] = _VOTE, _SHARED_SIGNATURE
+        votes, anchors = places[places != leaders], doc_ids[leaders[places != leaders]]
+        contents, routes = signatures.copy(), signatures % n_buckets
+        contents[votes], routes[votes] = anchors, _home(doc_ids[votes], n_buckets)
+        yield parcels(routes, doc_ids=doc_ids, contents=contents, kinds=kinds)
+
+
+def _summed(doc_ids: np.ndarray, anchors: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+    """The votes of each document for each anchor, by document and with the most votes first."""
+    votes = pa.table({"doc_id": doc_ids, "anchor": anchors, "n": counts})
+    summed = votes.group_by(["doc_id", "anchor"], use_threads=False).aggregate([("n", "sum")])
+    order = [("doc_id", "ascending"), ("n_sum", "descending"), ("anchor", "ascending")]
+    in_order = summed.sort_by(order)
+    return [in_order[name].to_numpy() for name in ("doc_id", "anchor", "n_sum")]
 
 
 def find_shared(bucket: pa.Table, n_buckets: int) -> pa.Table:
-    """Return each signature of a bucket that two documents have to them, by their ids."""
-    signatures = bucket["signatures"].combine_chunks().flatten().to_numpy()
-    doc_ids = bucket["doc_ids"].combine_chunks().flatten().to_numpy()
-    is_shared = signatures == _SHARED
-    is_shared[np.concatenate(_repeats(signatures))] = True
-    doc_ids, counts = np.unique(doc_ids[is_shared], return_counts=True)
-    return pa.table(parcels(_home(doc_ids, n_buckets), doc_ids=doc_ids, counts=counts))
-
-
-def count_shared(returned: pa.Table) -> pa.Table:
-    """How many of each document's signatures are shared, over all buckets."""
-    doc_ids, document = np.unique(values_of(returned["doc_ids"])[0], return_inverse=True)
-    n_shared = np.bincount(document, values_of(returned["counts"])[0]).astype(np.int64)
-    return pa.table({"doc_id": doc_ids, "n_shared": n_shared})
+    """Turn a bucket's shared signatures into votes, and send all votes to their documents."""
+    doc_ids, contents, kinds = unpacked(bucket, "doc_ids", "contents", "kinds")
+    anchors, is_shared = np.where(kinds == _VOTE, contents, doc_ids), kinds != _SIGNATURE
+    held = np.flatnonzero(kinds != _VOTE)
+    places, leaders = (held[found] for found in _repeated(contents[held], doc_ids[held]))
+    anchors[places], is_shared[places] = doc_ids[leaders], True
+    voters, anchors = doc_ids[is_shared], anchors[is_shared]
+    voters, anchors, counts = _summed(voters, anchors, np.ones_like(voters))
+    routes = _home(voters, n_buckets)
+    return pa.table(parcels(routes, doc_ids=voters, anchors=anchors, counts=counts))
+
+
+def count_shared(votes: pa.Table) -> pa.Table:
+    """Each document's ``anchor``, and how many signatures it shares, over all buckets."""
+    voters, anchors, counts = _summed(*unpacked(votes, "doc_ids", "anchors", "counts"))
+    doc_ids, firsts = np.unique(voters, return_index=True)
+    n_shared = sums_of(counts, np.append(firsts, len(voters)))
+    return pa.table({"doc_id": doc_ids, "anchor": anchors[firsts], "n_shared": n_shared})

@@ -15,7 +15,7 @@ from math import ceil
 
 import numpy as np
 
-from stationlake.llm.support.batches import offsets_of, owners_of, ranges_of, sums_of
+from stationlake.llm.support.batches import offsets_of, ranges_of, sums_of
 from stationlake.llm.support.shingles import Sets
 from stationlake.llm.support.words import scrambled
 
@@ -75,7 +75,8 @@ class Bands:
         """Place each set in its own band, and in the next if a partner could be at home there."""
         home = np.searchsorted(self._tops, sets.sizes)
         largest_partner = sets.sizes * self._of // self._shared
-        hosts, guests = np.flatnonzero(sets.sizes), np.flatnonzero(largest_partner > self._tops[home])
+        hosts = np.flatnonzero(sets.sizes)
+        guests = np.flatnonzero(largest_partner > self._tops[home])
         owner = np.concatenate([hosts, guests])
         band = np.concatenate([home[hosts], home[guests] + 1])
         placed, n_segments = sets.take(owner), self._n_segments[band]
@@ -92,5 +93,6 @@ class Bands:
         shingles = placed.values.view(np.int64)
         signature = scrambled(ranges_of(band << 32, n_segments)).view(np.int64)
         signature += sums_of(shingles, offsets_of(fill))
-        reach = self.max_distance(placed.sizes, np.minimum(largest_partner[owner], self._tops[band]))
+        largest_here = np.minimum(largest_partner[owner], self._tops[band])
+        reach = self.max_distance(placed.sizes, largest_here)
         return Segmented(owner, len(hosts), n_segments, reach, signature, fill, shingles)

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -7,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from stationlake.llm import queries
-from stationlake.llm.jaccard import allocation, join, verification
+from stationlake.llm.jaccard import allocation, join, screening, verification
 from stationlake.llm.jaccard.segments import Bands
 from stationlake.llm.support.components import connected_components
 from tests.llm.support import ODD_TEXTS, assert_matches_sql, documents, prose, words_of
@@ -30,7 +31,7 @@ def brute_force(texts, width, threshold):
 
 
 def families(chance, n_families, n_members, lengths):
-    """Texts with variants that are edited, cut and extended, so that many lie near any threshold."""
+    """Texts with variants that are edited, cut and extended, so that many lie near a threshold."""
     texts = []
     for _ in range(n_families):
         original = prose(chance, chance.choice(lengths)).split()
@@ -48,29 +49,68 @@ def test_the_query_matches_its_sql(spark, sample_tables):
     assert_matches_sql(spark, sample_tables, queries.similar_documents)
 
 
-def test_no_link_is_lost_between_shards_or_in_a_crowd_of_near_copies(spark, monkeypatch):
+@pytest.mark.parametrize("count_links", [True, False])
+def test_no_link_is_lost_between_shards_or_in_a_crowd(spark, monkeypatch, count_links):
     monkeypatch.setattr(join, "BUCKET_SIGNATURES", 5000)
     chance = random.Random(1)
     texts = families(chance, 40, 6, range(1, 150)) + families(chance, 1, 350, [90])
     texts += [*ODD_TEXTS, *ODD_TEXTS, "a b", "A  B", "b a", "a a a a a a", "a a a a a a a"]
     texts += families(chance, 1, 2, [4000])
-    found = join.link_similar(documents(spark, enumerate(texts)), shard_shingles=12_000)
-    assert_same_rows(found, brute_force(texts, 5, 0.8))
+    docs = documents(spark, enumerate(texts))
+    found = join.link_similar(docs, count_links=count_links, shard_shingles=8000)
+    assert_same_rows(found, [row[: 3 + count_links] for row in brute_force(texts, 5, 0.8)])
+
+
+def test_texts_that_fill_too_few_segments_are_joined_beside_a_large_family(spark):
+    chance = random.Random(2)
+    texts = families(chance, 1, 60, [90]) + [prose(chance, 20) for _ in range(60)]
+    docs = documents(spark, enumerate(texts))
+    found = join.link_similar(docs, threshold=0.4, shard_shingles=8000)
+    assert_same_rows(found, brute_force(texts, 5, 0.4))
+
+
+def test_a_close_crowd_is_connected_without_meeting_in_every_two_shards(spark, monkeypatch):
+    shared, n_verified, verify = prose(random.Random(1), 300), [], join._verify
+
+    def counted(tiles, **options):
+        n_verified.append(tiles.count())
+        return verify(tiles, **options)
+
+    monkeypatch.setattr(join, "_verify", counted)
+    docs = documents(spark, [(i, f"{shared} {i}") for i in range(2000)])
+    found = join.link_similar(docs, count_links=False, shard_shingles=20_000)
+    assert_same_rows(found.groupBy("component_id").count(), [(0, 2000)])
+    assert sum(n_verified) < 6 * 2000
 
 
 @pytest.mark.parametrize("width, threshold", [(1, 0.3), (1, 0.8), (2, 0.5), (4, 0.85), (3, 1)])
 def test_the_probes_find_every_link_at_any_threshold(width, threshold):
     texts = families(random.Random(width), 30, 10, range(1, 120))
-    ones = [1] * len(texts)
-    shard = pa.table({"doc_id": range(len(texts)), "shard": ones, "group_size": ones, "text": texts})
+    ids, ones = range(len(texts)), [1] * len(texts)
+    shard = pa.table({"doc_id": ids, "shard": ones, "group_size": ones, "text": texts})
     bands = Bands(threshold)
     replies = allocation.reply(allocation.tally(shard, bands, width, n_buckets=1))
-    tile = allocation.allocate(shard, replies, bands, width)
-    links = verification.verify(tile.append_column("low", [ones]).append_column("high", [ones]), bands, width)
+    entries = allocation.allocate(shard, replies, bands, width)
+    tile = entries.append_column("low", [ones]).append_column("high", [ones])
+    links = verification.verify(tile, bands, width)
     expected = [(i, least, n) for i, _, least, n in brute_force(texts, width, threshold) if n]
     assert_same_rows(links, expected)
 
 
+@pytest.mark.parametrize("batch_rows", [1, 7, 1000])
+def test_screening_counts_every_shared_signature_and_closes_no_linked_text(batch_rows):
+    texts = families(random.Random(3), 60, 3, range(1, 200))
+    docs = pa.table({"doc_id": range(len(texts)), "version": range(len(texts)), "text": texts})
+    profiles = pa.Table.from_batches(screening.profile(docs.to_batches(batch_rows), Bands(0.8), 5))
+    scattered = pa.Table.from_batches(screening.scatter(profiles.to_batches(), n_buckets=1))
+    shared = screening.count_shared(screening.find_shared(scattered, n_buckets=1)).to_pydict()
+    n_shared = Counter(dict(zip(shared["doc_id"], shared["n_shared"])))
+    n_holders = Counter(sum(profiles["signatures"].to_pylist(), []))
+    for profile, (doc_id, _, _, n_links) in zip(profiles.to_pylist(), brute_force(texts, 5, 0.8)):
+        assert n_shared[doc_id] == sum(n_holders[own] > 1 for own in profile["signatures"])
+        assert n_shared[doc_id] > profile["spare"] or not n_links
+
+
 def test_allocation_goes_deeper_into_cheap_segments_to_pass_over_crowded_ones():
     first, second = np.array([900, 0, 2, 800]), np.array([0, 1, 0, 0])
     depths = allocation.choose_depths(first, second, np.array([4]), np.array([4]))
@@ -79,7 +119,8 @@ def test_allocation_goes_deeper_into_cheap_segments_to_pass_over_crowded_ones():
 
 def test_the_threshold_itself_links_and_odd_ids_are_settled(spark):
     words = [f"w{i}" for i in range(100_000)]
-    rows = [(doc_id, " ".join(words[:n])) for doc_id, n in ((7, 100_000), (-2, 85_000), (9, 72_249))]
+    lengths = {7: 100_000, -2: 85_000, 9: 72_249}
+    rows = [(doc_id, " ".join(words[:n])) for doc_id, n in lengths.items()]
     docs = documents(spark, [*rows, rows[2], (7, "shorter"), (None, rows[0][1])])
     found = join.link_similar(docs, width=1, threshold=0.85)
     assert_same_rows(found, [(7, 100_000, -2, 1), (-2, 85_000, -2, 1), (9, 72_249, 9, 0)])
