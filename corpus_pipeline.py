@@ -23,7 +23,7 @@ from stationlake.session import scratch_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects. Rows without an id stay, as do all without labels."""
+    """Drop what the classifier rejects. Rows without an id stay; without labels all do."""
     scores = production_quality(docs, read_corpus_table(spark, sf_dir, "labels"))
     return without_documents(docs, scores.where("predicted = 0"))
 
@@ -37,7 +37,8 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of documents linked by 80% of their five-word shingles. Blank ones stay."""
-    return keep_one_per_component(docs, link_similar(docs, width=5, threshold=0.8))
+    components = link_similar(docs, width=5, threshold=0.8, count_links=False)
+    return keep_one_per_component(docs, components)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
