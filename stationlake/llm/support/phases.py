@@ -4,22 +4,37 @@ from __future__ import annotations
 
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
-from stationlake.scaling.checkpoints import freeze_and_measure
-from stationlake.session import session_setting
+from stationlake.functions.sql import named
+from stationlake.scaling.checkpoints import freeze
+from stationlake.scaling.parallelism import stored_bytes
+from stationlake.session import scratch_folder, session_setting
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Spark estimates a join's size as a product, and a checkpoint inherits the estimate. Over many
+# phases that number would grow to billions of digits. A written table starts from its true size.
+_MAX_ESTIMATE_BITS = 256
+
+
+def _written(rows: DataFrame) -> DataFrame:
+    path = scratch_folder(rows.sparkSession, "phase")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
 
 def settle_and_measure(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Checkpoint the rows, and return them with ``n_rows`` and the aggregates over them.
+    """Store the rows in the shared folder, and return them with ``n_rows`` and the aggregates.
 
-    Spark is told to free the shuffle files behind the checkpoint at once. An operator then needs
-    the executors' disks for its largest phase, and not for the sum of its phases.
+    Spark is told to free the shuffle files behind them at once. An operator then needs the
+    executors' disks for its largest phase, and not for the sum of its phases.
     """
+    store = _written if stored_bytes(rows).bit_length() > _MAX_ESTIMATE_BITS else freeze
+    observation = Observation()
     with session_setting(rows.sparkSession, _RELEASE_SHUFFLES, "true"):
-        return freeze_and_measure(rows, n_rows="count(*)", **aggregates)
+        stored = store(rows.observe(observation, *named(n_rows="count(*)", **aggregates)))
+    return stored, observation.get
 
 
 def settle(rows: DataFrame) -> DataFrame:

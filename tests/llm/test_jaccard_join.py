@@ -11,6 +11,7 @@ from stationlake.llm import queries
 from stationlake.llm.jaccard import allocation, join, screening, verification
 from stationlake.llm.jaccard.segments import Bands
 from stationlake.llm.support.components import connected_components
+from stationlake.scaling.parallelism import stored_bytes
 from tests.llm.support import ODD_TEXTS, assert_matches_sql, documents, prose, words_of
 from tests.support import assert_same_rows
 
@@ -139,5 +140,6 @@ def test_a_long_chain_and_a_large_star_become_components(spark):
     chain = random.Random(1).sample(range(100), 100)
     links = [*zip(chain, chain[1:]), *((5000, i) for i in range(1000, 2000)), (7000, 7000)]
     found = connected_components(spark.createDataFrame(links, "a bigint, b bigint"))
+    assert stored_bytes(found).bit_length() <= 256
     expected = [*((i, 0) for i in range(1, 100)), *((i, 1000) for i in [*range(1001, 2000), 5000])]
     assert_same_rows(found, expected)
