@@ -18,19 +18,25 @@ LINK_SCHEMA = "doc_id bigint, peer bigint, n_links bigint"
 
 # Listing one pair costs about as much as so many cells of a matrix product.
 _CELLS_PER_PAIR = 400
-_CELLS_AT_ONCE = 1 << 20
+_CELLS_AT_ONCE = 1 << 18
 
 # Keys, and the document that holds each.
 Holdings = tuple[np.ndarray, np.ndarray]
 
 
+def _stripes(n_docs: int) -> list[slice]:
+    """Rows of a tile's matrix in groups, so that no working copy is as large as the matrix."""
+    step = _CELLS_AT_ONCE // (n_docs + 1) + 1
+    return [slice(first, first + step) for first in range(0, n_docs, step)]
+
+
 def shared_keys(left: Holdings, right: Holdings, n_docs: int) -> np.ndarray:
     """For each two documents, how many of the first's left keys are right keys of the second."""
     distinct, key_of = np.unique(np.concatenate([left[0], right[0]]), return_inverse=True)
     left_key, right_key = np.split(key_of, [len(left[0])])
     n_left, n_right = (np.bincount(key, minlength=len(distinct)) for key in (left_key, right_key))
     is_common = n_left * n_right * _CELLS_PER_PAIR > n_docs * n_docs
-    shared = np.zeros((n_docs, n_docs), np.int64)
+    shared = np.zeros((n_docs, n_docs), np.int32)
 
     column = np.where(is_common, np.cumsum(is_common) - 1, -1)
     n_columns = int(is_common.sum())
@@ -40,7 +46,8 @@ def shared_keys(left: Holdings, right: Holdings, n_docs: int) -> np.ndarray:
         for factor, key, doc in zip(factors, (left_key, right_key), (left[1], right[1])):
             inside = (first <= column[key]) & (column[key] < first + step)
             factor[doc[inside], column[key[inside]] - first] = 1
-        shared += (factors[0] @ factors[1].T).astype(np.int64)
+        for stripe in _stripes(n_docs):
+            shared[stripe] += (factors[0, stripe] @ factors[1].T).astype(np.int32)
 
     holders, first_holder = right[1][np.argsort(right_key)], offsets_of(n_right)
     rare = np.flatnonzero(~is_common[left_key])
@@ -48,17 +55,19 @@ def shared_keys(left: Holdings, right: Holdings, n_docs: int) -> np.ndarray:
     for entries in np.split(rare, np.flatnonzero(np.diff(turn)) + 1):
         key = left_key[entries]
         partners = holders[ranges_of(first_holder[key], n_right[key])]
-        np.add.at(shared.ravel(), np.repeat(left[1][entries] * n_docs, n_right[key]) + partners, 1)
+        cells = np.repeat(left[1][entries] * n_docs, n_right[key]) + partners
+        np.add.at(shared.ravel(), cells, np.int32(1))
     return shared
 
 
-def _least_reachable(one: np.ndarray, other: np.ndarray, n_docs: int) -> np.ndarray:
-    """The least document of each one's component. The links are given in both directions."""
-    least = np.arange(n_docs)
-    while (least[one] != least[other]).any():
-        np.minimum.at(least, least[one], least[other])
-        while (least[least] != least).any():
-            least = least[least]
+def _least_reachable(is_link: np.ndarray) -> np.ndarray:
+    """The least document of each one's component, by a search from each that is not yet reached."""
+    least = np.full(len(is_link), -1)
+    for start in range(len(is_link)):
+        frontier = [start] if least[start] < 0 else []
+        while len(frontier):
+            least[frontier] = start
+            frontier = np.flatnonzero(is_link[frontier].any(axis=0) & (least < 0))
     return least
 
 
@@ -74,15 +83,17 @@ def verify(tile: pa.Table, bands: Bands, width: int) -> pa.Table:
     involved = np.flatnonzero(is_candidate.any(axis=0))
     tile = tile.take(involved)
 
-    one, other = np.nonzero(is_candidate[np.ix_(involved, involved)])
+    is_link, n_links = is_candidate[np.ix_(involved, involved)], np.zeros(len(tile), np.int64)
     if len(tile):
         sets = exact_shingles(Words.of(tile["text"].combine_chunks()), width)
         holdings = (sets.values, owners_of(sets.sizes))
-        shared = shared_keys(holdings, holdings, len(tile))[one, other]
-        is_link = bands.is_link(shared, sets.sizes[one], sets.sizes[other])
-        one, other = one[is_link], other[is_link]
+        shared = shared_keys(holdings, holdings, len(tile))
+        for stripe in _stripes(len(tile)):
+            is_link[stripe] &= bands.is_link(
+                shared[stripe].astype(np.int64), sets.sizes[stripe, None], sets.sizes
+            )
+            n_links[stripe] = is_link[stripe] @ tile["group_size"].to_numpy()
 
     doc_ids = tile["doc_id"].to_numpy()
-    n_links = np.bincount(one, tile["group_size"].to_numpy()[other], len(tile)).astype(np.int64)
-    peers = doc_ids[_least_reachable(one, other, len(tile))]
+    peers = doc_ids[_least_reachable(is_link)]
     return pa.table({"doc_id": doc_ids, "peer": peers, "n_links": n_links}).filter(n_links > 0)

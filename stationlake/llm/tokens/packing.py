@@ -62,6 +62,8 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int, end_id: i
             ids, lengths = encoder.ids(batch["text"])
             closed = np.insert(ids, np.cumsum(lengths), end_id)
             yield _pieces(batch["doc_id"], closed, lengths + 1, capacity)
+        # The worker lives on into later stages, and would keep these large buffers.
+        pa.default_memory_pool().release_unused()
 
     texts = spread_if_small(docs.selectExpr("bigint(doc_id) AS doc_id", "text"), docs, "doc_id")
     return texts.mapInArrow(cut, _PIECE_SCHEMA)
