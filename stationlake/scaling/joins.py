@@ -45,6 +45,11 @@ class Lookup:
         )
         self.max_bytes: int = self.measured["n_bytes"] or 0
 
+    @property
+    def is_small(self) -> bool:
+        """Whether it is broadcast, so that attaching it shuffles nothing."""
+        return self.max_bytes <= BROADCAST_BYTES
+
     def attach(
         self,
         facts: DataFrame,
@@ -57,7 +62,7 @@ class Lookup:
         ``salt_by`` names a column of ``facts`` that varies within a key. Leave it out where the
         key already has a bounded number of rows.
         """
-        if self.max_bytes <= BROADCAST_BYTES:
+        if self.is_small:
             return facts.join(self.rows.hint("broadcast"), list(on), how)
         if salt_by is None:
             return facts.join(self.rows.hint("merge"), list(on), how)
