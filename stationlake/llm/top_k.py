@@ -25,15 +25,15 @@ BLOCK_VECTORS = 4096
 _BIN_BITS = 8
 _SCORES_AT_ONCE = 1 << 18
 
-# Vectors up to this squared length have scores, and differences of scores, that fit in 64 bits.
-_MAX_SQUARED_NORM = float(1 << 60)
+# Components and scores stop at this size, so that the difference of two still fits in 64 bits.
+LARGEST = (1 << 62) - 1
 _EXACT_IN_DOUBLES = 1 << 52
 
 
 def quantize(embedding: str, scale: int) -> str:
-    """A float vector as integers, ``floor(scale * x)``; null unless all of these are finite."""
-    scaled = f"{scale} * double(x)"
-    is_finite = f"forall({embedding}, x -> abs({scaled}) < {float(1 << 62)!r}D)"
+    """A float vector as integers, ``floor(scale * x)``; null unless every ``x`` is finite."""
+    scaled = f"least(greatest({scale} * double(x), {-LARGEST}D), {LARGEST}D)"
+    is_finite = f"forall({embedding}, x -> abs(x) < double('inf'))"
     return f"if({is_finite}, transform({embedding}, x -> floor({scaled})), NULL)"
 
 
@@ -42,7 +42,7 @@ def _usable(vectors: DataFrame, block_vectors: int) -> tuple[DataFrame, int, flo
     squared_norm = "aggregate(vector, 0D, (total, x) -> total + double(x) * x)"
     usable, measured = settle_and_measure(
         vectors.toDF("id", "vector")
-        .where(f"id IS NOT NULL AND {squared_norm} <= {_MAX_SQUARED_NORM!r}D")
+        .where("id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
         .groupBy(*named(id="bigint(id)"))
         .agg(*named(vector="min(CAST(vector AS array<bigint>))")),
         longest=f"max({squared_norm})",
@@ -59,10 +59,33 @@ def _packed(vectors: DataFrame) -> DataFrame:
     return vectors.groupBy("block").agg(*named(members=members))
 
 
+def _inner_products(
+    queries: np.ndarray, candidates: np.ndarray
+) -> Iterator[tuple[slice, np.ndarray]]:
+    """Stripes of queries with their exact scores.
+
+    Doubles are quick, and exact unless two vectors are very long. Only such pairs are scored
+    again, with integers of any size.
+    """
+    left, right = queries.astype(np.float64), candidates.astype(np.float64)
+    left_norms, right_norms = (np.linalg.norm(side, axis=1) for side in (left, right))
+    is_long = left_norms * right_norms.max(initial=0) >= _EXACT_IN_DOUBLES
+    step = _SCORES_AT_ONCE // (len(candidates) + 1) + 1
+    for first in range(0, max(len(queries), 1), step):
+        stripe = slice(first, first + step)
+        with np.errstate(invalid="ignore"):
+            scores = (left[stripe] @ right.T).astype(np.int64)
+        for row in np.flatnonzero(is_long[stripe]):
+            unsure = left_norms[first + row] * right_norms >= _EXACT_IN_DOUBLES
+            exact = candidates[unsure].astype(object) @ queries[first + row].astype(object)
+            scores[row, unsure] = exact.clip(-LARGEST, LARGEST)
+        yield stripe, scores
+
+
 class _Tile:
     """A block of queries against a block of candidates."""
 
-    def __init__(self, queries: pa.Table, candidates: pa.Table, bound: int, skip_own: bool) -> None:
+    def __init__(self, queries: pa.Table, candidates: pa.Table, skip_own: bool) -> None:
         self.queries, self.candidates = (
             block["members"].combine_chunks().flatten() for block in (queries, candidates)
         )
@@ -70,13 +93,12 @@ class _Tile:
         self.vec_ids = self.candidates.field("id").to_numpy()
         self.low = self.queries.field("low").to_numpy()
         self.wanted = self.queries.field("wanted").to_numpy()
-        self._dtype = np.float64 if bound < _EXACT_IN_DOUBLES else np.int64
         self._skip_own = skip_own
 
     def _matrix(self, members: pa.StructArray) -> np.ndarray:
         values, rows = values_of(members.field("vector"))
         lengths = np.bincount(rows, minlength=len(members))
-        matrix = np.zeros((len(members), lengths.max(initial=0)), self._dtype)
+        matrix = np.zeros((len(members), lengths.max(initial=0)), np.int64)
         matrix[rows, ranges_of(np.zeros_like(lengths), lengths)] = values
         return matrix
 
@@ -84,10 +106,7 @@ class _Tile:
         """Stripes of queries, with their scores less their ``low``. Skipped pairs are negative."""
         queries, candidates = self._matrix(self.queries), self._matrix(self.candidates)
         width = min(queries.shape[1], candidates.shape[1])
-        step = _SCORES_AT_ONCE // (len(candidates) + 1) + 1
-        for first in range(0, max(len(queries), 1), step):
-            stripe = slice(first, first + step)
-            heights = (queries[stripe, :width] @ candidates[:, :width].T).astype(np.int64)
+        for stripe, heights in _inner_products(queries[:, :width], candidates[:, :width]):
             heights -= self.low[stripe, None]
             if self._skip_own:
                 heights[self.query_ids[stripe, None] == self.vec_ids] = -1
@@ -154,22 +173,22 @@ def top_k(
     from 1, ``vec_id`` and ``score``. Ties go to the lesser id. With ``skip_own``, a query does
     not find the candidate of its own id.
 
-    Rows take no part if their id, their vector or a component is null, or if the vector is longer
-    than 2^30, since its scores could overflow. Of rows that share an id, the least vector stands
-    for it. Vectors with fewer components are filled with zeros. An empty table gives no rows.
+    Rows take no part if their id, their vector or a component is null. Of rows that share an id,
+    the least vector stands for it. Vectors with fewer components are filled with zeros. A score
+    beyond ``LARGEST``, of either sign, counts as that. An empty table gives no rows.
     """
     if k < 1:
         raise ValueError("k is at least 1")
     queries, n_query_blocks, longest_query = _usable(queries, block_vectors)
     candidates, n_candidate_blocks, longest_candidate = _usable(candidates, block_vectors)
-    bound = int(longest_query * longest_candidate * 1.001) + 1
+    bound = min(int(longest_query * longest_candidate * 1.001) + 1, LARGEST)
     candidate_tiles = settle(_packed(candidates)).selectExpr(
         f"explode(sequence(0, {n_query_blocks - 1})) AS query_block", "block", "members"
     )
 
     def score(searches: DataFrame, report: Callable, schema: str) -> DataFrame:
         def score_tile(query_block: pa.Table, candidate_block: pa.Table) -> pa.Table:
-            tile = _Tile(query_block, candidate_block, bound, skip_own)
+            tile = _Tile(query_block, candidate_block, skip_own)
             return pa.concat_tables(map(pa.table, report(tile)))
 
         query_tiles = _packed(searches).selectExpr(

@@ -3,7 +3,7 @@ import random
 import pytest
 
 from stationlake.llm import queries
-from stationlake.llm.top_k import quantize, top_k
+from stationlake.llm.top_k import LARGEST, quantize, top_k
 from tests.llm.support import assert_matches_sql
 from tests.support import assert_same_rows
 
@@ -14,7 +14,7 @@ def brute_force(query_rows, rows, k):
     found = []
     for query_id, query in query_rows:
         scored = sorted(
-            (-sum(a * b for a, b in zip(query, vector)), vec_id)
+            (-max(-LARGEST, min(sum(a * b for a, b in zip(query, vector)), LARGEST)), vec_id)
             for vec_id, vector in rows
             if vec_id != query_id
         )
@@ -37,16 +37,24 @@ def test_ties_and_huge_scores_are_exact_over_many_blocks(spark, spread):
 
 def test_odd_vectors_and_fewer_candidates_than_k(spark):
     usable = [(1, [1, 2]), (2, [0, 0]), (3, []), (4, [-5]), (5, [1, 1, 9])]
-    others = [(6, None), (7, [1, None]), (None, [1, 1]), (8, [2**40]), (1, [1, 2]), (4, [3])]
+    others = [(6, None), (7, [1, None]), (None, [1, 1]), (1, [1, 2]), (4, [3])]
     table = spark.createDataFrame(usable + others, SCHEMA)
     assert_same_rows(top_k(table, table, k=20, block_vectors=1), brute_force(usable, usable, 20))
 
 
+def test_very_long_vectors_take_part_and_cancel_exactly(spark):
+    huge = 2**61
+    vectors = [[1, 2], [-3, 1], [2**55 + 1, 0], [huge, huge - 1], [huge, -huge], [-huge, -huge]]
+    rows = list(enumerate(vectors))
+    table = spark.createDataFrame(rows, SCHEMA)
+    assert_same_rows(top_k(table, table, k=4), brute_force(rows, rows, 4))
+
+
 def test_quantizing_rounds_down_and_refuses_what_is_not_finite(spark):
-    vectors = [[0.5, -0.01], [float("nan")], [float("-inf")], [None, 1.0], None, []]
+    vectors = [[0.5, -0.01], [float("nan")], [float("-inf")], [None, 1.0], None, [], [-3e38]]
     table = spark.createDataFrame([(vector,) for vector in vectors], "v array<float>")
     found = [row[0] for row in table.selectExpr(quantize("v", 64)).collect()]
-    assert found == [[32, -1], None, None, None, None, []]
+    assert found == [[32, -1], None, None, None, None, [], [-(2**62)]]
 
 
 def test_an_empty_side_gives_no_rows(spark):
