@@ -16,7 +16,7 @@ def visible_text(html: str | None) -> str:
 
     Left out are comments, the title, scripts, styles, templates and fallback content, and what
     ``hidden``, ``display: none`` or ``visibility: hidden`` conceals. Styles count if they are
-    inline, or stand earlier in the page under a plain tag, class or id selector. Folded details
+    inline, or stand anywhere in the page under a plain tag, class or id selector. Folded details
     count as shown, since a reader can open them.
     """
     return render(build_tree(html or ""))

@@ -22,6 +22,10 @@ _WIDEST_COLUMN = 80
 # The greatest span of columns that the HTML standard honours.
 _WIDEST_SPAN = 1000
 
+# The decimal digits in Roman numerals, and the letters for one, five and ten at each place.
+_ROMAN_DIGITS = ("", "i", "ii", "iii", "iv", "v", "vi", "vii", "viii", "ix")
+_ROMAN_PLACES = ("mmm", "cdm", "xlc", "ivx")
+
 
 class _Cell(NamedTuple):
     lines: list[str]
@@ -34,6 +38,20 @@ def _number(element: Element, attribute: str, default: int) -> int:
     return int(digits[1]) if digits else default
 
 
+def _numeral(number: int, kind: str) -> str:
+    """An item's number in its list's ``type``, or in digits where that cannot write it."""
+    if kind in ("a", "A") and number > 0:
+        earlier, letter = divmod(number - 1, 26)
+        return (_numeral(earlier, kind) if earlier else "") + chr(ord(kind) + letter)
+    if kind in ("i", "I") and 0 < number < 4000:
+        roman = "".join(
+            _ROMAN_DIGITS[int(digit)].translate(str.maketrans("ivx", letters))
+            for digit, letters in zip(f"{number:04d}", _ROMAN_PLACES)
+        )
+        return roman.upper() if kind == "I" else roman
+    return str(number)
+
+
 def display_width(line: str) -> int:
     """The columns that a line takes in a fixed-width font."""
     if line.isascii():
@@ -95,7 +113,7 @@ class _Flow:
         self._open_line: list[str] = []
         self._wants_gap = False
         self._markers: Iterator[int | None] = repeat(None)
-        self._step = 1
+        self._step, self._kind = 1, "1"
         self._rows: list[list[_Cell]] = []
 
     def lines_of(self, element: Element) -> list[str]:
@@ -173,21 +191,22 @@ class _Flow:
         self._add_lines([line and margin + line for margin, line in zip(margins, lines)])
 
     def _add_list(self, element: Element) -> None:
-        outer = self._markers, self._step
+        outer = self._markers, self._step, self._kind
         self._markers, self._step = repeat(None), -1 if "reversed" in element.attributes else 1
         if element.tag == "ol":
             n_items = sum(getattr(child, "tag", None) == "li" for child in element.children)
             first = _number(element, "start", 1 if self._step > 0 else n_items)
-            self._markers = count(first, self._step)
+            self._markers, self._kind = count(first, self._step), element.attributes.get("type", "")
         self._add_children(element)
-        self._markers, self._step = outer
+        self._markers, self._step, self._kind = outer
 
     def _add_item(self, element: Element) -> None:
-        number = next(self._markers)
+        number, marker = next(self._markers), "- "
         if number is not None:
             number = _number(element, "value", number)
             self._markers = count(number + self._step, self._step)
-        self._add_indented("- " if number is None else f"{number}. ", self._inner_lines(element))
+            marker = f"{_numeral(number, self._kind)}. "
+        self._add_indented(marker, self._inner_lines(element))
 
     def _add_table_part(self, element: Element) -> None:
         """Cells are gathered until their table ends. Captions and stray text so come before it."""

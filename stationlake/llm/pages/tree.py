@@ -57,6 +57,8 @@ class Element:
     style: dict[str, str] = field(default_factory=dict)
     children: list[Element | str] = field(default_factory=list)
     shows_text: bool = True
+    # Its end tag came while a block inside it was open, so it ends with that block.
+    is_overdue: bool = False
 
     @property
     def is_displayed(self) -> bool:
@@ -64,14 +66,20 @@ class Element:
         is_hidden = "hidden" in self.attributes or self.style.get("display") == "none"
         return not (is_closed or is_hidden or self.tag in NEVER_SHOWN)
 
+    @property
+    def is_for_screens(self) -> bool:
+        media = self.attributes.get("media", "").lower().split(",")
+        return any(medium.strip() in ("", "all", "screen") for medium in media)
+
 
 class _Builder:
     """The stack of open elements, indexed by name so that no tag has to search it."""
 
-    def __init__(self) -> None:
+    def __init__(self, sheet: dict[str, dict[str, str]]) -> None:
         self.stack = [Element("body")]
+        self.has_late_rules = self._has_shown_element = False
         self._depths: dict[str, list[int]] = {}
-        self._sheet: dict[str, dict[str, str]] = {}
+        self._sheet = sheet
 
     def _innermost(self, tags: Iterable[str]) -> int:
         """The depth of the innermost open element of these names, or 0."""
@@ -82,6 +90,8 @@ class _Builder:
         depth = self._innermost(tags)
         if not depth or depth < self._innermost(limits):
             return False
+        while self.stack[depth - 1].is_overdue:
+            depth -= 1
         for element in self.stack[depth:]:
             self._depths[element.tag].pop()
             if not self._depths[element.tag]:
@@ -111,7 +121,9 @@ class _Builder:
         return element
 
     def add_style_sheet(self, sheet: str) -> None:
-        """Note the rules that hold for every medium, by their selectors."""
+        """Note the open style element's rules that hold on every screen, by their selectors."""
+        if "template" in self._depths or not self.stack[-1].is_for_screens:
+            return
         depth, selectors, text = 0, "", ""
         for token in filter(None, _STYLE_TOKEN.split(sheet)):
             if token == "{":
@@ -120,6 +132,7 @@ class _Builder:
                 if style := _style(text):
                     for selector in filter(None, map(str.strip, re.split("[,;]", selectors))):
                         self._sheet.setdefault(selector, {}).update(style)
+                        self.has_late_rules |= self._has_shown_element
                 depth, selectors, text = max(depth - 1, 0), "", ""
             else:
                 text += token
@@ -151,6 +164,7 @@ class _Builder:
                 element.children.append(Element("div"))
         closes_itself = attributes.endswith("/") and (tag in FOREIGN or self._innermost(FOREIGN))
         if tag not in VOID and not closes_itself:
+            self._has_shown_element |= tag not in NEVER_SHOWN
             self._depths.setdefault(tag, []).append(len(self.stack))
             self.stack.append(element)
 
@@ -164,14 +178,15 @@ class _Builder:
             self._close(HEADINGS, SCOPES)
         elif tag == "table" or tag in TABLE_PARTS:
             self._close([tag], ["table", "template"])
-        else:
+        elif tag in BLOCKS or tag in SCOPES:
             self._close([tag], SCOPES | LISTS if tag == "li" else SCOPES)
+        elif (depth := self._innermost([tag])) > self._innermost(SCOPES):
+            if not self._close([tag], BLOCKS):
+                self.stack[depth].is_overdue = True
 
 
-def build_tree(html: str) -> Element:
-    """The visible part of a page, with the tags supplied that HTML lets authors leave out."""
-    html = re.sub(r"\r\n?", "\n", html).replace("\0", "").removeprefix("\N{BYTE ORDER MARK}")
-    builder, at = _Builder(), 0
+def _feed(builder: _Builder, html: str, with_style_sheets: bool) -> _Builder:
+    at = 0
     while markup := _MARKUP.search(html, at):
         builder.text(_decoded(html[at : markup.start()]))
         tag, at = (markup["tag"] or "").lower(), markup.end()
@@ -182,8 +197,21 @@ def build_tree(html: str) -> Element:
             if tag in RAW_TEXT and builder.stack[-1].tag == tag:
                 end = re.compile(rf"</{tag}(?![^\s/>])|\Z", re.IGNORECASE).search(html, at).start()
                 content, at = html[at:end], end
-                if tag == "style":
+                if tag == "style" and with_style_sheets:
                     builder.add_style_sheet(content)
                 builder.text(_decoded(content) if tag == "textarea" else content)
     builder.text(_decoded(html[at:]))
+    return builder
+
+
+def build_tree(html: str) -> Element:
+    """The visible part of a page, with the tags supplied that HTML lets authors leave out.
+
+    A page whose style rules follow some of its content is read again with all its rules known.
+    """
+    html = re.sub(r"\r\n?", "\n", html).replace("\0", "").removeprefix("\N{BYTE ORDER MARK}")
+    sheet: dict[str, dict[str, str]] = {}
+    builder = _feed(_Builder(sheet), html, with_style_sheets=True)
+    if builder.has_late_rules:
+        builder = _feed(_Builder(sheet), html, with_style_sheets=False)
     return builder.stack[0]

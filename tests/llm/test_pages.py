@@ -19,6 +19,7 @@ SPACING = {
     "1 < 2 &amp; 3&nbsp;&nbsp;&#x41;&copy <a title='>'>z</a>": "1 < 2 & 3  A© z",
     "a<span style='display:block'>b</span><div style='display: inline'>c</div>d": "a\nb\ncd",
     "<h1>a<h2>b</h1>c<blockquote>q<p>r</blockquote>": "a\n\nb\n\nc\n\n  q\n\n  r",
+    "<b><p>un</b>broken<div><i><div>a</i>b</div>c</div>": "unbroken\n\nab\nc",
 }
 VISIBILITY = {
     "<title>t</title><script>if (a<b) '</p>'</script><style>p{}</style><!-- c -->shown": "shown",
@@ -28,11 +29,19 @@ VISIBILITY = {
     "<style>.x, #y {display:none} @media print {b {display:none}}</style>"
     "<i class='w x'>a</i><i id=y>b</i><b>c</b>": "c",
     "<svg><title/><text>a</text></svg> <ul><li hidden>b<li>c</ul><!-- open": "a\n\n- c",
+    "<span><div hidden>a</span>b</div>c<a hidden><p>d</a></p>e": "ce",
+    "<p class=ad>a<p>b<style>.ad {display:none}</style>": "b",
+    "<style>p {display:none}</style><p>a</p><style>p {display:block}</style>": "a",
+    "<style media=print>p {display:none}</style><template><style>p {display:none}</style>"
+    "</template><style media='Screen, print'>b {display:none}</style><p>a<b>b": "a",
 }
 LISTS = {
     "<ul><li>a<ul><li>b<li>c<br>d</ul><li>e</ul>f": "- a\n  - b\n  - c\n    d\n- e\n\nf",
     "<ol start=9><li>a<li>b<li value=20>c<li>d</ol>": "9. a\n10. b\n20. c\n21. d",
     "<ol reversed><li>a<li>b</ol><dl><dt>t<dd>d<dt>u</dl>": "2. a\n1. b\n\nt\n  d\nu",
+    "<ol type=A start=26><li>a<ol type=i start=1994><li>b</ol><li>c<li value=0>d": (
+        "Z. a\n   mcmxciv. b\nAA. c\n0. d"
+    ),
 }
 TABLES = {
     "<table><th>name<th>n<tr><td>a<td>12<tr><td><td>3</table>": "name  n\na     12\n      3",
