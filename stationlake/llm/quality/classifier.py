@@ -2,37 +2,56 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from stationlake.functions.sql import named
-from stationlake.llm.quality.kernel_ridge import N_WAVES, PENALTY, fit_kernel_model
-from stationlake.llm.quality.statistics import describe_documents
+from stationlake.llm.quality.kernel_ridge import N_WAVES, PENALTY, KernelModel, fit_kernel_model
+from stationlake.llm.quality.statistics import features_of
 from stationlake.llm.support.phases import settle
+from stationlake.scaling.joins import Lookup
+from stationlake.scaling.parallelism import spread_if_small
 
 
-def score_quality(
+def learn_quality(
     docs: DataFrame,
     labels: DataFrame,
     n_waves: int = N_WAVES,
     penalty: float = PENALTY,
     seed: int = 0,
-) -> DataFrame:
-    """Each row's ``doc_id`` and ``score``, the probability that its text would be labelled 1.
+) -> KernelModel:
+    """Fit a model to every labelled document. The texts themselves are not shuffled.
 
-    ``labels`` has two columns, a document's id and 0 or 1. Only the text enters a score. It is
-    read once and never shuffled.
-
-    A null text is empty, and is scored like any other. Every row gives one row, even if its id is
-    null or repeated. Labels other than 0 and 1 are ignored, and several for one id are averaged.
-    Without any label every score is 0.5. Other columns are ignored.
+    ``labels`` has two columns, a document's id and 0 or 1. Other labels are ignored, and several
+    for one id are averaged. Without any label, the model scores every text 0.5.
     """
-    described = settle(describe_documents(docs))
-    known = (
+    known = Lookup(
         labels.toDF("doc_id", "label")
         .where("label IN (0, 1)")
         .groupBy("doc_id")
         .agg(*named(label="avg(label)"))
     )
-    examples = settle(described.join(known, "doc_id").select("features", "label"))
-    model = fit_kernel_model(examples, n_waves, penalty, seed)
-    return described.select("doc_id", model.probability("features").alias("score"))
+    texts = spread_if_small(docs.select("doc_id", "text"), docs, "doc_id")
+    if known.is_small:
+        # Unlabelled texts need no statistics, but passing them over is not worth a shuffle.
+        texts = known.attach(texts, ["doc_id"], "left_semi")
+    described = texts.select("doc_id", features_of("text").alias("features"))
+    examples = settle(known.attach(described, ["doc_id"]).select("features", "label"))
+    return fit_kernel_model(examples, n_waves, penalty, seed)
+
+
+def quality_of(text: str | Column, model: KernelModel) -> Column:
+    """The probability that a text would be labelled 1, worked out where the text lies.
+
+    A null text is empty, and is scored like any other.
+    """
+    return model.probability(features_of(text))
+
+
+def score_quality(docs: DataFrame, model: KernelModel) -> DataFrame:
+    """Each row's ``doc_id`` and the ``score`` that ``quality_of`` gives its whole text.
+
+    Every row gives one row, even if its id is null or repeated. Other columns are ignored, and an
+    empty table gives no rows.
+    """
+    texts = spread_if_small(docs.select("doc_id", "text"), docs, "doc_id")
+    return texts.select("doc_id", quality_of("text", model).alias("score"))

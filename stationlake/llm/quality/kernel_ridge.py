@@ -58,7 +58,7 @@ class KernelModel:
     knots: tuple[float, ...] = (0.0,)
     probabilities: tuple[float, ...] = (0.5,)
 
-    def probability(self, features: str) -> Column:
+    def probability(self, features: str | Column) -> Column:
         """How likely label 1 is. A model that saw no labels says 0.5."""
         if self.waves is None:
             return F.lit(self.probabilities[0])

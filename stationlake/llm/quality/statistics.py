@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from stationlake.llm.support.batches import lists_of, owners_of, portions, sums_of, utf8_of
 from stationlake.llm.support.shingles import Sets
 from stationlake.llm.support.words import Words
-from stationlake.scaling.parallelism import spread_if_small
 
 _PORTION_BYTES = 2 << 20
 _SHORT_WORD_BYTES = 3
@@ -72,15 +71,14 @@ def text_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
     return _byte_statistics(texts) | _word_statistics(texts)
 
 
-def describe_documents(docs: DataFrame) -> DataFrame:
-    """Each row's ``doc_id``, and the ``features`` of its whole text as an array."""
+def features_of(text: str | Column) -> Column:
+    """The statistics of a whole text, as an array."""
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches, "text", _PORTION_BYTES):
-            matrix = np.column_stack(list(text_statistics(batch["text"]).values()))
-            offsets = np.arange(len(batch) + 1) * matrix.shape[1]
-            features = lists_of(matrix.astype(np.float32).ravel(), offsets)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "features": features})
+    @F.arrow_udf("array<float>")
+    def describe(texts: pa.Array) -> pa.Array:
+        parts = portions([pa.record_batch({"text": texts})], "text", _PORTION_BYTES)
+        matrix = np.vstack([np.column_stack([*text_statistics(p["text"]).values()]) for p in parts])
+        offsets = np.arange(len(texts) + 1) * matrix.shape[1]
+        return lists_of(matrix.astype(np.float32).ravel(), offsets)
 
-    texts = spread_if_small(docs.selectExpr("bigint(doc_id) AS doc_id", "text"), docs, "doc_id")
-    return texts.mapInArrow(describe, "doc_id bigint, features array<float>")
+    return describe(text)

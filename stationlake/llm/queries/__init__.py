@@ -13,7 +13,8 @@ from stationlake.llm.jaccard.join import link_similar
 from stationlake.llm.line_dedup import drop_shared_lines
 from stationlake.llm.mixing import cyclic_weights, plan_mix
 from stationlake.llm.pages.extraction import extract_text
-from stationlake.llm.quality.classifier import score_quality
+from stationlake.llm.quality.classifier import learn_quality, score_quality
+from stationlake.llm.quality.kernel_ridge import KernelModel
 from stationlake.llm.tokens.encoding import count_tokens
 from stationlake.llm.tokens.packing import cut_pieces, pack_pieces
 from stationlake.llm.tokens.vocabularies import load_vocabulary
@@ -33,15 +34,9 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str = "documents")
     return spark.read.parquet(table_path(folder, name))
 
 
-def production_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Each document's quality score and verdict, learnt without the held-out labels."""
-    taught = labels.where(f"NOT ({_HELD_OUT})").select("doc_id", "quality")
-    return score_quality(docs, taught).selectExpr(
-        "doc_id",
-        f"{_HELD_OUT} AS held_out",
-        "score",
-        f"int(score >= {LEAST_QUALITY}D) AS predicted",
-    )
+def production_quality(docs: DataFrame, labels: DataFrame) -> KernelModel:
+    """The quality model, learnt without the held-out labels."""
+    return learn_quality(docs, labels.where(f"NOT ({_HELD_OUT})").select("doc_id", "quality"))
 
 
 def production_mix(docs: DataFrame) -> DataFrame:
@@ -106,8 +101,13 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is to be of good quality, and whether it passes."""
-    return production_quality(
-        read_corpus_table(spark, folder), read_corpus_table(spark, folder, "labels")
+    docs = read_corpus_table(spark, folder)
+    model = production_quality(docs, read_corpus_table(spark, folder, "labels"))
+    return score_quality(docs, model).selectExpr(
+        "doc_id",
+        f"{_HELD_OUT} AS held_out",
+        "score",
+        f"int(score >= {LEAST_QUALITY}D) AS predicted",
     )
 
 

@@ -6,9 +6,10 @@ import pyarrow as pa
 import pytest
 
 from stationlake.llm import queries
-from stationlake.llm.quality.classifier import score_quality
+from stationlake.llm.quality.classifier import learn_quality, score_quality
 from stationlake.llm.quality.kernel_ridge import fit_kernel_model, isotonic
 from stationlake.llm.quality.statistics import text_statistics
+from stationlake.scaling import joins, parallelism
 from tests.llm.support import ODD_TEXTS, documents, prose
 from tests.support import assert_same_rows, rows_of
 
@@ -23,6 +24,11 @@ def prose_and_junk(n_docs):
     return [(i, text if i % 3 else chance.choice(spoilers)(text)) for i, text in enumerate(texts)]
 
 
+def learn_and_score(docs, labels):
+    model = learn_quality(docs, docs.sparkSession.createDataFrame(labels, LABELS))
+    return score_quality(docs, model)
+
+
 def test_the_query_is_accurate_on_the_held_out_labels(spark, sample_tables):
     scores = queries.quality_scores(spark, sample_tables)
     labels = queries.read_corpus_table(spark, sample_tables, "labels")
@@ -38,12 +44,22 @@ def test_held_out_labels_have_no_influence(spark):
     true = [(i, int(i % 3 > 0)) for i in range(150)]
     falsified = [(i, label ^ (crc32(str(i).encode()) % 5 == 0)) for i, label in true]
     one, other = (
-        queries.production_quality(docs, spark.createDataFrame(labels, LABELS))
+        score_quality(docs, queries.production_quality(docs, spark.createDataFrame(labels, LABELS)))
         for labels in (true, falsified)
     )
     assert_same_rows(one, other)
 
 
+def test_scoring_needs_no_shuffle_and_labels_need_not_fit_a_broadcast(spark, monkeypatch):
+    docs, labels = documents(spark, prose_and_junk(150)), [(i, int(i % 3 > 0)) for i in range(90)]
+    expected = rows_of(learn_and_score(docs, labels))
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(parallelism, "SMALL_BYTES_PER_CORE", 0)
+    found = learn_and_score(docs, labels)
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(found, expected)
+
+
 def test_partition_sums_give_the_ridge_solution_and_a_ring_is_learnt(spark):
     points = np.random.default_rng(1).normal(size=(1500, 2))
     labels = (np.hypot(*points.T) < 1.1).astype(float)
@@ -77,7 +93,7 @@ def test_every_odd_row_gets_a_score_and_odd_labels_do_no_harm(spark):
     rows = prose_and_junk(300) + [(None, text) for text in ODD_TEXTS]
     rows += [rows[1], (900, prose(random.Random(2), 100_000))]
     labels = [(i, int(i % 3 > 0)) for i in range(200)] + [(1, 1), (2, None), (4, 7), (None, 0)]
-    scores = rows_of(score_quality(documents(spark, rows), spark.createDataFrame(labels, LABELS)))
+    scores = rows_of(learn_and_score(documents(spark, rows), labels))
     assert len(scores) == len(rows) and all(0 <= score <= 1 for _, score in scores)
     assert all((score > 0.5) == (i % 3 > 0) for i, score in scores if i in range(200, 300))
 
@@ -87,5 +103,5 @@ def test_every_odd_row_gets_a_score_and_odd_labels_do_no_harm(spark):
     [([], [(0, 1)], []), (["a", None], [], [0.5, 0.5]), (["a b", "c"], [(0, 1)], [1.0, 1.0])],
 )
 def test_empty_tables_and_a_single_label(spark, texts, labels, scores):
-    found = score_quality(documents(spark, enumerate(texts)), spark.createDataFrame(labels, LABELS))
+    found = learn_and_score(documents(spark, enumerate(texts)), labels)
     assert_same_rows(found, enumerate(scores))
