@@ -12,20 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 from stationlake.llm.jaccard.join import keep_one_per_component, link_similar
 from stationlake.llm.line_dedup import drop_shared_lines
 from stationlake.llm.mixing import apply_mix
+from stationlake.llm.quality.classifier import quality_of
 from stationlake.llm.queries import (
+    LEAST_QUALITY,
     production_layout,
     production_mix,
     production_quality,
     read_corpus_table,
 )
-from stationlake.llm.support.documents import unwrap, without_documents
+from stationlake.llm.support.documents import unwrap
 from stationlake.session import scratch_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier rejects. Rows without an id stay; without labels all do."""
-    scores = production_quality(docs, read_corpus_table(spark, sf_dir, "labels"))
-    return without_documents(docs, scores.where("predicted = 0"))
+    """Drop each row whose text the classifier rejects, whatever its id. Without labels all stay."""
+    model = production_quality(docs, read_corpus_table(spark, sf_dir, "labels"))
+    return docs.where(quality_of("text", model) >= LEAST_QUALITY)
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
