@@ -26,8 +26,8 @@ from stationlake.llm.support.words import Words
 REPLY_SCHEMA = "destination bigint, keys array<bigint>, n_whole array<int>, n_cut array<int>"
 TALLY_SCHEMA = f"{REPLY_SCHEMA}, shard bigint"
 ENTRY_SCHEMA = (
-    "doc_id bigint, shard bigint, group_size bigint, text string, probes array<bigint>, "
-    "far_probes array<bigint>, listed array<bigint>, far_listed array<bigint>"
+    "doc_id bigint, shard bigint, group_size bigint, text string, n_shingles bigint, "
+    "probes array<bigint>, far_probes array<bigint>, listed array<bigint>, far_listed array<bigint>"
 )
 
 
@@ -112,6 +112,7 @@ def allocate(shard: pa.Table, replies: pa.Table, bands: Bands, width: int) -> pa
     subsets, deletions = keys[index.whole], keys[index.cut]
     deletion_owner, is_deep = np.repeat(slot_owner, cut.fill), np.repeat(depth == 2, cut.fill)
     entries = shard.select(["doc_id", "shard", "group_size", "text"])
+    entries = entries.append_column("n_shingles", pa.array(index.sets.sizes))
     for prefix, has_equal, has_longer, has_shorter in (
         ("", first_cost > 0, all_cut[index.whole] > 0, all_whole[index.cut] > 0),
         ("far_", far_whole[index.whole] > 0, far_cut[index.whole] > 0, far_whole[index.cut] > 0),

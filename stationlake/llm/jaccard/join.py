@@ -125,7 +125,7 @@ def _allocate(members: DataFrame, bands: Bands, width: int, n_buckets: int) -> D
 
 
 def _by_list(entries: DataFrame, column: str) -> DataFrame:
-    return entries.selectExpr(f"explode({column}) AS list", "shard", "doc_id")
+    return entries.selectExpr(f"explode({column}) AS list", "shard", "doc_id", "n_shingles")
 
 
 def _meetings(asking: DataFrame, listed: DataFrame) -> DataFrame:
@@ -141,7 +141,6 @@ def _meetings(asking: DataFrame, listed: DataFrame) -> DataFrame:
     )
     return (
         askers.join(holders, "list")
-        .where("asking != holding")
         .selectExpr(
             "least(asking, holding) AS low",
             "greatest(asking, holding) AS high",
@@ -165,6 +164,10 @@ def _tiles_across(entries: DataFrame, meetings: DataFrame) -> DataFrame:
     )
 
 
+def _all_tiles(entries: DataFrame, meetings: DataFrame) -> DataFrame:
+    return _tiles_within(entries).unionByName(_tiles_across(entries, meetings.where("low != high")))
+
+
 def _verify(tiles: DataFrame, bands: Bands, width: int) -> DataFrame:
     verify = partial(verification.verify, bands=bands, width=width)
     by_tile = tiles.groupBy("low", "high")
@@ -178,24 +181,37 @@ def _components(links: DataFrame) -> DataFrame:
 def _verify_all(entries: DataFrame, verify: Verifier) -> DataFrame:
     """Each linked document with the least ``peer`` of its component, and its ``n_links``."""
     meetings = _meetings(_by_list(entries, "far_probes"), _by_list(entries, "far_listed"))
-    links = verify(_tiles_within(entries).unionByName(_tiles_across(entries, meetings)))
+    links = verify(_all_tiles(entries, meetings))
     counts = links.groupBy("doc_id").agg(*named(n_links="sum(n_links)"))
     return counts.join(_components(links), "doc_id", "left")
 
 
-def _verify_what_connects(entries: DataFrame, verify: Verifier) -> DataFrame:
+def _gathered(outsiders: DataFrame, shard_shingles: int) -> DataFrame:
+    """Deal the outsiders of each ``main`` component into as few new shards as they fill.
+
+    A crowd is sent to every shard that holds one of its outsiders, so those must not lie scattered.
+    """
+    loads = (
+        outsiders.groupBy("main", "doc_id", "n_shingles")
+        .agg(*named(n="count(*)"))
+        .groupBy("main")
+        .agg(*named(weight=f"sum(n_shingles + {_DOCUMENT_WEIGHT})", group_size="sum(n)"))
+    )
+    lot = f"pmod(xxhash64(doc_id), weight DIV {shard_shingles} + 1)"
+    weighed = join_groups(outsiders, loads, ["main"], "doc_id")
+    return settle(add_columns(weighed, shard=f"xxhash64(main, {lot})").select(outsiders.columns))
+
+
+def _verify_what_connects(entries: DataFrame, verify: Verifier, shard_shingles: int) -> DataFrame:
     """The least ``peer`` of the linked documents' components, sparing links that add nothing.
 
-    First each document follows one probe to the fullest shard on that list, which ties a crowd
+    First each document follows one probe to a single holder of that list, which ties a crowd
     together. The other meetings follow, except within the component that most of a list is in.
     """
     asking, listed = _by_list(entries, "far_probes"), _by_list(entries, "far_listed")
-    by_shard = listed.groupBy("list", "shard").agg(*named(n="count(*)"))
-    fullest = by_shard.groupBy("list").agg(*named(shard="max(struct(n, shard)).shard"))
+    hosts = listed.groupBy("list").agg(*named(doc_id="min(doc_id)", shard="min_by(shard, doc_id)"))
     scouts = _by_list(entries, "slice(sort_array(far_probes), 1, 1)")
-    meetings = _meetings(scouts, listed.join(fullest, ["list", "shard"]))
-    links = verify(_tiles_within(entries).unionByName(_tiles_across(entries, meetings)))
-    known = _components(links)
+    known = _components(verify(_all_tiles(entries, _meetings(scouts, hosts))))
 
     sides = union_all([add_columns(asking, asks="true"), add_columns(listed, asks="false")])
     placed = settle(add_columns(sides.join(known, "doc_id", "left"), peer="coalesce(peer, doc_id)"))
@@ -207,9 +223,11 @@ def _verify_what_connects(entries: DataFrame, verify: Verifier) -> DataFrame:
         .agg(*named(main="max(struct(n, peer)).peer", is_mixed=is_mixed, group_size="sum(n)"))
         .where("is_mixed")
     )
-    rest = settle(join_groups(placed, mixed_lists, ["list"], "doc_id"))
-    meetings = _meetings(rest.where("asks AND peer != main"), rest.where("NOT asks")).union(
-        _meetings(rest.where("asks AND peer = main"), rest.where("NOT asks AND peer != main"))
+    rest = settle(join_groups(placed, mixed_lists, ["list"], "doc_id").drop("group_size"))
+    inside = rest.where("peer = main")
+    outside = _gathered(rest.where("peer != main"), shard_shingles)
+    meetings = _meetings(outside.where("asks"), inside.union(outside).where("NOT asks")).union(
+        _meetings(inside.where("asks"), outside.where("NOT asks"))
     )
     return _components(union_all([known, verify(_tiles_across(entries, meetings))]))
 
@@ -257,7 +275,8 @@ def link_similar(
     members = _deal_into_shards(originals, texts, weight // shard_shingles + 1, shard_shingles)
     entries = _allocate(members, bands, width, weight // BUCKET_SIGNATURES + 1)
     verify = partial(_verify, bands=bands, width=width)
-    found = (_verify_all if count_links else _verify_what_connects)(entries, verify)
+    connect = partial(_verify_what_connects, shard_shingles=shard_shingles)
+    found = (_verify_all if count_links else connect)(entries, verify)
 
     if_open, if_alone = {"component_id": "coalesce(peer, doc_id)"}, {"component_id": "doc_id"}
     if count_links:

@@ -70,7 +70,8 @@ def test_texts_that_fill_too_few_segments_are_joined_beside_a_large_family(spark
     assert_same_rows(found, brute_force(texts, 5, 0.4))
 
 
-def test_a_close_crowd_is_connected_without_meeting_in_every_two_shards(spark, monkeypatch):
+@pytest.mark.parametrize("n_outsiders", [0, 25])
+def test_a_close_crowd_does_not_meet_in_every_two_shards(spark, monkeypatch, n_outsiders):
     shared, n_verified, verify = prose(random.Random(1), 300), [], join._verify
 
     def counted(tiles, **options):
@@ -78,9 +79,13 @@ def test_a_close_crowd_is_connected_without_meeting_in_every_two_shards(spark, m
         return verify(tiles, **options)
 
     monkeypatch.setattr(join, "_verify", counted)
-    docs = documents(spark, [(i, f"{shared} {i}") for i in range(2000)])
+    texts = [f"{shared} {i}" for i in range(2000)]
+    # These are candidates for the whole crowd, but fall just short of a link.
+    texts += [" ".join([shared, *(f"{i}.{j}" for j in range(75))]) for i in range(n_outsiders)]
+    docs = documents(spark, enumerate(texts))
     found = join.link_similar(docs, count_links=False, shard_shingles=20_000)
-    assert_same_rows(found.groupBy("component_id").count(), [(0, 2000)])
+    sizes = [(0, 2000), *((i, 1) for i in range(2000, len(texts)))]
+    assert_same_rows(found.groupBy("component_id").count(), sizes)
     assert sum(n_verified) < 6 * 2000
 
 
