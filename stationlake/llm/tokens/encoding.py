@@ -2,7 +2,7 @@
 
 The texts of an Arrow batch are taken as one stream of bytes and cut into batches of equal size, so
 that a huge text costs no more memory than many small ones. A batch is cut further into words, of
-which the tokenizer sees each distinct one once. In prose that is about one word in eight.
+which the tokenizer sees each distinct one once. In prose that is a small share of the words.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from stationlake.llm.support.batches import portions, strings_of, utf8_of
 from stationlake.llm.tokens.vocabularies import Vocabulary
 from stationlake.scaling.parallelism import spread_if_small
 
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 8 << 20
 
 # The tokenizer is called with so many bytes at once, as its results are bulky Python objects.
 _CALL_BYTES = 128 << 10
