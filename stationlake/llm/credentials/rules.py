@@ -37,7 +37,13 @@ def rule_findings(text: str) -> Iterator[tuple[str, Span]]:
     for kind, (pattern, least_length) in RULES.items():
         for match in re.finditer(pattern, text):
             if len(match[match.lastindex]) >= least_length:
-                yield kind, match.span(match.lastindex)
+                yield kind, match.span()
+
+
+def value_span(text: str, kind: str, span: Span) -> Span:
+    """The secret itself within a rule's finding, without the name to which it is assigned."""
+    match = re.compile(RULES[kind][0]).match(text, *span)
+    return match.span(match.lastindex)
 
 
 def candidates(text: str) -> list[Span]:

@@ -2,6 +2,7 @@
 
 import random
 import re
+from dataclasses import replace
 from hashlib import sha256
 
 import numpy as np
@@ -33,7 +34,7 @@ def plain_findings(text):
     name = "(?ai:password|passwd|secret|token|api_?key)"
     assign = rf"""{name}["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     matches = [
-        *(("assign", *m.span(1)) for m in re.finditer(assign, text) if len(m[1]) >= 12),
+        *(("assign", *m.span()) for m in re.finditer(assign, text) if len(m[1]) >= 12),
         *(("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 18),
         *(("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 16),
     ]
@@ -52,7 +53,7 @@ def test_the_query_keeps_the_rules_findings_and_leaves_clean_documents_alone(spa
 @pytest.mark.parametrize(
     "text, expected",
     [
-        ("😀 API_Key' : \"twelve.chars", [("assign", (14, 26))]),
+        ("😀 API_Key' : \"twelve.chars", [("assign", (2, 26))]),
         ("token=eleven.char", []),
         ("token=secret: abcdefghijklmnop", []),
         ("to\N{KELVIN SIGN}en=abcdefghijklmnop", []),
@@ -64,6 +65,18 @@ def test_the_rules_at_their_limits(text, expected):
     assert list(rule_findings(text)) == expected
 
 
+def test_an_assignment_starts_at_its_name_and_only_its_value_is_masked(spark, detector):
+    # These credentials are made up for the test. The second name begins inside a run of hex.
+    texts = ['é Passwd = "0123456789abcdef" ok', "0123456789abcdefapikey:twelve.chars"]
+    found = scan_secrets(documents(spark, enumerate(texts)), replace(detector, threshold=2))
+    spans = ("secrets.kind", "secrets.start", "secrets.value_start", "secrets.end")
+    expected = [
+        (["assign", "hex"], [2, 12], [12, 12], [28, 28], 'é Passwd = "[SECRET]" ok'),
+        (["hex", "assign"], [0, 16], [0, 23], [17, 35], "[SECRET]pikey:[SECRET]"),
+    ]
+    assert_same_rows(found.select(*spans, "redacted"), expected)
+
+
 def test_the_network_finds_what_no_rule_does_and_heeds_the_context(spark, detector):
     value = "Zq8rT2mVx7LpB4nKw9Yd3HsF"
     secrets = [f"Send Authorization: Bearer {value} now", f"use ghp_{value}{value[:12]} here"]
@@ -86,7 +99,8 @@ def test_odd_rows_and_very_long_texts(spark, detector):
     long = "é " * 600_000 + 'token="' + "0f" * 5000 + '" end'
     rows = [*enumerate(ODD_TEXTS), (None, long), (None, long)]
     found = scan_secrets(documents(spark, rows), detector)
-    masked = (None, ["assign", "hex"], [1_200_007] * 2, long.replace("0f" * 5000, "[SECRET]"))
+    starts = [1_200_000, 1_200_007]
+    masked = (None, ["assign", "hex"], starts, long.replace("0f" * 5000, "[SECRET]"))
     expected = [(i, [], [], text) for i, text in enumerate(ODD_TEXTS)] + [masked] * 2
     assert_same_rows(found.select("doc_id", "secrets.kind", "secrets.start", "redacted"), expected)
 
