@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 
 from stationlake.functions import paths
 from stationlake.functions.sql import add_columns, evaluated_once, named, time_literal, union_all
-from stationlake.functions.times import line_time, minutes
+from stationlake.functions.times import date_of, line_time, micros_between, midnight_of, minutes
+from stationlake.scaling import ordering
 from stationlake.scaling.checkpoints import freeze
 from stationlake.scaling.joins import Lookup, prune_scan
 from stationlake.scaling.parallelism import spread_if_small
@@ -18,6 +19,9 @@ FILE_COLUMNS = ("file_id", "station", "file_type", "file_name", "fetched_at")
 # Sketches of 2^14 buckets have a standard error of 0.8 percent.
 _SKETCH_BITS = 14
 
+# The microseconds of a day fit into so many bits.
+_DAY_BITS = 37
+
 
 def with_time(lines: DataFrame) -> DataFrame:
     """Add ``ts``, the time in each line's first cell, or null."""
@@ -97,15 +101,33 @@ def file_tails(fetches: Lookup, lines: DataFrame, n_lines: int | None) -> DataFr
 def last_delivered_lines(lines: DataFrame) -> DataFrame:
     """One line per station, type and time: the last delivered, with a count of its rivals.
 
-    Equal lines are folded first, so that a time is parsed only once for all copies of a line.
-    Each grouping leads with a hash, which lets its sort tell groups apart by one number.
+    Lines are shuffled once and by whole days, as neighbouring lines compress well together. Days
+    are counted first. One that is too crowded for a task, as under a stuck clock, is dealt out by
+    its lines' texts instead, and reduced ahead of each shuffle.
+    """
+    day = f"xxhash64(station, file_type, {date_of('ts')})"
+    timed = add_columns(timed_lines(lines), day=day)
+    sizes = timed.groupBy("day").agg(*named(n="count(*)"))
+    crowded = Lookup(sizes.where(f"n > {ordering.CHUNK_ROWS}").select("day"), n_days="count(*)")
+    if not crowded.measured["n_days"]:
+        return _last_of_each_time(timed.repartition("day"))
+    ordinary = crowded.attach(timed, ["day"], "left_anti", salt_by="line_no").repartition("day")
+    crowds = crowded.attach(timed, ["day"], "left_semi", salt_by="line_no")
+    return union_all(map(_last_of_each_time, (ordinary, crowds)))
+
+
+def _last_of_each_time(timed: DataFrame) -> DataFrame:
+    """Fold equal lines, and then the versions of a time. Lines dealt out by ``day`` stay in place.
+
+    The key leads with one number that lets a sort tell times apart, and keeps a day's in order.
     """
-    versions = lines.groupBy(
-        *named(digest="xxhash64(line_text)"), "station", "file_type", "line_text"
-    ).agg(*named(n="count(*)", delivery="max(struct(fetched_at, file_id, line_no))"))
+    slot = f"shiftleft(day, {_DAY_BITS}) | {micros_between(midnight_of('ts'), 'ts')}"
+    key = ("slot", "day", "station", "file_type", "ts")
     return (
-        timed_lines(versions.drop("digest"))
-        .groupBy(*named(digest="xxhash64(station, ts)"), "station", "file_type", "ts")
+        add_columns(timed, slot=slot)
+        .groupBy(*key, "line_text")
+        .agg(*named(n="count(*)", delivery="max(struct(fetched_at, file_id, line_no))"))
+        .groupBy(*key)
         .agg(
             *named(
                 winner="max(struct(delivery, line_text))", n_copies="sum(n)", n_versions="count(*)"

@@ -9,6 +9,7 @@ from types import SimpleNamespace
 import pytest
 
 from stationlake.operators.canonical import CanonicalColumns
+from stationlake.operators.fetches import last_delivered_lines
 from stationlake.plans.index import named_queries
 from stationlake.scaling import joins, ordering
 from stationlake.schemas import TABLE_SCHEMAS
@@ -112,3 +113,16 @@ def test_every_query_copes_with_empty_tables_in_a_plan_that_scales(spark, tmp_pa
     with ThreadPoolExecutor(4) as pool:
         counts = dict(zip(queries, pool.map(count, queries)))
     assert {name: n for name, n in counts.items() if n} == {"catalog_stats": 3, "status_counts": 3}
+
+
+@pytest.mark.parametrize("day_limit, n_shuffles", [(100, 1), (3, 3)])
+def test_only_a_crowded_days_lines_are_shuffled_twice(spark, monkeypatch, day_limit, n_shuffles):
+    monkeypatch.setattr(ordering, "CHUNK_ROWS", day_limit)
+    stuck = [f'"2004-01-01 00:00:00",{value}' for value in (1, 2, 2, 3)]
+    early, late = '"2024-01-01 00:10:00",5', "2024-01-01T00:10:00,6"
+    rows = logger_file(1, "ab", [*stuck, early]) + logger_file(2, "ab", ["note", late, stuck[0]])
+    kept = last_delivered_lines(table(spark, "logger_lines", rows))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == n_shuffles
+    expected = [(2, 2, late, 2, 2), (2, 3, stuck[0], 5, 3)]
+    assert_same_rows(kept.drop("station", "file_type", "ts"), expected)
