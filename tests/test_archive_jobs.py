@@ -10,6 +10,7 @@ from stationlake.jobs import cataloguing, consolidation, formatting, refresh, re
 from stationlake.jobs.archive import Archive
 from stationlake.operators.month_files import admitted_rows
 from stationlake.plans.formatting import format_archive
+from stationlake.scaling import parallelism
 from stationlake.schemas import SERIES_TYPES
 from stationlake.sinks.versions import MonthlyTable, Versions
 from stationlake.sources.logger_files import read_logger_lines
@@ -240,3 +241,11 @@ def test_an_update_repairs_only_earlier_blocks_and_survives_a_stop(spark, tmp_pa
     assert counts == [("AB", True, 287), ("CD", True, 144)]
     assert rows_of(archive.ledger().select("qid", "status")) == [(1, "treated"), (2, "quarantined")]
     assert [path.parts[-3] for path in tmp_path.glob("quarantine/*/*/*")] == ["CD"]
+
+
+def test_the_tasks_that_parse_good_rows_grow_in_number_not_in_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(parallelism, "ROWS_PER_TASK", 20)
+    lines = logger_file(1, "ab", weather_day(FIRST) + weather_day(SECOND))
+    rows = format_files(Archive(spark, str(tmp_path)), lines).rows
+    sizes = [n for _, n in rows.groupBy("_metadata.file_path").count().collect()]
+    assert sum(sizes) == 288 and max(sizes) <= 40
