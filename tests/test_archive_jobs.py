@@ -249,3 +249,12 @@ def test_the_tasks_that_parse_good_rows_grow_in_number_not_in_size(spark, tmp_pa
     rows = format_files(Archive(spark, str(tmp_path)), lines).rows
     sizes = [n for _, n in rows.groupBy("_metadata.file_path").count().collect()]
     assert sum(sizes) == 288 and max(sizes) <= 40
+
+
+def test_the_tasks_that_write_months_grow_with_their_rows(spark, tmp_path, monkeypatch):
+    write, listings = formatting.write_csv_files, []
+    monkeypatch.setattr(parallelism, "ROWS_PER_TASK", 12)
+    monkeypatch.setattr(formatting, "write_csv_files", lambda *args: listings.append(write(*args)))
+    format_files(Archive(spark, str(tmp_path)), logger_file(1, "ab", weather_day(FIRST)))
+    assert listings[0].rdd.getNumPartitions() >= 12
+    assert len((tmp_path / MONTH).read_text().splitlines()) == 2 + 144
