@@ -178,3 +178,22 @@ def test_a_monthly_table_rewrites_only_the_given_months(spark, tmp_path):
     base.publish(readings((2, 2)), "second", {"2024-02-01", "2024-03-01"})
     assert_same_rows(base.read(), readings((1, 1), (2, 2)))
     assert [path.name for path in tmp_path.glob("v00000002/month=*")] == ["month=2024-02-01"]
+
+
+def test_small_logger_files_become_cells_in_one_pass(spark, tmp_path):
+    (tmp_path / "AB_SD.DAT").write_bytes(b'a\r\n\r\n"b,c",,d\r\n')
+    cells = logger_files.read_logger_cells(spark, str(tmp_path))
+    plan = cells._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Exchange" not in plan
+    expected = [["a", None, None], [None] * 3, ["b,c", None, "d"]]
+    assert_same_rows(cells, [("AB_SD.DAT", n, "ab", "SD", c) for n, c in enumerate(expected, 1)])
+
+
+def test_small_and_large_logger_files_each_keep_their_width(spark, tmp_path, tight_limits):
+    (tmp_path / "small").write_bytes(b"a,b\nc")
+    (tmp_path / "large").write_bytes(b"x\n" * 200 + b"x,,z\n")
+    (tmp_path / "only_a_mark").write_bytes(b"\xef\xbb\xbf")
+    expected = [("small", 1, ["a", "b"]), ("small", 2, ["c", None])]
+    expected += [("large", n, ["x", None, "z" if n == 201 else None]) for n in range(1, 202)]
+    cells = logger_files.read_logger_cells(spark, str(tmp_path))
+    assert_same_rows(cells.select("file_path", "row_no", "cells"), expected)
