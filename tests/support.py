@@ -12,6 +12,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 
 from stationlake.schemas import TABLE_SCHEMAS
@@ -43,6 +44,17 @@ def table(spark: SparkSession, name: str, rows: Iterable[Sequence | dict]) -> Da
     return spark.createDataFrame(arrow_table(name, rows), TABLE_SCHEMAS[name])
 
 
+def counting_reads(rows: DataFrame, n_read: Accumulator) -> DataFrame:
+    """The same rows, each of which adds to ``n_read`` whenever it is read."""
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema)
+
+
 def write_table(folder: Path, name: str, rows: Iterable[Sequence | dict]) -> None:
     pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet")
 
