Shuffle the base once, not twice, in consolidate_solar_base

Symptom: Consolidating 30 MB of month files and base wrote and read 215 MB of shuffle.
Evidence: At 10 x sf0.1 on 3 executors of 2 cores, all 38 columns moved twice: 98 MB to collapse equal rows, then 87 MB to gather the months for writing.
Fix: Months are counted from the two key columns and dealt to tasks of bounded size, which collapse, sort and write their rows in place. A crowded day, as under a stuck clock, loses its copies first and is spread row by row.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 849 -> 867 s, shuffle 2.55 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.77 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 3220 -> 2864 s, shuffle 14.00 -> 6.24 GB, spill 3.96 -> 3.85 GB, read 4.47 -> 4.60 GB, longest task 40 -> 21 s, peak JVM execution memory of a task 990 -> 990 MB; with hot keys, at 1 GB of input CPU 789 -> 841 s, shuffle 2.55 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.77 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -104,6 +104,9 @@ class PartitionedTable:
     def _arranged(self, rows: DataFrame) -> DataFrame:
         return rows.hint("rebalance", self.column)
 
+    def _ordered(self, rows: DataFrame) -> DataFrame:
+        return rows
+
     def last_run(self) -> str | None:
         """The name of the run that wrote the current version, if there is one."""
         return self.versions.facts().get("run")
@@ -119,11 +122,21 @@ class PartitionedTable:
             return empty_table(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def publish(self, rows: DataFrame, run: str, parts: Collection[str] | None = None) -> None:
-        """Let ``rows`` take the place of the given partitions, or of the whole table."""
+    def publish(
+        self,
+        rows: DataFrame,
+        run: str,
+        parts: Collection[str] | None = None,
+        shuffle: bool = True,
+    ) -> None:
+        """Let ``rows`` take the place of the given partitions, or of the whole table.
+
+        Rows that are already gathered by the table's partitions need no ``shuffle``.
+        """
         kept = {} if parts is None else {p: v for p, v in self._stored().items() if p not in parts}
         path = self.versions.next_path()
-        arranged = self._arranged(add_columns(rows, **{self.column: self.partition}))
+        placed = add_columns(rows, **{self.column: self.partition})
+        arranged = self._ordered(self._arranged(placed) if shuffle else placed)
         with session_setting(self.spark, *COMPILABLE_METHODS):
             arranged.write.partitionBy(self.column).parquet(path)
         written = {
@@ -152,5 +165,7 @@ class MonthlyTable(PartitionedTable):
             add_columns(rows, shard=f"pmod(hash(acronym), {_STATION_SHARDS})")
             .hint("rebalance", "month", "shard")
             .drop("shard")
-            .sortWithinPartitions("month", "acronym", "ts")
         )
+
+    def _ordered(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions("month", "acronym", "ts")
